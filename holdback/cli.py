@@ -1,0 +1,203 @@
+"""Command line for the jobs: ``python -m holdback <command> --help``."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from holdback import config
+from holdback.config import CollateralPolicy, ModelSettings, TrainingPeriod
+from holdback.jobs.retraining import LABEL_DAYS, retrain_and_promote
+from holdback.jobs.scoring import run_scoring
+from holdback.jobs.study import run_study
+from holdback.jobs.training import run_training
+from holdback.plans.catalog import named_queries
+from holdback.session import create_session
+from holdback.sources import exports
+from holdback.sources.csv_records import read_records
+from holdback.sources.exports import ExportFormat
+from holdback.sources.files import child
+from holdback.sources.inputs import load_accounts, load_payments
+from holdback.sources.scratch import materialize
+from holdback.sources.sinks import write_table
+from holdback.streaming.ingest import start_payment_ingest, watch_csv_files
+
+WINDOW_SETS = {"standard": config.STANDARD_WINDOWS, "true": config.TRUE_WINDOWS, "basic": config.BASIC_WINDOWS}
+SHOWN_ROWS = 50
+
+log = logging.getLogger(__name__)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, function in named_queries().items():
+            print(f"{name:<30}{function.__doc__}")
+        return 0
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("holdback").setLevel(logging.INFO)
+    try:
+        args.run(create_session(f"holdback {args.command}"), args)
+    except (ValueError, FileNotFoundError) as problem:
+        log.error("error: %s", problem)
+        return 1
+    return 0
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a refund-risk model, report its holdout metrics and save it with its feature list."""
+    setup = _period(args), WINDOW_SETS[args.windows], _settings(args), _export_format(args)
+    run_training(spark, args.payments, args.accounts, args.model_folder, *setup)
+
+
+def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score every vendor with the saved model and write the collateral that each should hold."""
+    folders = args.model_folder, args.results_folder
+    run_scoring(spark, args.payments, args.accounts, *folders, _policy(args), _export_format(args))
+
+
+def study(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on the basic features and write risk and collateral for the labelled vendors, in one run."""
+    setup = _period(args), _settings(args), _policy(args), _export_format(args)
+    run_study(spark, args.payments, args.accounts, args.results_folder, *setup)
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train at each cutoff and serve a new model only if it beats the serving one."""
+    imports, export_format = child(args.model_folder, "inputs"), _export_format(args)
+    payments = load_payments(spark, args.payments, imports, export_format=export_format)
+    accounts = load_accounts(spark, args.accounts, imports, export_format)
+    setup = args.cutoffs, args.label_days, args.min_gain, _settings(args)
+    retrain_and_promote(payments, accounts, args.model_folder, *setup).show(SHOWN_ROWS, truncate=False)
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the unreadable and undated records of each payment CSV file, failing files first."""
+    parsed = exports.parse_records(read_records(spark, args.files), _export_format(args).payments)
+    files = materialize(exports.validate_payment_files(parsed))
+    files.orderBy("passes_strict", "file_name").show(SHOWN_ROWS, truncate=False)
+    if args.strict:
+        exports.require_readable(files)
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the payment CSV files that land in a folder to a typed table, each record once."""
+    lines = watch_csv_files(spark, args.inbox, args.files_per_batch)
+    start_payment_ingest(lines, args.table_folder, args.every, _export_format(args)).awaitTermination()
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query over a folder of warehouse tables."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.results_folder:
+        result = write_table(result, args.results_folder, args.name)
+    result.show(SHOWN_ROWS, truncate=False)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
+    parser = argparse.ArgumentParser("holdback", description="Vendor refund risk and collateral sizing.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(run: Callable, *option_groups: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            run.__name__,
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
+        return command
+
+    command = add(train, _input_options, _model_folder_option, _period_options, _model_options)
+    command.add_argument("--windows", choices=WINDOW_SETS, default="standard", help="set of trailing windows")
+
+    add(recommend, _input_options, _model_folder_option, _results_folder_option, _policy_options)
+    add(study, _input_options, _results_folder_option, _period_options, _model_options, _policy_options)
+
+    command = add(retrain, _input_options, _model_folder_option, _model_options)
+    command.add_argument("--cutoffs", type=datetime.fromisoformat, nargs="+", required=True)
+    command.add_argument("--label-days", type=int, default=LABEL_DAYS, help="days after a cutoff that set its labels")
+    command.add_argument("--min-gain", type=float, default=0.0, help="ROC AUC by which a candidate must win")
+
+    command = add(validate, _format_options)
+    command.add_argument("files", nargs="+", help="payment CSV files, folders or globs")
+    command.add_argument("--strict", action="store_true", help="fail if any file holds something unreadable")
+
+    command = add(ingest, _format_options)
+    command.add_argument("--inbox", required=True, help="folder in which the files land")
+    command.add_argument("--table-folder", required=True, help="folder for the table, quarantine and checkpoint")
+    command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    command.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+
+    command = add(query)
+    command.add_argument("name", choices=named_queries(), metavar="name", help="a name that 'list' shows")
+    command.add_argument("--data-dir", required=True, help="folder of <table>.parquet")
+    command.add_argument("--results-folder", help="also store the result there as Parquet")
+
+    commands.add_parser("list", help="List the named queries.")
+    return parser
+
+
+def _input_options(command: argparse.ArgumentParser) -> None:
+    places = "CSV files, folders or globs, Parquet data, or table:<name>"
+    command.add_argument("--payments", nargs="+", required=True, help=places)
+    command.add_argument("--accounts", nargs="+", required=True, help=places)
+    _format_options(command)
+
+
+def _format_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--time-format", help="Spark datetime pattern of times that are not ISO")
+    command.add_argument("--text-ids", action="store_true", help="keep identifiers as text")
+
+
+def _model_folder_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--model-folder", required=True, help="folder of the saved model versions")
+
+
+def _results_folder_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--results-folder", required=True, help="folder for the CSV output and the report")
+
+
+def _period_options(command: argparse.ArgumentParser) -> None:
+    moment, period = datetime.fromisoformat, config.STANDARD_PERIOD
+    command.add_argument("--cutoff", type=moment, default=period.cutoff, help="features end and labels start here")
+    command.add_argument("--reference-date", type=moment, default=period.reference_date, help="recency ends here")
+
+
+def _model_options(command: argparse.ArgumentParser) -> None:
+    model = config.STANDARD_MODEL
+    command.add_argument("--trees", type=int, default=model.trees, help="number of boosted trees")
+    command.add_argument("--depth", type=int, default=model.depth, help="depth of each tree")
+    command.add_argument("--rate", type=float, default=model.rate, help="learning rate")
+    command.add_argument("--seed", type=int, default=model.seed, help="seed of the split and the fit")
+
+
+def _policy_options(command: argparse.ArgumentParser) -> None:
+    policy = config.STANDARD_POLICY
+    command.add_argument("--threshold", type=float, default=policy.threshold, help="flat collateral below this risk")
+    command.add_argument("--weight-min", type=float, default=policy.weight_min, help="risk's weight at the threshold")
+    command.add_argument("--weight-max", type=float, default=policy.weight_max, help="risk's weight at risk 1")
+
+
+def _export_format(args: argparse.Namespace) -> ExportFormat:
+    return ExportFormat(args.time_format, args.text_ids)
+
+
+def _period(args: argparse.Namespace) -> TrainingPeriod:
+    return TrainingPeriod(args.cutoff, args.reference_date)
+
+
+def _settings(args: argparse.Namespace) -> ModelSettings:
+    return ModelSettings(trees=args.trees, depth=args.depth, rate=args.rate, seed=args.seed)
+
+
+def _policy(args: argparse.Namespace) -> CollateralPolicy:
+    return CollateralPolicy(args.threshold, args.weight_min, args.weight_max)

@@ -77,7 +77,7 @@ def retrain_and_promote(
         incumbent, holdout = store.load(), candidate.holdout
         if incumbent.contract != contract:
             rows = training_rows(payments, accounts, candidate.period, incumbent.contract.windows)
-            holdout = encode_for_scoring(rows.where(held_out), accounts, incumbent.contract)
+            holdout = encode_for_scoring(rows.where(held_out), accounts, incumbent.contract, LABEL)
         return _auc(incumbent.model, holdout)
 
     decided = {entry["cutoff"] for entry in _decisions(store)}

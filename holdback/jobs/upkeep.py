@@ -14,7 +14,7 @@ from holdback.operators import activity, features
 from holdback.operators.accounts import merge_snapshot
 from holdback.operators.payments import drop_undated, drop_vendorless
 from holdback.operators.policy import PERCENT
-from holdback.operators.skew import balanced_join
+from holdback.operators.skew import lookup_join
 from holdback.operators.timelines import monthly_snapshots
 from holdback.sources.files import child
 from holdback.sources.sinks import write_table
@@ -36,7 +36,7 @@ class CombinedLedger:
         """Append the rows of those files that the table does not hold yet, all in one commit."""
         if self.table.exists():
             known_files = self.table.read().select("file_name").where("file_name IS NOT NULL").distinct()
-            accepted = balanced_join(accepted, known_files, "file_name", "left_anti")
+            accepted = lookup_join(accepted, known_files, "file_name", "left_anti")
         self.table.append(accepted.select(*PAYMENT_COLUMNS, "file_name"))
 
     def reconcile(self) -> DataFrame:

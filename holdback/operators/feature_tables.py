@@ -68,7 +68,7 @@ def scoring_table(payments: DataFrame, accounts: DataFrame, contract: FeatureCon
     return encode_for_scoring(scoring_rows(payments, accounts, contract.windows), accounts, contract)
 
 
-def encode_for_scoring(rows: DataFrame, accounts: DataFrame, contract: FeatureContract) -> DataFrame:
+def encode_for_scoring(rows: DataFrame, accounts: DataFrame, contract: FeatureContract, *keep: str) -> DataFrame:
     """Give rows that were joined to ``accounts`` the indicators of an earlier training run.
 
     Levels that training never saw are dropped. Levels that no account has any more are 0 on every row,
@@ -77,7 +77,7 @@ def encode_for_scoring(rows: DataFrame, accounts: DataFrame, contract: FeatureCo
     found = contract.vocabulary.found_in(accounts).values
     indicators = contract.vocabulary.indicators
     surviving = [each for each in indicators if each.level is None or each.level in found[each.source]]
-    return align_to_contract(one_hot_encode(rows, surviving), contract, *PEER_COLUMNS)
+    return align_to_contract(one_hot_encode(rows, surviving), contract, *keep, *PEER_COLUMNS)
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:

@@ -11,10 +11,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdback.sources.scratch import materialize
+
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 2_000_000
 # Only the heaviest keys are spread. Any other holds under 1/10,000 of the rows and is joined as usual.
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _STORED_BYTES_PER_ROW = 8
@@ -58,3 +61,15 @@ def balanced_join(
         # A hot key has partners, so a salt of it that met none is not an unmatched row.
         joined = joined.where(F.col("_matched") | F.col(key).isNull() | ~is_hot)
     return joined.drop("_salt", "_matched")
+
+
+def lookup_join(
+    many: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Join a derived table that is usually small, though Spark cannot know that before it shuffles ``many``.
+
+    The table is computed and measured first. It is broadcast if it fits, and else joined in balance.
+    """
+    lookup = materialize(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return many.join(F.broadcast(lookup), key, how) if size <= max_bytes else balanced_join(many, lookup, key, how)

@@ -9,6 +9,7 @@ from holdback.config import STANDARD_WINDOWS
 from holdback.jobs.upkeep import CombinedLedger
 from holdback.operators import payments, quality
 from holdback.sources import exports
+from holdback.sources.csv_records import records_from_table
 from holdback.sources.scratch import scratch_folder
 from holdback.sources.sinks import write_table
 from holdback.sources.tables import read_table, read_tables
@@ -21,7 +22,7 @@ def validate_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time text of every exported payment record beside the time that is read from it."""
-    texts = exports.field_texts(read_table(spark, data_dir, "payment_csv"), {TIME: "time_text"})
+    texts = exports.field_texts(_exported_records(spark, data_dir), {TIME: "time_text"})
     return payments.parse_event_time(texts.select("record_id", "time_text", texts["time_text"].alias(TIME)))
 
 
@@ -85,5 +86,9 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_payment_quantiles(*read_tables(spark, data_dir, "payments", "fresh_accounts"))
 
 
+def _exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records_from_table(read_table(spark, data_dir, "payment_csv"))
+
+
 def _parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.parse_records(read_table(spark, data_dir, "payment_csv"), exports.STANDARD_FORMAT.payments)
+    return exports.parse_records(_exported_records(spark, data_dir), exports.STANDARD_FORMAT.payments)
