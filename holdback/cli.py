@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("holdback").setLevel(logging.INFO)
     try:
         args.run(create_session(f"holdback {args.command}"), args)
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
         log.error("error: %s", problem)
         return 1
     return 0

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 Moment = date | str | None
 
+_EPOCH = date(1970, 1, 1)
+
 
 def instant(moment: Moment) -> Column:
     """A zone-less literal from a datetime, a date or ISO text. ``None`` gives null, which matches no row."""
@@ -22,9 +24,7 @@ def days(count: int | Column) -> Column:
 
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down: 23:00 to 01:00 is 0, the reverse -1."""
-    span = end - start
-    truncated = F.extract(F.lit("DAY"), span)
-    return (truncated - (span < days(truncated)).cast("int")).cast("long")
+    return F.unix_date((instant(_EPOCH) + (end - start)).cast("date")).cast("long")
 
 
 def month_start(time: Column) -> Column:

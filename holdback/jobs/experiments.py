@@ -145,4 +145,5 @@ def boosting_curve(fit: HoldoutFit) -> DataFrame:
     sides = areas.groupBy("tree_count").pivot(SPLIT, [TRAIN, TEST])
     curve = sides.agg(F.first("case_count").alias("rows"), F.first("pr_auc").alias("pr_auc"))
     is_best = F.row_number().over(Window.orderBy(F.desc("test_pr_auc"), "tree_count")) == 1
-    return curve.select("tree_count", "train_rows", "test_rows", "train_pr_auc", "test_pr_auc", is_best.alias("is_best"))
+    curve = curve.select("tree_count", "train_rows", "test_rows", "train_pr_auc", "test_pr_auc")
+    return curve.withColumn("is_best", is_best)

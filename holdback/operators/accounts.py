@@ -34,9 +34,9 @@ def join_accounts(features: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def once_per_type(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each row once for every distinct company type of its vendor. Rows without an account are left out."""
-    return balanced_join(rows, accounts.select(VENDOR, COMPANY_TYPE).distinct(), VENDOR)
+def vendor_types(accounts: DataFrame) -> DataFrame:
+    """Each vendor's distinct company types; null is a type."""
+    return drop_vendorless(accounts).select(VENDOR, COMPANY_TYPE).distinct()
 
 
 def merge_snapshot(stored: DataFrame, fresh: DataFrame) -> DataFrame:

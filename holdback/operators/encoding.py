@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdback.columns import CATEGORIES, HAS_ACCOUNT
-from holdback.sources.small import collect_small
+from holdback.sources.small import collect_small, literal_array
 
 # Names the level for null. The same word as a value is encoded as null, so that the names stay unique.
 NULL_LEVEL = "nan"
@@ -88,23 +88,21 @@ def one_hot_encode(rows: DataFrame, indicators: Sequence[Indicator]) -> DataFram
 
     A value without an indicator gives all zeros. Where ``has_account`` is false they are all null.
     """
-    values = {}
-    for source in {indicator.source for indicator in indicators}:
-        value = F.coalesce(F.col(source), F.lit(NULL_LEVEL))
-        values[source] = F.when(F.col(HAS_ACCOUNT), value) if HAS_ACCOUNT in rows.columns else value
-    return rows.withColumns(
-        {
-            column: (values[source] == (NULL_LEVEL if level is None else level)).cast("int")
-            for source, level, _, column in indicators
-        }
-    )
+    places = {}
+    for source in dict.fromkeys(indicator.source for indicator in indicators):
+        name = F.concat(F.lit(f"{source.upper()}_"), F.coalesce(F.col(source).cast("string"), F.lit(NULL_LEVEL)))
+        place = F.array_position(_names(indicators), name)
+        places[f"_{source}_place"] = F.when(F.col(HAS_ACCOUNT), place) if HAS_ACCOUNT in rows.columns else place
+    flags = [
+        f"CAST(_{indicator.source}_place = {place} AS INT) AS `{indicator.column}`"
+        for place, indicator in enumerate(indicators, start=1)
+    ]
+    return rows.withColumns(places).selectExpr("*", *flags).drop(*places)
 
 
 def active_category(indicators: Sequence[Indicator]) -> Column:
     """The name of the first indicator that is 1; null for an unseen level or a vendor without an account."""
-    flags = indicator_flags(indicators)
-    names = F.lit([indicator.name for indicator in indicators])
-    return F.get(names, F.array_position(flags, 1).cast("int") - 1)
+    return F.get(_names(indicators), F.array_position(indicator_flags(indicators), 1).cast("int") - 1)
 
 
 def indicator_flags(indicators: Sequence[Indicator]) -> Column:
@@ -112,6 +110,10 @@ def indicator_flags(indicators: Sequence[Indicator]) -> Column:
     return F.array(*[indicator.column for indicator in indicators])
 
 
+def _names(indicators: Sequence[Indicator]) -> Column:
+    return literal_array((indicator.name for indicator in indicators), "string")
+
+
 def _free_column(name: str, taken: set[str]) -> str:
     """A plain column name that is not yet in ``taken``, to which it is added."""
     stem = re.sub(r"\W", "_", name)

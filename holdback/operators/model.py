@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from holdback.columns import LABEL, RISK, WEIGHT
 from holdback.config import STANDARD_MODEL, ModelSettings
-from holdback.functions.numbers import nan_to_null
 from holdback.operators.sampling import class_sizes, class_weight
 from holdback.sources.scratch import materialize
 
@@ -56,8 +55,8 @@ class RiskModel:
 
 def assemble_features(inputs: Sequence[str]) -> Column:
     """The model inputs as one array of doubles, with ``MISSING_VALUE`` for null and NaN."""
-    values = F.array(*[F.col(name).cast("double") for name in inputs])
-    return F.transform(values, lambda value: F.coalesce(nan_to_null(value), F.lit(MISSING_VALUE)))
+    values = [f"coalesce(nanvl(double(`{name}`), NULL), {MISSING_VALUE})" for name in inputs]
+    return F.expr(f"array({', '.join(values)})")
 
 
 def fit_risk_model(train: DataFrame, inputs: Sequence[str], settings: ModelSettings = STANDARD_MODEL) -> RiskModel:

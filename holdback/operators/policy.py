@@ -17,7 +17,7 @@ from holdback.operators.encoding import Vocabulary
 from holdback.operators.peers import historical_rate
 from holdback.operators.scores import latest_scores
 from holdback.sources.scratch import materialize
-from holdback.sources.small import collect_small
+from holdback.sources.small import collect_small, literal_array
 
 FLAT = "flat_collateral_pct"
 RISK_WEIGHT = "weight_pred"
@@ -100,13 +100,11 @@ def candidate_policies(settings: DataFrame) -> tuple[dict[int, CollateralPolicy]
 
 def compare_policies(rated: DataFrame, policies: Mapping[int, CollateralPolicy]) -> DataFrame:
     """How each policy would spread the rows that have a risk over collateral levels, in one pass."""
-    fields = list(asdict(STANDARD_POLICY))
-    entries = [F.struct(F.lit(key), *map(F.lit, asdict(policy).values())) for key, policy in policies.items()]
-    entry_type = f"struct<policy_id bigint, {', '.join(f'{name} double' for name in fields)}>"
+    fields = ", ".join(f"{name} double" for name in asdict(STANDARD_POLICY))
+    entries = [{"policy_id": key, **asdict(policy)} for key, policy in policies.items()]
+    each_policy = F.inline(literal_array(entries, f"struct<policy_id bigint, {fields}>"))
     risk = F.col(RISK)
-    trials = rated.where(nan_to_null(risk).isNotNull()).select(
-        RISK, HISTORICAL_RATE, F.inline(F.array(*entries).cast(f"array<{entry_type}>"))
-    )
+    trials = rated.where(nan_to_null(risk).isNotNull()).select(RISK, HISTORICAL_RATE, each_policy)
 
     weight = risk_weight(risk, F.col("threshold"), F.col("weight_min"), F.col("weight_max"))
     blended = blend(risk, F.col(HISTORICAL_RATE), weight)

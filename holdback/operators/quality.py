@@ -20,10 +20,10 @@ from holdback.columns import (
 from holdback.config import DEFAULT_CUTOFF, STANDARD_POLICY
 from holdback.functions.numbers import money_sum, or_zero, refund_ratio
 from holdback.functions.times import Moment, instant, month_start
-from holdback.operators.accounts import once_per_type
+from holdback.operators.accounts import vendor_types
 from holdback.operators.activity import payment_activity
 from holdback.operators.payments import dated_before, drop_vendorless, latest_time, union_batches
-from holdback.operators.skew import balanced_join
+from holdback.operators.skew import lookup_join
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the number of values over this.
@@ -61,7 +61,7 @@ def repeated_payment_ids(payments: DataFrame) -> DataFrame:
     identified = payments.where(F.col(PAYMENT_ID).isNotNull())
     repeated = identified.groupBy(PAYMENT_ID).count().where(F.col("count") > 1).select(PAYMENT_ID)
     versions = (
-        balanced_join(identified, repeated, PAYMENT_ID, "left_semi")
+        lookup_join(identified, repeated, PAYMENT_ID, "left_semi")
         .groupBy(*PAYMENT_COLUMNS)
         .agg(F.count("*").alias("rows"), F.min(LOADED_ON).alias("first_day"), F.max(LOADED_ON).alias("last_day"))
     )
@@ -133,7 +133,8 @@ def vendor_coverage(
 def approx_payment_quantiles(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of positive payments and refunds per company type."""
     amounts = payments.select(VENDOR, F.col(PAID).alias("paid"), F.col(REFUNDED).alias("refunded"))
-    values = once_per_type(amounts, accounts).unpivot([COMPANY_TYPE], ["paid", "refunded"], "measure_name", "value")
+    typed = lookup_join(amounts, vendor_types(accounts), VENDOR)
+    values = typed.unpivot([COMPANY_TYPE], ["paid", "refunded"], "measure_name", "value")
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         values.where(F.col("value") > 0)

@@ -67,8 +67,12 @@ def side_of(rows: DataFrame, side: str) -> DataFrame:
 
 
 def fold_number(folds: int, seed: int = STANDARD_MODEL.seed) -> Column:
-    """A fold from 1 to ``folds``, the same for all of a vendor's rows and on every run."""
-    return (F.pmod(vendor_draw(seed), F.lit(folds)) + 1).cast("int")
+    """A fold from 1 to ``folds``, the same for all of a vendor's rows and on every run.
+
+    Fold 1 holds the lowest draws, which are also the ones that ``stratified_split`` holds out.
+    """
+    position = F.shiftright(vendor_draw(seed), 32) + 2**31
+    return (F.shiftright(position * folds, 32) + 1).cast("int")
 
 
 def class_weight(sizes: Mapping[int, int], damping: float = STANDARD_MODEL.damping) -> Column:

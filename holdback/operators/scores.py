@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdback.columns import LABEL, RISK, SCORE, SCORED_AT, TIME, TOTAL_TYPE, VENDOR
-from holdback.config import STANDARD_PERIOD, STANDARD_POLICY, TrainingPeriod
+from holdback.config import STANDARD_POLICY
 from holdback.functions.numbers import is_probability, money_sum, or_zero, refund_ratio
 from holdback.functions.times import days, hour_number, month_start
 from holdback.operators.activity import combine, payment_activity
-from holdback.operators.labels import period_labels, refund_flag
+from holdback.operators.labels import refund_flag
 from holdback.operators.ordered import SLICE, running
 from holdback.operators.payments import drop_undated, drop_vendorless
 from holdback.operators.skew import HOT_KEY_ROWS, balanced_join, hot_keys
@@ -42,10 +42,9 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def labelled_scores(scores: DataFrame, payments: DataFrame, period: TrainingPeriod = STANDARD_PERIOD) -> DataFrame:
-    """Evaluation cases: each usable score, as a risk, beside its vendor's label and later refunds."""
-    risks = usable_scores(scores).withColumnRenamed(SCORE, RISK)
-    return balanced_join(risks, period_labels(payments, period), VENDOR)
+def labelled_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Evaluation cases: each usable score, as a risk, beside its vendor's row in ``labels``."""
+    return balanced_join(usable_scores(scores).withColumnRenamed(SCORE, RISK), labels, VENDOR)
 
 
 def score_in_force(payments: DataFrame, scores: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from holdback.sources.scratch import materialize
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 2_000_000
+HOT_KEY_ROWS = 500_000
 # Only the heaviest keys are spread. Any other holds under 1/10,000 of the rows and is joined as usual.
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_STORED_BYTES_PER_ROW = 8
+_STORED_BYTES_PER_ROW = 16
 
 
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> dict[object, int]:

@@ -1,12 +1,13 @@
 """The results of ``collateral`` in DuckDB SQL. Literals such as ``4e-1`` are doubles, not decimals."""
 
 from holdback.plans.accounts_sql import is_known, with_accounts
+from holdback.plans.evaluation_sql import USABLE_SCORE
 from holdback.plans.features_sql import CURRENT_FEATURES, PAID, REFUNDED, per_vendor
 from holdback.plans.ledger_sql import FUTURE, HISTORY, LATEST, PAST, rate
 from holdback.plans.timelines_sql import ATTRIBUTED
 
-HIGHEST_SCORES = """(
-SELECT company_id, scored_at, max(score) AS score FROM score_feed WHERE score BETWEEN 0 AND 1 GROUP BY ALL)
+HIGHEST_SCORES = f"""(
+SELECT company_id, scored_at, max(score) AS score FROM score_feed WHERE {USABLE_SCORE} GROUP BY ALL)
 """
 
 _WEIGHT = "if(predicted_refund_risk >= 4e-1, 3e-1 + (predicted_refund_risk - 4e-1) / (1 - 4e-1) * (9e-1 - 3e-1), NULL)"
@@ -100,7 +101,7 @@ FROM (SELECT policy_id, predicted_refund_risk < min_prob_threshold AS flat,
              if(flat, min_prob_threshold * 2e-1, least(greatest(blend, 5e-2), 5e-1)) AS share
       FROM {_INPUTS}, policy_settings
       WHERE predicted_refund_risk IS NOT NULL AND min_prob_threshold >= 0 AND min_prob_threshold < 1
-        AND weight_pred_min BETWEEN 0 AND 1 AND weight_pred_max BETWEEN 0 AND 1)
+        AND weight_pred_min BETWEEN 0 AND 1 AND weight_pred_max BETWEEN 0 AND 1 AND NOT isnan(weight))
 GROUP BY 1, 2
 """
 

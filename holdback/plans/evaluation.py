@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from holdback.columns import COMPANY_TYPE, LABEL, RISK, SCORE, SCORER, VENDOR
 from holdback.config import STANDARD_POLICY
 from holdback.operators import calibration, metrics, ranking
-from holdback.operators.accounts import once_per_type
+from holdback.operators.accounts import vendor_types
 from holdback.operators.scores import labelled_scores
+from holdback.plans.features import refund_labels
 from holdback.sources.scratch import scratch_folder
 from holdback.sources.sinks import write_table
-from holdback.sources.tables import read_table, read_tables
+from holdback.sources.tables import read_table
 
 BY_SCORER = (SCORER,)
 
@@ -76,7 +77,8 @@ def refund_capture_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_company_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each scorer ranks and flags each line of business at the policy's threshold."""
-    cases = once_per_type(_cases(spark, data_dir), read_table(spark, data_dir, "vendor_accounts"))
+    labels = refund_labels(spark, data_dir).join(vendor_types(read_table(spark, data_dir, "vendor_accounts")), VENDOR)
+    cases = labelled_scores(read_table(spark, data_dir, "trial_scores"), labels)
     return ranking.flag_rates(cases, [SCORER, COMPANY_TYPE], STANDARD_POLICY.threshold)
 
 
@@ -93,4 +95,4 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_scores(*read_tables(spark, data_dir, "trial_scores", "payments"))
+    return labelled_scores(read_table(spark, data_dir, "trial_scores"), refund_labels(spark, data_dir))

@@ -2,9 +2,12 @@
 
 from holdback.plans.features_sql import REFUND_LABELS
 
+# Parquet statistics leave NaN out, so DuckDB may answer a range check from them and let NaN through.
+USABLE_SCORE = "score BETWEEN 0 AND 1 AND NOT isnan(score)"
+
 CASES = f"""(
 SELECT model_name, company_id, score, refund_flag AS label, future_refunded, (score > 0.5)::INT AS prediction
-FROM trial_scores JOIN ({REFUND_LABELS}) USING (company_id) WHERE score BETWEEN 0 AND 1)
+FROM trial_scores JOIN ({REFUND_LABELS}) USING (company_id) WHERE {USABLE_SCORE})
 """
 
 _F1 = "coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0)"

@@ -13,7 +13,7 @@ from holdback.plans.modelling import trained_model_folder
 from holdback.sources.files import child
 from holdback.sources.scratch import scratch_folder
 from holdback.sources.stored_table import StoredTable
-from holdback.sources.tables import read_table
+from holdback.sources.tables import read_table, table_path
 from holdback.streaming import refunds, scores, vendors
 from holdback.streaming.runner import replay
 
@@ -62,4 +62,4 @@ def run_to_end(spark: SparkSession, start: Callable[..., StreamingQuery], table:
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, name))
+    return replay(spark, table_path(data_dir, name))

@@ -1,14 +1,13 @@
 """What the queries of ``streams`` hold once their input has ended, in DuckDB SQL."""
 
 from holdback.plans.collateral_sql import COLLATERAL, HIGHEST_SCORES, HISTORICAL_RATE
+from holdback.plans.evaluation_sql import USABLE_SCORE
 from holdback.plans.features_sql import PAID, REFUNDED, left_joined, per_vendor, trailing
 from holdback.plans.ledger_sql import rate
 from holdback.plans.timelines_sql import ATTRIBUTED, DATED
 
-STREAM_VENDOR_FEATURES = left_joined(
-    per_vendor(DATED, f"count(ff_id) AS num_transactions, max(transaction_on) AS last_txn_date, {rate()} AS refund_rate"),
-    trailing(DATED, 30, "last_30_days_"),
-)
+_LIFETIME = f"count(ff_id) AS num_transactions, max(transaction_on) AS last_txn_date, {rate()} AS refund_rate"
+STREAM_VENDOR_FEATURES = left_joined(per_vendor(DATED, _LIFETIME), trailing(DATED, 30, "last_30_days_"))
 
 STREAM_DAILY_REFUNDS_BY_TYPE = f"""
 SELECT txn_date, company_type, count(*) FILTER (in_time) AS payment_rows,
@@ -33,7 +32,7 @@ STREAM_COLLATERAL_UPDATES = f"""
 SELECT *, {COLLATERAL} AS recommended_collateral_pct
 FROM (SELECT company_id, max(scored_at) AS scored_at, count(*) AS scores_seen,
              last(score ORDER BY scored_at, score) AS predicted_refund_risk
-      FROM score_feed WHERE score BETWEEN 0 AND 1 GROUP BY 1)
+      FROM score_feed WHERE {USABLE_SCORE} GROUP BY 1)
 JOIN (SELECT company_id, max(historical_rate) AS historical_rate FROM ({HISTORICAL_RATE}) GROUP BY 1)
 USING (company_id)
 """

@@ -34,9 +34,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._locate()))
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._system.exists(self._locate(name))
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file in the folder."""
-        if not self._system.exists(self._locate(name)):
+        if not self.holds(name):
             raise FileNotFoundError(child(self.path, name))
         stream = self._system.open(self._locate(name))
         try:
@@ -57,8 +61,7 @@ class Folder:
         """Create a JSON file that appears whole or not at all. The name must be free."""
         draft = unique_name(".draft")
         self.write_json(draft, document)
-        target = self._locate(name)
-        if self._system.exists(target) or not self._system.rename(self._locate(draft), target):
+        if self.holds(name) or not self._system.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(f"{child(self.path, name)} was created by another writer")
         self._reserved.add(name)
 

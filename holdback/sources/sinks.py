@@ -1,10 +1,15 @@
-"""Job outputs. Each has a name of its own inside the job's folder, and a rerun replaces only that."""
+"""Job outputs.
+
+Each has a name of its own inside the job's folder, and a marker beside it. A rerun replaces an output that
+has its marker, and refuses to write over anything else.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from holdback.columns import COLLATERAL, RISK, VENDOR
@@ -31,7 +36,7 @@ def write_table(
 
     With ``keep_others``, partitions in which ``rows`` has nothing stay as they are.
     """
-    path = child(folder, name)
+    path = _claim(rows.sparkSession, folder, name)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -39,7 +44,7 @@ def write_table(
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write headered RFC 4180 files, one per task, and return their content."""
-    path = child(folder, name)
+    path = _claim(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)
 
@@ -65,5 +70,15 @@ def collect_report(sections: Mapping[str, DataFrame]) -> Report:
 def write_report(spark: SparkSession, report: Report, folder: str) -> None:
     """Log a report and save it as ``<folder>/report.json``."""
     for title, records in report.items():
-        log.info("%s:\n%s", title, "\n".join(f"  {record}" for record in records))
+        log.info("%s:\n%s", title, pd.DataFrame(records).to_string(index=False) if records else "none")
     Folder(spark, folder).write_json(REPORT_FILE, report)
+
+
+def _claim(spark: SparkSession, folder: str, name: str) -> str:
+    """Mark ``<folder>/<name>`` as a job's output, unless something else is there, and return its path."""
+    parent, marker, path = Folder(spark, folder), f".{name}.output", child(folder, name)
+    if not parent.holds(marker):
+        if parent.holds(name):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+        parent.write_json(marker, {"output": name})
+    return path

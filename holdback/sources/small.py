@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,12 +16,17 @@ SMALL_TABLE_ROWS = 10_000
 
 def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
     """All rows of a table that has to be small. A larger one is an error; it is never cut short."""
-    found = rows.coalesce(1).take(limit + 1)
+    found = rows.take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"more than {limit:,} {what}")
     return found
 
 
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array of plain values or of dicts, handed to Spark in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of the given tuples. Going through Arrow lets Spark know its exact size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

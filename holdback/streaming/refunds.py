@@ -11,7 +11,7 @@ from holdback.config import STANDARD_POLICY, CollateralPolicy
 from holdback.functions.numbers import money_sum, or_zero, refund_ratio
 from holdback.operators.payments import drop_undated, drop_vendorless
 from holdback.sources.files import child
-from holdback.sources.scratch import cached, materialize
+from holdback.sources.scratch import materialize
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
 
@@ -85,12 +85,11 @@ def start_refund_alerts(
     eligible = sliding_refund_totals(payments).where(F.col("txn_count") >= policy.min_transactions)
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch) as changed:
-            # The state store only commits a batch that is read in full, even one that the table already has.
-            changed.count()
-            alerts = changed.where(alarming)
-            if table.exists():
-                alerts = alerts.unionByName(table.read().join(changed, [VENDOR, "window_start"], "left_anti"))
-            table.replace(alerts, delivery)
+        # The state store only commits a batch that is read in full, even one that the table already has.
+        changed = materialize(batch)
+        alerts = changed.where(alarming)
+        if table.exists():
+            alerts = alerts.unionByName(table.read().join(changed, [VENDOR, "window_start"], "left_anti"))
+        table.replace(alerts.hint("rebalance"), delivery)
 
     return start_batches(eligible, folder, update, every, output_mode="update")

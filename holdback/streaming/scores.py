@@ -13,9 +13,9 @@ from holdback.functions.times import days
 from holdback.operators.payments import drop_undated, drop_vendorless
 from holdback.operators.policy import apply_policy
 from holdback.operators.scores import OUTCOME_DAYS, latest_scores, score_outcomes, usable_scores
-from holdback.operators.skew import balanced_join
+from holdback.operators.skew import lookup_join
 from holdback.sources.files import child
-from holdback.sources.scratch import cached, materialize
+from holdback.sources.scratch import materialize
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
 
@@ -77,13 +77,16 @@ def start_score_outcomes(
     )
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        log.append(batch, delivery)
-        reach = batch.groupBy(VENDOR).agg(
-            F.min(F.when(is_score, time).otherwise(time - horizon)).alias("since"), F.max(time).alias("until")
-        )
+        # Parquet can skip old parts of the log by a date column, which it cannot by a zone-less time.
+        log.append(batch.withColumn("day", time.cast("date")), delivery)
+        since, until = F.min(F.when(is_score, time).otherwise(time - horizon)), F.max(time)
+        first_day, last_day = batch.agg(since.cast("date"), (until + horizon).cast("date")).first()
+        reach = batch.groupBy(VENDOR).agg(since.alias("since"), until.alias("until"))
+
+        logged = lookup_join(log.read().where(F.col("day").between(first_day, last_day)), reach, VENDOR)
         last_needed = F.when(is_score, F.col("until")).otherwise(F.col("until") + horizon)
-        with cached(balanced_join(log.read(), reach, VENDOR).where(time.between(F.col("since"), last_needed))) as near:
-            touched = near.where(is_score).withColumnRenamed(TIME, SCORED_AT)
-            table.upsert(score_outcomes(touched, near.where(~is_score), horizon_days), delivery)
+        near = materialize(logged.where(time.between(F.col("since"), last_needed)).select(batch.columns))
+        touched = near.where(is_score).withColumnRenamed(TIME, SCORED_AT)
+        table.upsert(score_outcomes(touched, near.where(~is_score), horizon_days), delivery)
 
     return start_batches(events, folder, update, every)

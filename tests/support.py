@@ -104,7 +104,8 @@ def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         values = [item for value in row for item in (value if isinstance(value, list) else [value])]
         exact = ["" if isinstance(value, float) else str(value) for value in values]
-        return exact, [float(f"{value:.7g}") if math.isfinite(value) else 0 for value in values if isinstance(value, float)]
+        doubles = [value for value in values if isinstance(value, float) and math.isfinite(value)]
+        return exact, [float(f"{value:.7g}") for value in doubles]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 

@@ -169,3 +169,9 @@ def test_csv_output_reads_back_and_is_replaced(spark, tmp_path):
     rows = spark.createDataFrame([(1, ' a,"b"\nc ', 0.1 + 0.2), (None, None, None)], "id long, text string, x double")
     assert_same_rows(write_csv(rows, str(tmp_path), "out"), rows)
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, inbox, tmp_path):
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        write_csv(spark.range(1), str(tmp_path), inbox.name)
+    assert (inbox / "b.csv").exists()

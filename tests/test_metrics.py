@@ -107,7 +107,8 @@ def test_isotonic_fit_equals_the_max_min_formula(spark, many_slices, fan_in):
     for scorer in ("fine", "tied", None, "falling"):
         scores, labels = arrays_of(rows, scorer)
         steps = np.unique(scores)
-        mean = {(low, high): labels[(scores >= low) & (scores <= high)].mean() for low in steps for high in steps[steps >= low]}
+        spans = [(low, high) for low in steps for high in steps[steps >= low]]
+        mean = {(low, high): labels[(scores >= low) & (scores <= high)].mean() for low, high in spans}
         expected = {
             at: max(min(mean[low, high] for high in steps[steps >= at]) for low in steps[steps <= at]) for at in steps
         }

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows
 
 @pytest.fixture
 def vendors(spark):
-    return spark.range(503).select(F.col("id").alias("company_id"), (F.col("id") % 4 == 0).cast("int").alias("refund_flag"))
+    return spark.range(503).selectExpr("id AS company_id", "int(id % 4 = 0) AS refund_flag")
 
 
 def sizes_of(split):
@@ -43,7 +43,8 @@ def test_shares_stay_exact_when_most_rows_are_copies(spark, vendors, many_slices
 
 def test_a_vendors_rows_stay_together_except_at_the_cut(vendors):
     split = stratified_split(vendors.unionByName(vendors))
-    assert split.groupBy("company_id").agg(F.count_distinct("split_name").alias("sides")).where("sides > 1").count() <= 2
+    sides = split.groupBy("company_id").agg(F.count_distinct("split_name").alias("sides"))
+    assert sides.where("sides > 1").count() <= 2
 
 
 def test_positives_are_weighted_from_the_train_rows(vendors):

@@ -47,9 +47,10 @@ def job(spark, tmp_path):
     return Harness(spark, tmp_path)
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
-    batches = []
-    stream = replay(spark.range(100, numPartitions=1))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+    spark.range(100, numPartitions=files).write.parquet(str(tmp_path / "table"))
+    stream, batches = replay(spark, str(tmp_path / "table")), []
     start_batches(stream, str(tmp_path), lambda batch, _: batches.append(batch.collect())).awaitTermination()
     assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(100))
 
