@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from holdback.columns import TOTAL_TYPE
 
+_MILLION = 1_000_000
+
 
 def or_zero(value: Column | str) -> Column:
     """The value, with null as 0."""
@@ -24,8 +26,16 @@ def nan_to_null(value: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
-    """The exact sum of amounts; null when there are none."""
-    return F.sum(amount).cast(TOTAL_TYPE)
+    """The exact sum of amounts; null when there are none.
+
+    Spark adds decimals of up to eight digits as integers, and wider ones as objects, which makes a wide
+    aggregation three times slower. So whole millions and the rest are added up apart.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    is_large = (amount >= _MILLION) | (amount <= -_MILLION)
+    millions = F.sum(F.when(is_large, F.call_function("div", amount, F.lit(_MILLION))).otherwise(0))
+    rest = F.sum(F.when(is_large, amount % _MILLION).otherwise(amount).cast("decimal(8,2)"))
+    return (millions.cast("decimal(19,0)") * _MILLION + rest).cast(TOTAL_TYPE)
 
 
 def refund_ratio(refunded: Column, paid: Column) -> Column:

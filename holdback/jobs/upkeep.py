@@ -127,5 +127,5 @@ class CollateralBook:
 
 def backfill_monthly_features(payments: DataFrame, folder: str, first: date, last: date) -> DataFrame:
     """Write the month-start snapshots to ``<folder>/snapshots``, replacing only the dates computed."""
-    snapshots = monthly_snapshots(payments, first, last).hint("rebalance", "snapshot_date")
+    snapshots = monthly_snapshots(payments, first, last)
     return write_table(snapshots, folder, "snapshots", partition_by=["snapshot_date"], keep_others=True)

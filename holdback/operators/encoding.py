@@ -6,7 +6,8 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -84,20 +85,17 @@ def category_values(accounts: DataFrame, sources: Sequence[str] = CATEGORIES) ->
 
 
 def one_hot_encode(rows: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
-    """Add the indicator columns.
+    """Add the indicator columns. Those of one source must be given together.
 
     A value without an indicator gives all zeros. Where ``has_account`` is false they are all null.
     """
-    places = {}
-    for source in dict.fromkeys(indicator.source for indicator in indicators):
-        name = F.concat(F.lit(f"{source.upper()}_"), F.coalesce(F.col(source).cast("string"), F.lit(NULL_LEVEL)))
-        place = F.array_position(_names(indicators), name)
-        places[f"_{source}_place"] = F.when(F.col(HAS_ACCOUNT), place) if HAS_ACCOUNT in rows.columns else place
-    flags = [
-        f"CAST(_{indicator.source}_place = {place} AS INT) AS `{indicator.column}`"
-        for place, indicator in enumerate(indicators, start=1)
-    ]
-    return rows.withColumns(places).selectExpr("*", *flags).drop(*places)
+    flags, columns = {}, []
+    for source, group in groupby(indicators, key=attrgetter("source")):
+        levels = list(group)
+        matches = _matches(levels)
+        flags[f"_{source}_flags"] = F.when(F.col(HAS_ACCOUNT), matches) if HAS_ACCOUNT in rows.columns else matches
+        columns += [f"_{source}_flags[{place}] AS `{level.column}`" for place, level in enumerate(levels)]
+    return rows.withColumns(flags).selectExpr("*", *columns).drop(*flags)
 
 
 def active_category(indicators: Sequence[Indicator]) -> Column:
@@ -114,6 +112,13 @@ def _names(indicators: Sequence[Indicator]) -> Column:
     return literal_array((indicator.name for indicator in indicators), "string")
 
 
+def _matches(levels: Sequence[Indicator]) -> Column:
+    """For each indicator of one source, whether the row has its level."""
+    value = F.coalesce(F.col(levels[0].source).cast("string"), F.lit(NULL_LEVEL))
+    words = literal_array((NULL_LEVEL if each.level is None else each.level for each in levels), "string")
+    return F.transform(words, lambda word: (word == value).cast("int"))
+
+
 def _free_column(name: str, taken: set[str]) -> str:
     """A plain column name that is not yet in ``taken``, to which it is added."""
     stem = re.sub(r"\W", "_", name)

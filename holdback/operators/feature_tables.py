@@ -13,12 +13,12 @@ from holdback.columns import CATEGORIES, HAS_ACCOUNT, LABEL, VENDOR
 from holdback.config import STANDARD_PERIOD, STANDARD_WINDOWS, FeatureWindows, TrainingPeriod
 from holdback.functions.times import instant
 from holdback.operators.accounts import join_accounts
-from holdback.operators.activity import payment_activity
+from holdback.operators.activity import MEASURES, payment_activity
 from holdback.operators.contract import FeatureContract, align_to_contract
 from holdback.operators.encoding import one_hot_encode
-from holdback.operators.features import vendor_features
-from holdback.operators.labels import join_labels, keep_labelled, period_labels
-from holdback.operators.payments import dated_before, latest_time
+from holdback.operators.features import all_blocks, per_vendor, vendor_features
+from holdback.operators.labels import keep_labelled, refund_flag
+from holdback.operators.payments import dated_before, drop_undated, latest_time
 
 PEER_COLUMNS = (*CATEGORIES, HAS_ACCOUNT)
 
@@ -26,10 +26,21 @@ PEER_COLUMNS = (*CATEGORIES, HAS_ACCOUNT)
 def labelled_features(
     payments: DataFrame, period: TrainingPeriod = STANDARD_PERIOD, windows: FeatureWindows = STANDARD_WINDOWS
 ) -> DataFrame:
-    """Payment features before the cutoff and the label after it, for vendors active on both sides."""
-    history = payment_activity(dated_before(payments, period.cutoff), VENDOR)
-    features = vendor_features(history, period.reference_date, windows)
-    return keep_labelled(join_labels(features, period_labels(payments, period)))
+    """Payment features before the cutoff and the label after it, for vendors active on both sides.
+
+    Both come from one pass over the payments. Activity from the cutoff on is blanked for the features.
+    """
+    dated = dated_before(payments, period.label_end) if period.label_end else drop_undated(payments)
+    activity = payment_activity(dated, VENDOR)
+    is_past = F.col("last_time") < instant(period.cutoff)
+    features = all_blocks(activity.where(is_past), period.reference_date, windows)
+    sides = activity.select(
+        VENDOR,
+        *[F.when(is_past, F.col(name)).alias(name) for name in MEASURES],
+        F.when(~is_past, F.col("refunded")).alias("future_refunded"),
+    )
+    vendors = per_vendor(sides, features, [refund_flag(F.sum("future_refunded"))])
+    return keep_labelled(vendors).where(F.col("num_transactions").isNotNull())
 
 
 def current_features(activity: DataFrame, windows: FeatureWindows = STANDARD_WINDOWS) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each block of features is a list of aggregates over activity rows. A block can be computed by itself, but
 ``vendor_features`` evaluates them all in one aggregation, so the ledger is shuffled once. Amounts that are
-all null sum to 0, whereas a window in which a vendor has no row is null throughout.
+all null sum to 0, whereas a window in which a vendor has no row is null throughout. Ratios refer to the totals
+before them by name.
 """
 
 from __future__ import annotations
@@ -52,10 +53,11 @@ def payment_feature_names(windows: FeatureWindows = STANDARD_WINDOWS) -> list[st
 
 def lifetime_block() -> list[Column]:
     """Counts and totals over all of a vendor's history, and its refund rate by amount."""
-    paid, refunded = money_sum("paid"), money_sum("refunded")
-    mean = F.try_divide(paid.cast("double"), F.sum("amounts"))
-    totals = [F.sum("ids"), paid, refunded, mean, F.max("largest"), F.sum("refunds"), F.sum("disputes")]
-    return _named(LIFETIME_FEATURES, [*totals, refund_ratio(refunded, paid)])
+    paid, refunded = F.col("total_payment_usd"), F.col("total_refunded_usd")
+    totals = [F.sum("ids"), money_sum("paid"), money_sum("refunded")]
+    sizes = [F.try_divide(paid.cast("double"), F.sum("amounts")), F.max("largest")]
+    trouble = [F.sum("refunds"), F.sum("disputes"), refund_ratio(refunded, paid)]
+    return _named(LIFETIME_FEATURES, [*totals, *sizes, *trouble])
 
 
 def date_block() -> list[Column]:
@@ -70,15 +72,15 @@ def recency_block(reference_date: Moment) -> list[Column]:
 
 def frequency_block() -> list[Column]:
     """Payments per 30 days of the vendor's active period, which includes its first day."""
-    count, period = F.sum("ids"), _active_days() + 1
-    return _named(FREQUENCY_FEATURES, [count, period, count / (period / DAYS_PER_MONTH)])
+    per_month = F.col("total_txns") / (F.col("txn_period_days") / DAYS_PER_MONTH)
+    return _named(FREQUENCY_FEATURES, [F.sum("ids"), _active_days() + 1, per_month])
 
 
 def recent_block(reference_date: Moment, window_days: int) -> list[Column]:
     """Payment ids, totals and refund ratio from ``window_days`` before the reference date."""
     ids, paid, refunded = _since(reference_date, window_days, "ids", "paid", "refunded")
-    paid, refunded = money_sum(paid), money_sum(refunded)
-    return _named(RECENT_FEATURES, [F.sum(ids), paid, refunded, refund_ratio(refunded, paid)])
+    ratio = refund_ratio(F.col("recent_refunds"), F.col("recent_total_paid"))
+    return _named(RECENT_FEATURES, [F.sum(ids), money_sum(paid), money_sum(refunded), ratio])
 
 
 def trailing_block(anchor: Moment, windows: Sequence[TrailingWindow]) -> list[Column]:
@@ -91,6 +93,21 @@ def trailing_block(anchor: Moment, windows: Sequence[TrailingWindow]) -> list[Co
     return block
 
 
+def all_blocks(activity: DataFrame, reference_date: Moment, windows: FeatureWindows) -> list[Column]:
+    """Every payment feature of the history that has this activity.
+
+    Trailing windows end at the history's latest time, which is the same for all vendors.
+    """
+    anchor = latest_time(activity, "last_time") if windows.trailing else None
+    return [
+        *lifetime_block(),
+        *recency_block(reference_date),
+        *frequency_block(),
+        *recent_block(reference_date, windows.recent_days),
+        *trailing_block(anchor, windows.trailing),
+    ]
+
+
 def per_vendor(activity: DataFrame, *blocks: Sequence[Column]) -> DataFrame:
     """Evaluate blocks over activity rows: one row per vendor."""
     return drop_vendorless(activity).groupBy(VENDOR).agg(*[column for block in blocks for column in block])
@@ -99,19 +116,8 @@ def per_vendor(activity: DataFrame, *blocks: Sequence[Column]) -> DataFrame:
 def vendor_features(
     activity: DataFrame, reference_date: Moment, windows: FeatureWindows = STANDARD_WINDOWS
 ) -> DataFrame:
-    """Every payment feature, from the activity of the history.
-
-    Trailing windows end at the history's latest time, which is the same for all vendors.
-    """
-    anchor = latest_time(activity, "last_time") if windows.trailing else None
-    return per_vendor(
-        activity,
-        lifetime_block(),
-        recency_block(reference_date),
-        frequency_block(),
-        recent_block(reference_date, windows.recent_days),
-        trailing_block(anchor, windows.trailing),
-    )
+    """Every payment feature, from the activity of the history."""
+    return per_vendor(activity, all_blocks(activity, reference_date, windows))
 
 
 def compute_blocks(history: DataFrame, *blocks: Sequence[Column]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdback.columns import (
+    AMOUNT_TYPE,
     COMPANY_TYPE,
     DISPUTE,
     LOADED_ON,
@@ -23,11 +24,13 @@ from holdback.functions.times import Moment, instant, month_start
 from holdback.operators.accounts import vendor_types
 from holdback.operators.activity import payment_activity
 from holdback.operators.payments import dated_before, drop_vendorless, latest_time, union_batches
-from holdback.operators.skew import lookup_join
+from holdback.operators.skew import HOT_KEY_ROWS, hot_keys, lookup_join
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most the number of values over this.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size misplaces a quantile by less than 0.04% of the values, 99 times in 100.
+SKETCH_SIZE = 8_192
+# The sketches that all tasks make for one company type are first merged in this many lanes.
+MERGE_LANES = 256
 
 _NULL_COUNTS = {
     "null_ff_id": PAYMENT_ID,
@@ -130,14 +133,36 @@ def vendor_coverage(
     )
 
 
-def approx_payment_quantiles(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of positive payments and refunds per company type."""
-    amounts = payments.select(VENDOR, F.col(PAID).alias("paid"), F.col(REFUNDED).alias("refunded"))
-    typed = lookup_join(amounts, vendor_types(accounts), VENDOR)
-    values = typed.unpivot([COMPANY_TYPE], ["paid", "refunded"], "measure_name", "value")
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        values.where(F.col("value") > 0)
+def approx_payment_quantiles(payments: DataFrame, accounts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of positive payments and refunds per company type.
+
+    A payment counts in each of its vendor's types. A hot vendor is sketched once, and only its sketch is
+    repeated for its types.
+    """
+    measures = {"paid": F.col(PAID), "refunded": F.col(REFUNDED)}
+    cents = [F.when(amount > 0, (amount * 100).cast("long")).alias(name) for name, amount in measures.items()]
+    is_hot = F.col(VENDOR).isin(list(hot_keys(payments, VENDOR, hot_rows)))
+    types = vendor_types(accounts)
+    hot_types = types.where(is_hot).toDF("hot_vendor", "hot_type")
+    groups = types.select(
+        VENDOR,
+        F.when(~is_hot, F.col(COMPANY_TYPE)).alias(COMPANY_TYPE),
+        F.when(is_hot, F.col(VENDOR)).alias("hot_vendor"),
+    )
+    sketches = (
+        lookup_join(payments.select(VENDOR, *cents), groups.distinct(), VENDOR)
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(COMPANY_TYPE, "hot_vendor", "lane")
+        .agg(*[F.kll_sketch_agg_bigint(name, SKETCH_SIZE).alias(name) for name in measures])
+        .join(hot_types, "hot_vendor", "left")
+        .withColumn(COMPANY_TYPE, F.coalesce("hot_type", COMPANY_TYPE))
+        .unpivot([COMPANY_TYPE], list(measures), "measure_name", "sketch")
         .groupBy(COMPANY_TYPE, "measure_name")
-        .agg(F.count("*").alias("value_count"), *[quantiles[at].alias(name) for at, name in enumerate(QUANTILES)])
+        .agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_bigint("sketch"))
     )
+    quantiles = {
+        name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) * F.expr("0.01BD")).cast(AMOUNT_TYPE)
+        for name, share in QUANTILES.items()
+    }
+    return sketches.where(F.col("value_count") > 0).withColumns(quantiles).drop("sketch")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,13 @@ from holdback.config import STANDARD_MODEL
 from holdback.operators.metrics import CLASSES
 from holdback.operators.ordered import range_sliced, running
 from holdback.sources.scratch import materialize
+from holdback.sources.small import collect_small
 
 TRAIN, TEST = "train", "test"
 
+# Draws are counted in 2^12 equal bands to find where a class is cut.
+_BAND_BITS = 12
+
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows with each label."""
@@ -44,21 +50,33 @@ def vendor_draw(seed: int) -> Column:
 def stratified_split(
     rows: DataFrame, test_size: float = STANDARD_MODEL.test_size, seed: int = STANDARD_MODEL.seed
 ) -> DataFrame:
-    """Add ``split_name``, with exact class shares in the test rows, and materialize the result.
+    """Add ``split_name``, with exact class shares in the test rows. The result is materialized.
 
-    Each class is put in the order of its vendors' draws and cut at its quota. A vendor's repeated rows
-    therefore stay on one side, except where the cut itself falls among them.
+    Each class is cut at its quota in the order of its vendors' draws, so a vendor's repeated rows stay on
+    one side unless the cut itself falls among them. Counts per band of draws show in which band the cut
+    lies, and only the rows of that band are sorted.
     """
     # Identical rows are interchangeable. Numbering them lets even those spread over slices.
     tie_breaks = {"_content": F.xxhash64(*rows.columns), "_copy": F.monotonically_increasing_id()}
-    drawn = materialize(rows.withColumns({"_draw": vendor_draw(seed), **tie_breaks, "rank": F.lit(1)}))
-    quotas = holdout_quotas(class_sizes(drawn), test_size)
+    order = {"_draw": vendor_draw(seed), **tie_breaks}
+    drawn = materialize(rows.withColumns(order))
+    band = F.shiftrightunsigned("_draw", 64 - _BAND_BITS)
+    bands = {label: [0] * 2**_BAND_BITS for label in CLASSES}
+    for label, number, count in collect_small(drawn.groupBy(LABEL, band).count(), "bands of labelled rows"):
+        if label not in bands:
+            raise ValueError(f"{LABEL} must be 0 or 1 on every row, got {label}")
+        bands[label][number] = count
+
+    quotas = holdout_quotas({label: sum(counts) for label, counts in bands.items()}, test_size)
+    cuts = [_find_cut(bands[label], quotas[label]) for label in CLASSES]
+    cut_band, places_left = (F.when(F.col(LABEL) == 0, of_0).otherwise(of_1) for of_0, of_1 in zip(*cuts))
+
+    def with_side(part: DataFrame, is_test: Column) -> DataFrame:
+        return part.select(*rows.columns, F.when(is_test, TEST).otherwise(TRAIN).alias(SPLIT))
 
-    order = ["_draw", *tie_breaks]
-    ranked = running(range_sliced(drawn, LABEL, *order), [LABEL], order, ["rank"])
-    quota = F.when(F.col(LABEL) == 1, quotas[1]).otherwise(quotas[0])
-    side = F.when(F.col("running_rank") <= quota, TEST).otherwise(TRAIN)
-    return materialize(ranked.select(*rows.columns, side.alias(SPLIT)))
+    at_cut = range_sliced(drawn.where(band == cut_band).withColumn("rank", F.lit(1)), LABEL, *order)
+    at_cut = with_side(running(at_cut, [LABEL], list(order), ["rank"]), F.col("running_rank") <= places_left)
+    return with_side(drawn.where(band != cut_band), band < cut_band).unionByName(materialize(at_cut))
 
 
 def side_of(rows: DataFrame, side: str) -> DataFrame:
@@ -84,3 +102,10 @@ def class_weight(sizes: Mapping[int, int], damping: float = STANDARD_MODEL.dampi
 def class_weights(split: DataFrame, damping: float = STANDARD_MODEL.damping) -> DataFrame:
     """Add ``class_weight`` to all rows of a split table, from the class sizes of its train rows."""
     return split.withColumn(WEIGHT, class_weight(class_sizes(side_of(split, TRAIN)), damping))
+
+
+def _find_cut(band_sizes: Sequence[int], quota: int) -> tuple[int, int]:
+    """The first band that does not fit into the quota whole, and how many of its rows still do."""
+    rows_before = [0, *accumulate(band_sizes)]
+    band = bisect_right(rows_before, quota) - 1
+    return band, quota - rows_before[band]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdback.columns import LABEL, RISK, SCORE, SCORED_AT, TIME, TOTAL_TYPE, VENDOR
@@ -14,6 +14,7 @@ from holdback.operators.labels import refund_flag
 from holdback.operators.ordered import SLICE, running
 from holdback.operators.payments import drop_undated, drop_vendorless
 from holdback.operators.skew import HOT_KEY_ROWS, balanced_join, hot_keys
+from holdback.sources.scratch import materialize
 
 OUTCOME_DAYS = 30
 
@@ -111,7 +112,14 @@ def score_outcomes(
 def _timeline(payments: DataFrame, events: DataFrame, hot_rows: int) -> DataFrame:
     """Payments and other events in one table. Hot vendors are totalled by time and sliced by hour."""
     activity = payment_activity(drop_undated(drop_vendorless(payments)), VENDOR, TIME)
-    hot = F.col(VENDOR).isin([*hot_keys(activity, VENDOR, hot_rows), *hot_keys(events, VENDOR, hot_rows)])
-    activity = activity.where(~hot).unionByName(combine(activity.where(hot), VENDOR, TIME))
-    merged = activity.select(VENDOR, TIME, *_TOTALS).unionByName(events, allowMissingColumns=True)
-    return merged.withColumn(SLICE, F.when(hot, hour_number(F.col(TIME))))
+
+    def merged(totals: DataFrame, vendors: Column) -> DataFrame:
+        return totals.select(VENDOR, TIME, *_TOTALS).unionByName(events, allowMissingColumns=True).where(vendors)
+
+    hot = [*hot_keys(activity, VENDOR, hot_rows), *hot_keys(events, VENDOR, hot_rows)]
+    is_hot = F.col(VENDOR).isin(hot)
+    timeline = merged(activity, ~is_hot).withColumn(SLICE, F.lit(None).cast("long"))
+    if not hot:
+        return timeline
+    sliced = merged(combine(activity, VENDOR, TIME), is_hot).withColumn(SLICE, hour_number(F.col(TIME)))
+    return timeline.unionByName(materialize(sliced))

@@ -16,7 +16,7 @@ from holdback.columns import LOADED_ON, REFUNDED, TIME, TOTAL_TYPE, VENDOR
 from holdback.config import STANDARD_WINDOWS
 from holdback.functions.numbers import money_sum, or_zero, refund_ratio
 from holdback.functions.times import elapsed_days, month_start, next_month_start
-from holdback.operators.activity import payment_activity, summarise
+from holdback.operators.activity import summarise
 from holdback.operators.labels import refund_flag
 from holdback.operators.payments import dated_before, drop_undated, drop_vendorless
 
@@ -66,11 +66,13 @@ def monthly_snapshots(
     known_from = F.greatest(next_month_start(F.col(TIME)), delivered_by, F.lit(first))
     stale_from = next_month_start(F.date_add(F.col(TIME).cast("date"), recent_days))
     known = drop_vendorless(dated_before(payments, last)).where(F.col(LOADED_ON) <= last)
-    activity = payment_activity(known, VENDOR, known_from.alias("known_from"), stale_from.alias("stale_from"))
+    # Payments that are never recent have no month of going stale, so a vendor's old history is a single row.
+    months = known_from.alias("known_from"), F.when(stale_from > known_from, stale_from).alias("stale_from")
+    activity = summarise(known, VENDOR, *months).repartition(VENDOR)
 
-    ever_recent = F.col("stale_from") > F.col("known_from")
+    ever_recent = F.col("stale_from").isNotNull()
     arrival = F.struct(F.col("known_from").alias("month"), ever_recent.cast("int").alias("recency"))
-    expiry = F.struct(F.when(ever_recent, F.col("stale_from")).alias("month"), F.lit(-1).alias("recency"))
+    expiry = F.struct(F.col("stale_from").alias("month"), F.lit(-1).alias("recency"))
     events = activity.select("*", F.inline(F.array(arrival, expiry))).where(F.col("month") <= last)
     arrives, recency = F.col("recency") >= 0, F.col("recency")
     sums = {name: F.when(arrives, F.col(name)) for name in ("ids", "paid", "refunded", "disputes")}

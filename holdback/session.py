@@ -8,17 +8,22 @@ from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# No result depends on any of these. The first two let a long run drop the checkpoints that it is done with,
-# and halve the time that wide plans take to build.
+# No result depends on any of these settings.
 STARTUP_DEFAULTS = {
+    # A long run drops the checkpoints that it is done with.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every expression doubles the time that wide plans take to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run unattended and serve no web page. The event log holds the same figures.
+    "spark.ui.enabled": "false",
 }
-# These keep streaming state off the heap and wide feature rows in generated code.
 SQL_DEFAULTS = {
+    # Streaming state is never expired, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.codegen.maxFields": "200",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The JVM only interprets longer methods, which wide feature rows can otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
