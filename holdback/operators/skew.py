@@ -7,6 +7,9 @@ or when the skew is on the optional side of an outer join. Both are the usual ca
 from __future__ import annotations
 
 import math
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +32,7 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> dict[ob
     The answer only steers partitioning, so a sample is enough, and input that one task could read whole
     is not looked at.
     """
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimated_bytes < hot_rows * _STORED_BYTES_PER_ROW:
+    if _estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
         return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key).dropna().sample(fraction=fraction, seed=0).groupBy(key).count()
@@ -71,5 +73,38 @@ def lookup_join(
     The table is computed and measured first. It is broadcast if it fits, and else joined in balance.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return many.join(F.broadcast(lookup), key, how) if size <= max_bytes else balanced_join(many, lookup, key, how)
+    if _measured_bytes(lookup) <= max_bytes:
+        return many.join(F.broadcast(lookup), key, how)
+    return balanced_join(many, lookup, key, how)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys for which null is a value like any other. The keys of the result are the left side's."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_key = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def narrow_to(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Shrink a large table to the keys of a batch, so that combining the two need not shuffle all of it.
+
+    This only saves work: the table comes back whole if it is small or the keys are too many to broadcast.
+    """
+    if _estimated_bytes(table) <= max_bytes:
+        return table
+    wanted = materialize(batch.select(*keys).distinct())
+    if _measured_bytes(wanted) > max_bytes:
+        return table
+    return null_safe_join(table, F.broadcast(wanted), keys, "left_semi")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which comes from file sizes and costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size of the rows as JSON, which is a little more than they take in a broadcast."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdback.columns import RISK, VENDOR
+from holdback.config import TrailingWindow
+from holdback.operators.features import window_feature_names
 from holdback.plans.collateral import historical_rate
 from holdback.plans.modelling import trained_model_folder
 from holdback.sources.files import child
@@ -20,7 +22,9 @@ from holdback.streaming.runner import replay
 
 def stream_vendor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's lifetime refund rate and trailing 30-day totals, kept current from the payment stream."""
-    return run_to_end(spark, vendors.start_vendor_features, vendors.FEATURES, _stream(spark, data_dir, "payments"))
+    stored = run_to_end(spark, vendors.start_vendor_features, vendors.FEATURES, _stream(spark, data_dir, "payments"))
+    trailing = window_feature_names(TrailingWindow(30, 30))
+    return stored.select(VENDOR, "num_transactions", "last_txn_date", "refund_rate", *trailing)
 
 
 def stream_rescore_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,7 @@ def stream_collateral_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments and refunds in the 30 days after each score, from both streams."""
     feed, payments = _stream(spark, data_dir, "score_feed"), _stream(spark, data_dir, "payments")
-    return run_to_end(spark, scores.start_score_outcomes, scores.OUTCOMES, feed, payments)
+    return run_to_end(spark, scores.start_score_outcomes, scores.OUTCOMES, feed, payments).where("payment_rows > 0")
 
 
 def run_to_end(spark: SparkSession, start: Callable[..., StreamingQuery], table: str, *inputs: object) -> DataFrame:

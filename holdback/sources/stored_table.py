@@ -7,21 +7,20 @@ a time.
 
 from __future__ import annotations
 
-import operator
 from collections import deque
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdback.operators.skew import narrow_to, null_safe_join
 from holdback.sources.files import Folder, child
 
 # Commits whose files stay in place for readers that are still running.
 COMMITS_KEPT = 5
-# Upserts that are stored beside the table before it is rewritten with them.
+# Writes that are stored beside the table before it is rewritten with them.
 MAX_CHANGE_SETS = 8
 
 _COMMIT = "stored_commit"
@@ -66,7 +65,7 @@ class StoredTable:
     ):
         self._spark = spark
         self._folder = folder
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._partition_by = list(partition_by)
         self._log = CommitLog(spark, folder)
         self._data = Folder(spark, child(folder, "data"))
@@ -80,6 +79,10 @@ class StoredTable:
         """Whether this delivery, or a later one of its source, is part of the table."""
         return _has_applied(self._log.latest(), delivery)
 
+    def notes(self) -> dict:
+        """What the latest upsert recorded beside its rows."""
+        return self._log.latest().get("notes", {})
+
     def read(self) -> DataFrame:
         """The table as of its latest commit."""
         state = self._log.latest()
@@ -90,15 +93,24 @@ class StoredTable:
     def with_stored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add a struct ``stored`` with these columns' present values for each row's key; null if new."""
         state = self._log.latest()
-        current = self._resolve(state) if state else rows.limit(0)
-        stored = current.select(*self._keys, F.struct(*columns).alias("stored"))
-        return _join_on_keys(rows, stored, self._keys, "left")
-
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add rows to a table without keys."""
+        current = narrow_to(self._resolve(state), rows, self.keys) if state else rows.limit(0)
+        stored = current.select(*self.keys, F.struct(*columns).alias("stored"))
+        return null_safe_join(rows, stored, self.keys, "left")
+
+    def append(
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        shrink: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Add rows to a table without keys. Every few appends, ``shrink`` rewrites the earlier rows."""
         state = self._log.latest()
-        if not _has_applied(state, delivery):
-            self._commit(state, rows, delivery, [*state.get("base", []), self._write(state, rows)], [])
+        if _has_applied(state, delivery):
+            return
+        kept = state.get("base", [])
+        if shrink and len(kept) > MAX_CHANGE_SETS:
+            rows, kept = shrink(self._resolve(state)).unionByName(rows), []
+        self._commit(state, rows, delivery, [*kept, self._write(state, rows)], [])
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Swap the table's content for ``rows``, which may be computed from it."""
@@ -106,21 +118,23 @@ class StoredTable:
         if not _has_applied(state, delivery):
             self._commit(state, rows, delivery, [self._write(state, rows)], [])
 
-    def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+    def upsert(self, rows: DataFrame, delivery: Delivery | None = None, **notes: object) -> None:
         """Insert or overwrite by key. ``rows`` holds each key once; null is a key like any other.
 
         Only the given rows are written, except on every few upserts, which fold them into the table.
+        ``notes`` are committed together with the rows.
         """
-        if not self._keys:
+        if not self.keys:
             raise ValueError(f"the table in {self._folder} needs keys for an upsert")
         state = self._log.latest()
         if _has_applied(state, delivery):
             return
         if state and len(state["changes"]) < MAX_CHANGE_SETS:
-            self._commit(state, rows, delivery, state["base"], [*state["changes"], self._write(state, rows)])
+            base, changes = state["base"], [*state["changes"], self._write(state, rows)]
         else:
-            merged = _overlay(self._resolve(state), rows, self._keys) if state else rows
-            self._commit(state, rows, delivery, [self._write(state, merged)], [])
+            merged = _overlay(self._resolve(state), rows, self.keys) if state else rows
+            base, changes = [self._write(state, merged)], []
+        self._commit(state | {"notes": notes}, rows, delivery, base, changes)
 
     def _write(self, state: dict, rows: DataFrame) -> str:
         if state and StructType.fromJson(state["schema"]).simpleString() != rows.schema.simpleString():
@@ -134,7 +148,7 @@ class StoredTable:
     ) -> None:
         applied = state.get("applied", {}) | ({delivery.source: delivery.sequence} if delivery else {})
         self._log.commit(
-            state, schema=rows.schema.jsonValue(), keys=self._keys, base=base, changes=changes, applied=applied
+            state, schema=rows.schema.jsonValue(), keys=self.keys, base=base, changes=changes, applied=applied
         )
         self._recent_parts.append({*base, *changes})
         self._data.discard_own(keep=set().union(*self._recent_parts))
@@ -158,10 +172,4 @@ def _has_applied(state: dict, delivery: Delivery | None) -> bool:
 
 
 def _overlay(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _join_on_keys(table, changes.select(*keys), keys, "left_anti").unionByName(changes)
-
-
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_other_{key}" for key in keys}
-    same_key = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    return null_safe_join(table, changes.select(*keys), keys, "left_anti").unionByName(changes)

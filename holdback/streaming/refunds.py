@@ -10,10 +10,12 @@ from holdback.columns import COMPANY_TYPE, DISPUTE, LOADED_ON, PAID, PAYMENT_ID,
 from holdback.config import STANDARD_POLICY, CollateralPolicy
 from holdback.functions.numbers import money_sum, or_zero, refund_ratio
 from holdback.operators.payments import drop_undated, drop_vendorless
+from holdback.operators.skew import narrow_to
 from holdback.sources.files import child
 from holdback.sources.scratch import materialize
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
+from holdback.streaming.totals import add_to_stored
 
 DAILY_TOTALS = "daily_totals"
 ALERTS = "alerts"
@@ -44,12 +46,9 @@ def start_daily_refunds(
         # Totalling by vendor first leaves even the largest vendor one row per day in the join.
         by_vendor = drop_undated(batch).groupBy(VENDOR, day.alias("txn_date"))
         by_vendor = by_vendor.agg(*[total.alias(name) for name, total in totals.items()])
-        added = by_vendor.join(types, VENDOR, "left").groupBy(*keys).agg(*[F.sum(name).alias(name) for name in totals])
-        merged = [
-            (or_zero(name) + or_zero(f"stored.{name}")).cast(by_vendor.schema[name].dataType).alias(name)
-            for name in totals
-        ]
-        table.upsert(table.with_stored(added, list(totals)).select(*keys, *merged), delivery)
+        typed = by_vendor.join(narrow_to(types, batch, [VENDOR]), VENDOR, "left").select(*keys, *totals)
+        counts, money = ["payment_rows", "disputes", "too_late_rows"], ["total_paid", "total_refunded"]
+        table.upsert(add_to_stored(table, typed, counts, money), delivery)
 
     return start_batches(payments, folder, update, every)
 

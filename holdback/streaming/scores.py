@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdback.columns import HISTORICAL_RATE, PAYMENT_COLUMNS, RISK, SCORE, SCORED_AT, TIME, VENDOR
+from holdback.columns import HISTORICAL_RATE, LABEL, PAYMENT_COLUMNS, RISK, SCORE, SCORED_AT, TIME, VENDOR
 from holdback.config import STANDARD_POLICY, CollateralPolicy
 from holdback.functions.numbers import is_probability, or_zero
-from holdback.functions.times import days
-from holdback.operators.payments import drop_undated, drop_vendorless
+from holdback.operators.labels import refund_flag
+from holdback.operators.payments import drop_undated, drop_vendorless, union_batches
 from holdback.operators.policy import apply_policy
-from holdback.operators.scores import OUTCOME_DAYS, latest_scores, score_outcomes, usable_scores
-from holdback.operators.skew import lookup_join
+from holdback.operators.scores import OUTCOME_DAYS, highest_scores, latest_scores, score_outcomes, usable_scores
+from holdback.operators.skew import narrow_to
 from holdback.sources.files import child
 from holdback.sources.scratch import materialize
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
+from holdback.streaming.totals import add_to_stored
 
 COLLATERAL_TABLE = "collateral"
 UNUSABLE_SCORES = "unusable_scores"
 OUTCOMES = "outcomes"
-EVENTS = "events"
+PAYMENT_LOG = "payment_log"
 
 
 def start_collateral_updates(
@@ -61,32 +62,34 @@ def start_collateral_updates(
 def start_score_outcomes(
     scores: DataFrame, payments: DataFrame, folder: str, every: str | None = None, horizon_days: int = OUTCOME_DAYS
 ) -> StreamingQuery:
-    """Keep in ``<folder>/outcomes`` the payments and refunds in the days after each score.
+    """Keep in ``<folder>/outcomes`` each score with the payments and refunds of the days after it, so far.
 
-    A stream-stream join would pair each of a large vendor's scores with each of its payments. Instead both
-    streams are logged, and each batch recomputes the outcomes of the scores that it can have changed.
+    A stream-stream join would pair each of a large vendor's scores with each of its payments. Instead a
+    batch's payments are added to the outcomes of the scores already stored, and a new score looks up the
+    days of its horizon in a log of the payments. However late a payment is, the log is not read for it.
     """
     spark = scores.sparkSession
-    log = StoredTable(spark, child(folder, EVENTS))
+    log = StoredTable(spark, child(folder, PAYMENT_LOG))
     table = StoredTable(spark, child(folder, OUTCOMES), keys=[VENDOR, SCORED_AT])
-    time, is_score, horizon = F.col(TIME), F.col(SCORE).isNotNull(), days(horizon_days)
-    events = drop_vendorless(
-        drop_undated(payments.select(*PAYMENT_COLUMNS)).unionByName(
-            usable_scores(scores).select(VENDOR, F.col(SCORED_AT).alias(TIME), SCORE), allowMissingColumns=True
-        )
-    )
+    is_score = F.col(SCORE).isNotNull()
+    events = union_batches(drop_undated(payments.select(*PAYMENT_COLUMNS)), usable_scores(scores))
+
+    def outcomes_of_new(arrived: DataFrame) -> DataFrame:
+        new = materialize(table.with_stored(arrived, [SCORE]).where("stored IS NULL").drop("stored"))
+        day = F.col(SCORED_AT).cast("date")
+        first_day, last_day = new.agg(F.min(day), F.date_add(F.max(day), horizon_days)).first()
+        logged = log.read().where(F.col("day").between(first_day, last_day))
+        return score_outcomes(new, narrow_to(logged, new, [VENDOR]), horizon_days)
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
+        paid, arrived = batch.where(~is_score).select(*PAYMENT_COLUMNS), highest_scores(batch)
         # Parquet can skip old parts of the log by a date column, which it cannot by a zone-less time.
-        log.append(batch.withColumn("day", time.cast("date")), delivery)
-        since, until = F.min(F.when(is_score, time).otherwise(time - horizon)), F.max(time)
-        first_day, last_day = batch.agg(since.cast("date"), (until + horizon).cast("date")).first()
-        reach = batch.groupBy(VENDOR).agg(since.alias("since"), until.alias("until"))
-
-        logged = lookup_join(log.read().where(F.col("day").between(first_day, last_day)), reach, VENDOR)
-        last_needed = F.when(is_score, F.col("until")).otherwise(F.col("until") + horizon)
-        near = materialize(logged.where(time.between(F.col("since"), last_needed)).select(batch.columns))
-        touched = near.where(is_score).withColumnRenamed(TIME, SCORED_AT)
-        table.upsert(score_outcomes(touched, near.where(~is_score), horizon_days), delivery)
+        log.append(paid.withColumn("day", F.col(TIME).cast("date")), delivery)
+        gains = [arrived, outcomes_of_new(arrived)]
+        if table.exists():
+            gains.append(score_outcomes(narrow_to(table.read(), paid, [VENDOR]), paid, horizon_days))
+        counts, money = ["payment_rows"], ["total_paid", "total_refunded"]
+        totals = add_to_stored(table, union_batches(*gains), counts, money, highest=[SCORE])
+        table.upsert(totals.withColumn(LABEL, refund_flag(F.col("total_refunded"))), delivery)
 
-    return start_batches(events, folder, update, every)
+    return start_batches(drop_vendorless(events), folder, update, every)

@@ -1,0 +1,33 @@
+"""Totals that grow with every batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdback.columns import TOTAL_TYPE
+from holdback.functions.numbers import or_zero
+from holdback.sources.stored_table import StoredTable
+
+
+def add_to_stored(
+    table: StoredTable, increments: DataFrame, counts: Sequence[str], money: Sequence[str], highest: Sequence[str] = ()
+) -> DataFrame:
+    """The new state of the table's rows that the increments bear on, ready for an upsert.
+
+    ``counts`` and ``money`` are added to the stored values, nulls as 0. The ``highest`` columns keep the
+    greater value. A key may have any number of increments, and the columns keep their order.
+    """
+    changes = increments.groupBy(*table.keys).agg(
+        *[F.sum(name).alias(name) for name in (*counts, *money)], *[F.max(name).alias(name) for name in highest]
+    )
+    stored = F.col("stored")
+    updated = {
+        **{name: or_zero(name) + or_zero(stored[name]) for name in counts},
+        **{name: (or_zero(name) + or_zero(stored[name])).cast(TOTAL_TYPE) for name in money},
+        **{name: F.greatest(name, stored[name]) for name in highest},
+    }
+    columns = [name for name in increments.columns if name in changes.columns]
+    return table.with_stored(changes, list(updated)).withColumns(updated).select(*columns)

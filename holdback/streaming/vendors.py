@@ -1,29 +1,31 @@
 """Vendor features and risk scores that follow the payment stream.
 
-Windows end at the latest time of the whole stream, so one new payment can change every vendor's features.
-Both jobs therefore keep a compact activity table and derive their result from it after each batch.
+Windows end at the latest time of the whole stream, so a new payment also changes vendors other than its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdback.columns import RISK, VENDOR
+from holdback.columns import RISK, TIME, VENDOR
 from holdback.config import TrailingWindow
+from holdback.functions.numbers import refund_ratio
 from holdback.functions.times import Moment, days, instant
-from holdback.operators import features
 from holdback.operators.accounts import join_accounts
 from holdback.operators.activity import combine, payment_activity
 from holdback.operators.feature_tables import current_features, encode_for_scoring
-from holdback.operators.payments import drop_undated, latest_time
+from holdback.operators.features import window_feature_names
+from holdback.operators.payments import drop_undated, drop_vendorless, latest_time, union_batches
 from holdback.sources.files import child
 from holdback.sources.model_store import ModelStore
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
+from holdback.streaming.totals import add_to_stored
 
 ACTIVITY = "activity"
+IN_WINDOW = "in_window"
 FEATURES = "features"
 SCORES = "scores"
 
@@ -31,18 +33,45 @@ SCORES = "scores"
 def start_vendor_features(
     payments: DataFrame, folder: str, every: str | None = None, window_days: int = 30
 ) -> StreamingQuery:
-    """Keep each vendor's lifetime refund rate and trailing totals in ``<folder>/features``."""
+    """Keep each vendor's lifetime totals, refund rate and trailing totals in ``<folder>/features``.
+
+    A batch adds its payments to the totals and takes off those that it pushes out of the window, which are
+    kept in a short log for that purpose. Only the vendors of these two sets are written.
+    """
     spark = payments.sparkSession
-    state, result = StoredTable(spark, child(folder, ACTIVITY)), StoredTable(spark, child(folder, FEATURES))
-    window = TrailingWindow(window_days, window_days)
-    columns = [VENDOR, "num_transactions", "last_txn_date", "refund_rate", *features.window_feature_names(window)]
+    table = StoredTable(spark, child(folder, FEATURES), keys=[VENDOR])
+    log = StoredTable(spark, child(folder, IN_WINDOW))
+    count, paid, refunded, disputes = window_features = window_feature_names(TrailingWindow(window_days, window_days))
+    # Each stored total, with the measure of activity that it adds up.
+    lifetime = {"num_transactions": "ids", "total_payment_usd": "paid", "total_refunded_usd": "refunded"}
+    trailing = {"window_rows": "rows", count: "amounts", paid: "paid", refunded: "refunded", disputes: "disputes"}
+    counts = ["num_transactions", "window_rows", count, disputes]
+    money = ["total_payment_usd", "total_refunded_usd", paid, refunded]
+    derived = {
+        "refund_rate": refund_ratio(F.col("total_refunded_usd"), F.col("total_payment_usd")),
+        **{name: F.when(F.col("window_rows") > 0, F.col(name)) for name in window_features},
+    }
+
+    def in_window(anchor: Moment) -> Column:
+        return F.col("last_time") >= instant(anchor) - days(window_days)
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        activity = _with_batch(state, batch)
-        now = latest_time(activity, "last_time")
-        state.replace(_compact(activity, now, window_days), delivery)
-        blocks = features.lifetime_block(), features.date_block(), features.trailing_block(now, [window])
-        result.replace(features.per_vendor(state.read(), *blocks).select(*columns), delivery)
+        before = table.notes().get("latest_time")
+        now = batch.agg(F.greatest(F.max(TIME), instant(before))).first()[0]
+        arrived = payment_activity(drop_undated(drop_vendorless(batch)), VENDOR)
+        entering = arrived.where(in_window(now)).select(VENDOR, "last_time", *trailing.values())
+        log.append(entering, delivery, shrink=lambda logged: logged.where(in_window(before)))
+
+        gains = arrived.select(
+            VENDOR,
+            F.col("last_time").alias("last_txn_date"),
+            *[F.col(measure).alias(name) for name, measure in lifetime.items()],
+            *[F.when(in_window(now), F.col(measure)).alias(name) for name, measure in trailing.items()],
+        )
+        leaving = log.read().where(in_window(before) & ~in_window(now))
+        losses = leaving.select(VENDOR, *[(-F.col(measure)).alias(name) for name, measure in trailing.items()])
+        totals = add_to_stored(table, union_batches(gains, losses), counts, money, highest=["last_txn_date"])
+        table.upsert(totals.withColumns(derived), delivery, latest_time=now)
 
     return start_batches(payments, folder, update, every)
 
@@ -52,19 +81,18 @@ def start_rescoring(
 ) -> StreamingQuery:
     """Keep the features and risk that batch scoring would give in ``<folder>/scores``.
 
-    The serving model is loaded once, when the query starts.
+    Recency moves for everyone, so each batch rescores all vendors. It does so from a compact table of their
+    activity, not from the ledger. The serving model is loaded once, when the query starts.
     """
     spark = payments.sparkSession
     model, contract = ModelStore(spark, model_folder).load()
     state, result = StoredTable(spark, child(folder, ACTIVITY)), StoredTable(spark, child(folder, SCORES))
-    reach = max([contract.windows.recent_days, *(window.days for window in contract.windows.trailing)])
+    reach_days = max([contract.windows.recent_days, *(window.days for window in contract.windows.trailing)])
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        activity = _with_batch(state, batch)
-        # Scoring leaves out the latest time, so its windows can start from the time before that.
-        history = activity.where(F.col("last_time") < instant(latest_time(activity, "last_time")))
-        state.replace(_compact(activity, latest_time(history, "last_time"), reach), delivery)
-
+        # Rows without a vendor stay, because they set the anchors too.
+        arrived = payment_activity(drop_undated(batch), VENDOR)
+        state.append(_compact(arrived, reach_days), delivery, shrink=lambda stored: _compact(stored, reach_days))
         rows = join_accounts(current_features(state.read(), contract.windows), accounts)
         scored = model.predict(encode_for_scoring(rows, accounts, contract))
         result.replace(scored.select(VENDOR, *contract.numeric_features, RISK), delivery)
@@ -72,17 +100,13 @@ def start_rescoring(
     return start_batches(payments, folder, update, every)
 
 
-def _with_batch(state: StoredTable, batch: DataFrame) -> DataFrame:
-    """The stored activity and the batch's. Rows without a vendor stay, because they set the anchors too."""
-    arrived = payment_activity(drop_undated(batch), VENDOR)
-    return state.read().unionByName(arrived) if state.exists() else arrived
-
-
-def _compact(activity: DataFrame, anchor: Moment, reach_days: int) -> DataFrame:
+def _compact(activity: DataFrame, reach_days: int) -> DataFrame:
     """Merge what lies before every window into one row per vendor.
 
-    Anchors only move forward, so those rows can never be in a window again.
+    Anchors only move forward, so those rows can never be in a window again. Scoring leaves out the latest
+    time, so its windows can start from the time before that.
     """
-    out_of_reach = F.col("last_time") < instant(anchor) - days(reach_days)
-    exact_time = F.when(out_of_reach, None).otherwise(F.col("last_time")).alias("exact_time")
-    return combine(activity, VENDOR, exact_time).drop("exact_time")
+    time = F.col("last_time")
+    anchor = latest_time(activity.where(time < instant(latest_time(activity, "last_time"))), "last_time")
+    exact_time = F.when(time < instant(anchor) - days(reach_days), None).otherwise(time)
+    return combine(activity, VENDOR, exact_time.alias("exact_time")).drop("exact_time")
