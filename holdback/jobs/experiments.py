@@ -7,7 +7,7 @@ from dataclasses import asdict, replace
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdback.columns import ACCOUNT_NUMBERS, LABEL, RISK, SPLIT, VENDOR
@@ -16,20 +16,26 @@ from holdback.config import (
     DEFAULT_CUTOFF,
     STANDARD_MODEL,
     STANDARD_PERIOD,
+    STANDARD_POLICY,
     TRUE_WINDOWS,
+    CollateralPolicy,
     ModelSettings,
     TrainingPeriod,
 )
 from holdback.functions.numbers import sigmoid
 from holdback.jobs.training import HoldoutFit, evaluate
-from holdback.operators import ranking
+from holdback.operators import exposure, ranking
+from holdback.operators.accounts import join_accounts
+from holdback.operators.activity import payment_activity
 from holdback.operators.contract import FeatureContract
+from holdback.operators.encoding import Vocabulary
 from holdback.operators.explain import staged_risks
 from holdback.operators.feature_tables import labelled_features, training_table
-from holdback.operators.features import payment_feature_names
+from holdback.operators.features import payment_feature_names, vendor_features
 from holdback.operators.logistic import fit_logistic, with_log_odds
-from holdback.operators.model import fit_each, fit_risk_model
-from holdback.operators.payments import union_batches
+from holdback.operators.model import RiskModel, fit_each, fit_risk_model
+from holdback.operators.payments import split_at_cutoff, union_batches
+from holdback.operators.policy import recommend_collateral, vendor_collateral
 from holdback.operators.sampling import TEST, TRAIN, fold_number, side_of, stratified_split
 from holdback.sources.files import Folder
 from holdback.sources.scratch import materialize
@@ -37,6 +43,11 @@ from holdback.sources.sinks import collect_report, write_report, write_table
 
 BASELINE_INPUTS = ("num_transactions", "num_refunds", "num_disputes", "active_days", "days_since_last_txn")
 CHOSEN_SETTINGS_FILE = "model_settings.json"
+TRIAL_DEPTHS = (3, 5)
+TRIAL_TREE_COUNTS = (20, 100)
+FOLDS = 3
+EARLIER_CUTOFF = datetime(2023, 1, 1)
+FLAT_PERCENTS = range(5, 55, 5)
 
 
 def logistic_baseline(payments: DataFrame, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -54,9 +65,9 @@ def cross_validated_tuning(
     payments: DataFrame,
     accounts: DataFrame,
     folder: str,
-    depths: Sequence[int] = (3, 5),
-    tree_counts: Sequence[int] = (20, 100),
-    folds: int = 3,
+    depths: Sequence[int] = TRIAL_DEPTHS,
+    tree_counts: Sequence[int] = TRIAL_TREE_COUNTS,
+    folds: int = FOLDS,
     period: TrainingPeriod = STANDARD_PERIOD,
     settings: ModelSettings = STANDARD_MODEL,
 ) -> DataFrame:
@@ -94,22 +105,40 @@ def cross_validated_tuning(
 def out_of_time_validation(
     payments: DataFrame,
     folder: str,
-    train_cutoff: datetime = datetime(2023, 1, 1),
+    train_cutoff: datetime = EARLIER_CUTOFF,
     test_cutoff: datetime = DEFAULT_CUTOFF,
     settings: ModelSettings = STANDARD_MODEL,
 ) -> DataFrame:
-    """Train on what was known at ``test_cutoff``, then score and evaluate the time after it.
-
-    Account attributes carry no dates and could leak the future, so only payment features are used.
-    """
-    earlier = labelled_features(payments, TrainingPeriod.as_of(train_cutoff, test_cutoff), TRUE_WINDOWS)
+    """Train on what was known at ``test_cutoff``, then score and evaluate the time after it."""
+    model = _fit_in_the_past(payments, train_cutoff, test_cutoff, settings)
     later = labelled_features(payments, TrainingPeriod.as_of(test_cutoff), TRUE_WINDOWS)
-    model = fit_risk_model(materialize(earlier), payment_feature_names(TRUE_WINDOWS), settings)
     scores = materialize(model.predict(later).select(VENDOR, LABEL, RISK))
     write_report(payments.sparkSession, evaluate(scores), folder)
     return scores
 
 
+def model_backtest(
+    payments: DataFrame,
+    accounts: DataFrame,
+    train_cutoff: datetime = EARLIER_CUTOFF,
+    test_cutoff: datetime = DEFAULT_CUTOFF,
+    settings: ModelSettings = STANDARD_MODEL,
+    policy: CollateralPolicy = STANDARD_POLICY,
+    flat_percents: Sequence[int] = FLAT_PERCENTS,
+) -> DataFrame:
+    """Run model and policy as of ``test_cutoff``, and set what followed beside flat holdbacks for everyone.
+
+    The model pays off if it leaves less shortfall than the flat share that holds as much money.
+    """
+    model = _fit_in_the_past(payments, train_cutoff, test_cutoff, settings)
+    past, later = split_at_cutoff(payments, test_cutoff)
+    scored = model.predict(vendor_features(payment_activity(past, VENDOR), test_cutoff, TRUE_WINDOWS))
+    members = join_accounts(scored.select(VENDOR, "num_transactions", "refund_rate", RISK), accounts)
+    collateral = vendor_collateral(recommend_collateral(members, Vocabulary.fit(accounts), policy))
+    strategies = exposure.with_flat_alternatives(collateral, "model", flat_percents)
+    return exposure.collateral_backtest(strategies, later, "strategy")
+
+
 def feature_set_comparison(
     payments: DataFrame,
     accounts: DataFrame,
@@ -144,6 +173,12 @@ def boosting_curve(fit: HoldoutFit) -> DataFrame:
     areas = ranking.pr_auc(staged_risks(fit.rows, fit.model, tree_counts), ["tree_count", SPLIT])
     sides = areas.groupBy("tree_count").pivot(SPLIT, [TRAIN, TEST])
     curve = sides.agg(F.first("case_count").alias("rows"), F.first("pr_auc").alias("pr_auc"))
-    is_best = F.row_number().over(Window.orderBy(F.desc("test_pr_auc"), "tree_count")) == 1
-    curve = curve.select("tree_count", "train_rows", "test_rows", "train_pr_auc", "test_pr_auc")
-    return curve.withColumn("is_best", is_best)
+    curve = materialize(curve.select("tree_count", "train_rows", "test_rows", "train_pr_auc", "test_pr_auc"))
+    peak = curve.orderBy(F.desc("test_pr_auc"), "tree_count").first()
+    return curve.withColumn("is_best", F.col("tree_count") == peak.tree_count)
+
+
+def _fit_in_the_past(payments: DataFrame, cutoff: datetime, now: datetime, settings: ModelSettings) -> RiskModel:
+    """A model that could have been fitted at ``now``. Accounts carry no dates and could leak, so it has none."""
+    rows = labelled_features(payments, TrainingPeriod.as_of(cutoff, now), TRUE_WINDOWS)
+    return fit_risk_model(materialize(rows), payment_feature_names(TRUE_WINDOWS), settings)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdback.columns import LABEL
 from holdback.config import (
     STANDARD_MODEL,
     STANDARD_PERIOD,
@@ -24,7 +25,7 @@ from holdback.sources.files import child
 from holdback.sources.inputs import Locations, load_accounts, load_payments
 from holdback.sources.model_store import ModelStore
 from holdback.sources.scratch import materialize
-from holdback.sources.sinks import Report, collect_report, write_report
+from holdback.sources.sinks import Report, collect_report, write_report, write_table
 
 
 class HoldoutFit(NamedTuple):
@@ -44,6 +45,21 @@ class TrainingRun(NamedTuple):
     report: Report
 
 
+def store_training_table(
+    payments: DataFrame,
+    accounts: DataFrame,
+    folder: str,
+    period: TrainingPeriod = STANDARD_PERIOD,
+    windows: FeatureWindows = STANDARD_WINDOWS,
+) -> tuple[DataFrame, FeatureContract]:
+    """Write the labelled, encoded table to ``<folder>/table``, with the list of its features beside it."""
+    contract = FeatureContract.fit(accounts, windows)
+    table = training_table(payments, accounts, contract, period)
+    stored = write_table(table.select(*contract.columns, LABEL), folder, "table")
+    contract.save(payments.sparkSession, folder)
+    return stored, contract
+
+
 def fit_with_holdout(
     payments: DataFrame,
     accounts: DataFrame,

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from holdback.columns import LOADED_ON, PAID, PAYMENT_COLUMNS, REFUNDED, TIME, VENDOR
 from holdback.functions.numbers import money_sum, or_zero
 from holdback.functions.times import month_start
-from holdback.operators import activity, features
+from holdback.operators import features
 from holdback.operators.accounts import merge_snapshot
-from holdback.operators.payments import drop_undated, drop_vendorless
+from holdback.operators.payments import drop_undated
 from holdback.operators.policy import PERCENT
 from holdback.operators.skew import lookup_join
 from holdback.operators.timelines import monthly_snapshots
 from holdback.sources.files import child
 from holdback.sources.sinks import write_table
+from holdback.sources.small import collect_small
 from holdback.sources.stored_table import Delivery, StoredTable
 
 
@@ -33,7 +34,7 @@ class CombinedLedger:
         self.table.append(rows, Delivery(name))
 
     def add_files(self, accepted: DataFrame) -> None:
-        """Append the rows of those files that the table does not hold yet, all in one commit."""
+        """Append the rows of those files whose names the table does not hold yet, all in one commit."""
         if self.table.exists():
             known_files = self.table.read().select("file_name").where("file_name IS NOT NULL").distinct()
             accepted = lookup_join(accepted, known_files, "file_name", "left_anti")
@@ -70,20 +71,29 @@ class AccountBook:
 
 
 class LifetimeFeatures:
-    """Each vendor's lifetime activity, grown one delivery of payments at a time."""
+    """Each vendor's lifetime features, grown one delivery of payments at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder, keys=[VENDOR])
 
     def apply(self, payments: DataFrame, name: str) -> None:
         """Add a delivery, unless one of this name has been added. Only its vendors' rows are rewritten."""
-        increment = activity.summarise(drop_undated(drop_vendorless(payments)), VENDOR)
-        merged = activity.absorb(self.table.with_stored(increment, activity.MEASURES), "stored")
-        self.table.upsert(merged, Delivery(name))
+        if self.table.has_applied(Delivery(name)):
+            return
+        # A mean cannot be merged, so the number of amounts behind it is stored too.
+        blocks = features.lifetime_block(), features.date_block(), [F.sum("amounts").alias("num_amounts")]
+        totals = self.table.accumulate(
+            features.compute_blocks(drop_undated(payments), *blocks),
+            counts=["num_transactions", "num_refunds", "num_disputes", "num_amounts"],
+            money=["total_payment_usd", "total_refunded_usd"],
+            highest=["max_payment", "last_txn_date"],
+            lowest=["first_txn_date"],
+        )
+        self.table.upsert(totals.withColumns(features.lifetime_ratios(F.col("num_amounts"))), Delivery(name))
 
     def apply_by_load_year(self, payments: DataFrame) -> None:
         """Add a closed ledger as one delivery per calendar year of ``loaded_on``."""
-        years = sorted(year for (year,) in payments.select(F.year(LOADED_ON)).distinct().collect())
+        years = sorted(year for (year,) in collect_small(payments.select(F.year(LOADED_ON)).distinct(), "years"))
         for year in years:
             self.apply(payments.where(F.col(LOADED_ON).between(date(year, 1, 1), date(year, 12, 31))), str(year))
         if not self.table.exists():
@@ -91,7 +101,7 @@ class LifetimeFeatures:
 
     def read(self) -> DataFrame:
         """The lifetime features and first and last payment time of every vendor."""
-        return features.per_vendor(self.table.read(), features.lifetime_block(), features.date_block())
+        return self.table.read().select(VENDOR, *features.LIFETIME_FEATURES, *features.DATE_COLUMNS)
 
 
 class CollateralBook:

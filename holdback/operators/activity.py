@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdback.columns import DISPUTE, PAID, PAYMENT_ID, REFUNDED, TIME, TOTAL_TYPE
+from holdback.columns import DISPUTE, PAID, PAYMENT_ID, REFUNDED, TIME
 from holdback.functions.numbers import money_sum, or_zero, tally
 
 COUNTS = ("rows", "ids", "amounts", "refunds", "disputes")
@@ -61,17 +61,3 @@ def summarise(payments: DataFrame, *keys: Column | str) -> DataFrame:
     """The activity of the payments by key."""
     activity = payment_activity(payments, *keys)
     return combine(activity, *activity.columns[: len(keys)])
-
-
-def absorb(activity: DataFrame, other: str) -> DataFrame:
-    """Merge into each row the activity in its struct column ``other``, which may be null."""
-    extra = F.col(other)
-    return activity.withColumns(
-        {
-            **{name: F.col(name) + or_zero(extra[name]) for name in COUNTS},
-            **{name: (F.col(name) + or_zero(extra[name])).cast(TOTAL_TYPE) for name in MONEY},
-            "largest": F.greatest("largest", extra["largest"]),
-            "first_time": F.least("first_time", extra["first_time"]),
-            "last_time": F.greatest("last_time", extra["last_time"]),
-        }
-    ).drop(other)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,17 +32,17 @@ def rates_and_volumes(payments: DataFrame, volume_days: int = VOLUME_DAYS) -> Da
     return vendors.select(VENDOR, "num_transactions", "refund_rate", _not_negative("recent_total_paid").alias(VOLUME))
 
 
-def collateral_as_of(
+def recommend_as_of(
     payments: DataFrame,
     accounts: DataFrame,
     scores: DataFrame,
     moment: Moment = DEFAULT_CUTOFF,
     policy: CollateralPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Each vendor's collateral from only the payments and scores before a past moment."""
+    """The recommendations from only the payments and scores before a past moment."""
     vendors = features.refund_rate(dated_before(payments, moment))
     earlier_scores = scores.where(F.col(SCORED_AT) < instant(moment))
-    return vendor_collateral(recommend_from_feed(vendors, accounts, earlier_scores, Vocabulary.fit(accounts), policy))
+    return recommend_from_feed(vendors, accounts, earlier_scores, Vocabulary.fit(accounts), policy)
 
 
 def exposure_rollup(recommendations: DataFrame, policy: CollateralPolicy = STANDARD_POLICY) -> DataFrame:
@@ -83,10 +85,17 @@ def top_exposure_by_type(recommendations: DataFrame, count: int = 10) -> DataFra
     )
 
 
-def collateral_backtest(collateral: DataFrame, later_payments: DataFrame) -> DataFrame:
-    """Compare, by collateral level, what would have been held of later payments with what was refunded.
+def with_flat_alternatives(collateral: DataFrame, name: str, percents: Sequence[int]) -> DataFrame:
+    """Each vendor once per ``strategy``: with its own percentage under ``name``, and with each flat one."""
+    strategies = {name: F.col(PERCENT), **{f"flat {percent}%": F.lit(percent) for percent in percents}}
+    choices = [F.struct(F.lit(title).alias("strategy"), value.alias(PERCENT)) for title, value in strategies.items()]
+    return collateral.select(VENDOR, F.inline(F.array(*choices)))
+
+
+def collateral_backtest(collateral: DataFrame, later_payments: DataFrame, by: str = PERCENT) -> DataFrame:
+    """Compare what would have been held of later payments with what was refunded.
 
-    One vendor's surplus never covers another's shortfall.
+    ``collateral`` holds a vendor once per value of ``by``. One vendor's surplus never covers another's shortfall.
     """
     later = summarise(drop_vendorless(later_payments), VENDOR)
     paid, refunded = _not_negative("paid"), _not_negative("refunded")
@@ -94,7 +103,7 @@ def collateral_backtest(collateral: DataFrame, later_payments: DataFrame) -> Dat
     shortfall = refunded - held.cast("decimal(32,4)")
     return (
         collateral.join(later, VENDOR)
-        .groupBy(PERCENT)
+        .groupBy(by)
         .agg(
             F.count("*").alias("vendor_count"),
             money_sum(paid).alias("later_paid"),

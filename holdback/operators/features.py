@@ -53,11 +53,22 @@ def payment_feature_names(windows: FeatureWindows = STANDARD_WINDOWS) -> list[st
 
 def lifetime_block() -> list[Column]:
     """Counts and totals over all of a vendor's history, and its refund rate by amount."""
+    block = {
+        "num_transactions": F.sum("ids"),
+        "total_payment_usd": money_sum("paid"),
+        "total_refunded_usd": money_sum("refunded"),
+        "max_payment": F.max("largest"),
+        "num_refunds": F.sum("refunds"),
+        "num_disputes": F.sum("disputes"),
+        **lifetime_ratios(F.sum("amounts")),
+    }
+    return [block[name].alias(name) for name in LIFETIME_FEATURES]
+
+
+def lifetime_ratios(amounts: Column) -> dict[str, Column]:
+    """The mean payment and the refund rate, from the lifetime totals and the number of amounts paid."""
     paid, refunded = F.col("total_payment_usd"), F.col("total_refunded_usd")
-    totals = [F.sum("ids"), money_sum("paid"), money_sum("refunded")]
-    sizes = [F.try_divide(paid.cast("double"), F.sum("amounts")), F.max("largest")]
-    trouble = [F.sum("refunds"), F.sum("disputes"), refund_ratio(refunded, paid)]
-    return _named(LIFETIME_FEATURES, [*totals, *sizes, *trouble])
+    return {"avg_payment": F.try_divide(paid.cast("double"), amounts), "refund_rate": refund_ratio(refunded, paid)}
 
 
 def date_block() -> list[Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdback.columns import COMPANY_TYPE, HAS_ACCOUNT, HISTORICAL_RATE, SEGMENT
 from holdback.config import STANDARD_POLICY
 from holdback.operators.encoding import Vocabulary
+from holdback.sources.small import collect_small, small_table
 
 # Peer groups in the order in which they are tried, each with the account column that forms it.
 PEER_LEVELS = {"type": COMPANY_TYPE, "segment": SEGMENT}
@@ -52,14 +53,16 @@ def global_refund_rate(members: DataFrame) -> DataFrame:
 def known_peer_rates(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rates of the groups that training knows, ready to be joined on ``peer_group``.
 
-    They are broadcast: there is at most one per level of the vocabulary, whose size was checked when it
-    was fitted.
+    There is at most one per level of the vocabulary, so they are collected once and broadcast. A mean that
+    was computed again for each output of a job could differ between them in its last digit.
     """
     known = F.col("peer_level") == GLOBAL
     for level, source in PEER_LEVELS.items():
         known |= (F.col("peer_level") == level) & vocabulary.knows(source, F.col("peer_value"))
+    rates = peer_refund_rates(members).where(known)
+    rates = small_table(members.sparkSession, collect_small(rates, "peer groups"), rates.schema)
     group = F.struct("peer_level", "peer_value").alias("peer_group")
-    return F.broadcast(peer_refund_rates(members).where(known).select(group, "member_count", "mean_refund_rate"))
+    return F.broadcast(rates.select(group, "member_count", "mean_refund_rate"))
 
 
 def historical_rate(

@@ -98,22 +98,31 @@ def candidate_policies(settings: DataFrame) -> tuple[dict[int, CollateralPolicy]
     return policies, skipped
 
 
-def compare_policies(rated: DataFrame, policies: Mapping[int, CollateralPolicy]) -> DataFrame:
-    """How each policy would spread the rows that have a risk over collateral levels, in one pass."""
+def try_policies(rated: DataFrame, policies: Mapping[int, CollateralPolicy]) -> DataFrame:
+    """Each row that has a risk, once per ``policy_id``, with that policy's weight, blend and collateral."""
     fields = ", ".join(f"{name} double" for name in asdict(STANDARD_POLICY))
     entries = [{"policy_id": key, **asdict(policy)} for key, policy in policies.items()]
     each_policy = F.inline(literal_array(entries, f"struct<policy_id bigint, {fields}>"))
     risk = F.col(RISK)
-    trials = rated.where(nan_to_null(risk).isNotNull()).select(RISK, HISTORICAL_RATE, each_policy)
+    trials = rated.where(nan_to_null(risk).isNotNull()).select("*", each_policy)
 
     weight = risk_weight(risk, F.col("threshold"), F.col("weight_min"), F.col("weight_max"))
     blended = blend(risk, F.col(HISTORICAL_RATE), weight)
-    is_flat = risk < F.col("threshold")
     flat = F.col("threshold") * F.col("flat_factor")
-    share = F.when(is_flat, flat).otherwise(clip(blended, F.col("floor"), F.col("cap")))
-    return trials.groupBy("policy_id", whole_percent(round_to_step(share, F.col("step"))).alias(PERCENT)).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_flat).alias("flat_rows"),
-        F.avg(weight).alias("mean_weight_pred"),
-        F.avg(blended).alias("mean_blended_risk"),
+    share = F.when(risk < F.col("threshold"), flat).otherwise(clip(blended, F.col("floor"), F.col("cap")))
+    steps = {RISK_WEIGHT: weight, BLEND: blended, COLLATERAL: round_to_step(share, F.col("step"))}
+    return trials.withColumns(steps).drop(*asdict(STANDARD_POLICY))
+
+
+def compare_policies(rated: DataFrame, policies: Mapping[int, CollateralPolicy]) -> DataFrame:
+    """How each policy would spread the rows that have a risk over collateral levels, in one pass."""
+    return (
+        try_policies(rated, policies)
+        .groupBy("policy_id", whole_percent(F.col(COLLATERAL)).alias(PERCENT))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(RISK_WEIGHT).isNull()).alias("flat_rows"),
+            F.avg(RISK_WEIGHT).alias("mean_weight_pred"),
+            F.avg(BLEND).alias("mean_blended_risk"),
+        )
     )

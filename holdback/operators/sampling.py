@@ -60,7 +60,7 @@ def stratified_split(
     tie_breaks = {"_content": F.xxhash64(*rows.columns), "_copy": F.monotonically_increasing_id()}
     order = {"_draw": vendor_draw(seed), **tie_breaks}
     drawn = materialize(rows.withColumns(order))
-    band = F.shiftrightunsigned("_draw", 64 - _BAND_BITS)
+    band = _position(F.col("_draw"), _BAND_BITS)
     bands = {label: [0] * 2**_BAND_BITS for label in CLASSES}
     for label, number, count in collect_small(drawn.groupBy(LABEL, band).count(), "bands of labelled rows"):
         if label not in bands:
@@ -89,8 +89,7 @@ def fold_number(folds: int, seed: int = STANDARD_MODEL.seed) -> Column:
 
     Fold 1 holds the lowest draws, which are also the ones that ``stratified_split`` holds out.
     """
-    position = F.shiftright(vendor_draw(seed), 32) + 2**31
-    return (F.shiftright(position * folds, 32) + 1).cast("int")
+    return (F.shiftright(_position(vendor_draw(seed), 32) * folds, 32) + 1).cast("int")
 
 
 def class_weight(sizes: Mapping[int, int], damping: float = STANDARD_MODEL.damping) -> Column:
@@ -104,6 +103,11 @@ def class_weights(split: DataFrame, damping: float = STANDARD_MODEL.damping) ->
     return split.withColumn(WEIGHT, class_weight(class_sizes(side_of(split, TRAIN)), damping))
 
 
+def _position(draw: Column, bits: int) -> Column:
+    """Which of ``2**bits`` equal ranges a draw lies in, counted from 0 for the lowest."""
+    return F.shiftright(draw, 64 - bits) + 2 ** (bits - 1)
+
+
 def _find_cut(band_sizes: Sequence[int], quota: int) -> tuple[int, int]:
     """The first band that does not fit into the quota whole, and how many of its rows still do."""
     rows_before = [0, *accumulate(band_sizes)]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdback.columns import COLLATERAL, HISTORICAL_RATE, RISK, SCORED_AT, VENDOR
-from holdback.config import DEFAULT_CUTOFF
+from holdback.config import DEFAULT_CUTOFF, CollateralPolicy
 from holdback.functions.times import instant
+from holdback.jobs import scorers
 from holdback.jobs.upkeep import CollateralBook
 from holdback.operators import exposure, feature_tables, peers, policy, scores
 from holdback.operators.accounts import join_accounts
@@ -15,7 +16,7 @@ from holdback.operators.activity import payment_activity
 from holdback.operators.encoding import Vocabulary
 from holdback.operators.features import payment_feature_names
 from holdback.operators.payments import split_at_cutoff
-from holdback.plans.features import refund_rate
+from holdback.plans.features import refund_labels, refund_rate
 from holdback.sources import sinks
 from holdback.sources.scratch import materialize, scratch_folder
 from holdback.sources.tables import read_table, read_tables
@@ -71,9 +72,16 @@ def clip_and_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each vendor's latest score into collateral, and write the summary as CSV."""
-    recommendations = _recommend(spark, data_dir, refund_rate(spark, data_dir))
-    sinks.write_summary(recommendations, scratch_folder(spark, "results"))
-    return recommendations.select(*RECOMMENDATION_COLUMNS)
+    inputs = read_tables(spark, data_dir, "payments", "fresh_accounts", "score_feed")
+    folder, vocabulary = scratch_folder(spark, "results"), _vocabulary(spark, data_dir)
+    return scorers.run_feed_policy(*inputs, folder, vocabulary=vocabulary).select(*RECOMMENDATION_COLUMNS)
+
+
+def calibrated_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vendor's collateral moves when the feed is calibrated on how its scores at the cutoff turned out."""
+    earlier = read_table(spark, data_dir, "score_feed").where(F.col(SCORED_AT) < instant(DEFAULT_CUTOFF))
+    cases = materialize(scores.latest_scores(earlier).join(refund_labels(spark, data_dir), VENDOR))
+    return scorers.compare_calibrations(_policy_inputs(spark, data_dir), cases)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +105,14 @@ def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each candidate policy would spread vendors over collateral levels. Unusable ones are reported."""
-    policies, skipped = policy.candidate_policies(read_table(spark, data_dir, "policy_settings"))
-    reasons = [{"policy_id": key, "reason": reason} for key, reason in sorted(skipped.items())]
-    sinks.write_report(spark, {"skipped_policies": reasons}, scratch_folder(spark, "policies"))
-    return policy.compare_policies(_policy_inputs(spark, data_dir), policies)
+    return policy.compare_policies(_policy_inputs(spark, data_dir), _usable_policies(spark, data_dir))
+
+
+def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that each candidate policy would have held from the cutoff on, and the refunds it left uncovered."""
+    _, later = split_at_cutoff(read_table(spark, data_dir, "payments"))
+    trials = policy.try_policies(_recommend_at_cutoff(spark, data_dir), _usable_policies(spark, data_dir))
+    return exposure.collateral_backtest(policy.vendor_collateral(trials, "policy_id"), later, "policy_id")
 
 
 def collateral_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +155,13 @@ def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     return Vocabulary.fit(read_table(spark, data_dir, "vendor_accounts"))
 
 
+def _usable_policies(spark: SparkSession, data_dir: str) -> dict[int, CollateralPolicy]:
+    policies, skipped = policy.candidate_policies(read_table(spark, data_dir, "policy_settings"))
+    reasons = [{"policy_id": key, "reason": reason} for key, reason in sorted(skipped.items())]
+    sinks.write_report(spark, {"skipped_policies": reasons}, scratch_folder(spark, "policies"))
+    return policies
+
+
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_accounts(refund_rate(spark, data_dir), read_table(spark, data_dir, "fresh_accounts"))
 
@@ -161,5 +180,9 @@ def _with_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommend(spark, data_dir, exposure.rates_and_volumes(read_table(spark, data_dir, "payments")))
 
 
+def _recommend_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.recommend_as_of(*read_tables(spark, data_dir, "payments", "vendor_accounts", "score_feed"))
+
+
 def _collateral_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exposure.collateral_as_of(*read_tables(spark, data_dir, "payments", "vendor_accounts", "score_feed"))
+    return policy.vendor_collateral(_recommend_at_cutoff(spark, data_dir))

@@ -57,10 +57,39 @@ def _vendor_percent(recommended: str) -> str:
     """
 
 
+def _policy_trials(recommended: str) -> str:
+    return f"""(
+    SELECT policy_id, company_id, predicted_refund_risk < min_prob_threshold AS flat,
+           weight_pred_min + (predicted_refund_risk - min_prob_threshold) / (1 - min_prob_threshold)
+               * (weight_pred_max - weight_pred_min) AS weight,
+           weight * predicted_refund_risk + (1 - weight) * historical_rate AS blend,
+           if(flat, min_prob_threshold * 2e-1, least(greatest(blend, 5e-2), 5e-1)) AS share,
+           (5 * round_even(share / 5e-2, 0))::INT AS collateral_percent
+    FROM {recommended}, policy_settings
+    WHERE predicted_refund_risk IS NOT NULL AND min_prob_threshold >= 0 AND min_prob_threshold < 1
+      AND weight_pred_min BETWEEN 0 AND 1 AND weight_pred_max BETWEEN 0 AND 1 AND NOT isnan(weight))
+    """
+
+
+def _backtest(collateral: str, by: str) -> str:
+    return f"""
+    SELECT {by}, count(*) AS vendor_count, sum(paid)::DECIMAL(28,2) AS later_paid,
+           sum(refunded)::DECIMAL(28,2) AS later_refunded, sum(held)::DECIMAL(38,4) AS held_amount,
+           count(*) FILTER (refunded > held) AS uncovered_vendors,
+           coalesce(sum(refunded - held) FILTER (refunded > held), 0)::DECIMAL(38,4) AS shortfall
+    FROM (SELECT *, paid * collateral_percent * 0.01 AS held
+          FROM {collateral}
+          JOIN ({per_vendor(FUTURE, f"greatest({PAID}, 0) AS paid, greatest({REFUNDED}, 0) AS refunded")})
+          USING (company_id))
+    GROUP BY 1
+    """
+
+
 _MEMBERS = _members(HISTORY, "fresh_accounts")
 _MEANS = "count(*) AS member_count, avg(refund_rate) AS mean_refund_rate"
 _CURRENT = _recommended(_rated())
-_AT_CUTOFF = _vendor_percent(_recommended(_rated(PAST, "vendor_accounts"), "scored_at < TIMESTAMP '2024-01-01'"))
+_ROWS_AT_CUTOFF = _recommended(_rated(PAST, "vendor_accounts"), "scored_at < TIMESTAMP '2024-01-01'")
+_AT_CUTOFF = _vendor_percent(_ROWS_AT_CUTOFF)
 
 PEER_RATE_BY_TYPE = f"SELECT company_type, {_MEANS} FROM {_MEMBERS} WHERE has_account GROUP BY 1"
 PEER_RATE_BY_SEGMENT = f"SELECT member_segment_atv, {_MEANS} FROM {_MEMBERS} WHERE has_account GROUP BY 1"
@@ -91,18 +120,9 @@ WRITE_SUMMARY = f"SELECT company_id, predicted_refund_risk, recommended_collater
 WRITE_RECOMMENDATIONS = f"SELECT * FROM ({CURRENT_FEATURES}) JOIN ({WRITE_SUMMARY}) USING (company_id)"
 
 POLICY_COMPARISON = f"""
-SELECT policy_id, (5 * round_even(share / 5e-2, 0))::INT AS collateral_percent, count(*) AS row_count,
-       count(*) FILTER (flat) AS flat_rows, avg(weight) FILTER (NOT flat) AS mean_weight_pred,
-       avg(blend) FILTER (NOT flat) AS mean_blended_risk
-FROM (SELECT policy_id, predicted_refund_risk < min_prob_threshold AS flat,
-             weight_pred_min + (predicted_refund_risk - min_prob_threshold) / (1 - min_prob_threshold)
-                 * (weight_pred_max - weight_pred_min) AS weight,
-             weight * predicted_refund_risk + (1 - weight) * historical_rate AS blend,
-             if(flat, min_prob_threshold * 2e-1, least(greatest(blend, 5e-2), 5e-1)) AS share
-      FROM {_INPUTS}, policy_settings
-      WHERE predicted_refund_risk IS NOT NULL AND min_prob_threshold >= 0 AND min_prob_threshold < 1
-        AND weight_pred_min BETWEEN 0 AND 1 AND weight_pred_max BETWEEN 0 AND 1 AND NOT isnan(weight))
-GROUP BY 1, 2
+SELECT policy_id, collateral_percent, count(*) AS row_count, count(*) FILTER (flat) AS flat_rows,
+       avg(weight) FILTER (NOT flat) AS mean_weight_pred, avg(blend) FILTER (NOT flat) AS mean_blended_risk
+FROM {_policy_trials(_CURRENT)} GROUP BY 1, 2
 """
 
 _WITH_VOLUME = f"""(
@@ -132,18 +152,14 @@ FROM (SELECT company_type, company_id, volume, max(percent) AS collateral_percen
 WHERE amount > 0 QUALIFY place <= 10
 """
 
-COLLATERAL_BACKTEST = f"""
-SELECT collateral_percent, count(*) AS vendor_count, sum(paid)::DECIMAL(28,2) AS later_paid,
-       sum(refunded)::DECIMAL(28,2) AS later_refunded, sum(held)::DECIMAL(38,4) AS held_amount,
-       count(*) FILTER (refunded > held) AS uncovered_vendors,
-       coalesce(sum(refunded - held) FILTER (refunded > held), 0)::DECIMAL(38,4) AS shortfall
-FROM (SELECT *, paid * collateral_percent * 0.01 AS held
-      FROM {_AT_CUTOFF}
-      JOIN ({per_vendor(FUTURE, f"greatest({PAID}, 0) AS paid, greatest({REFUNDED}, 0) AS refunded")})
-      USING (company_id))
-GROUP BY 1
+_PERCENT_BY_POLICY = f"""(
+SELECT policy_id, company_id, max(collateral_percent) AS collateral_percent
+FROM {_policy_trials(_ROWS_AT_CUTOFF)} GROUP BY 1, 2)
 """
 
+COLLATERAL_BACKTEST = _backtest(_AT_CUTOFF, "collateral_percent")
+POLICY_BACKTEST = _backtest(_PERCENT_BY_POLICY, "policy_id")
+
 COLLATERAL_BOOK_UPSERT = f"""
 SELECT company_id, earlier.collateral_percent AS previous_percent,
        coalesce(later.collateral_percent, earlier.collateral_percent) AS collateral_percent,

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from holdback.columns import COMPANY_TYPE, LABEL, RISK, SCORE, SCORER, VENDOR
 from holdback.config import STANDARD_POLICY
-from holdback.operators import calibration, metrics, ranking
+from holdback.jobs.scorers import BY_SCORER, save_calibration
+from holdback.operators import metrics, ranking
 from holdback.operators.accounts import vendor_types
 from holdback.operators.scores import labelled_scores
 from holdback.plans.features import refund_labels
 from holdback.sources.scratch import scratch_folder
-from holdback.sources.sinks import write_table
 from holdback.sources.tables import read_table
 
-BY_SCORER = (SCORER,)
-
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's hard prediction beside its label."""
@@ -84,14 +82,13 @@ def metrics_by_company_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a logistic correction of each scorer's scores."""
-    corrections = calibration.fit_sigmoid(_cases(spark, data_dir), BY_SCORER)
-    return write_table(corrections, scratch_folder(spark, "calibration"), "sigmoid")
+    return save_calibration(_cases(spark, data_dir), scratch_folder(spark, "calibration"), "sigmoid")
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the best non-decreasing map from each scorer's scores to refund frequency."""
-    fitted = calibration.fit_isotonic(_cases(spark, data_dir), BY_SCORER)
-    return write_table(fitted, scratch_folder(spark, "calibration"), "isotonic").withColumnRenamed(RISK, SCORE)
+    fitted = save_calibration(_cases(spark, data_dir), scratch_folder(spark, "calibration"), "isotonic")
+    return fitted.withColumnRenamed(RISK, SCORE)
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from holdback.config import (
     FeatureWindows,
     TrainingPeriod,
 )
+from holdback.jobs.training import store_training_table
 from holdback.operators import accounts, contract, feature_tables, features, labels
-from holdback.operators.contract import FeatureContract
 from holdback.operators.payments import dated_before, history_before_latest, latest_time
 from holdback.plans.accounts import active_indicators, saved_contract
 from holdback.sources.scratch import scratch_folder
@@ -155,9 +155,5 @@ def _stored_training_table(
     spark: SparkSession, data_dir: str, period: TrainingPeriod, windows: FeatureWindows
 ) -> DataFrame:
     payments, profiles = read_tables(spark, data_dir, "payments", "vendor_accounts")
-    fitted = FeatureContract.fit(profiles, windows)
-    folder = scratch_folder(spark, "training-table")
-    table = feature_tables.training_table(payments, profiles, fitted, period)
-    stored = write_table(table.select(*fitted.columns, LABEL), folder, "table")
-    fitted.save(spark, folder)
+    stored, fitted = store_training_table(payments, profiles, scratch_folder(spark, "training-table"), period, windows)
     return stored.select(VENDOR, *fitted.numeric_features, *active_indicators(fitted.vocabulary), LABEL)

@@ -115,6 +115,11 @@ def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.out_of_time_validation(payments, scratch_folder(spark, "validation"))
 
 
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money held and the refunds left uncovered after the cutoff: by model and policy, and by flat shares."""
+    return experiments.model_backtest(*_training_inputs(spark, data_dir))
+
+
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risks from models on account, basic and full features, over one split."""
     folder = scratch_folder(spark, "feature-sets")

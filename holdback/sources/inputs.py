@@ -75,6 +75,14 @@ def load_accounts(
     return union_batches(*batches)
 
 
+def load_table(spark: SparkSession, location: str) -> DataFrame:
+    """An input that has to be a table, with lower-case column names."""
+    tables, _ = _open_tables(spark, location)
+    if not tables:
+        raise ValueError(f"{location} is neither Parquet data nor a stored table")
+    return tables[0]
+
+
 def open_table(spark: SparkSession, location: str) -> DataFrame | None:
     """The catalog table (``table:<name>``), stored table or Parquet data there; ``None`` for other files."""
     if location.startswith(CATALOG_PREFIX):

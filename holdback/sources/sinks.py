@@ -1,7 +1,7 @@
 """Job outputs.
 
-Each has a name of its own inside the job's folder, and a marker beside it. A rerun replaces an output that
-has its marker, and refuses to write over anything else.
+Each has a name of its own inside the job's folder, and beside it a marker that records its columns. A rerun
+replaces an output that has its marker, and refuses to write over anything else.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdback.columns import COLLATERAL, RISK, VENDOR
 from holdback.sources.files import Folder, child
@@ -36,7 +37,7 @@ def write_table(
 
     With ``keep_others``, partitions in which ``rows`` has nothing stay as they are.
     """
-    path = _claim(rows.sparkSession, folder, name)
+    path = _claim(rows, folder, name)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -44,9 +45,8 @@ def write_table(
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write headered RFC 4180 files, one per task, and return their content."""
-    path = _claim(rows.sparkSession, folder, name)
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)
+    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(_claim(rows, folder, name))
+    return _read_csv(rows.sparkSession, folder, name)
 
 
 def write_recommendations(recommendations: DataFrame, folder: str) -> DataFrame:
@@ -59,6 +59,11 @@ def write_summary(recommendations: DataFrame, folder: str) -> DataFrame:
     return write_csv(recommendations.select(VENDOR, RISK, COLLATERAL), folder, "summary")
 
 
+def read_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``write_summary`` wrote, with the types that it had."""
+    return _read_csv(spark, folder, "summary")
+
+
 def collect_report(sections: Mapping[str, DataFrame]) -> Report:
     """Turn a few small tables into plain records."""
     return {
@@ -74,11 +79,19 @@ def write_report(spark: SparkSession, report: Report, folder: str) -> None:
     Folder(spark, folder).write_json(REPORT_FILE, report)
 
 
-def _claim(spark: SparkSession, folder: str, name: str) -> str:
+def _claim(rows: DataFrame, folder: str, name: str) -> str:
     """Mark ``<folder>/<name>`` as a job's output, unless something else is there, and return its path."""
-    parent, marker, path = Folder(spark, folder), f".{name}.output", child(folder, name)
-    if not parent.holds(marker):
-        if parent.holds(name):
-            raise FileExistsError(f"{path} exists and is not the output of an earlier run")
-        parent.write_json(marker, {"output": name})
+    parent, path = Folder(rows.sparkSession, folder), child(folder, name)
+    if parent.holds(name) and not parent.holds(_marker(name)):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    parent.write_json(_marker(name), rows.schema.jsonValue())
     return path
+
+
+def _read_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    schema = StructType.fromJson(Folder(spark, folder).read_json(_marker(name)))
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(child(folder, name))
+
+
+def _marker(name: str) -> str:
+    return f".{name}.output"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdback.columns import TOTAL_TYPE
+from holdback.functions.numbers import money_sum, or_zero
 from holdback.operators.skew import narrow_to, null_safe_join
 from holdback.sources.files import Folder, child
 
@@ -65,7 +67,7 @@ class StoredTable:
     ):
         self._spark = spark
         self._folder = folder
-        self.keys = list(keys)
+        self._keys = list(keys)
         self._partition_by = list(partition_by)
         self._log = CommitLog(spark, folder)
         self._data = Folder(spark, child(folder, "data"))
@@ -93,9 +95,38 @@ class StoredTable:
     def with_stored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add a struct ``stored`` with these columns' present values for each row's key; null if new."""
         state = self._log.latest()
-        current = narrow_to(self._resolve(state), rows, self.keys) if state else rows.limit(0)
-        stored = current.select(*self.keys, F.struct(*columns).alias("stored"))
-        return null_safe_join(rows, stored, self.keys, "left")
+        current = narrow_to(self._resolve(state), rows, self._keys) if state else rows.limit(0)
+        stored = current.select(*self._keys, F.struct(*columns).alias("stored"))
+        return null_safe_join(rows, stored, self._keys, "left")
+
+    def accumulate(
+        self,
+        increments: DataFrame,
+        counts: Sequence[str],
+        money: Sequence[str],
+        highest: Sequence[str] = (),
+        lowest: Sequence[str] = (),
+    ) -> DataFrame:
+        """The new state of the rows that the increments bear on, ready for an upsert.
+
+        ``counts`` and ``money`` are added to the stored values, nulls as 0. The other columns keep their
+        extreme. A key may have any number of increments, and the columns keep their order.
+        """
+        changes = increments.groupBy(*self._keys).agg(
+            *[F.sum(name).alias(name) for name in counts],
+            *[money_sum(name).alias(name) for name in money],
+            *[F.max(name).alias(name) for name in highest],
+            *[F.min(name).alias(name) for name in lowest],
+        )
+        stored = F.col("stored")
+        updated = {
+            **{name: or_zero(name) + or_zero(stored[name]) for name in counts},
+            **{name: (or_zero(name) + or_zero(stored[name])).cast(TOTAL_TYPE) for name in money},
+            **{name: F.greatest(name, stored[name]) for name in highest},
+            **{name: F.least(name, stored[name]) for name in lowest},
+        }
+        columns = [name for name in increments.columns if name in changes.columns]
+        return self.with_stored(changes, list(updated)).withColumns(updated).select(*columns)
 
     def append(
         self,
@@ -124,7 +155,7 @@ class StoredTable:
         Only the given rows are written, except on every few upserts, which fold them into the table.
         ``notes`` are committed together with the rows.
         """
-        if not self.keys:
+        if not self._keys:
             raise ValueError(f"the table in {self._folder} needs keys for an upsert")
         state = self._log.latest()
         if _has_applied(state, delivery):
@@ -132,7 +163,7 @@ class StoredTable:
         if state and len(state["changes"]) < MAX_CHANGE_SETS:
             base, changes = state["base"], [*state["changes"], self._write(state, rows)]
         else:
-            merged = _overlay(self._resolve(state), rows, self.keys) if state else rows
+            merged = _overlay(self._resolve(state), rows, self._keys) if state else rows
             base, changes = [self._write(state, merged)], []
         self._commit(state | {"notes": notes}, rows, delivery, base, changes)
 
@@ -148,7 +179,7 @@ class StoredTable:
     ) -> None:
         applied = state.get("applied", {}) | ({delivery.source: delivery.sequence} if delivery else {})
         self._log.commit(
-            state, schema=rows.schema.jsonValue(), keys=self.keys, base=base, changes=changes, applied=applied
+            state, schema=rows.schema.jsonValue(), keys=self._keys, base=base, changes=changes, applied=applied
         )
         self._recent_parts.append({*base, *changes})
         self._data.discard_own(keep=set().union(*self._recent_parts))

@@ -15,7 +15,6 @@ from holdback.sources.files import child
 from holdback.sources.scratch import materialize
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
-from holdback.streaming.totals import add_to_stored
 
 DAILY_TOTALS = "daily_totals"
 ALERTS = "alerts"
@@ -48,7 +47,7 @@ def start_daily_refunds(
         by_vendor = by_vendor.agg(*[total.alias(name) for name, total in totals.items()])
         typed = by_vendor.join(narrow_to(types, batch, [VENDOR]), VENDOR, "left").select(*keys, *totals)
         counts, money = ["payment_rows", "disputes", "too_late_rows"], ["total_paid", "total_refunded"]
-        table.upsert(add_to_stored(table, typed, counts, money), delivery)
+        table.upsert(table.accumulate(typed, counts, money), delivery)
 
     return start_batches(payments, folder, update, every)
 

@@ -18,7 +18,6 @@ from holdback.sources.files import child
 from holdback.sources.scratch import materialize
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
-from holdback.streaming.totals import add_to_stored
 
 COLLATERAL_TABLE = "collateral"
 UNUSABLE_SCORES = "unusable_scores"
@@ -46,7 +45,7 @@ def start_collateral_updates(
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
         unusable.append(batch.where(~is_probability(F.col(SCORE))), delivery)
-        arrived = latest_scores(batch).join(rates, VENDOR)
+        arrived = latest_scores(batch).join(narrow_to(rates, batch, [VENDOR]), VENDOR)
         merged = table.with_stored(arrived, [SCORED_AT, RISK, "scores_seen"]).select(
             VENDOR,
             latest[SCORED_AT].alias(SCORED_AT),
@@ -89,7 +88,7 @@ def start_score_outcomes(
         if table.exists():
             gains.append(score_outcomes(narrow_to(table.read(), paid, [VENDOR]), paid, horizon_days))
         counts, money = ["payment_rows"], ["total_paid", "total_refunded"]
-        totals = add_to_stored(table, union_batches(*gains), counts, money, highest=[SCORE])
+        totals = table.accumulate(union_batches(*gains), counts, money, highest=[SCORE])
         table.upsert(totals.withColumn(LABEL, refund_flag(F.col("total_refunded"))), delivery)
 
     return start_batches(drop_vendorless(events), folder, update, every)

@@ -22,7 +22,6 @@ from holdback.sources.files import child
 from holdback.sources.model_store import ModelStore
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
-from holdback.streaming.totals import add_to_stored
 
 ACTIVITY = "activity"
 IN_WINDOW = "in_window"
@@ -70,7 +69,7 @@ def start_vendor_features(
         )
         leaving = log.read().where(in_window(before) & ~in_window(now))
         losses = leaving.select(VENDOR, *[(-F.col(measure)).alias(name) for name, measure in trailing.items()])
-        totals = add_to_stored(table, union_batches(gains, losses), counts, money, highest=["last_txn_date"])
+        totals = table.accumulate(union_batches(gains, losses), counts, money, highest=["last_txn_date"])
         table.upsert(totals.withColumns(derived), delivery, latest_time=now)
 
     return start_batches(payments, folder, update, every)

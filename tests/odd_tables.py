@@ -86,6 +86,13 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     return str(folder)
 
 
+def write_empty_tables(folder: Path) -> str:
+    """Write every warehouse table without a row and return the folder's path."""
+    for name in SCHEMAS:
+        write_rows(folder, name, [])
+    return str(folder)
+
+
 def write_rows(folder: Path, name: str, rows: list[tuple]) -> None:
     """Write one warehouse table."""
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", "))])

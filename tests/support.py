@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,6 +14,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from holdback.cli import main
 from holdback.sources.small import small_table
 from holdback.sources.tables import SCHEMAS
 
@@ -55,6 +57,16 @@ def by_key(rows: DataFrame, key: str = "company_id") -> dict:
     return keyed
 
 
+def run(*arguments: object) -> int:
+    """Run a command line in this process and return its exit status."""
+    return main([str(argument) for argument in arguments])
+
+
+def read_output(path: Path) -> list[dict]:
+    """The records of the CSV files that a job wrote to a folder."""
+    return [row for part in sorted(path.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a folder of warehouse tables."""
     with duckdb.connect() as connection:

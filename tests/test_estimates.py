@@ -4,9 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdback.plans import features_sql, ledger, modelling, timelines
+from holdback.operators.quality import approx_payment_quantiles
+from holdback.operators.skew import HOT_KEY_ROWS
+from holdback.plans import features_sql, modelling, timelines
+from holdback.sources.tables import read_tables
 from tests.odd_tables import write_odd_tables
-from tests.support import by_key, data_dir, run_sql
+from tests.support import account, by_key, data_dir, run_sql, table
 
 
 @pytest.fixture(scope="module", params=["warehouse", "odd rows"])
@@ -19,7 +22,8 @@ def frame(sql, folder):
     return pd.DataFrame(rows, columns=columns)
 
 
-def test_payment_quantiles(spark, folder):
+@pytest.mark.parametrize("hot_rows", [100, HOT_KEY_ROWS])
+def test_payment_quantiles(spark, folder, hot_rows):
     _, groups = run_sql(
         """SELECT company_type, measure, list(amount)
            FROM (SELECT company_type, unnest(['paid', 'refunded']) AS measure,
@@ -28,7 +32,8 @@ def test_payment_quantiles(spark, folder):
            WHERE amount > 0 GROUP BY ALL""",
         folder,
     )
-    estimates = {row[:2]: row for row in ledger.approx_payment_quantiles(spark, folder).collect()}
+    payments, accounts = read_tables(spark, folder, "payments", "fresh_accounts")
+    estimates = {row[:2]: row for row in approx_payment_quantiles(payments, accounts, hot_rows).collect()}
     assert len(estimates) == len(groups)
     for kind, measure, values in groups:
         row = estimates[kind, measure]
@@ -39,6 +44,18 @@ def test_payment_quantiles(spark, folder):
             assert sum(value <= estimate for value in values) >= (share - 0.001) * len(values) - 1
 
 
+def test_a_hot_vendor_counts_in_each_of_its_types(spark):
+    count = 300_000
+    amounts = "CAST((id * 7919 % 300000 + 1) / 100 AS decimal(18,2)) AS payment_amount", "0.00 AS amount_refunded"
+    payments = spark.range(count, numPartitions=6).selectExpr("1L AS company_id", *amounts)
+    accounts = table(spark, "fresh_accounts", [account(1, "A"), account(1, "A"), account(1, "B"), account(1, None)])
+    estimates = by_key(approx_payment_quantiles(payments, accounts, hot_rows=10_000), "company_type")
+    assert set(estimates) == {"A", "B", None}
+    for row in estimates.values():
+        assert row.value_count == count
+        assert [float(value) * 100 / count for value in row[3:]] == pytest.approx([0.5, 0.9, 0.99], abs=0.001)
+
+
 def test_active_vendors(spark, folder):
     _, exact = run_sql(
         """WITH dated AS (SELECT *, date_trunc('month', transaction_on)::DATE AS month FROM payments

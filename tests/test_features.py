@@ -7,12 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdback.config import DEFAULT_REFERENCE_DATE, STANDARD_WINDOWS, TRUE_WINDOWS, TrainingPeriod
+from holdback.functions.numbers import money_sum
 from holdback.functions.times import elapsed_days, instant
 from holdback.operators import feature_tables, features, labels, payments, timelines
 from holdback.operators.activity import payment_activity
 from holdback.operators.contract import FeatureContract, drop_non_features
+from holdback.sources.small import small_table
 from holdback.sources.tables import read_tables
-from tests.support import account, assert_same_rows, at, by_key, data_dir, payment, physical_plan, table
+from tests.support import account, assert_same_rows, at, by_key, data_dir, money, payment, physical_plan, table
 
 LEDGER = [
     payment(1, "2023-01-01 23:00", 100, 0),
@@ -137,6 +139,19 @@ def test_days_are_floored_and_ignore_clock_changes(spark, start, end, expected):
     assert spark.range(1).select(elapsed_days(instant(start), instant(end))).first()[0] == expected
 
 
+def test_money_sums_are_exact_at_any_size(spark):
+    largest = "9999999999999999.99"
+    groups = {
+        "around a million": ["999999.99", "1000000", "-1000000", "-999999.99", "1000000.01", "-2500000.55", "0.01"],
+        "largest amounts": [largest] * 2_000 + [f"-{largest}", None],
+        "no amounts": [None],
+    }
+    rows = [(name, money(amount)) for name, amounts in groups.items() for amount in amounts]
+    sums = small_table(spark, rows, "name string, amount decimal(18,2)").groupBy("name").agg(money_sum("amount"))
+    expected = {"around a million": money("-1500000.53"), "largest amounts": 1_999 * money(largest), "no amounts": None}
+    assert dict(sums.collect()) == expected
+
+
 def test_time_text_is_lenient_or_strict(spark):
     texts = spark.createDataFrame([("2024-01-02",), ("NA",), (None,), ("not-a-date",)], "transaction_on string")
     assert_same_rows(payments.drop_undated(payments.parse_event_time(texts)), [(at("2024-01-02"),)])
@@ -164,3 +179,9 @@ def test_the_scoring_table_shuffles_the_ledger_once_and_stays_in_the_jvm(spark):
     assert plan.count("payments.parquet") == 1
     assert plan.count("partial_sum") > 0 and plan.count("HashAggregate") == 2
     assert "Python" not in plan and "loaded_on" not in plan and "address" not in plan
+
+
+def test_features_and_labels_come_from_one_scan(spark):
+    (ledger,) = read_tables(spark, data_dir("sf0.001"), "payments")
+    plan = physical_plan(feature_tables.labelled_features(ledger))
+    assert plan.count("payments.parquet") == 1 and plan.count("Exchange") == 1 and "Join" not in plan

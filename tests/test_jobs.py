@@ -1,6 +1,5 @@
 """The batch jobs from end to end, mostly through the command line. Few trees keep them quick."""
 
-import csv
 import json
 from collections import Counter
 from pathlib import Path
@@ -10,15 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from holdback.cli import main
-from holdback.config import BASIC_WINDOWS, ModelSettings, TrainingPeriod
+from holdback.config import BASIC_WINDOWS, CollateralPolicy, ModelSettings, TrainingPeriod
 from holdback.jobs import experiments, retraining, scoring, study, training
 from holdback.operators.feature_tables import labelled_features
 from holdback.operators.ranking import pr_auc, roc_auc
-from holdback.plans import collateral_sql, features_sql
+from holdback.plans import collateral, collateral_sql, features_sql
 from holdback.sources.model_store import ModelStore
 from holdback.sources.tables import read_tables, table_path
-from tests.support import assert_matches_sql, assert_same_rows, at, by_key, data_dir
+from tests.support import assert_matches_sql, assert_same_rows, at, by_key, data_dir, read_output, run
 
 SMALL = ModelSettings(trees=3, depth=2)
 RISK = "predicted_refund_risk"
@@ -51,14 +49,6 @@ def model_folder(spark, exports, tmp_path_factory):
     return target
 
 
-def run(*arguments):
-    return main([str(argument) for argument in arguments])
-
-
-def read_output(path: Path) -> list[dict]:
-    return [row for part in sorted(path.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
-
-
 def assert_follows_policy(rows):
     for row in rows:
         trust = row[RISK] - 0.1
@@ -182,6 +172,38 @@ def test_later_amounts_do_not_influence_out_of_time_risks(tables, tmp_path):
     assert_same_rows(original, altered)
 
 
+def test_the_model_is_backtested_beside_flat_holdbacks(folder, tables):
+    def backtest(policy):
+        rows = experiments.model_backtest(*tables, settings=SMALL, policy=policy, flat_percents=[10, 20, 50])
+        return {name: row[1:] for name, row in by_key(rows, "strategy").items()}
+
+    ledger = pd.read_parquet(table_path(folder, "payments"))
+    earlier_vendors = ledger.company_id[ledger.transaction_on < "2024-01-01"].dropna()
+    later = ledger[(ledger.transaction_on >= "2024-01-01") & ledger.company_id.isin(earlier_vendors)]
+    totals = later.set_index("company_id")[["payment_amount", "amount_refunded"]].astype(float).groupby(level=0).sum()
+    paid, refunded = totals.clip(lower=0).to_numpy().T
+    shortfall = (refunded - paid * 0.2).clip(0)
+    expected = len(paid), paid.sum(), refunded.sum(), paid.sum() * 0.2, (shortfall > 1e-6).sum(), shortfall.sum()
+
+    strategies = backtest(CollateralPolicy())
+    assert tuple(map(float, strategies["flat 20%"])) == pytest.approx(expected)
+    assert strategies["flat 10%"] < strategies["model"] < strategies["flat 50%"]
+    assert backtest(CollateralPolicy(threshold=0.999))["model"] == strategies["flat 20%"]
+
+
+def test_calibration_keeps_the_order_of_scores_and_the_policy(spark, folder):
+    result = collateral.calibrated_collateral(spark, folder)
+    columns = f"company_id, historical_rate, {RISK}, recommended_collateral_pct"
+    expected = f"SELECT {columns} FROM ({collateral_sql.RECOMMEND_COLLATERAL}) WHERE {RISK} IS NOT NULL"
+    assert_matches_sql(result.where("method = 'raw'").select(columns.split(", ")), expected, folder)
+
+    rows = result.orderBy("score").collect()
+    assert_follows_policy(rows)
+    for method in ("sigmoid", "isotonic"):
+        risks = [row[RISK] for row in rows if row.method == method]
+        assert len(risks) * 3 == len(rows) and risks == sorted(risks) and 0 <= risks[0] < risks[-1] <= 1
+
+
 def test_feature_sets_share_one_split(tables, tmp_path):
     rows = experiments.feature_set_comparison(*tables, str(tmp_path), settings=SMALL).collect()
     account, basic, full = (

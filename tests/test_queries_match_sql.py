@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from holdback.plans.catalog import named_queries
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import assert_matches_sql, data_dir
 
 QUERIES = named_queries()
@@ -16,10 +16,12 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["warehouse", "odd rows"])
+@pytest.fixture(scope="module", params=["warehouse", "odd rows", "no rows"])
 def folder(request, tmp_path_factory):
     if request.param == "warehouse":
         return data_dir("sf0.001")
+    if request.param == "no rows":
+        return write_empty_tables(tmp_path_factory.mktemp("empty"))
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdback.operators.sampling import class_weights, fold_number, holdout_quotas, stratified_split
+from holdback.operators.sampling import class_weights, fold_number, holdout_quotas, stratified_split, vendor_draw
 from tests.support import assert_same_rows
 
 
@@ -47,6 +47,18 @@ def test_a_vendors_rows_stay_together_except_at_the_cut(vendors):
     assert sides.where("sides > 1").count() <= 2
 
 
+def test_unlabelled_rows_cannot_be_split(vendors):
+    with pytest.raises(ValueError, match="must be 0 or 1"):
+        stratified_split(vendors.withColumn("refund_flag", F.nullif("refund_flag", F.lit(1))))
+
+
+def test_the_rows_with_the_lowest_draws_are_held_out(spark):
+    rows = spark.range(30_000).selectExpr("id AS company_id", "int(id % 3 = 0) AS refund_flag")
+    draws = stratified_split(rows).groupBy("refund_flag").pivot("split_name", ["test", "train"])
+    for row in draws.agg(F.min(vendor_draw(42)).alias("low"), F.max(vendor_draw(42)).alias("high")).collect():
+        assert row.test_high < row.train_low
+
+
 def test_positives_are_weighted_from_the_train_rows(vendors):
     weights = dict(class_weights(stratified_split(vendors)).select("refund_flag", "class_weight").distinct().collect())
     assert weights == {0: 1.0, 1: 0.8 * 301 / 101}

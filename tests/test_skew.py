@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdback.operators import scores
 from holdback.operators.ordered import SLICE, range_sliced, running
-from holdback.operators.skew import balanced_join, hot_keys, lookup_join
+from holdback.operators.skew import balanced_join, hot_keys, lookup_join, narrow_to
 from holdback.sources.small import small_table
 from tests.support import assert_same_rows, at, configured, payment, physical_plan, table
 
@@ -48,6 +48,15 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, skewed, max_bytes, is_broa
         assert_same_rows(joined, skewed.join(sizes, "key"))
 
 
+def test_a_large_table_is_narrowed_only_to_keys_that_can_be_broadcast(spark, skewed):
+    batch = small_table(spark, [(3,), (3,), (None,), (77,)], "key long")
+    narrowed = narrow_to(skewed, batch, ["key"], max_bytes=100)
+    assert "Exchange hashpartitioning" not in physical_plan(narrowed)
+    assert_same_rows(narrowed, skewed.where("key = 3 OR key IS NULL"))
+    assert narrow_to(skewed, skewed, ["key"], max_bytes=100) is skewed
+    assert narrow_to(skewed, batch, ["key"]) is skewed
+
+
 def test_running_totals_over_slices_equal_one_window(skewed, many_slices):
     rows = skewed.withColumn("amount", F.when(F.col("id") % 7 != 0, F.col("id") % 13 - 5))
     sliced = range_sliced(rows, "key", F.desc("id"))

@@ -31,6 +31,21 @@ def test_upserts_win_by_key_before_and_after_they_are_folded_in(spark, tmp_path)
             assert_same_rows(StoredTable(spark, str(tmp_path)).read(), expected.items())
 
 
+def test_appends_are_shrunk_now_and_then(spark, tmp_path):
+    stored, last = StoredTable(spark, str(tmp_path)), MAX_CHANGE_SETS + 1
+    for step in range(last + 1):
+        stored.append(pairs(spark, (step, "x")), shrink=lambda earlier: earlier.where("key = 0"))
+    assert_same_rows(stored.read(), [(0, "x"), (last, "x")])
+
+
+def test_notes_are_committed_with_their_rows(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), ["key"])
+    assert stored.notes() == {}
+    stored.upsert(pairs(spark, (1, "a")), Delivery("feed", 1), mark="first")
+    stored.upsert(pairs(spark, (1, "b")), Delivery("feed", 1), mark="sent again")
+    assert (stored.notes(), stored.read().first().value) == ({"mark": "first"}, "a")
+
+
 def test_a_delivery_is_applied_once(spark, tmp_path):
     for sequence in (0, 1, 1, 0):
         StoredTable(spark, str(tmp_path)).append(pairs(spark, (sequence, "x")), Delivery("feed", sequence))

@@ -1,19 +1,23 @@
 """Streaming jobs are current after each batch, and survive a stop at the worst moment."""
 
+import os
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from holdback.config import ModelSettings
 from holdback.jobs.training import fit_with_holdout
 from holdback.operators.feature_tables import scoring_table
+from holdback.plans import streams_sql
 from holdback.sources.model_store import ModelStore
 from holdback.sources.small import small_table
-from holdback.sources.stored_table import StoredTable
+from holdback.sources.stored_table import MAX_CHANGE_SETS, StoredTable
 from holdback.sources.tables import SCHEMAS, read_tables
 from holdback.streaming import ingest, refunds, scores, vendors
-from holdback.streaming.runner import replay, start_batches
-from tests.support import account, assert_same_rows, at, by_key, data_dir, payment, table
+from holdback.streaming.runner import replay, start_batches, watch_table
+from tests.odd_tables import write_odd_tables
+from tests.support import account, assert_same_rows, at, by_key, data_dir, money, payment, run_sql, table
 
 
 class Harness:
@@ -137,6 +141,55 @@ def test_scores_meet_payments_whichever_come_first(job):
     assert outcomes_after("score_feed", [(1, at("2024-01-20"), 0.8)]) == [(0.2, 2, 1), (0.8, 2, 0)]
 
 
+def test_features_end_the_same_after_many_small_batches(spark, job):
+    folder = write_odd_tables(job.root)
+    (ledger,) = read_tables(spark, folder, "payments")
+    ledger.orderBy("loaded_on").coalesce(1).write.option("maxRecordsPerFile", 40).parquet(str(job.root / "payments"))
+    for age, path in enumerate(sorted((job.root / "payments").glob("*.parquet"))):
+        os.utime(path, (age, age))
+    stream = watch_table(spark, str(job.root / "payments"), SCHEMAS["payments"], files_per_batch=1)
+    query = vendors.start_vendor_features(stream, job.folder)
+    query.awaitTermination()
+
+    assert query.lastProgress.batchId > MAX_CHANGE_SETS + 1
+    columns, expected = run_sql(streams_sql.STREAM_VENDOR_FEATURES, folder)
+    assert_same_rows(job.read(vendors.FEATURES).select(columns), expected)
+
+
+def test_a_stop_between_a_jobs_two_tables_counts_nothing_twice(job, monkeypatch):
+    def run_both():
+        vendors.start_vendor_features(job.stream("payments"), f"{job.folder}/a").awaitTermination()
+        feed, payments = job.stream("score_feed"), job.stream("payments")
+        scores.start_score_outcomes(feed, payments, f"{job.folder}/b").awaitTermination()
+
+    job.deliver("payments", [payment(1, "2024-01-01", 10), payment(1, "2024-01-25", 5)])
+    job.deliver("score_feed", [(1, at("2024-01-20"), 0.2)])
+    run_both()
+    job.deliver("payments", [payment(1, "2024-02-10", 1)])
+    job.deliver("score_feed", [(1, at("2024-01-15"), 0.3)])
+    stop_once_before_each_upsert(monkeypatch)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run_both()
+    run_both()
+
+    features = job.read(f"a/{vendors.FEATURES}").first()
+    assert (features.num_transactions, features.last_30_days_total_paid) == (3, 6)
+    assert_same_rows(job.read(f"b/{scores.OUTCOMES}").select("score", "total_paid"), [(0.2, money(6)), (0.3, money(6))])
+
+
+def stop_once_before_each_upsert(monkeypatch):
+    upsert, stopped = StoredTable.upsert, set()
+
+    def stop_or_upsert(stored, rows, *arguments, **notes):
+        if tuple(rows.columns) not in stopped:
+            stopped.add(tuple(rows.columns))
+            raise RuntimeError("stopped")
+        upsert(stored, rows, *arguments, **notes)
+
+    monkeypatch.setattr(StoredTable, "upsert", stop_or_upsert)
+
+
 def test_rescoring_ends_where_batch_scoring_would(spark, job):
     ledger, training, fresh = read_tables(spark, data_dir("sf0.001"), "payments", "vendor_accounts", "fresh_accounts")
     model, contract, _ = fit_with_holdout(ledger, training, settings=ModelSettings(trees=3, depth=3))
