@@ -21,7 +21,7 @@ from holdback.sources.scratch import materialize
 from holdback.sources.small import small_table
 
 LABEL_DAYS = 180
-# One fold of vendors is held out at every cutoff, so no version learns from the vendors that judge it.
+# One fold of vendors is held out at every cutoff, so no version learns from the vendors that it is tested on.
 HOLDOUT_FOLDS = 5
 
 _DECISION_COLUMNS = {

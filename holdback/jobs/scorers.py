@@ -1,4 +1,4 @@
-"""Jobs for outside scorers: judge them, calibrate them, and turn their scores into collateral."""
+"""Jobs for outside scorers: evaluate them, calibrate them, and turn their scores into collateral."""
 
 from __future__ import annotations
 

@@ -24,7 +24,7 @@ from holdback.functions.times import Moment, instant, month_start
 from holdback.operators.accounts import vendor_types
 from holdback.operators.activity import payment_activity
 from holdback.operators.payments import dated_before, drop_vendorless, latest_time, union_batches
-from holdback.operators.skew import HOT_KEY_ROWS, hot_keys, lookup_join
+from holdback.operators.skew import hot_keys, lookup_join
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A KLL sketch of this size misplaces a quantile by less than 0.04% of the values, 99 times in 100.
@@ -133,7 +133,7 @@ def vendor_coverage(
     )
 
 
-def approx_payment_quantiles(payments: DataFrame, accounts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def approx_payment_quantiles(payments: DataFrame, accounts: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Estimated median, 90th and 99th percentile of positive payments and refunds per company type.
 
     A payment counts in each of its vendor's types. A hot vendor is sketched once, and only its sketch is

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from holdback.columns import LABEL, RISK, SCORE, SCORED_AT, TIME, TOTAL_TYPE, VE
 from holdback.config import STANDARD_POLICY
 from holdback.functions.numbers import is_probability, money_sum, or_zero, refund_ratio
 from holdback.functions.times import days, hour_number, month_start
+from holdback.operators.accounts import vendor_types
 from holdback.operators.activity import combine, payment_activity
 from holdback.operators.labels import refund_flag
 from holdback.operators.ordered import SLICE, running
 from holdback.operators.payments import drop_undated, drop_vendorless
-from holdback.operators.skew import HOT_KEY_ROWS, balanced_join, hot_keys
+from holdback.operators.skew import balanced_join, hot_key_rows, hot_keys
 from holdback.sources.scratch import materialize
 
 OUTCOME_DAYS = 30
@@ -43,12 +46,23 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def labelled_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_scores(scores: DataFrame, labels: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Evaluation cases: each usable score, as a risk, beside its vendor's row in ``labels``."""
-    return balanced_join(usable_scores(scores).withColumnRenamed(SCORE, RISK), labels, VENDOR)
+    return balanced_join(usable_scores(scores).withColumnRenamed(SCORE, RISK), labels, VENDOR, hot_rows=hot_rows)
+
+
+def labelled_scores_by_type(scores: DataFrame, labels: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The evaluation cases, once for each company type of their vendor.
+
+    The join multiplies a vendor's scores by its types, so that fewer scores are enough to make it hot.
+    """
+    types = materialize(vendor_types(accounts))
+    most_types = types.groupBy(VENDOR).count().agg(F.max("count")).first()[0] or 1
+    hot_rows = math.ceil(hot_key_rows(scores.sparkSession) / most_types)
+    return labelled_scores(scores, labels.join(types, VENDOR), hot_rows)
 
 
-def score_in_force(payments: DataFrame, scores: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def score_in_force(payments: DataFrame, scores: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Payment totals by vendor and time with the vendor's latest score at that time; null if it had none.
 
     This is an as-of join done by sorting, so no payment is ever paired with more than one score.
@@ -66,12 +80,17 @@ def refunds_by_risk_in_force(
     """Monthly payments and refunds by the band of the score in force: 'unscored', 'low' or 'high'."""
     score = F.col(SCORE)
     band = F.when(score.isNull(), "unscored").when(score < threshold, "low").otherwise("high")
+    paid, refunded = money_sum("paid"), money_sum("refunded")
     by_vendor = (
         score_in_force(payments, scores)
         .groupBy(month_start(F.col(TIME)).alias("month_start"), band.alias("risk_band"), VENDOR)
-        .agg(*[F.sum(name).alias(name) for name in _TOTALS], F.sum(score * F.col("rows")).alias("score_sum"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            paid.alias("paid"),
+            refunded.alias("refunded"),
+            F.sum(score * F.col("rows")).alias("score_sum"),
+        )
     )
-    paid, refunded = money_sum("paid"), money_sum("refunded")
     return by_vendor.groupBy("month_start", "risk_band").agg(
         F.sum("rows").alias("payment_rows"),
         F.count("*").alias("vendor_count"),
@@ -83,7 +102,7 @@ def refunds_by_risk_in_force(
 
 
 def score_outcomes(
-    scores: DataFrame, payments: DataFrame, horizon_days: int = OUTCOME_DAYS, hot_rows: int = HOT_KEY_ROWS
+    scores: DataFrame, payments: DataFrame, horizon_days: int = OUTCOME_DAYS, hot_rows: int | None = None
 ) -> DataFrame:
     """For each score, its vendor's payments from then until ``horizon_days`` later, if there are any.
 

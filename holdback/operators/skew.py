@@ -2,36 +2,50 @@
 
 Adaptive execution cannot split a skewed partition when the other side comes straight from an aggregation,
 or when the skew is on the optional side of an outer join. Both are the usual case here.
+
+The limits come from the session settings ``spark.holdback.hotKeyRows`` and ``spark.holdback.maxBroadcastBytes``,
+unless a call names its own.
 """
 
 from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdback.sources.scratch import materialize
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 500_000
+HOT_KEY_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Only the heaviest keys are spread. Any other holds under 1/10,000 of the rows and is joined as usual.
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _STORED_BYTES_PER_ROW = 16
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> dict[object, int]:
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is spread over several tasks."""
+    return int(spark.conf.get("spark.holdback.hotKeyRows", str(HOT_KEY_ROWS)))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a derived table is broadcast."""
+    return int(spark.conf.get("spark.holdback.maxBroadcastBytes", str(MAX_BROADCAST_BYTES)))
+
+
+def hot_keys(rows: DataFrame, key: str, hot_rows: int | None = None) -> dict[object, int]:
     """The non-null keys with about ``hot_rows`` rows or more, each with the number of tasks it needs.
 
     The answer only steers partitioning, so a sample is enough, and input that one task could read whole
     is not looked at.
     """
+    hot_rows = hot_rows or hot_key_rows(rows.sparkSession)
     if _estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
         return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
@@ -41,7 +55,7 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> dict[ob
 
 
 def balanced_join(
-    many: DataFrame, few: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS
+    many: DataFrame, few: DataFrame, key: str, how: str = "inner", hot_rows: int | None = None
 ) -> DataFrame:
     """``many.join(few, key, how)``, where ``many`` may be skewed and ``few`` has few rows per key.
 
@@ -54,9 +68,10 @@ def balanced_join(
         return many.join(few, key, how)
 
     is_hot = F.col(key).isin(*hot)
-    salts = F.when(is_hot, max(hot.values())).otherwise(1)
-    # The partition number spreads even identical rows, and a retried task gives it again.
-    salted = many.withColumns({"_salt": F.spark_partition_id() % salts, "_matched": F.lit(True)})
+    salts = _salt_count(key, hot, int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The partition number spreads even identical rows. Unlike a random salt, a retried task gives it again.
+    salt = F.pmod(F.xxhash64(*many.columns, F.spark_partition_id()), salts).cast("int")
+    salted = many.withColumns({"_salt": salt, "_matched": F.lit(True)})
     repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = salted.join(repeated, [key, "_salt"], how)
     if how == "right":
@@ -66,14 +81,14 @@ def balanced_join(
 
 
 def lookup_join(
-    many: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+    many: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_bytes: int | None = None
 ) -> DataFrame:
     """Join a derived table that is usually small, though Spark cannot know that before it shuffles ``many``.
 
     The table is computed and measured first. It is broadcast if it fits, and else joined in balance.
     """
     lookup = materialize(lookup)
-    if _measured_bytes(lookup) <= max_bytes:
+    if _measured_bytes(lookup) <= (max_bytes or max_broadcast_bytes(many.sparkSession)):
         return many.join(F.broadcast(lookup), key, how)
     return balanced_join(many, lookup, key, how)
 
@@ -85,14 +100,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def narrow_to(
-    table: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def is_large(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a table that is read from files is too large to broadcast."""
+    return _estimated_bytes(table) > (max_bytes or max_broadcast_bytes(table.sparkSession))
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int | None = None) -> DataFrame:
     """Shrink a large table to the keys of a batch, so that combining the two need not shuffle all of it.
 
     This only saves work: the table comes back whole if it is small or the keys are too many to broadcast.
     """
-    if _estimated_bytes(table) <= max_bytes:
+    max_bytes = max_bytes or max_broadcast_bytes(table.sparkSession)
+    if not is_large(table, max_bytes):
         return table
     wanted = materialize(batch.select(*keys).distinct())
     if _measured_bytes(wanted) > max_bytes:
@@ -100,6 +119,14 @@ def narrow_to(
     return null_safe_join(table, F.broadcast(wanted), keys, "left_semi")
 
 
+def _salt_count(key: str, hot: Mapping[object, int], partitions: int) -> Column:
+    """How many salts a row's key gets. Rounding up to powers of two leaves few sets of keys to look it up in."""
+    tiers = defaultdict(list)
+    for value, tasks in hot.items():
+        tiers[2 ** min(tasks, partitions).bit_length()].append(value)
+    return F.coalesce(*[F.when(F.col(key).isin(values), count) for count, values in tiers.items()], F.lit(1))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which comes from file sizes and costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

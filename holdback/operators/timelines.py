@@ -16,7 +16,7 @@ from holdback.columns import LOADED_ON, REFUNDED, TIME, TOTAL_TYPE, VENDOR
 from holdback.config import STANDARD_WINDOWS
 from holdback.functions.numbers import money_sum, or_zero, refund_ratio
 from holdback.functions.times import elapsed_days, month_start, next_month_start
-from holdback.operators.activity import summarise
+from holdback.operators.activity import MONEY, summarise
 from holdback.operators.labels import refund_flag
 from holdback.operators.payments import dated_before, drop_undated, drop_vendorless
 
@@ -79,17 +79,18 @@ def monthly_snapshots(
     for name in ("rows", "ids", "paid", "refunded"):
         sums[f"recent_{name}"] = F.when(recency > 0, F.col(name)).when(recency < 0, -F.col(name))
     changes = events.groupBy(VENDOR, "month").agg(
-        *[F.sum(value).alias(name) for name, value in sums.items()],
+        *[(money_sum if name.endswith(MONEY) else F.sum)(value).alias(name) for name, value in sums.items()],
         F.max(F.when(arrives, F.col("last_time"))).alias("last_time"),
     )
 
     by_month = Window.partitionBy(VENDOR).orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
     holds_until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last))
     states = changes.select(
         VENDOR,
         F.sequence("month", holds_until, F.expr("INTERVAL 1 MONTH")).alias("months"),
-        *[F.sum(name).over(by_month).alias(name) for name in sums],
-        F.max("last_time").over(by_month).alias("last_time"),
+        *[F.sum(name).over(so_far).alias(name) for name in sums],
+        F.max("last_time").over(so_far).alias("last_time"),
     )
     snapshot, any_recent = F.col("snapshot_date"), F.col("recent_rows") > 0
     return states.withColumn("snapshot_date", F.explode("months")).select(

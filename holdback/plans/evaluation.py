@@ -9,11 +9,10 @@ from holdback.columns import COMPANY_TYPE, LABEL, RISK, SCORE, SCORER, VENDOR
 from holdback.config import STANDARD_POLICY
 from holdback.jobs.scorers import BY_SCORER, save_calibration
 from holdback.operators import metrics, ranking
-from holdback.operators.accounts import vendor_types
-from holdback.operators.scores import labelled_scores
+from holdback.operators.scores import labelled_scores, labelled_scores_by_type
 from holdback.plans.features import refund_labels
 from holdback.sources.scratch import scratch_folder
-from holdback.sources.tables import read_table
+from holdback.sources.tables import read_table, read_tables
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +74,8 @@ def refund_capture_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_company_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each scorer ranks and flags each line of business at the policy's threshold."""
-    labels = refund_labels(spark, data_dir).join(vendor_types(read_table(spark, data_dir, "vendor_accounts")), VENDOR)
-    cases = labelled_scores(read_table(spark, data_dir, "trial_scores"), labels)
+    scores, accounts = read_tables(spark, data_dir, "trial_scores", "vendor_accounts")
+    cases = labelled_scores_by_type(scores, refund_labels(spark, data_dir), accounts)
     return ranking.flag_rates(cases, [SCORER, COMPANY_TYPE], STANDARD_POLICY.threshold)
 
 

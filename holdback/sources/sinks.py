@@ -1,13 +1,14 @@
 """Job outputs.
 
-Each has a name of its own inside the job's folder, and beside it a marker that records its columns. A rerun
-replaces an output that has its marker, and refuses to write over anything else.
+Each has a name of its own inside the job's folder, and beside it a marker that gets its schema once it is
+complete. A rerun replaces an output that has its marker, and refuses to write over anything else.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +38,16 @@ def write_table(
 
     With ``keep_others``, partitions in which ``rows`` has nothing stay as they are.
     """
-    path = _claim(rows, folder, name)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    with _output(rows, folder, name) as path:
+        writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write headered RFC 4180 files, one per task, and return their content."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(_claim(rows, folder, name))
+    with _output(rows, folder, name) as path:
+        rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return _read_csv(rows.sparkSession, folder, name)
 
 
@@ -60,7 +62,7 @@ def write_summary(recommendations: DataFrame, folder: str) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``write_summary`` wrote, with the types that it had."""
+    """What ``write_summary`` wrote, with the types that it had. An unfinished summary is an error."""
     return _read_csv(spark, folder, "summary")
 
 
@@ -79,18 +81,23 @@ def write_report(spark: SparkSession, report: Report, folder: str) -> None:
     Folder(spark, folder).write_json(REPORT_FILE, report)
 
 
-def _claim(rows: DataFrame, folder: str, name: str) -> str:
-    """Mark ``<folder>/<name>`` as a job's output, unless something else is there, and return its path."""
+@contextmanager
+def _output(rows: DataFrame, folder: str, name: str) -> Iterator[str]:
+    """The path ``<folder>/<name>`` to write the rows to, unless something other than a job's output is there."""
     parent, path = Folder(rows.sparkSession, folder), child(folder, name)
     if parent.holds(name) and not parent.holds(_marker(name)):
         raise FileExistsError(f"{path} exists and is not the output of an earlier run")
-    parent.write_json(_marker(name), rows.schema.jsonValue())
-    return path
+    parent.write_json(_marker(name), {"schema": None})
+    yield path
+    parent.write_json(_marker(name), {"schema": rows.schema.jsonValue()})
 
 
 def _read_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = StructType.fromJson(Folder(spark, folder).read_json(_marker(name)))
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(child(folder, name))
+    parent, path = Folder(spark, folder), child(folder, name)
+    schema = parent.read_json(_marker(name))["schema"] if parent.holds(_marker(name)) else None
+    if schema is None:
+        raise FileNotFoundError(f"no job has finished writing {path}")
+    return spark.read.schema(StructType.fromJson(schema)).options(**_CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def _marker(name: str) -> str:

@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from holdback.columns import TOTAL_TYPE
 from holdback.functions.numbers import money_sum, or_zero
-from holdback.operators.skew import narrow_to, null_safe_join
+from holdback.operators.skew import is_large, narrow_to, null_safe_join
 from holdback.sources.files import Folder, child
+from holdback.sources.scratch import materialize
 
 # Commits whose files stay in place for readers that are still running.
 COMMITS_KEPT = 5
@@ -95,7 +96,10 @@ class StoredTable:
     def with_stored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add a struct ``stored`` with these columns' present values for each row's key; null if new."""
         state = self._log.latest()
-        current = narrow_to(self._resolve(state), rows, self._keys) if state else rows.limit(0)
+        current = self._resolve(state) if state else rows.limit(0)
+        if is_large(current):
+            rows = materialize(rows)
+            current = narrow_to(current, rows, self._keys)
         stored = current.select(*self._keys, F.struct(*columns).alias("stored"))
         return null_safe_join(rows, stored, self._keys, "left")
 

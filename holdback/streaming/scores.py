@@ -64,8 +64,8 @@ def start_score_outcomes(
     """Keep in ``<folder>/outcomes`` each score with the payments and refunds of the days after it, so far.
 
     A stream-stream join would pair each of a large vendor's scores with each of its payments. Instead a
-    batch's payments are added to the outcomes of the scores already stored, and a new score looks up the
-    days of its horizon in a log of the payments. However late a payment is, the log is not read for it.
+    batch's payments are added to the outcomes of all scores so far, and a new score catches up on the days of
+    its horizon from a log of the earlier payments. However late a payment is, no other is read again for it.
     """
     spark = scores.sparkSession
     log = StoredTable(spark, child(folder, PAYMENT_LOG))
@@ -73,20 +73,24 @@ def start_score_outcomes(
     is_score = F.col(SCORE).isNotNull()
     events = union_batches(drop_undated(payments.select(*PAYMENT_COLUMNS)), usable_scores(scores))
 
-    def outcomes_of_new(arrived: DataFrame) -> DataFrame:
+    def catch_up(arrived: DataFrame, earlier_payments: DataFrame) -> DataFrame:
         new = materialize(table.with_stored(arrived, [SCORE]).where("stored IS NULL").drop("stored"))
         day = F.col(SCORED_AT).cast("date")
         first_day, last_day = new.agg(F.min(day), F.date_add(F.max(day), horizon_days)).first()
-        logged = log.read().where(F.col("day").between(first_day, last_day))
-        return score_outcomes(new, narrow_to(logged, new, [VENDOR]), horizon_days)
+        in_reach = earlier_payments.where(F.col("day").between(first_day, last_day))
+        return score_outcomes(new, narrow_to(in_reach, new, [VENDOR]), horizon_days)
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        paid, arrived = batch.where(~is_score).select(*PAYMENT_COLUMNS), highest_scores(batch)
         # Parquet can skip old parts of the log by a date column, which it cannot by a zone-less time.
-        log.append(paid.withColumn("day", F.col(TIME).cast("date")), delivery)
-        gains = [arrived, outcomes_of_new(arrived)]
+        marks = {"day": F.col(TIME).cast("date"), "batch": F.lit(delivery.sequence).cast("long")}
+        log.append(batch.where(~is_score).select(*PAYMENT_COLUMNS).withColumns(marks), delivery)
+        logged, arrived = log.read(), materialize(highest_scores(batch))
+        paid = logged.where(F.col("batch") == delivery.sequence)
+        known, gains = arrived, [arrived]
         if table.exists():
-            gains.append(score_outcomes(narrow_to(table.read(), paid, [VENDOR]), paid, horizon_days))
+            known = union_batches(arrived, narrow_to(table.read(), paid, [VENDOR]))
+            gains.append(catch_up(arrived, logged.where(F.col("batch") < delivery.sequence)))
+        gains.append(score_outcomes(known, paid, horizon_days))
         counts, money = ["payment_rows"], ["total_paid", "total_refunded"]
         totals = table.accumulate(union_batches(*gains), counts, money, highest=[SCORE])
         table.upsert(totals.withColumn(LABEL, refund_flag(F.col("total_refunded"))), delivery)

@@ -6,11 +6,12 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from holdback.sources import exports, inputs
 from holdback.sources.csv_records import read_records, records_from_table
 from holdback.sources.exports import STANDARD_FORMAT, ExportFormat, UnreadableInput
-from holdback.sources.sinks import write_csv
+from holdback.sources.sinks import read_summary, write_csv, write_summary
 from tests.support import assert_same_rows, at, by_key, configured, money, payment, physical_plan, table
 
 HEADER = "COMPANY_ID,FF_ID,TRANSACTION_ON,PAYMENT_AMOUNT,AMOUNT_REFUNDED,IS_DISPUTE"
@@ -171,6 +172,17 @@ def test_csv_output_reads_back_and_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_summary_whose_run_was_stopped_is_not_read_but_can_be_replaced(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id company_id", "0.2D predicted_refund_risk", "0.1D recommended_collateral_pct")
+    write_summary(rows, str(tmp_path))
+    with pytest.raises(PySparkException, match="stopped"):
+        write_summary(rows.where("assert_true(company_id < 2, 'stopped') IS NULL"), str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no job has finished"):
+        read_summary(spark, str(tmp_path))
+    write_summary(rows, str(tmp_path))
+    assert_same_rows(read_summary(spark, str(tmp_path)), rows)
+
+
 def test_a_folder_that_no_job_wrote_is_not_replaced(spark, inbox, tmp_path):
     with pytest.raises(FileExistsError, match="not the output of an earlier run"):
         write_csv(spark.range(1), str(tmp_path), inbox.name)

@@ -82,9 +82,9 @@ def test_ranking_over_many_slices_equals_all_pairs(spark, many_slices):
 def test_areas_agree_with_mllib(spark, many_slices):
     cases = cases_of(spark, random_cases())
     areas = ranking.curve_areas(ranking.score_curve(cases)).first()
-    judge = BinaryClassificationEvaluator(rawPredictionCol="predicted_refund_risk", labelCol="refund_flag", numBins=0)
-    assert areas.roc_auc == pytest.approx(judge.setMetricName("areaUnderROC").evaluate(cases))
-    assert areas.pr_auc == pytest.approx(judge.setMetricName("areaUnderPR").evaluate(cases))
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="predicted_refund_risk", labelCol="refund_flag", numBins=0)
+    assert areas.roc_auc == pytest.approx(mllib.setMetricName("areaUnderROC").evaluate(cases))
+    assert areas.pr_auc == pytest.approx(mllib.setMetricName("areaUnderPR").evaluate(cases))
 
 
 def test_roc_points_are_the_percentiles_of_the_scores(spark, many_slices):

@@ -6,7 +6,7 @@ import pytest
 
 from holdback.plans.catalog import named_queries
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, configured, data_dir
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -15,6 +15,26 @@ STATEMENTS = {
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+# Limits so low that tiny tables have hot keys, and are narrowed or shuffled instead of broadcast.
+AS_IF_LARGE = {
+    "spark.holdback.hotKeyRows": 3,
+    "spark.holdback.maxBroadcastBytes": 1_200,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+SIZE_DEPENDENT = (
+    "scoring_table",
+    "account_snapshot_merge",
+    "repeated_payment_ids",
+    "metrics_by_company_type",
+    "refunds_by_risk_in_force",
+    "incremental_feature_upsert",
+    "collateral_book_upsert",
+    "stream_vendor_features",
+    "stream_daily_refunds_by_type",
+    "stream_collateral_updates",
+    "stream_score_outcomes",
+)
+
 
 @pytest.fixture(scope="module", params=["warehouse", "odd rows", "no rows"])
 def folder(request, tmp_path_factory):
@@ -30,5 +50,12 @@ def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_the_plan_for_large_data_gives_the_same_rows(spark, many_slices, tmp_path, name):
+    folder = write_odd_tables(tmp_path)
+    with configured(spark, AS_IF_LARGE):
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())

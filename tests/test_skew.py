@@ -11,7 +11,7 @@ from holdback.operators import scores
 from holdback.operators.ordered import SLICE, range_sliced, running
 from holdback.operators.skew import balanced_join, hot_keys, lookup_join, narrow_to
 from holdback.sources.small import small_table
-from tests.support import assert_same_rows, at, configured, payment, physical_plan, table
+from tests.support import account, assert_same_rows, at, configured, payment, physical_plan, table
 
 
 @pytest.fixture
@@ -39,6 +39,17 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, skewed, many_slices):
     assert len({row.task for row in placed if row.key == 0}) > 1
 
 
+def test_a_vendor_with_many_types_is_hot_sooner(spark, skewed, many_slices):
+    feed = skewed.selectExpr("key AS company_id", "id / 900 AS score")
+    labels = spark.range(50).selectExpr("id AS company_id", "1 AS refund_flag")
+    accounts = table(spark, "vendor_accounts", [account(0, f"type {number}") for number in range(10)] + [account(1)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.holdback.hotKeyRows": 400}):
+        cases = scores.labelled_scores_by_type(feed, labels, accounts)
+        placed = cases.select("company_id", F.spark_partition_id().alias("task")).collect()
+    assert len(placed) == 300 * 10 + 12
+    assert len({row.task for row in placed if row.company_id == 0}) > 1
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, skewed, max_bytes, is_broadcast):
     sizes = skewed.groupBy("key").count()
