@@ -72,7 +72,8 @@ class ModelSettings:
     """The holdout split and the boosted trees.
 
     Positives weigh ``damping * negatives / positives``. ``bins`` is the number of candidate split points
-    per feature, and ``min_leaf_rows`` keeps a tree from isolating single vendors.
+    per feature. MLlib does not shrink the values of small leaves, so ``min_leaf_rows`` keeps the trees from
+    learning single vendors by heart; by default it is the square root of the number of distinct train rows.
     """
 
     trees: int = 100
@@ -83,7 +84,7 @@ class ModelSettings:
     test_size: float = 0.2
     seed: int = 42
     bins: int = 256
-    min_leaf_rows: int = 5
+    min_leaf_rows: int | None = None
 
 
 STANDARD_MODEL = ModelSettings()

@@ -71,7 +71,7 @@ def fit_risk_model(train: DataFrame, inputs: Sequence[str], settings: ModelSetti
         raise ValueError(
             f"training needs both classes, but {sizes[1]} train rows have a later refund and {sizes[0]} have none"
         )
-    examples = (
+    examples = materialize(
         train.groupBy(assemble_features(inputs).alias(_VECTOR), LABEL)
         .agg((F.count("*") * class_weight(sizes, settings.damping)).alias(WEIGHT))
         .repartition(_partition_count(sum(sizes.values())), _VECTOR)
@@ -87,11 +87,11 @@ def fit_risk_model(train: DataFrame, inputs: Sequence[str], settings: ModelSetti
         stepSize=settings.rate,
         subsamplingRate=settings.subsample,
         maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
+        minInstancesPerNode=settings.min_leaf_rows or math.isqrt(examples.count()),
         seed=settings.seed,
     )
     learner.setProbabilityCol("_probability").setRawPredictionCol("_margin")
-    trees = learner.fit(materialize(examples).withColumn(_VECTOR, array_to_vector(F.col(_VECTOR))))
+    trees = learner.fit(examples.withColumn(_VECTOR, array_to_vector(F.col(_VECTOR))))
     return RiskModel(trees, tuple(inputs))
 
 
