@@ -1,12 +1,14 @@
 """Every named query that has SQL returns the same rows as that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from holdback.plans.catalog import named_queries
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import assert_matches_sql, configured, data_dir
+from tests.support import assert_matches_sql, data_dir
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -20,6 +22,7 @@ AS_IF_LARGE = {
     "spark.holdback.hotKeyRows": 3,
     "spark.holdback.maxBroadcastBytes": 1_200,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 SIZE_DEPENDENT = (
     "scoring_table",
@@ -45,16 +48,45 @@ def folder(request, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@contextmanager
+def compared_side_by_side(request, spark, folder):
+    """Start the comparisons of the selected tests together: on tiny tables one query leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(compare, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    with compared_side_by_side(request, spark, folder) as running:
+        yield running
+
+
+@pytest.fixture(scope="module")
+def comparisons_as_if_large(request, spark, tmp_path_factory):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, str(value))
+    with compared_side_by_side(request, session, write_odd_tables(tmp_path_factory.mktemp("odd"))) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_the_plan_for_large_data_gives_the_same_rows(spark, many_slices, tmp_path, name):
-    folder = write_odd_tables(tmp_path)
-    with configured(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_the_plan_for_large_data_gives_the_same_rows(comparisons_as_if_large, name):
+    comparisons_as_if_large[name].result()
 
 
 def test_every_query_says_what_it_is_for():
