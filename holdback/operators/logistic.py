@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from holdback.functions.numbers import sigmoid, softplus
-from holdback.sources.small import collect_small, small_table
+from holdback.sources.small import broadcast_small, collect_small, small_table
 
 INTERCEPT = "intercept"
 MAX_PASSES = 100
@@ -89,7 +89,8 @@ def with_log_odds(rows: DataFrame, coefficients: DataFrame, by: Sequence[str] =
     names = [name for name in coefficients.columns if name not in by]
     model = F.col("_model")
     if by:
-        models = coefficients.select(F.struct(*by).alias(_GROUP), F.struct(*names).alias("_model"))
+        models = broadcast_small(coefficients, "fitted groups")
+        models = models.select(F.struct(*by).alias(_GROUP), F.struct(*names).alias("_model"))
         matched = rows.withColumn(_GROUP, F.struct(*by)).join(models, _GROUP, "left")
     else:
         only = coefficients.first() or dict.fromkeys(names)

@@ -42,6 +42,7 @@ def running(
         .groupBy(*by, SLICE)
         .agg(*[fold(name).alias(name) for name in measures])
     )
+    # This window sees one row per slice, so it stays small even without any ``by``.
     across = Window.partitionBy(*by).orderBy(SLICE)
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
     openings = slices.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdback.columns import COMPANY_TYPE, HAS_ACCOUNT, HISTORICAL_RATE, SEGMENT
 from holdback.config import STANDARD_POLICY
 from holdback.operators.encoding import Vocabulary
-from holdback.sources.small import collect_small, small_table
+from holdback.sources.small import broadcast_small
 
 # Peer groups in the order in which they are tried, each with the account column that forms it.
 PEER_LEVELS = {"type": COMPANY_TYPE, "segment": SEGMENT}
@@ -59,10 +59,8 @@ def known_peer_rates(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     known = F.col("peer_level") == GLOBAL
     for level, source in PEER_LEVELS.items():
         known |= (F.col("peer_level") == level) & vocabulary.knows(source, F.col("peer_value"))
-    rates = peer_refund_rates(members).where(known)
-    rates = small_table(members.sparkSession, collect_small(rates, "peer groups"), rates.schema)
-    group = F.struct("peer_level", "peer_value").alias("peer_group")
-    return F.broadcast(rates.select(group, "member_count", "mean_refund_rate"))
+    rates = broadcast_small(peer_refund_rates(members).where(known), "peer groups")
+    return rates.select(F.struct("peer_level", "peer_value").alias("peer_group"), "member_count", "mean_refund_rate")
 
 
 def historical_rate(

@@ -154,7 +154,9 @@ def approx_payment_quantiles(payments: DataFrame, accounts: DataFrame, hot_rows:
         .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
         .groupBy(COMPANY_TYPE, "hot_vendor", "lane")
         .agg(*[F.kll_sketch_agg_bigint(name, SKETCH_SIZE).alias(name) for name in measures])
-        .join(hot_types, "hot_vendor", "left")
+    )
+    by_type = (
+        lookup_join(sketches, hot_types, "hot_vendor", "left")
         .withColumn(COMPANY_TYPE, F.coalesce("hot_type", COMPANY_TYPE))
         .unpivot([COMPANY_TYPE], list(measures), "measure_name", "sketch")
         .groupBy(COMPANY_TYPE, "measure_name")
@@ -165,4 +167,4 @@ def approx_payment_quantiles(payments: DataFrame, accounts: DataFrame, hot_rows:
         name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) * F.expr("0.01BD")).cast(AMOUNT_TYPE)
         for name, share in QUANTILES.items()
     }
-    return sketches.where(F.col("value_count") > 0).withColumns(quantiles).drop("sketch")
+    return by_type.where(F.col("value_count") > 0).withColumns(quantiles).drop("sketch")

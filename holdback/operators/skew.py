@@ -133,5 +133,5 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    """The size of the rows as JSON, which is a little more than they take in a broadcast."""
+    """The size of the rows as JSON. As a hash table in memory they take up to a few times as much."""
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

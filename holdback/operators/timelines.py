@@ -75,8 +75,8 @@ def monthly_snapshots(
     expiry = F.struct(F.col("stale_from").alias("month"), F.lit(-1).alias("recency"))
     events = activity.select("*", F.inline(F.array(arrival, expiry))).where(F.col("month") <= last)
     arrives, recency = F.col("recency") >= 0, F.col("recency")
-    sums = {name: F.when(arrives, F.col(name)) for name in ("ids", "paid", "refunded", "disputes")}
-    for name in ("rows", "ids", "paid", "refunded"):
+    sums = {name: F.when(arrives, F.col(name)) for name in ("ids", "disputes", *MONEY)}
+    for name in ("rows", "ids", *MONEY):
         sums[f"recent_{name}"] = F.when(recency > 0, F.col(name)).when(recency < 0, -F.col(name))
     changes = events.groupBy(VENDOR, "month").agg(
         *[(money_sum if name.endswith(MONEY) else F.sum)(value).alias(name) for name, value in sums.items()],

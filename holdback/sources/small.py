@@ -32,3 +32,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def broadcast_small(rows: DataFrame, what: str) -> DataFrame:
+    """A table that has to be small, computed once, checked for size and marked for a broadcast join."""
+    return F.broadcast(small_table(rows.sparkSession, collect_small(rows, what), rows.schema))

@@ -1,6 +1,7 @@
 """Streaming jobs are current after each batch, and survive a stop at the worst moment."""
 
 import os
+import shutil
 from datetime import date
 
 import pytest
@@ -59,6 +60,14 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, fi
     assert len(batches) == 3 and sorted(row.id for batch in batches for row in batch) == list(range(100))
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(job):
+    job.deliver("payments", [payment(1, "2024-01-01")])
+    start_batches(job.stream("payments"), job.folder, lambda batch, _: None).awaitTermination()
+    shutil.copytree(job.folder, job.root / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        start_batches(job.stream("payments"), str(job.root / "copy"), lambda batch, _: None)
+
+
 def test_ingestion_takes_each_record_once(spark, job):
     inbox = job.root / "inbox"
     inbox.mkdir()
