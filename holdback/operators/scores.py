@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdback.columns import LABEL, RISK, SCORE, SCORED_AT, TIME, TOTAL_TYPE, VENDOR
+from holdback.columns import LABEL, RISK, SCORE, SCORED_AT, TIME, VENDOR
 from holdback.config import STANDARD_POLICY
 from holdback.functions.numbers import is_probability, money_sum, or_zero, refund_ratio
 from holdback.functions.times import days, hour_number, month_start
@@ -104,14 +104,20 @@ def refunds_by_risk_in_force(
 def score_outcomes(
     scores: DataFrame, payments: DataFrame, horizon_days: int = OUTCOME_DAYS, hot_rows: int | None = None
 ) -> DataFrame:
-    """For each score, its vendor's payments from then until ``horizon_days`` later, if there are any.
+    """For each usable score, the payments in its horizon, if there are any, and whether money was refunded."""
+    totals = horizon_totals(highest_scores(scores), payments, horizon_days, hot_rows)
+    return totals.withColumn(LABEL, refund_flag(F.col("total_refunded")))
+
+
+def horizon_totals(scores: DataFrame, payments: DataFrame, horizon_days: int, hot_rows: int | None = None) -> DataFrame:
+    """For each score, one per vendor and time, the vendor's payments from then until ``horizon_days`` later.
 
     An outcome is the vendor's running total where the horizon closes less that where it opens, so the work
     does not grow with the number of horizons that a payment falls in.
     """
     opens = F.struct(F.col(SCORED_AT).alias(TIME), F.lit(-1).alias("sign"))
     closes = F.struct((F.col(SCORED_AT) + days(horizon_days)).alias(TIME), F.lit(1).alias("sign"))
-    edges = highest_scores(scores).select("*", F.inline(F.array(opens, closes)))
+    edges = scores.select(VENDOR, SCORED_AT, SCORE, F.inline(F.array(opens, closes)))
     timeline = running(_timeline(payments, edges, hot_rows), [VENDOR], _TIMELINE_ORDER, _TOTALS)
 
     signed = {name: or_zero(f"running_{name}") for name in _TOTALS}
@@ -121,11 +127,11 @@ def score_outcomes(
         .groupBy(VENDOR, SCORED_AT, SCORE)
         .agg(
             F.sum(signed["rows"]).alias("payment_rows"),
-            F.sum(signed["paid"]).cast(TOTAL_TYPE).alias("total_paid"),
-            F.sum(signed["refunded"]).cast(TOTAL_TYPE).alias("total_refunded"),
+            money_sum(signed["paid"]).alias("total_paid"),
+            money_sum(signed["refunded"]).alias("total_refunded"),
         )
     )
-    return outcomes.where(F.col("payment_rows") > 0).withColumn(LABEL, refund_flag(F.col("total_refunded")))
+    return outcomes.where(F.col("payment_rows") > 0)
 
 
 def _timeline(payments: DataFrame, events: DataFrame, hot_rows: int) -> DataFrame:

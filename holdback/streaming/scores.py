@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdback.columns import HISTORICAL_RATE, LABEL, PAYMENT_COLUMNS, RISK, SCORE, SCORED_AT, TIME, VENDOR
 from holdback.config import STANDARD_POLICY, CollateralPolicy
-from holdback.functions.numbers import is_probability, or_zero
+from holdback.functions.numbers import is_probability, money_sum, or_zero
 from holdback.operators.labels import refund_flag
 from holdback.operators.payments import drop_undated, drop_vendorless, union_batches
 from holdback.operators.policy import apply_policy
-from holdback.operators.scores import OUTCOME_DAYS, highest_scores, latest_scores, score_outcomes, usable_scores
+from holdback.operators.scores import OUTCOME_DAYS, horizon_totals, latest_scores, usable_scores
 from holdback.operators.skew import narrow_to
 from holdback.sources.files import child
 from holdback.sources.scratch import materialize
@@ -71,28 +71,44 @@ def start_score_outcomes(
     log = StoredTable(spark, child(folder, PAYMENT_LOG))
     table = StoredTable(spark, child(folder, OUTCOMES), keys=[VENDOR, SCORED_AT])
     is_score = F.col(SCORE).isNotNull()
+    blanks = {"payment_rows": 0, "total_paid": 0, "total_refunded": 0, "stored": False, "changed": True}
+    no_outcome_yet = [F.lit(value).alias(name) for name, value in blanks.items()]
     events = union_batches(drop_undated(payments.select(*PAYMENT_COLUMNS)), usable_scores(scores))
 
-    def catch_up(arrived: DataFrame, earlier_payments: DataFrame) -> DataFrame:
-        new = materialize(table.with_stored(arrived, [SCORE]).where("stored IS NULL").drop("stored"))
+    def catch_up(new_scores: DataFrame, earlier_payments: DataFrame) -> DataFrame:
         day = F.col(SCORED_AT).cast("date")
-        first_day, last_day = new.agg(F.min(day), F.date_add(F.max(day), horizon_days)).first()
+        first_day, last_day = new_scores.agg(F.min(day), F.date_add(F.max(day), horizon_days)).first()
         in_reach = earlier_payments.where(F.col("day").between(first_day, last_day))
-        return score_outcomes(new, narrow_to(in_reach, new, [VENDOR]), horizon_days)
+        return horizon_totals(new_scores, narrow_to(in_reach, new_scores, [VENDOR]), horizon_days)
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
         # Parquet can skip old parts of the log by a date column, which it cannot by a zone-less time.
         marks = {"day": F.col(TIME).cast("date"), "batch": F.lit(delivery.sequence).cast("long")}
         log.append(batch.where(~is_score).select(*PAYMENT_COLUMNS).withColumns(marks), delivery)
-        logged, arrived = log.read(), materialize(highest_scores(batch))
-        paid = logged.where(F.col("batch") == delivery.sequence)
-        known, gains = arrived, [arrived]
-        if table.exists():
-            known = union_batches(arrived, narrow_to(table.read(), paid, [VENDOR]))
-            gains.append(catch_up(arrived, logged.where(F.col("batch") < delivery.sequence)))
-        gains.append(score_outcomes(known, paid, horizon_days))
-        counts, money = ["payment_rows"], ["total_paid", "total_refunded"]
-        totals = table.accumulate(union_batches(*gains), counts, money, highest=[SCORE])
-        table.upsert(totals.withColumn(LABEL, refund_flag(F.col("total_refunded"))), delivery)
+        logged, in_batch = log.read(), F.col("batch") == delivery.sequence
+
+        arrived = batch.where(is_score).select(VENDOR, SCORED_AT, SCORE, *no_outcome_yet)
+        stored = [narrow_to(table.read(), batch, [VENDOR]).withColumn("stored", F.lit(True))] if table.exists() else []
+        known = materialize(_merge_outcomes(*stored, arrived))
+        gains = horizon_totals(known, logged.where(in_batch), horizon_days)
+        if stored:
+            gains = gains.unionByName(catch_up(known.where(~F.col("stored")), logged.where(~in_batch)))
+        merged = _merge_outcomes(known, gains.withColumn("changed", F.lit(True)))
+        changed = merged.where("changed").drop("stored", "changed")
+        table.upsert(changed.withColumn(LABEL, refund_flag(F.col("total_refunded"))), delivery)
 
     return start_batches(drop_vendorless(events), folder, update, every)
+
+
+def _merge_outcomes(*parts: DataFrame) -> DataFrame:
+    """One row per vendor and time: the highest score, the summed totals, and whether it was stored or changed."""
+    return (
+        union_batches(*parts)
+        .groupBy(VENDOR, SCORED_AT)
+        .agg(
+            F.max(SCORE).alias(SCORE),
+            F.sum("payment_rows").alias("payment_rows"),
+            *[money_sum(name).alias(name) for name in ("total_paid", "total_refunded")],
+            *[F.bool_or(name).alias(name) for name in ("stored", "changed")],
+        )
+    )
