@@ -34,6 +34,20 @@ def write_file(path: str, content: bytes) -> None:
         sink.write(content)
 
 
+def publish_file(path: str, content: bytes) -> None:
+    """Write a file that appears whole. This is for content that every attempt of a task computes alike."""
+    draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
+    write_file(draft, content)
+    system, inner = _locate(path)
+    system.move(_locate(draft)[1], inner)
+
+
+def read_file(path: str) -> bytes:
+    """Read a whole file."""
+    with open_file(path) as source:
+        return source.read()
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for range reads. It is memory-mapped where the file system is mounted."""
     system, inner = _locate(path)

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from holdback.llm.shared_files import open_file
+from holdback.llm.shared_files import read_file
 from holdback.llm.text import Spans, TextBlock, bounds_of, factorize, ranges, text_blocks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -36,8 +36,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file to the executors. By default it is ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
-    with open_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)) as source:
-        definition = source.read().decode()
+    definition = read_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).decode()
     PreTokenizer(definition)
     return spark.sparkContext.broadcast(definition)
 
