@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdback.llm.packing import PackingSettings, pack_sequences, packed_pieces
+from holdback.llm.decontamination import find_leaks
+from holdback.llm.language_model import train_and_score
+from holdback.llm.near_duplicates import find_near_duplicates
+from holdback.llm.packing import pack_sequences, packed_pieces
+from holdback.llm.quality import calibrate
+from holdback.llm.secret_scan import BASE_RULES, find_secrets
+from holdback.llm.sharding import assign_shards, group_links, text_size
 from holdback.llm.tables import read_table
+from holdback.llm.tasks import documents_of, store
 from holdback.llm.token_counts import count_tokens
 from holdback.llm.token_store import write_tokens
+from holdback.llm.web_archive import write_archive
 from holdback.sources.scratch import scratch_folder
 
 TOKEN_LIMIT = 512
 STORED_END_ID = 2
+FOLDS, HELD_OUT_FOLD = 5, 1
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,15 +30,90 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality signals and its verdict, under cutoffs that are certified for its language."""
+    docs = read_table(spark, data_dir, "documents")
+    verdicts = calibrate(docs, read_table(spark, data_dir, "labels")).judge(docs)
+    signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *signals, "base_failed", "kept", "reason")
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, look every URL up in the capture index, and return the records that this leads to."""
+    pages = read_table(spark, data_dir, "pages")
+    archive = write_archive(pages, scratch_folder(spark, "archive"))
+    records = archive.fetch(archive.index.of_urls(pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of nearly equal bytes that keep equal texts together."""
+    digests = F.crc32("text").alias("text_crc32"), F.unhex(F.md5("text")).alias("text_md5")
+    texts = documents_of(read_table(spark, data_dir, "documents"))
+    docs = store(texts.select("doc_id", text_size().alias("size"), *digests), "sizes")
+    placed = assign_shards(docs, group_links(docs, F.col("text_md5")), size=F.col("size"))
+    # Shards that follow sizes are laid out anew when one is added, so no shard is known for that case.
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model that is learnt from four fifths of the corpus."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model, scores = train_and_score(read_table(spark, data_dir, "documents"), scratch_folder(spark, "model"), ~held_out)
+    return scores.select(
+        "doc_id",
+        (~F.col("learnt")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, once per item, with how much of it matched and was changed."""
+    leaks = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.withColumn("contaminated", F.lit(True))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids there."""
-    sequences = pack_sequences(read_table(spark, data_dir, "documents"), settings=PackingSettings(1024, end_id=0))
-    return packed_pieces(sequences).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return piece_listing(pack_sequences(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to seekable files, and return each one's place and checksum as read back."""
     tokens = write_tokens(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"), STORED_END_ID)
     return tokens.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one of them that stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def piece_listing(sequences: DataFrame) -> DataFrame:
+    """The pieces of packed sequences, with their ids and a checksum of them."""
+    return packed_pieces(sequences).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
+    )
