@@ -62,6 +62,8 @@ SCORES = option("--scores", "Parquet data or table:<name>", required=True)
 FORMAT = (
     option("--time-format", "Spark datetime pattern of times that are not ISO"),
     option("--text-ids", "keep identifiers as text", action="store_true"),
+    option("--relaxed", "also read CSV values like 01/31/2024 10:00Z, 2E3 and $1,250.00", action="store_true"),
+    option("--single-line", "take every line for a record, so an open quote costs only its own", action="store_true"),
 )
 INPUTS = (PAYMENTS, ACCOUNTS, *FORMAT)
 
@@ -91,7 +93,7 @@ POLICY = (
 
 def export_format(args: Namespace) -> ExportFormat:
     """The ``FORMAT`` options."""
-    return ExportFormat(args.time_format, args.text_ids)
+    return ExportFormat(args.time_format, args.text_ids, args.relaxed, multiline=not args.single_line)
 
 
 def period(args: Namespace) -> TrainingPeriod:

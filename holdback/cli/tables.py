@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,8 @@ from holdback.sources.files import child
 from holdback.sources.inputs import load_payments, load_table, read_transactions
 from holdback.sources.scratch import materialize
 from holdback.sources.sinks import read_summary
+from holdback.sources.stored_table import StoredTable
+from holdback.streaming.ingest import replay_quarantine
 
 FILES = option("files", "payment CSV files, folders or globs", nargs="+")
 NAME = option("--name", "name of this delivery; one that has been applied before is skipped", required=True)
@@ -25,7 +28,8 @@ NAME = option("--name", "name of this delivery; one that has been applied before
 @command(FILES, *FORMAT, option("--strict", "fail if any file holds something unreadable", action="store_true"))
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Count the unreadable and undated records of each payment CSV file, failing files first."""
-    parsed = exports.parse_records(read_records(spark, args.files), options.export_format(args).payments)
+    export_format = options.export_format(args)
+    parsed = exports.parse_records(read_records(spark, args.files, export_format.multiline), export_format.payments)
     files = materialize(exports.validate_payment_files(parsed))
     options.show(files.orderBy("passes_strict", "file_name"))
     if args.strict:
@@ -34,12 +38,12 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 @command(FILES, *FORMAT, TABLE_FOLDER, option("--ledger", "Parquet data or table:<name> to start from; added once"))
 def append_payments(spark: SparkSession, args: Namespace) -> None:
-    """Add the payment CSV files whose names are new to a combined ledger, and reconcile it by month."""
+    """Add the payment CSV files whose paths are new to a combined ledger, and reconcile it by month."""
     combined, imports = upkeep.CombinedLedger(spark, args.table_folder), child(args.table_folder, "inputs")
     export_format = options.export_format(args)
     if args.ledger:
         combined.add_ledger(load_payments(spark, args.ledger, imports, export_format=export_format))
-    combined.add_files(read_transactions(spark, args.files, imports, export_format=export_format))
+    combined.add_files(read_transactions(spark, args.files, imports, export_format=export_format, with_path=True))
     options.show(combined.reconcile().orderBy("month_start", ascending=False))
 
 
@@ -78,4 +82,19 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     upkeep.backfill_monthly_features(ledger, args.table_folder, args.first, args.last or args.first)
 
 
-COMMANDS = (validate, append_payments, update_features, merge_accounts, publish, backfill)
+@command(*FORMAT, TABLE_FOLDER)
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Read the quarantine of 'ingest' again with relaxed formats, and add what is recovered to its table."""
+    readings = replay_quarantine(spark, args.table_folder, replace(options.export_format(args), relaxed=True))
+    options.show(readings.groupBy("outcome").count())
+
+
+@command(option("tables", "folders of stored tables", nargs="+"))
+def expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the data folders that stored tables no longer need, one per line. Nothing is removed."""
+    for folder in args.tables:
+        for path in StoredTable(spark, folder).expired_parts():
+            print(path)
+
+
+COMMANDS = (validate, append_payments, update_features, merge_accounts, publish, backfill, replay, expired)

@@ -4,6 +4,7 @@ VENDOR = "company_id"
 
 PAYMENT_ID = "ff_id"
 TIME = "transaction_on"
+MONTH = "txn_month"
 PAID = "payment_amount"
 REFUNDED = "amount_refunded"
 DISPUTE = "is_dispute"

@@ -73,7 +73,7 @@ class ModelSettings:
 
     Positives weigh ``damping * negatives / positives``. ``bins`` is the number of candidate split points
     per feature. MLlib does not shrink the values of small leaves, so ``min_leaf_rows`` keeps the trees from
-    learning single vendors by heart; by default it is the square root of the number of distinct train rows.
+    learning single vendors by heart. It counts distinct train rows, and is the same for data of any size.
     """
 
     trees: int = 100
@@ -84,7 +84,7 @@ class ModelSettings:
     test_size: float = 0.2
     seed: int = 42
     bins: int = 256
-    min_leaf_rows: int | None = None
+    min_leaf_rows: int = 20
 
 
 STANDARD_MODEL = ModelSettings()

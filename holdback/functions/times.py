@@ -35,8 +35,3 @@ def month_start(time: Column) -> Column:
 def next_month_start(time: Column) -> Column:
     """The first day of the following month."""
     return F.add_months(month_start(time), 1)
-
-
-def hour_number(time: Column) -> Column:
-    """Hours since 1970-01-01, rounded down."""
-    return F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)

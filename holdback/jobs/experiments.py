@@ -28,7 +28,6 @@ from holdback.operators import exposure, ranking
 from holdback.operators.accounts import join_accounts
 from holdback.operators.activity import payment_activity
 from holdback.operators.contract import FeatureContract
-from holdback.operators.encoding import Vocabulary
 from holdback.operators.explain import staged_risks
 from holdback.operators.feature_tables import labelled_features, training_table
 from holdback.operators.features import payment_feature_names, vendor_features
@@ -134,7 +133,7 @@ def model_backtest(
     past, later = split_at_cutoff(payments, test_cutoff)
     scored = model.predict(vendor_features(payment_activity(past, VENDOR), test_cutoff, TRUE_WINDOWS))
     members = join_accounts(scored.select(VENDOR, "num_transactions", "refund_rate", RISK), accounts)
-    collateral = vendor_collateral(recommend_collateral(members, Vocabulary.fit(accounts), policy))
+    collateral = vendor_collateral(recommend_collateral(members, policy=policy))
     strategies = exposure.with_flat_alternatives(collateral, "model", flat_percents)
     return exposure.collateral_backtest(strategies, later, "strategy")
 

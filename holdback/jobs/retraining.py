@@ -14,6 +14,7 @@ from holdback.config import STANDARD_MODEL, TRUE_WINDOWS, ModelSettings, Trainin
 from holdback.operators.contract import FeatureContract
 from holdback.operators.feature_tables import encode_for_scoring, training_rows, training_table
 from holdback.operators.model import RiskModel, fit_each, fit_risk_model
+from holdback.operators.payments import latest_time
 from holdback.operators.ranking import roc_auc
 from holdback.operators.sampling import class_sizes, fold_number
 from holdback.sources.model_store import ModelStore
@@ -57,7 +58,8 @@ def retrain_and_promote(
     Candidate and incumbent score the same held-out vendors at the candidate's cutoff. The candidate is
     'promoted' if its ROC AUC is higher by more than ``min_gain`` or nothing is serving, and else 'rejected'.
     A cutoff whose train or test rows lack a class is 'skipped'. Each decision is committed by itself, and a
-    rerun goes on with the cutoffs that have none.
+    rerun goes on with the cutoffs that have none. A cutoff is 'pending', and nothing is committed for it, until the
+    payments reach the end of its label period.
     """
     spark = payments.sparkSession
     store = ModelStore(spark, model_folder)
@@ -81,8 +83,10 @@ def retrain_and_promote(
         return _auc(incumbent.model, holdout)
 
     decided = {entry["cutoff"] for entry in _decisions(store)}
-    pending = [cutoff for cutoff in sorted(set(cutoffs)) if str(cutoff) not in decided]
-    for candidate in fit_each(spark, fit_candidate, pending):
+    undecided = [cutoff for cutoff in sorted(set(cutoffs)) if str(cutoff) not in decided]
+    now = latest_time(payments)
+    ready = [cutoff for cutoff in undecided if now and cutoff + timedelta(label_days) <= now]
+    for candidate in fit_each(spark, fit_candidate, ready):
         notes = {
             "cutoff": str(candidate.period.cutoff),
             "train_rows": candidate.train_rows,
@@ -98,7 +102,8 @@ def retrain_and_promote(
         notes |= {"candidate_auc": auc, "incumbent_auc": to_beat, "decision": "promoted" if better else "rejected"}
         store.register(store.write(candidate.model, contract), serve=better, **notes)
 
-    records = [[entry.get(name) for name in _DECISION_COLUMNS] for entry in _decisions(store)]
+    pending = [{"cutoff": str(cutoff), "decision": "pending"} for cutoff in undecided if cutoff not in ready]
+    records = [[entry.get(name) for name in _DECISION_COLUMNS] for entry in _decisions(store) + pending]
     decisions = small_table(spark, records, ", ".join(map(" ".join, _DECISION_COLUMNS.items())))
     return decisions.withColumn("cutoff", F.col("cutoff").cast("timestamp_ntz"))
 

@@ -13,10 +13,9 @@ from holdback.config import STANDARD_POLICY, CollateralPolicy
 from holdback.operators import calibration, metrics, ranking
 from holdback.operators.accounts import join_accounts
 from holdback.operators.calibration import CALIBRATED
-from holdback.operators.encoding import Vocabulary
 from holdback.operators.features import refund_rate
 from holdback.operators.payments import history_before_latest, union_batches
-from holdback.operators.peers import historical_rate
+from holdback.operators.peers import KnownLevels, historical_rate
 from holdback.operators.policy import apply_policy, recommend_from_feed
 from holdback.operators.scores import usable_scores
 from holdback.sources.files import child
@@ -89,7 +88,7 @@ def current_historical_rates(
 ) -> DataFrame:
     """Each vendor's historical rate as of the latest payment, with all levels of these accounts as peers."""
     members = join_accounts(refund_rate(history_before_latest(payments)), accounts)
-    return historical_rate(materialize(members), Vocabulary.fit(accounts), policy.min_transactions)
+    return historical_rate(materialize(members), min_transactions=policy.min_transactions)
 
 
 def run_feed_policy(
@@ -98,13 +97,13 @@ def run_feed_policy(
     feed: DataFrame,
     results_folder: str,
     policy: CollateralPolicy = STANDARD_POLICY,
-    vocabulary: Vocabulary | None = None,
+    known: KnownLevels | None = None,
 ) -> DataFrame:
     """Recommend collateral from each vendor's latest score in a feed, and write ``<results_folder>/summary``.
 
-    Only the types and segments in ``vocabulary`` form peer groups; by default, all that the accounts hold.
+    Only the ``known`` types and segments form peer groups; by default, all that the accounts hold.
     """
     vendors = refund_rate(history_before_latest(payments))
-    recommendations = recommend_from_feed(vendors, accounts, feed, vocabulary or Vocabulary.fit(accounts), policy)
+    recommendations = recommend_from_feed(vendors, accounts, feed, known, policy)
     write_summary(recommendations, results_folder)
     return recommendations

@@ -13,13 +13,14 @@ from holdback.config import (
     ModelSettings,
     TrainingPeriod,
 )
+from holdback.jobs.input_report import input_report
 from holdback.jobs.training import train_and_evaluate
 from holdback.operators.payments import time_bounds
 from holdback.operators.peers import historical_rate
 from holdback.operators.policy import apply_policy
+from holdback.operators.reconciliation import TRAINING
 from holdback.sources.exports import STANDARD_FORMAT, ExportFormat
-from holdback.sources.files import child
-from holdback.sources.inputs import Locations, load_accounts, load_payments
+from holdback.sources.inputs import Locations, load_run_inputs
 from holdback.sources.sinks import collect_report, write_report, write_summary
 
 
@@ -38,14 +39,13 @@ def run_study(
     The model has no trailing windows and is not saved. The report holds the ledger's time range and the
     metrics of the test rows. An unreadable time stops the study.
     """
-    imports = child(results_folder, "inputs")
-    ledger = load_payments(spark, payments, imports, strict=True, export_format=export_format)
-    profiles = load_accounts(spark, accounts, imports, export_format)
-    run = train_and_evaluate(ledger, profiles, period, BASIC_WINDOWS, settings)
+    inputs = load_run_inputs(spark, payments, accounts, results_folder, strict=True, export_format=export_format)
+    accounted = input_report(inputs, TRAINING, period.cutoff)
+    run = train_and_evaluate(inputs.payments, inputs.accounts, period, BASIC_WINDOWS, settings)
 
     rated = historical_rate(run.scores, run.contract.vocabulary, policy.min_transactions)
     recommendations = apply_policy(rated, policy)
     write_summary(recommendations, results_folder)
-    time_range = collect_report({"time_bounds": time_bounds(ledger, period.cutoff)})
-    write_report(spark, time_range | run.report, results_folder)
+    time_range = collect_report({"time_bounds": time_bounds(inputs.payments, period.cutoff)})
+    write_report(spark, accounted | time_range | run.report, results_folder)
     return recommendations

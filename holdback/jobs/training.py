@@ -15,14 +15,15 @@ from holdback.config import (
     ModelSettings,
     TrainingPeriod,
 )
+from holdback.jobs.input_report import input_report
 from holdback.operators import metrics, ranking
 from holdback.operators.contract import FeatureContract
 from holdback.operators.feature_tables import training_table
 from holdback.operators.model import RiskModel, fit_risk_model
+from holdback.operators.reconciliation import TRAINING
 from holdback.operators.sampling import TEST, TRAIN, side_of, stratified_split
 from holdback.sources.exports import STANDARD_FORMAT, ExportFormat
-from holdback.sources.files import child
-from holdback.sources.inputs import Locations, load_accounts, load_payments
+from holdback.sources.inputs import Locations, load_run_inputs
 from holdback.sources.model_store import ModelStore
 from holdback.sources.scratch import materialize
 from holdback.sources.sinks import Report, collect_report, write_report, write_table
@@ -112,18 +113,13 @@ def run_training(
     """Train from CSV exports or tables, and serve the model with its feature list and report.
 
     Training is lenient: rejected records are set aside in ``<model_folder>/inputs``, and payments without a
-    readable time are dropped.
+    readable time are dropped. The report counts both.
     """
-    imports = child(model_folder, "inputs")
-    run = train_and_evaluate(
-        load_payments(spark, payments, imports, export_format=export_format),
-        load_accounts(spark, accounts, imports, export_format),
-        period,
-        windows,
-        settings,
-    )
+    inputs = load_run_inputs(spark, payments, accounts, model_folder, export_format=export_format)
+    accounted = input_report(inputs, TRAINING, period.cutoff)
+    run = train_and_evaluate(inputs.payments, inputs.accounts, period, windows, settings)
     store = ModelStore(spark, model_folder)
     version = store.write(run.model, run.contract)
-    write_report(spark, run.report, store.folder_of(version))
+    write_report(spark, accounted | run.report, store.folder_of(version))
     store.register(version, cutoff=period.cutoff, reference_date=period.reference_date)
     return run

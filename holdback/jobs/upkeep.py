@@ -7,44 +7,57 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdback.columns import LOADED_ON, PAID, PAYMENT_COLUMNS, REFUNDED, TIME, VENDOR
+from holdback.columns import LOADED_ON, MONTH, PAID, PAYMENT_COLUMNS, REFUNDED, VENDOR
 from holdback.functions.numbers import money_sum, or_zero
-from holdback.functions.times import month_start
 from holdback.operators import features
 from holdback.operators.accounts import merge_snapshot
-from holdback.operators.payments import drop_undated
+from holdback.operators.payments import drop_undated, union_batches, with_month
 from holdback.operators.policy import PERCENT
 from holdback.operators.skew import lookup_join
 from holdback.operators.timelines import monthly_snapshots
 from holdback.sources.files import child
-from holdback.sources.sinks import write_table
+from holdback.sources.sinks import replace_partitions
 from holdback.sources.small import collect_small
 from holdback.sources.stored_table import Delivery, StoredTable
 
+_FILE_APPENDS = "csv files"
+
 
 class CombinedLedger:
-    """The ledger and the payment CSV batches as one table. Nothing is deduplicated."""
+    """The ledger and the payment CSV batches as one table, partitioned by month. Nothing is deduplicated."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder)
+        self.table = StoredTable(spark, folder, partition_by=[MONTH])
+        self._files = StoredTable(spark, child(folder, "files"))
 
     def add_ledger(self, payments: DataFrame, name: str = "ledger") -> None:
         """Append a typed table, once per name. Its rows have no ``file_name``."""
         rows = payments.select(*PAYMENT_COLUMNS, F.lit(None).cast("string").alias("file_name"))
-        self.table.append(rows, Delivery(name))
+        self.table.append(with_month(rows), Delivery(name))
 
     def add_files(self, accepted: DataFrame) -> None:
-        """Append the rows of those files whose names the table does not hold yet, all in one commit."""
-        if self.table.exists():
-            known_files = self.table.read().select("file_name").where("file_name IS NOT NULL").distinct()
-            accepted = lookup_join(accepted, known_files, "file_name", "left_anti")
-        self.table.append(accepted.select(*PAYMENT_COLUMNS, "file_name"))
+        """Append the rows of the files that have not been appended yet, all in one commit.
+
+        A file is known by its ``file_path``; records from an archive table have only a ``file_name``. The paths are
+        listed first, under the number of this append, and count once the ledger has committed that number.
+        """
+        if "file_path" not in accepted.columns:
+            accepted = accepted.withColumn("file_path", F.col("file_name"))
+        delivery = Delivery(_FILE_APPENDS, self.table.last_applied(_FILE_APPENDS) + 1)
+        offered = accepted.select("file_path", F.lit(delivery.sequence).alias("append_no"))
+        earlier = [self._files.read().where(F.col("append_no") < delivery.sequence)] if self._files.exists() else []
+        listed = union_batches(offered, *earlier).groupBy("file_path").agg(F.min("append_no").alias("append_no"))
+        self._files.replace(listed)
+
+        new_files = self._files.read().where(F.col("append_no") == delivery.sequence)
+        rows = lookup_join(accepted, new_files, "file_path", "left_semi")
+        self.table.append(with_month(rows.select(*PAYMENT_COLUMNS, "file_name")), delivery)
 
     def reconcile(self) -> DataFrame:
         """Rows by origin, vendors and money for each month; undated rows form a month of null."""
         return (
             self.table.read()
-            .groupBy(month_start(F.col(TIME)).alias("month_start"))
+            .groupBy(F.col(MONTH).alias("month_start"))
             .agg(
                 F.count_if(F.col("file_name").isNull()).alias("ledger_rows"),
                 F.count("file_name").alias("csv_rows"),
@@ -136,6 +149,8 @@ class CollateralBook:
 
 
 def backfill_monthly_features(payments: DataFrame, folder: str, first: date, last: date) -> DataFrame:
-    """Write the month-start snapshots to ``<folder>/snapshots``, replacing only the dates computed."""
+    """Write the month-start snapshots to ``<folder>/snapshots``, replacing exactly the dates asked for."""
     snapshots = monthly_snapshots(payments, first, last)
-    return write_table(snapshots, folder, "snapshots", partition_by=["snapshot_date"], keep_others=True)
+    months = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    dates = [date(month // 12, month % 12 + 1, 1) for month in months]
+    return replace_partitions(snapshots, folder, "snapshots", "snapshot_date", dates)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,15 @@ def account_attributes(accounts: DataFrame, *extra: str) -> DataFrame:
     return clean_numbers(accounts).select(VENDOR, *ACCOUNT_NUMBERS, *categories, *extra)
 
 
-def join_accounts(features: DataFrame, accounts: DataFrame) -> DataFrame:
+def join_accounts(features: DataFrame, accounts: DataFrame, hot: Mapping[object, int] | None = None) -> DataFrame:
     """Attach account attributes to per-vendor rows.
 
     A vendor is repeated for each of its accounts. One without an account keeps a single row of nulls, which
-    ``has_account`` tells from an account whose attributes are all missing.
+    ``has_account`` tells from an account whose attributes are all missing. ``hot`` may give the accounts' hot
+    vendors, if they are known already.
     """
     attributes = drop_vendorless(account_attributes(accounts)).withColumn(HAS_ACCOUNT, F.lit(True))
-    return balanced_join(attributes, features, VENDOR, "right").select(
+    return balanced_join(attributes, features, VENDOR, "right", hot=hot).select(
         *features.columns, *ACCOUNT_NUMBERS, *CATEGORIES, F.col(HAS_ACCOUNT).isNotNull().alias(HAS_ACCOUNT)
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdback.columns import CATEGORIES, HAS_ACCOUNT
-from holdback.sources.small import collect_small, literal_array
+from holdback.sources.small import collect_small, literal_array, small_table
 
 # Names the level for null. The same word as a value is encoded as null, so that the names stay unique.
 NULL_LEVEL = "nan"
@@ -49,11 +49,16 @@ class Vocabulary:
         known = accounts.select([F.when(self.knows(name), F.col(name)).alias(name) for name in self.values])
         return self._collect(category_values(known, list(self.values)), list(self.values))
 
-    def knows(self, source: str, value: Column | None = None) -> Column:
-        """Whether a value, by default that of the source column, is null or was seen at training."""
-        value = F.col(source).cast("string") if value is None else value
+    def knows(self, source: str) -> Column:
+        """Whether the value of the source column is null or was seen at training."""
+        value = F.col(source).cast("string")
         return value.isNull() | value.isin(list(self.values[source]))
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row of ``source_column`` and ``category`` per value."""
+        pairs = [(source, value) for source, values in self.values.items() for value in values]
+        return small_table(spark, pairs, "source_column string, category string")
+
     @cached_property
     def indicators(self) -> list[Indicator]:
         """For each source in turn, one indicator per level and then one for null."""

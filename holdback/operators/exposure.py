@@ -15,9 +15,9 @@ from holdback.functions.times import Moment, instant
 from holdback.operators import features, peers
 from holdback.operators.accounts import join_accounts
 from holdback.operators.activity import summarise
-from holdback.operators.encoding import Vocabulary
 from holdback.operators.payments import dated_before, drop_vendorless, latest_time, split_at_cutoff
 from holdback.operators.policy import PERCENT, recommend_from_feed, vendor_collateral
+from holdback.operators.skew import lookup_join
 from holdback.sources.scratch import materialize
 
 VOLUME = "recent_volume"
@@ -42,7 +42,7 @@ def recommend_as_of(
     """The recommendations from only the payments and scores before a past moment."""
     vendors = features.refund_rate(dated_before(payments, moment))
     earlier_scores = scores.where(F.col(SCORED_AT) < instant(moment))
-    return recommend_from_feed(vendors, accounts, earlier_scores, Vocabulary.fit(accounts), policy)
+    return recommend_from_feed(vendors, accounts, earlier_scores, policy=policy)
 
 
 def exposure_rollup(recommendations: DataFrame, policy: CollateralPolicy = STANDARD_POLICY) -> DataFrame:
@@ -125,19 +125,15 @@ def peer_fallback_backtest(
     past, future = split_at_cutoff(payments, cutoff)
     later = features.refund_rate(future).select(VENDOR, F.col("refund_rate").alias("later_rate"))
     members = materialize(join_accounts(features.refund_rate(past).join(later, VENDOR, "left"), accounts))
-    rates = peers.known_peer_rates(members, Vocabulary.fit(accounts))
 
     is_sparse = F.col("num_transactions") < min_transactions
     tested = members.where(F.col(HAS_ACCOUNT) & F.col("later_rate").isNotNull() & is_sparse)
-    groups = F.array(*map(peers.peer_group, (peers.OWN, *peers.PEER_LEVELS, peers.GLOBAL)))
-    estimate = F.coalesce("mean_refund_rate", "refund_rate")
+    levels = peers.OWN, *peers.PEER_LEVELS, peers.GLOBAL
+    groups = [F.struct(F.lit(level).alias("estimator"), peers.peer_key(level).alias("peer_key")) for level in levels]
+    estimate = F.coalesce("peers.mean_refund_rate", "refund_rate")
     return (
-        tested.withColumn("peer_group", F.explode(groups))
-        .join(rates, "peer_group", "left")
-        .groupBy(
-            F.col("peer_group.peer_level").alias("estimator"),
-            F.col("num_transactions").cast("int").alias("past_transactions"),
-        )
+        lookup_join(tested.select("*", F.inline(F.array(*groups))), peers.known_peer_rates(members), "peer_key", "left")
+        .groupBy("estimator", F.col("num_transactions").cast("int").alias("past_transactions"))
         .agg(
             F.count("*").alias("member_count"),
             F.avg(estimate).alias("mean_estimate"),

@@ -15,10 +15,10 @@ from holdback.functions.times import instant
 from holdback.operators.accounts import join_accounts
 from holdback.operators.activity import MEASURES, payment_activity
 from holdback.operators.contract import FeatureContract, align_to_contract
-from holdback.operators.encoding import one_hot_encode
-from holdback.operators.features import all_blocks, per_vendor, vendor_features
+from holdback.operators.encoding import Vocabulary, one_hot_encode
+from holdback.operators.features import all_blocks, per_vendor, trailing_anchor
 from holdback.operators.labels import keep_labelled, refund_flag
-from holdback.operators.payments import dated_before, drop_undated, latest_time
+from holdback.operators.payments import dated_before, drop_undated, two_latest_times
 
 PEER_COLUMNS = (*CATEGORIES, HAS_ACCOUNT)
 
@@ -33,7 +33,7 @@ def labelled_features(
     dated = dated_before(payments, period.label_end) if period.label_end else drop_undated(payments)
     activity = payment_activity(dated, VENDOR)
     is_past = F.col("last_time") < instant(period.cutoff)
-    features = all_blocks(activity.where(is_past), period.reference_date, windows)
+    features = all_blocks(period.reference_date, trailing_anchor(activity.where(is_past), windows), windows)
     sides = activity.select(
         VENDOR,
         *[F.when(is_past, F.col(name)).alias(name) for name in MEASURES],
@@ -45,8 +45,8 @@ def labelled_features(
 
 def current_features(activity: DataFrame, windows: FeatureWindows = STANDARD_WINDOWS) -> DataFrame:
     """Payment features as of the latest time in the activity. Rows at that very time are left out."""
-    now = latest_time(activity, "last_time")
-    return vendor_features(activity.where(F.col("last_time") < instant(now)), now, windows)
+    now, anchor = two_latest_times(activity, "last_time")
+    return per_vendor(activity.where(F.col("last_time") < instant(now)), all_blocks(now, anchor, windows))
 
 
 def training_rows(
@@ -85,9 +85,13 @@ def encode_for_scoring(rows: DataFrame, accounts: DataFrame, contract: FeatureCo
     Levels that training never saw are dropped. Levels that no account has any more are 0 on every row,
     even on those of vendors without an account.
     """
-    found = contract.vocabulary.found_in(accounts).values
+    return encode_levels(rows, contract.vocabulary.found_in(accounts), contract, *keep)
+
+
+def encode_levels(rows: DataFrame, found: Vocabulary, contract: FeatureContract, *keep: str) -> DataFrame:
+    """``encode_for_scoring`` for a caller that knows which of training's levels are ``found`` in its accounts."""
     indicators = contract.vocabulary.indicators
-    surviving = [each for each in indicators if each.level is None or each.level in found[each.source]]
+    surviving = [each for each in indicators if each.level is None or each.level in found.values[each.source]]
     return align_to_contract(one_hot_encode(rows, surviving), contract, *keep, *PEER_COLUMNS)
 
 

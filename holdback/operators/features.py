@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from holdback.functions.numbers import money_sum, refund_ratio
 from holdback.functions.times import Moment, days, elapsed_days, instant
 from holdback.operators.activity import payment_activity
 from holdback.operators.payments import drop_vendorless, latest_time, lookback_filter
+from holdback.sources.scratch import materialize
 
 LIFETIME_FEATURES = (
     "num_transactions",
@@ -104,12 +106,13 @@ def trailing_block(anchor: Moment, windows: Sequence[TrailingWindow]) -> list[Co
     return block
 
 
-def all_blocks(activity: DataFrame, reference_date: Moment, windows: FeatureWindows) -> list[Column]:
-    """Every payment feature of the history that has this activity.
+def trailing_anchor(activity: DataFrame, windows: FeatureWindows) -> Moment:
+    """Where trailing windows end, if there are any: at the history's latest time, for all vendors alike."""
+    return latest_time(activity, "last_time") if windows.trailing else None
 
-    Trailing windows end at the history's latest time, which is the same for all vendors.
-    """
-    anchor = latest_time(activity, "last_time") if windows.trailing else None
+
+def all_blocks(reference_date: Moment, anchor: Moment, windows: FeatureWindows) -> list[Column]:
+    """Every payment feature, with trailing windows that end at the anchor."""
     return [
         *lifetime_block(),
         *recency_block(reference_date),
@@ -128,7 +131,7 @@ def vendor_features(
     activity: DataFrame, reference_date: Moment, windows: FeatureWindows = STANDARD_WINDOWS
 ) -> DataFrame:
     """Every payment feature, from the activity of the history."""
-    return per_vendor(activity, all_blocks(activity, reference_date, windows))
+    return per_vendor(activity, all_blocks(reference_date, trailing_anchor(activity, windows), windows))
 
 
 def compute_blocks(history: DataFrame, *blocks: Sequence[Column]) -> DataFrame:
@@ -136,6 +139,13 @@ def compute_blocks(history: DataFrame, *blocks: Sequence[Column]) -> DataFrame:
     return per_vendor(payment_activity(history, VENDOR), *blocks)
 
 
+def block_tables(history: DataFrame, *blocks: Sequence[Column]) -> list[DataFrame]:
+    """A per-vendor table for each block, all from one shuffle of the payments."""
+    vendors = materialize(compute_blocks(history, *blocks))
+    names = iter(vendors.columns[1:])
+    return [vendors.select(VENDOR, *islice(names, len(block))) for block in blocks]
+
+
 def lifetime_totals(history: DataFrame) -> DataFrame:
     """The lifetime block by itself."""
     return compute_blocks(history, lifetime_block())
@@ -164,7 +174,7 @@ def recent_activity(
 
 
 def trailing_windows(history: DataFrame, windows: Sequence[TrailingWindow]) -> DataFrame:
-    """The trailing block by itself. Only the longest window is read, so vendors outside it get no row."""
+    """The trailing block by itself. Only the longest window is totalled, so vendors outside it get no row."""
     anchor = latest_time(history)
     in_reach = lookback_filter(history, anchor, max(window.days for window in windows))
     return compute_blocks(in_reach, trailing_block(anchor, windows))

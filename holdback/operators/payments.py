@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from holdback.columns import TIME, VENDOR
+from holdback.columns import MONTH, TIME, VENDOR
 from holdback.config import DEFAULT_CUTOFF
 from holdback.functions.csv_text import parse_time, unless_missing
-from holdback.functions.times import Moment, days, instant
+from holdback.functions.times import Moment, days, instant, month_start
+from holdback.sources.small import collect_small
+
+_CALENDAR_MONTHS = 12 * 10_000
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -42,14 +45,24 @@ def drop_vendorless(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(VENDOR).isNotNull())
 
 
+def with_month(payments: DataFrame) -> DataFrame:
+    """Add the month by which stored payments are partitioned."""
+    return payments.withColumn(MONTH, month_start(F.col(TIME)))
+
+
 def dated_before(payments: DataFrame, moment: Moment) -> DataFrame:
     """The payments strictly before a moment."""
-    return payments.where(F.col(TIME) < instant(moment))
+    return _in_months(payments, F.col(MONTH) <= month_start(instant(moment))).where(F.col(TIME) < instant(moment))
+
+
+def dated_from(payments: DataFrame, start: Column) -> DataFrame:
+    """The payments at or after a constant time."""
+    return _in_months(payments, F.col(MONTH) >= month_start(start)).where(F.col(TIME) >= start)
 
 
 def split_at_cutoff(payments: DataFrame, cutoff: Moment = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """The payments before the cutoff, and those from it on. Undated ones are in neither."""
-    return dated_before(payments, cutoff), payments.where(F.col(TIME) >= instant(cutoff))
+    return dated_before(payments, cutoff), dated_from(payments, instant(cutoff))
 
 
 def with_period_name(payments: DataFrame, cutoff: Moment = DEFAULT_CUTOFF) -> DataFrame:
@@ -60,7 +73,13 @@ def with_period_name(payments: DataFrame, cutoff: Moment = DEFAULT_CUTOFF) -> Da
 
 def lookback_filter(payments: DataFrame, anchor: Moment, window_days: int) -> DataFrame:
     """The payments at or after ``window_days`` before the anchor, with no upper bound."""
-    return payments.where(F.col(TIME) >= instant(anchor) - days(window_days))
+    return dated_from(payments, instant(anchor) - days(window_days))
+
+
+def months_of(rows: DataFrame, first: Column, last: Column | None = None) -> list[date]:
+    """The months in which any row's time falls, or which its span from ``first`` to ``last`` touches."""
+    spans = F.sequence(month_start(first), month_start(first if last is None else last), F.expr("INTERVAL 1 MONTH"))
+    return [month for (month,) in collect_small(rows.select(F.explode(spans)).distinct(), "months", _CALENDAR_MONTHS)]
 
 
 def latest_time(rows: DataFrame, time: str = TIME) -> datetime | None:
@@ -68,6 +87,18 @@ def latest_time(rows: DataFrame, time: str = TIME) -> datetime | None:
     return rows.agg(F.max(time)).first()[0]
 
 
+def two_latest_times(rows: DataFrame, time: str = TIME) -> tuple[datetime | None, datetime | None]:
+    """The latest time and the latest one before it, from one pass that shuffles no times but a few maxima.
+
+    The hash of a time is one to one, so the two differ in one of its eight bytes. Among the times that share that
+    byte, each of them is the latest.
+    """
+    hashed = rows.select(time, F.xxhash64(time).alias("hash"))
+    each_byte = F.array(*[F.shiftright("hash", 8 * place).bitwiseAND(255) + 256 * place for place in range(8)])
+    maxima = hashed.select(time, F.explode(each_byte).alias("byte")).groupBy("byte").agg(F.max(time)).collect()
+    return tuple([*sorted({row[1] for row in maxima} - {None}, reverse=True), None, None][:2])
+
+
 def history_before_latest(payments: DataFrame) -> DataFrame:
     """What scoring sees: the payments strictly before the table's latest time."""
     return dated_before(payments, latest_time(payments))
@@ -84,3 +115,11 @@ def time_bounds(payments: DataFrame, cutoff: Moment = DEFAULT_CUTOFF) -> DataFra
         F.max(F.when(time < instant(cutoff), time)).alias("training_anchor"),
         F.count_if(time.isNull()).alias("undated_rows"),
     )
+
+
+def _in_months(payments: DataFrame, condition: Column) -> DataFrame:
+    """Skip whole partitions where payments have a month: Spark skips no Parquet data by a zone-less time.
+
+    Rows from inputs without that column have it null, and stay.
+    """
+    return payments.where(condition | F.col(MONTH).isNull()) if MONTH in payments.columns else payments

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from holdback.columns import COMPANY_TYPE, HAS_ACCOUNT, HISTORICAL_RATE, SEGMENT
 from holdback.config import STANDARD_POLICY
-from holdback.operators.encoding import Vocabulary
-from holdback.sources.small import broadcast_small
+from holdback.operators.encoding import Vocabulary, category_values
+from holdback.operators.skew import lookup_joiner
+from holdback.sources.scratch import materialize
 
 # Peer groups in the order in which they are tried, each with the account column that forms it.
 PEER_LEVELS = {"type": COMPANY_TYPE, "segment": SEGMENT}
 GLOBAL = "global"
 OWN = "own"
 
+# The levels that training saw: those of a saved vocabulary, or all that a table of accounts holds.
+KnownLevels = Vocabulary | DataFrame
+
 
 def peer_group(level: str) -> Column:
     """A row's group at one level, as a struct of ``peer_level`` and ``peer_value``."""
@@ -50,38 +54,47 @@ def global_refund_rate(members: DataFrame) -> DataFrame:
     return peer_refund_rates(members, (GLOBAL,)).select("member_count", "mean_refund_rate")
 
 
-def known_peer_rates(members: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rates of the groups that training knows, ready to be joined on ``peer_group``.
+def peer_key(level: str) -> Column:
+    """A row's group at one level, as text that is never null."""
+    return F.to_json(peer_group(level))
 
-    There is at most one per level of the vocabulary, so they are collected once and broadcast. A mean that
-    was computed again for each output of a job could differ between them in its last digit.
-    """
-    known = F.col("peer_level") == GLOBAL
-    for level, source in PEER_LEVELS.items():
-        known |= (F.col("peer_level") == level) & vocabulary.knows(source, F.col("peer_value"))
-    rates = broadcast_small(peer_refund_rates(members).where(known), "peer groups")
-    return rates.select(F.struct("peer_level", "peer_value").alias("peer_group"), "member_count", "mean_refund_rate")
+
+def known_peer_rates(members: DataFrame, known: KnownLevels | None = None) -> DataFrame:
+    """Each group's ``peer_key``, and its rates as the struct ``peers``. Null and the global group are always known."""
+    rates = peer_refund_rates(members)
+    if known is not None:
+        levels = known.table(members.sparkSession) if isinstance(known, Vocabulary) else category_values(known)
+        levels = levels.distinct().replace(list(PEER_LEVELS.values()), list(PEER_LEVELS), "source_column")
+        levels = levels.toDF("peer_level", "peer_value").withColumn("known", F.lit(True))
+        rates = rates.join(levels, ["peer_level", "peer_value"], "left").where("known OR peer_value IS NULL")
+    key = F.to_json(F.struct("peer_level", "peer_value"))
+    return rates.drop("known").select(key.alias("peer_key"), F.struct("*").alias("peers"))
 
 
 def historical_rate(
-    members: DataFrame, vocabulary: Vocabulary, min_transactions: int = STANDARD_POLICY.min_transactions
+    members: DataFrame, known: KnownLevels | None = None, min_transactions: int = STANDARD_POLICY.min_transactions
 ) -> DataFrame:
     """Add ``historical_rate`` with its ``rate_source``, ``peer_value`` and ``peer_count``.
 
     A vendor with enough transactions keeps its own rate. Any other takes the mean of its type, else of its
-    segment, else of everyone; a type or segment that training never saw is passed over. ``members`` is
-    read twice, so it should be materialized.
+    segment, else of everyone; a type or segment that is not ``known`` is passed over, and by default all are known.
+    There may be any number of levels. ``members`` is read twice, so it should be materialized.
     """
-    choice = F.when(F.col("num_transactions") >= min_transactions, peer_group(OWN))
-    for level, source in PEER_LEVELS.items():
-        choice = choice.when(F.col(HAS_ACCOUNT) & vocabulary.knows(source), peer_group(level))
-    chosen = members.withColumn("peer_group", choice.otherwise(peer_group(GLOBAL)))
-    return chosen.join(known_peer_rates(members, vocabulary), "peer_group", "left").select(
+    # A mean that was computed again for each output of a job could differ between them in its last digit.
+    with_peers = lookup_joiner(materialize(known_peer_rates(members, known)), "peer_key")
+    own = peer_group(OWN).withField("member_count", F.lit(1).cast("long"))
+    own = own.withField("mean_refund_rate", F.col("refund_rate"))
+    rows = members.withColumn("chosen", F.when(F.col("num_transactions") >= min_transactions, own))
+    for level in (*PEER_LEVELS, GLOBAL):
+        found = F.when(F.col(HAS_ACCOUNT) | F.lit(level == GLOBAL), F.col("peers"))
+        rows = with_peers(rows.withColumn("peer_key", peer_key(level)), "left")
+        rows = rows.withColumn("chosen", F.coalesce("chosen", found)).drop("peers")
+    return rows.select(
         *members.columns,
-        F.col("peer_group.peer_level").alias("rate_source"),
-        "peer_group.peer_value",
-        F.coalesce("member_count", F.lit(1)).alias("peer_count"),
-        F.coalesce("mean_refund_rate", "refund_rate").alias(HISTORICAL_RATE),
+        F.col("chosen.peer_level").alias("rate_source"),
+        "chosen.peer_value",
+        F.col("chosen.member_count").alias("peer_count"),
+        F.col("chosen.mean_refund_rate").alias(HISTORICAL_RATE),
     )
 
 

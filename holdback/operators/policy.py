@@ -13,8 +13,7 @@ from holdback.config import STANDARD_POLICY, CollateralPolicy
 from holdback.functions.collateral import blend, risk_weight, round_to_step, whole_percent
 from holdback.functions.numbers import clip, nan_to_null
 from holdback.operators.accounts import join_accounts
-from holdback.operators.encoding import Vocabulary
-from holdback.operators.peers import historical_rate
+from holdback.operators.peers import KnownLevels, historical_rate
 from holdback.operators.scores import latest_scores
 from holdback.sources.scratch import materialize
 from holdback.sources.small import collect_small, literal_array
@@ -56,17 +55,17 @@ def apply_policy(rated: DataFrame, policy: CollateralPolicy = STANDARD_POLICY) -
 
 
 def recommend_collateral(
-    scored: DataFrame, vocabulary: Vocabulary, policy: CollateralPolicy = STANDARD_POLICY
+    scored: DataFrame, known: KnownLevels | None = None, policy: CollateralPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Add the historical rate and the collateral to a scored table, whose rows are each other's peers."""
-    return apply_policy(historical_rate(materialize(scored), vocabulary, policy.min_transactions), policy)
+    return apply_policy(historical_rate(materialize(scored), known, policy.min_transactions), policy)
 
 
 def recommend_from_feed(
     vendors: DataFrame,
     accounts: DataFrame,
     scores: DataFrame,
-    vocabulary: Vocabulary,
+    known: KnownLevels | None = None,
     policy: CollateralPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Recommend collateral from each vendor's latest outside score instead of a model's.
@@ -74,7 +73,7 @@ def recommend_from_feed(
     ``vendors`` has one row per vendor, with at least ``num_transactions`` and ``refund_rate``.
     """
     scored = vendors.join(latest_scores(scores).select(VENDOR, RISK), VENDOR, "left")
-    return recommend_collateral(join_accounts(scored, accounts), vocabulary, policy)
+    return recommend_collateral(join_accounts(scored, accounts), known, policy)
 
 
 def highest_percent() -> Column:

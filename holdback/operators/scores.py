@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from holdback.columns import LABEL, RISK, SCORE, SCORED_AT, TIME, VENDOR
 from holdback.config import STANDARD_POLICY
 from holdback.functions.numbers import is_probability, money_sum, or_zero, refund_ratio
-from holdback.functions.times import days, hour_number, month_start
+from holdback.functions.times import days, month_start
 from holdback.operators.accounts import vendor_types
 from holdback.operators.activity import combine, payment_activity
 from holdback.operators.labels import refund_flag
-from holdback.operators.ordered import SLICE, running
+from holdback.operators.ordered import SLICE, range_sliced, running
 from holdback.operators.payments import drop_undated, drop_vendorless
 from holdback.operators.skew import balanced_join, hot_key_rows, hot_keys
 from holdback.sources.scratch import materialize
@@ -135,7 +135,7 @@ def horizon_totals(scores: DataFrame, payments: DataFrame, horizon_days: int, ho
 
 
 def _timeline(payments: DataFrame, events: DataFrame, hot_rows: int) -> DataFrame:
-    """Payments and other events in one table. Hot vendors are totalled by time and sliced by hour."""
+    """Payments and other events in one table. Hot vendors are totalled by time and cut into even slices."""
     activity = payment_activity(drop_undated(drop_vendorless(payments)), VENDOR, TIME)
 
     def merged(totals: DataFrame, vendors: Column) -> DataFrame:
@@ -146,5 +146,4 @@ def _timeline(payments: DataFrame, events: DataFrame, hot_rows: int) -> DataFram
     timeline = merged(activity, ~is_hot).withColumn(SLICE, F.lit(None).cast("long"))
     if not hot:
         return timeline
-    sliced = merged(combine(activity, VENDOR, TIME), is_hot).withColumn(SLICE, hour_number(F.col(TIME)))
-    return timeline.unionByName(materialize(sliced))
+    return timeline.unionByName(range_sliced(merged(combine(activity, VENDOR, TIME), is_hot), VENDOR, TIME))

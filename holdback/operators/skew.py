@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import operator
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,15 +55,21 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int | None = None) -> dict[obj
 
 
 def balanced_join(
-    many: DataFrame, few: DataFrame, key: str, how: str = "inner", hot_rows: int | None = None
+    many: DataFrame,
+    few: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_rows: int | None = None,
+    hot: Mapping[object, int] | None = None,
 ) -> DataFrame:
     """``many.join(few, key, how)``, where ``many`` may be skewed and ``few`` has few rows per key.
 
-    Rows of a hot key are salted and their partners repeated once per salt. Other keys are left alone.
+    Rows of a hot key are salted and their partners repeated once per salt. Other keys are left alone. A caller
+    that joins ``many`` again and again can pass its ``hot_keys`` as ``hot``.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(many, key, hot_rows)
+    hot = hot_keys(many, key, hot_rows) if hot is None else hot
     if not hot:
         return many.join(few, key, how)
 
@@ -87,10 +93,14 @@ def lookup_join(
 
     The table is computed and measured first. It is broadcast if it fits, and else joined in balance.
     """
-    lookup = materialize(lookup)
-    if _measured_bytes(lookup) <= (max_bytes or max_broadcast_bytes(many.sparkSession)):
-        return many.join(F.broadcast(lookup), key, how)
-    return balanced_join(many, lookup, key, how)
+    return lookup_joiner(materialize(lookup), key, max_bytes)(many, how)
+
+
+def lookup_joiner(lookup: DataFrame, key: str, max_bytes: int | None = None) -> Callable[..., DataFrame]:
+    """A ``lookup_join`` of ``(many, how)`` with a materialized table, which is measured once for any number of them."""
+    if _measured_bytes(lookup) <= (max_bytes or max_broadcast_bytes(lookup.sparkSession)):
+        return lambda many, how="inner": many.join(F.broadcast(lookup), key, how)
+    return lambda many, how="inner": balanced_join(many, lookup, key, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

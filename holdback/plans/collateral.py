@@ -9,13 +9,14 @@ from holdback.columns import COLLATERAL, HISTORICAL_RATE, RISK, SCORED_AT, VENDO
 from holdback.config import DEFAULT_CUTOFF, CollateralPolicy
 from holdback.functions.times import instant
 from holdback.jobs import scorers
+from holdback.jobs.publishing import publish_recommendations
 from holdback.jobs.upkeep import CollateralBook
 from holdback.operators import exposure, feature_tables, peers, policy, scores
 from holdback.operators.accounts import join_accounts
 from holdback.operators.activity import payment_activity
-from holdback.operators.encoding import Vocabulary
 from holdback.operators.features import payment_feature_names
 from holdback.operators.payments import split_at_cutoff
+from holdback.plans.accounts import saved_contract
 from holdback.plans.features import refund_labels, refund_rate
 from holdback.sources import sinks
 from holdback.sources.scratch import materialize, scratch_folder
@@ -46,7 +47,7 @@ def global_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which refund rate the policy uses for each vendor: its own, or its type's, segment's or everyone's."""
-    rated = peers.historical_rate(materialize(_members(spark, data_dir)), _vocabulary(spark, data_dir))
+    rated = peers.historical_rate(materialize(_members(spark, data_dir)), _known_levels(spark, data_dir))
     return rated.select(VENDOR, "num_transactions", "rate_source", "peer_value", "peer_count", HISTORICAL_RATE)
 
 
@@ -73,8 +74,8 @@ def clip_and_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each vendor's latest score into collateral, and write the summary as CSV."""
     inputs = read_tables(spark, data_dir, "payments", "fresh_accounts", "score_feed")
-    folder, vocabulary = scratch_folder(spark, "results"), _vocabulary(spark, data_dir)
-    return scorers.run_feed_policy(*inputs, folder, vocabulary=vocabulary).select(*RECOMMENDATION_COLUMNS)
+    folder, known = scratch_folder(spark, "results"), _known_levels(spark, data_dir)
+    return scorers.run_feed_policy(*inputs, folder, known=known).select(*RECOMMENDATION_COLUMNS)
 
 
 def calibrated_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +99,17 @@ def write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all payment features with risk and collateral as CSV, and return what the files hold."""
-    vendors = feature_tables.current_features(payment_activity(read_table(spark, data_dir, "payments"), VENDOR))
-    recommendations = _recommend(spark, data_dir, vendors).select(VENDOR, *payment_feature_names(), RISK, COLLATERAL)
+    recommendations = _with_features(spark, data_dir).select(VENDOR, *payment_feature_names(), RISK, COLLATERAL)
     return sinks.write_recommendations(recommendations, scratch_folder(spark, "results"))
 
 
+def results_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all features, risk and collateral under their verbatim names, and describe and count each column."""
+    contract, accounts = saved_contract(spark, data_dir), read_table(spark, data_dir, "fresh_accounts")
+    rows = feature_tables.encode_for_scoring(_with_features(spark, data_dir), accounts, contract, RISK, COLLATERAL)
+    return publish_recommendations(rows, contract, scratch_folder(spark, "results"))
+
+
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each candidate policy would spread vendors over collateral levels. Unusable ones are reported."""
     return policy.compare_policies(_policy_inputs(spark, data_dir), _usable_policies(spark, data_dir))
@@ -151,8 +158,8 @@ def refunds_by_risk_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.refunds_by_risk_in_force(*read_tables(spark, data_dir, "payments", "score_feed"))
 
 
-def _vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    return Vocabulary.fit(read_table(spark, data_dir, "vendor_accounts"))
+def _known_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "vendor_accounts")
 
 
 def _usable_policies(spark: SparkSession, data_dir: str) -> dict[int, CollateralPolicy]:
@@ -169,13 +176,18 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recommend(spark: SparkSession, data_dir: str, vendors: DataFrame, feed: DataFrame | None = None) -> DataFrame:
     accounts, all_scores = read_tables(spark, data_dir, "fresh_accounts", "score_feed")
     feed = all_scores if feed is None else feed
-    return policy.recommend_from_feed(vendors, accounts, feed, _vocabulary(spark, data_dir))
+    return policy.recommend_from_feed(vendors, accounts, feed, _known_levels(spark, data_dir))
 
 
 def _policy_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommend(spark, data_dir, refund_rate(spark, data_dir)).select(VENDOR, HISTORICAL_RATE, RISK)
 
 
+def _with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    activity = payment_activity(read_table(spark, data_dir, "payments"), VENDOR)
+    return _recommend(spark, data_dir, feature_tables.current_features(activity))
+
+
 def _with_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommend(spark, data_dir, exposure.rates_and_volumes(read_table(spark, data_dir, "payments")))
 

@@ -91,12 +91,14 @@ def trailing_120d(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All payment features before the cutoff, for labelled and unlabelled vendors, joined block by block."""
     past = _past(spark, data_dir)
-    return features.join_feature_blocks(
-        features.lifetime_totals(past),
-        recency_frequency(spark, data_dir),
-        features.recent_activity(past, DEFAULT_REFERENCE_DATE),
-        features.trailing_windows(past, STANDARD_WINDOWS.trailing),
+    tables = features.block_tables(
+        past,
+        features.lifetime_block(),
+        [*features.date_block(), *features.recency_block(DEFAULT_REFERENCE_DATE), *features.frequency_block()],
+        features.recent_block(DEFAULT_REFERENCE_DATE, STANDARD_WINDOWS.recent_days),
+        features.trailing_block(latest_time(past), STANDARD_WINDOWS.trailing),
     )
+    return features.join_feature_blocks(*tables)
 
 
 def drop_non_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from holdback.sources.tables import read_table, read_tables
 
 def validate_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payment exports are fully readable, and how many records a lenient run loses from each."""
-    return exports.validate_payment_files(_parsed_exports(spark, data_dir))
+    return exports.validate_payment_files(_parsed_exports(spark, data_dir)).drop("most_record_lines")
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

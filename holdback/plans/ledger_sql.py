@@ -1,5 +1,7 @@
 """The results of ``ledger`` in DuckDB SQL."""
 
+from collections.abc import Callable
+
 # The three ways of cutting the ledger, as subqueries.
 PAST = "(SELECT * FROM payments WHERE transaction_on < TIMESTAMP '2024-01-01')"
 FUTURE = "(SELECT * FROM payments WHERE transaction_on >= TIMESTAMP '2024-01-01')"
@@ -48,13 +50,29 @@ def _as_time(text: str) -> str:
     return f"CASE WHEN {iso} THEN TRY_CAST({text} AS TIMESTAMP) END"
 
 
-PAYMENT_RECORDS = f"""
+def _as_relaxed_amount(text: str) -> str:
+    dollars = f"regexp_full_match({text}, '[+-]?[$]?([0-9]{{1,3}}(,[0-9]{{3}})+|[0-9]*)([.][0-9]*)?')"
+    exponent = f"regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)[eE][+-]?[0-9]+')"
+    digits = _as_amount(f"translate({text}, '$,', '')")
+    return f"CASE WHEN {dollars} THEN {digits} WHEN {exponent} THEN TRY_CAST({text} AS DECIMAL(18,2)) END"
+
+
+def _as_relaxed_time(text: str) -> str:
+    day = f"""CASE WHEN NOT regexp_matches({text}, '^[0-9]{{2}}/[0-9]{{2}}/') THEN ({text})[1:10]
+                   WHEN ({text})[1:2] > '12' THEN concat_ws('-', ({text})[7:10], ({text})[4:5], ({text})[1:2])
+                   ELSE concat_ws('-', ({text})[7:10], ({text})[1:2], ({text})[4:5]) END"""
+    clock = f"regexp_replace(({text})[11:], '(.)Z$', '\\1')"
+    return _as_time(f"({day} || {clock} || CASE WHEN len({clock}) = 6 THEN ':00' ELSE '' END)")
+
+
+def _payment_records(as_time: Callable[[str], str], as_amount: Callable[[str], str]) -> str:
+    return f"""
 SELECT record_id, file_name, {cell("transaction_on")} AS time_text,
        {as_id(cell("ff_id"))} AS ff_id,
        {as_id(cell("company_id"))} AS company_id,
-       {_as_time(cell("transaction_on"))} AS transaction_on,
-       {_as_amount(cell("payment_amount"))} AS payment_amount,
-       {_as_amount(cell("amount_refunded"))} AS amount_refunded,
+       {as_time(cell("transaction_on"))} AS transaction_on,
+       {as_amount(cell("payment_amount"))} AS payment_amount,
+       {as_amount(cell("amount_refunded"))} AS amount_refunded,
        CASE WHEN lower({cell("is_dispute")}) IN ('true', '1', '1.0') THEN true
             WHEN lower({cell("is_dispute")}) IN ('false', '0', '0.0') THEN false END AS is_dispute,
        malformed
@@ -66,6 +84,10 @@ SELECT record_id, file_name, {cell("transaction_on")} AS time_text,
 FROM ({csv_cells("payment_csv")}) GROUP BY record_id, file_name, malformed
 """
 
+
+PAYMENT_RECORDS = _payment_records(_as_time, _as_amount)
+RELAXED_PAYMENT_RECORDS = _payment_records(_as_relaxed_time, _as_relaxed_amount)
+
 VALIDATE_PAYMENT_FILES = f"""
 SELECT file_name, count(*) AS record_count,
        count(*) FILTER (rejected) AS rejected_count,

@@ -38,6 +38,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file in the folder."""
         if not self.holds(name):

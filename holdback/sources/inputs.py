@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from holdback.operators.payments import parse_event_time, union_batches
 from holdback.sources import exports
 from holdback.sources.csv_records import read_records
 from holdback.sources.exports import BAD_TIME, REASON, STANDARD_FORMAT, ExportFormat, Layout, UnreadableInput
+from holdback.sources.files import child
 from holdback.sources.sinks import write_table
 from holdback.sources.stored_table import StoredTable
 
@@ -20,22 +22,30 @@ CATALOG_PREFIX = "table:"
 Locations = str | Sequence[str]
 
 
+class RunInputs(NamedTuple):
+    """The accepted rows of a run, how many records were rejected, and whether any input was CSV."""
+
+    payments: DataFrame
+    accounts: DataFrame
+    rejected_payments: int
+    rejected_accounts: int
+    from_files: bool
+
+
 def read_transactions(
     spark: SparkSession,
     paths: Locations,
     folder: str,
     strict: bool = False,
     export_format: ExportFormat = STANDARD_FORMAT,
+    with_path: bool = False,
 ) -> DataFrame:
     """Read payment CSV files into ``<folder>/payments`` and return the accepted rows.
 
     Rejected records are kept in that table's ``status=rejected`` partition. An unreadable time becomes
-    null or, with ``strict``, raises ``UnreadableInput``.
+    null or, with ``strict``, raises ``UnreadableInput``. ``with_path`` adds each row's ``file_path``.
     """
-    stored = _import_files(spark, paths, export_format.payments, folder)
-    if strict and (example := stored.where(BAD_TIME).first()):
-        raise UnreadableInput(f"unreadable time in {example.file_name}: {example.record_text}")
-    return _accepted(stored)
+    return _accepted(_import_payments(spark, paths, folder, strict, export_format), with_path)
 
 
 def read_accounts(
@@ -45,7 +55,7 @@ def read_accounts(
 
     Rejected records are kept in that table's ``status=rejected`` partition.
     """
-    return _accepted(_import_files(spark, paths, export_format.accounts, folder)).drop("file_name")
+    return _accepted(_import_accounts(spark, paths, folder, export_format))
 
 
 def load_payments(
@@ -56,23 +66,31 @@ def load_payments(
     export_format: ExportFormat = STANDARD_FORMAT,
 ) -> DataFrame:
     """Payments from any mix of tables and CSV files. The files are imported into ``folder``."""
-    tables, csv_paths = _open_tables(spark, locations)
-    casts = {PAID: AMOUNT_TYPE, REFUNDED: AMOUNT_TYPE, DISPUTE: "boolean"}
-    typed = {name: F.col(name).cast(kind) for name, kind in casts.items()}
-    batches = [parse_event_time(table, strict, export_format.time_format).withColumns(typed) for table in tables]
-    if csv_paths:
-        batches.append(read_transactions(spark, csv_paths, folder, strict, export_format))
-    return union_batches(*batches)
+    return _combined(*_payment_sources(spark, locations, folder, strict, export_format))
 
 
 def load_accounts(
     spark: SparkSession, locations: Locations, folder: str, export_format: ExportFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """Accounts from any mix of tables and CSV files. The files are imported into ``folder``."""
-    batches, csv_paths = _open_tables(spark, locations)
-    if csv_paths:
-        batches.append(read_accounts(spark, csv_paths, folder, export_format))
-    return union_batches(*batches)
+    return _combined(*_account_sources(spark, locations, folder, export_format))
+
+
+def load_run_inputs(
+    spark: SparkSession,
+    payments: Locations,
+    accounts: Locations,
+    folder: str,
+    strict: bool = False,
+    export_format: ExportFormat = STANDARD_FORMAT,
+) -> RunInputs:
+    """Both inputs of a run, with what was lost in reading them. CSV files are imported into ``<folder>/inputs``."""
+    sources = (
+        _payment_sources(spark, payments, child(folder, "inputs"), strict, export_format),
+        _account_sources(spark, accounts, child(folder, "inputs"), export_format),
+    )
+    rejected = [sum(stored.where("status = 'rejected'").count() for stored in imports) for _, imports in sources]
+    return RunInputs(*(_combined(*source) for source in sources), *rejected, any(imports for _, imports in sources))
 
 
 def load_table(spark: SparkSession, location: str) -> DataFrame:
@@ -105,12 +123,48 @@ def _open_tables(spark: SparkSession, locations: Locations) -> tuple[list[DataFr
     return tables, other_paths
 
 
-def _import_files(spark: SparkSession, paths: Locations, layout: Layout, folder: str) -> DataFrame:
-    """Parse the files once, writing typed rows and rejected records side by side."""
-    parsed = exports.drop_accepted_text(exports.parse_records(read_records(spark, paths), layout))
+def _payment_sources(
+    spark: SparkSession, locations: Locations, folder: str, strict: bool, export_format: ExportFormat
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The typed tables among the locations, and the import of the others if there are any."""
+    tables, paths = _open_tables(spark, locations)
+    casts = {PAID: AMOUNT_TYPE, REFUNDED: AMOUNT_TYPE, DISPUTE: "boolean"}
+    typed = {name: F.col(name).cast(kind) for name, kind in casts.items()}
+    tables = [parse_event_time(table, strict, export_format.time_format).withColumns(typed) for table in tables]
+    return tables, [_import_payments(spark, paths, folder, strict, export_format)] if paths else []
+
+
+def _account_sources(
+    spark: SparkSession, locations: Locations, folder: str, export_format: ExportFormat
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    tables, paths = _open_tables(spark, locations)
+    return tables, [_import_accounts(spark, paths, folder, export_format)] if paths else []
+
+
+def _combined(tables: list[DataFrame], imports: list[DataFrame]) -> DataFrame:
+    return union_batches(*tables, *map(_accepted, imports))
+
+
+def _import_payments(
+    spark: SparkSession, paths: Locations, folder: str, strict: bool, export_format: ExportFormat
+) -> DataFrame:
+    stored = _import(read_records(spark, paths, export_format.multiline), export_format.payments, folder)
+    if strict and (example := stored.where(BAD_TIME).first()):
+        raise UnreadableInput(f"unreadable time in {example.file_name}: {example.record_text}")
+    return stored
+
+
+def _import_accounts(spark: SparkSession, paths: Locations, folder: str, export_format: ExportFormat) -> DataFrame:
+    records = read_records(spark, paths, export_format.multiline)
+    return _import(records, export_format.accounts, folder).drop("file_name")
+
+
+def _import(records: DataFrame, layout: Layout, folder: str) -> DataFrame:
+    """Parse the records once, writing typed rows and rejected records side by side."""
+    parsed = exports.drop_accepted_text(exports.parse_records(records, layout))
     status = F.when(F.col(REASON).isNull(), "accepted").otherwise("rejected")
     return write_table(parsed.withColumn("status", status), folder, layout.name, partition_by=["status"])
 
 
-def _accepted(stored: DataFrame) -> DataFrame:
-    return exports.accepted_rows(stored.where(F.col("status") == "accepted").drop("status"))
+def _accepted(stored: DataFrame, with_path: bool = False) -> DataFrame:
+    return exports.accepted_rows(stored.where(F.col("status") == "accepted").drop("status"), with_path)

@@ -6,12 +6,16 @@ complete. A rerun replaces an output that has its marker, and refuses to write o
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdback.columns import COLLATERAL, RISK, VENDOR
@@ -27,38 +31,71 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_IDS_PER_PARTITION = 1 << 33
 
 log = logging.getLogger(__name__)
 
 
-def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), keep_others: bool = False
-) -> DataFrame:
-    """Write a Parquet table and return it as stored.
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table and return it as stored."""
+    with job_output(rows, folder, name) as path:
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    return _read_table(rows, path)
 
-    With ``keep_others``, partitions in which ``rows`` has nothing stay as they are.
-    """
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    with _output(rows, folder, name) as path:
-        writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+def replace_partitions(rows: DataFrame, folder: str, name: str, column: str, values: Sequence[date]) -> DataFrame:
+    """Replace the partitions of these dates, also those in which ``rows`` has nothing, and return the whole table."""
+    spark, written = rows.sparkSession, Observation()
+    with job_output(rows, folder, name) as path:
+        observed = rows.observe(written, F.collect_set(column).alias("values"))
+        observed.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+        for partition in (f"{column}={value}" for value in set(values) - set(written.get["values"])):
+            if Folder(spark, path).holds(partition):
+                rows.drop(column).limit(0).write.parquet(child(path, partition), "overwrite")
+    return _read_table(rows, path)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write headered RFC 4180 files, one per task, and return their content."""
-    with _output(rows, folder, name) as path:
+    with job_output(rows, folder, name) as path:
         rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return _read_csv(rows.sparkSession, folder, name)
 
 
+def write_labelled_csv(rows: DataFrame, labels: Sequence[str], path: str) -> None:
+    """Write CSV files to the path of a ``job_output`` under any header, even one whose names differ only in case."""
+    header = io.StringIO()
+    csv.writer(header).writerow(labels)
+    header = F.lit(header.getvalue().removesuffix("\r\n"))
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    lines = rows.select(F.concat_ws("\n", F.when(opens_file, header), F.to_csv(F.struct("*"), _CSV_OPTIONS)))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    if rows.sparkSession.read.text(path).isEmpty():
+        rows.sparkSession.range(1, numPartitions=1).select(header).write.mode("overwrite").text(path)
+
+
+def read_labelled_csv(spark: SparkSession, path: str, width: int) -> tuple[list[str], DataFrame]:
+    """The header that ``write_labelled_csv`` wrote, and the records as text columns in its order."""
+    schema = ", ".join(f"field_{place} string" for place in range(width))
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, maxColumns=width + 1)
+    records = reader.csv(path, header=False, lineSep="\n")
+    labels = list(records.first())
+    return labels, records.where(F.array(*records.columns) != F.lit(labels))
+
+
+def with_tidy_collateral(rows: DataFrame) -> DataFrame:
+    """The rows as they are published: a collateral of 0.15000000000000002 reads 0.15."""
+    return rows.withColumn(COLLATERAL, F.round(COLLATERAL, 10))
+
+
 def write_recommendations(recommendations: DataFrame, folder: str) -> DataFrame:
     """Write every feature with risk and collateral to ``<folder>/recommendations``."""
-    return write_csv(recommendations, folder, "recommendations")
+    return write_csv(with_tidy_collateral(recommendations), folder, "recommendations")
 
 
 def write_summary(recommendations: DataFrame, folder: str) -> DataFrame:
     """Write only vendor, risk and collateral to ``<folder>/summary``."""
-    return write_csv(recommendations.select(VENDOR, RISK, COLLATERAL), folder, "summary")
+    return write_csv(with_tidy_collateral(recommendations.select(VENDOR, RISK, COLLATERAL)), folder, "summary")
 
 
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +119,7 @@ def write_report(spark: SparkSession, report: Report, folder: str) -> None:
 
 
 @contextmanager
-def _output(rows: DataFrame, folder: str, name: str) -> Iterator[str]:
+def job_output(rows: DataFrame, folder: str, name: str) -> Iterator[str]:
     """The path ``<folder>/<name>`` to write the rows to, unless something other than a job's output is there."""
     parent, path = Folder(rows.sparkSession, folder), child(folder, name)
     if parent.holds(name) and not parent.holds(_marker(name)):
@@ -92,6 +129,10 @@ def _output(rows: DataFrame, folder: str, name: str) -> Iterator[str]:
     parent.write_json(_marker(name), {"schema": rows.schema.jsonValue()})
 
 
+def _read_table(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def _read_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     parent, path = Folder(spark, folder), child(folder, name)
     schema = parent.read_json(_marker(name))["schema"] if parent.holds(_marker(name)) else None

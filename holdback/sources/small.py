@@ -14,8 +14,12 @@ from pyspark.sql.types import StructType
 SMALL_TABLE_ROWS = 10_000
 
 
-def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
-    """All rows of a table that has to be small. A larger one is an error; it is never cut short."""
+def collect_small(rows: DataFrame, what: str, limit: int | None = None) -> list[Row]:
+    """All rows of a table that has to be small. A larger one is an error; it is never cut short.
+
+    The limit comes from the session setting ``spark.holdback.maxSmallRows``, unless a call names its own.
+    """
+    limit = limit or int(rows.sparkSession.conf.get("spark.holdback.maxSmallRows", str(SMALL_TABLE_ROWS)))
     found = rows.take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"more than {limit:,} {what}")

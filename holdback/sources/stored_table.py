@@ -7,26 +7,29 @@ a time.
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdback.columns import TOTAL_TYPE
 from holdback.functions.numbers import money_sum, or_zero
+from holdback.functions.times import month_start
 from holdback.operators.skew import is_large, narrow_to, null_safe_join
 from holdback.sources.files import Folder, child
 from holdback.sources.scratch import materialize
 
 # Commits whose files stay in place for readers that are still running.
 COMMITS_KEPT = 5
-# Writes that are stored beside the table before it is rewritten with them.
+# Writes of like size that are stored side by side before they are merged.
 MAX_CHANGE_SETS = 8
+# An appended part of this size is never rewritten.
+SETTLED_BYTES = 64 << 30
 
-_COMMIT = "stored_commit"
+_COMMIT, _MONTH, _DELETED = "stored_commit", "stored_month", "stored_deleted"
 
 
 class Delivery(NamedTuple):
@@ -44,8 +47,12 @@ class CommitLog:
 
     def latest(self) -> dict:
         """The last document, or an empty one before the first commit."""
+        return next(iter(self.recent(1)), {})
+
+    def recent(self, count: int) -> list[dict]:
+        """The last documents, oldest first."""
         names = [name for name in self._folder.names() if name.endswith(".json")]
-        return self._folder.read_json(names[-1]) if names else {}
+        return [self._folder.read_json(name) for name in names[-count:]]
 
     def commit(self, previous: dict, **changes: object) -> dict:
         """Publish the successor of ``previous``. Fails if another writer has done so in the meantime."""
@@ -60,19 +67,27 @@ class StoredTable:
     """A table with atomic ``append``, ``upsert`` and ``replace``.
 
     Each takes an optional ``Delivery``, which is recorded in the same commit; a delivery that has been
-    applied is skipped. ``keys`` and ``partition_by`` are needed only for writing.
+    applied is skipped. The other settings are needed only for writing: the ``keys``, the columns to
+    ``partition_by``, or a time column whose month partitions the table without being one of its columns.
+
+    Small writes are merged with their like as they pile up, so a row is rewritten a logarithmic number of times.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        by_month_of: str | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
-        self._partition_by = list(partition_by)
+        self._partition_by = [_MONTH] if by_month_of else list(partition_by)
+        self._by_month_of = by_month_of
         self._log = CommitLog(spark, folder)
         self._data = Folder(spark, child(folder, "data"))
-        self._recent_parts: deque[set[str]] = deque(maxlen=COMMITS_KEPT)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -82,16 +97,29 @@ class StoredTable:
         """Whether this delivery, or a later one of its source, is part of the table."""
         return _has_applied(self._log.latest(), delivery)
 
+    def last_applied(self, source: str) -> int:
+        """The sequence number of a source's latest delivery; -1 before its first."""
+        return self._log.latest().get("applied", {}).get(source, -1)
+
     def notes(self) -> dict:
         """What the latest upsert recorded beside its rows."""
         return self._log.latest().get("notes", {})
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit."""
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
+        """The table as of its latest commit. One that is kept ``by_month_of`` a time can be read for some months."""
         state = self._log.latest()
         if not state:
             raise FileNotFoundError(f"no table has been stored in {self._folder}")
-        return self._resolve(state)
+        return self._resolve(state, months)
+
+    def expired_parts(self) -> list[str]:
+        """The data folders that no kept commit names and no running write can own. They are safe to remove.
+
+        A writer clears away only what it wrote itself, so these are what earlier runs left behind.
+        """
+        newest = _part_prefix(self._log.latest().get("number", 0) + 1)
+        parts = {name for name in self._data.names() if name.startswith(_COMMIT) and name < newest}
+        return [child(self._data.path, name) for name in sorted(parts - self._kept_parts())]
 
     def with_stored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add a struct ``stored`` with these columns' present values for each row's key; null if new."""
@@ -145,6 +173,9 @@ class StoredTable:
         kept = state.get("base", [])
         if shrink and len(kept) > MAX_CHANGE_SETS:
             rows, kept = shrink(self._resolve(state)).unionByName(rows), []
+        elif not shrink and (merged := _due_for_merging(state, kept, SETTLED_BYTES)):
+            rows = self._resolve(state | {"base": merged}).unionByName(rows).hint("rebalance")
+            kept = [part for part in kept if part not in merged]
         self._commit(state, rows, delivery, [*kept, self._write(state, rows)], [])
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
@@ -153,10 +184,12 @@ class StoredTable:
         if not _has_applied(state, delivery):
             self._commit(state, rows, delivery, [self._write(state, rows)], [])
 
-    def upsert(self, rows: DataFrame, delivery: Delivery | None = None, **notes: object) -> None:
-        """Insert or overwrite by key. ``rows`` holds each key once; null is a key like any other.
+    def upsert(
+        self, rows: DataFrame, delivery: Delivery | None = None, delete_where: Column | None = None, **notes: object
+    ) -> None:
+        """Insert, overwrite or delete by key. ``rows`` holds each key once; null is a key like any other.
 
-        Only the given rows are written, except on every few upserts, which fold them into the table.
+        Only the given rows are written. The changes are folded into the table once they amount to half of it.
         ``notes`` are committed together with the rows.
         """
         if not self._keys:
@@ -164,17 +197,27 @@ class StoredTable:
         state = self._log.latest()
         if _has_applied(state, delivery):
             return
-        if state and len(state["changes"]) < MAX_CHANGE_SETS:
-            base, changes = state["base"], [*state["changes"], self._write(state, rows)]
+        base, changes = state.get("base", []), state.get("changes", [])
+        marked = rows.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where.eqNullSafe(True))
+        if not state or len(changes) >= MAX_CHANGE_SETS and 2 * _size(state, changes) >= _size(state, base):
+            table = _overlay(self._resolve(state) if state else rows.limit(0), marked, self._keys)
+            base, changes = [self._write(state, table)], []
         else:
-            merged = _overlay(self._resolve(state), rows, self._keys) if state else rows
-            base, changes = [self._write(state, merged)], []
+            if merged := _due_for_merging(state, changes):
+                earlier = null_safe_join(self._latest_changes(state, merged), rows, self._keys, "left_anti")
+                marked, changes = earlier.select(*marked.columns).unionByName(marked), changes[: -len(merged)]
+            changes = [*changes, self._write(state, marked)]
         self._commit(state | {"notes": notes}, rows, delivery, base, changes)
 
     def _write(self, state: dict, rows: DataFrame) -> str:
-        if state and StructType.fromJson(state["schema"]).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"the table in {self._folder} has other columns than {rows.schema.simpleString()}")
-        part = self._data.reserve(f"{_COMMIT}={state.get('number', 0) + 1:012d}")
+        columns = rows.drop(_DELETED).schema.simpleString()
+        if state and StructType.fromJson(state["schema"]).simpleString() != columns:
+            raise ValueError(f"the table in {self._folder} has other columns than {columns}")
+        if self._by_month_of:
+            rows = rows.withColumn(_MONTH, month_start(F.col(self._by_month_of)))
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        part = self._data.reserve(_part_prefix(state.get("number", 0) + 1))
         rows.write.partitionBy(*self._partition_by).parquet(child(self._data.path, part))
         return part
 
@@ -182,24 +225,46 @@ class StoredTable:
         self, state: dict, rows: DataFrame, delivery: Delivery | None, base: list[str], changes: list[str]
     ) -> None:
         applied = state.get("applied", {}) | ({delivery.source: delivery.sequence} if delivery else {})
-        self._log.commit(
-            state, schema=rows.schema.jsonValue(), keys=self._keys, base=base, changes=changes, applied=applied
-        )
-        self._recent_parts.append({*base, *changes})
-        self._data.discard_own(keep=set().union(*self._recent_parts))
+        sizes = {part: _size(state, [part]) or self._data.size(part) for part in (*base, *changes)}
+        layout = {"schema": rows.schema.jsonValue(), "keys": self._keys}
+        self._log.commit(state, **layout, base=base, changes=changes, sizes=sizes, applied=applied)
+        self._data.discard_own(keep=self._kept_parts())
 
-    def _resolve(self, state: dict) -> DataFrame:
-        table = self._scan(state, state["base"])
+    def _kept_parts(self) -> set[str]:
+        return {part for state in self._log.recent(COMMITS_KEPT) for part in (*state["base"], *state["changes"])}
+
+    def _resolve(self, state: dict, months: Collection[date] | None = None) -> DataFrame:
+        names = StructType.fromJson(state["schema"]).names
+        table = self._scan(state, state["base"], months).select(*names)
         if state["changes"]:
-            newest_first = Window.partitionBy(*state["keys"]).orderBy(F.desc(_COMMIT))
-            changes = self._scan(state, state["changes"]).withColumn("_age", F.row_number().over(newest_first))
-            table = _overlay(table, changes.where("_age = 1").drop("_age"), state["keys"])
-        return table.select(*StructType.fromJson(state["schema"]).names)
+            table = _overlay(table, self._latest_changes(state, state["changes"], months), state["keys"])
+        return table
+
+    def _latest_changes(self, state: dict, parts: list[str], months: Collection[date] | None = None) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*state["keys"]).orderBy(F.desc(_COMMIT)))
+        return self._scan(state, parts, months).withColumn("_age", age).where("_age = 1")
 
-    def _scan(self, state: dict, parts: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(state["schema"]).add(_COMMIT, "string"))
+    def _scan(self, state: dict, parts: list[str], months: Collection[date] | None) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        schema = schema.add(_COMMIT, "string").add(_MONTH, "date").add(_DELETED, "boolean")
         paths = [child(self._data.path, part) for part in parts]
-        return reader.option("basePath", self._data.path).parquet(*paths)
+        rows = self._spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
+        return rows if months is None else rows.where(F.col(_MONTH).isin(list(months)))
+
+
+def _part_prefix(number: int) -> str:
+    return f"{_COMMIT}={number:012d}"
+
+
+def _size(state: dict, parts: Sequence[str]) -> int:
+    return sum(state.get("sizes", {}).get(part, 0) for part in parts)
+
+
+def _due_for_merging(state: dict, parts: list[str], settled_bytes: float = float("inf")) -> list[str]:
+    """The longest run of enough newest parts in which none is larger than the others together; else nothing."""
+    parts = [part for part in parts if _size(state, [part]) < settled_bytes]
+    runs = (parts[first:] for first in range(len(parts) - MAX_CHANGE_SETS + 1))
+    return next((run for run in runs if all(2 * _size(state, [part]) <= _size(state, run) for part in run)), [])
 
 
 def _has_applied(state: dict, delivery: Delivery | None) -> bool:
@@ -207,4 +272,5 @@ def _has_applied(state: dict, delivery: Delivery | None) -> bool:
 
 
 def _overlay(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return null_safe_join(table, changes.select(*keys), keys, "left_anti").unionByName(changes)
+    standing = changes.where(~F.col(_DELETED).eqNullSafe(True)).select(*table.columns)
+    return null_safe_join(table, changes.select(*keys), keys, "left_anti").unionByName(standing)

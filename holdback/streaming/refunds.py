@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from holdback.columns import COMPANY_TYPE, DISPUTE, LOADED_ON, PAID, PAYMENT_ID, REFUNDED, TIME, VENDOR
 from holdback.config import STANDARD_POLICY, CollateralPolicy
 from holdback.functions.numbers import money_sum, or_zero, refund_ratio
-from holdback.operators.payments import drop_undated, drop_vendorless
+from holdback.operators.payments import drop_undated, drop_vendorless, months_of
 from holdback.operators.skew import narrow_to
 from holdback.sources.files import child
 from holdback.sources.scratch import materialize
@@ -75,9 +75,11 @@ def start_refund_alerts(
     """Keep in ``<folder>/alerts`` the windows whose refund ratio exceeds the highest collateral.
 
     Window totals live in Spark's state store, which hands on the ones that a batch changed. An alert is
-    withdrawn when later rows bring its window back under the limit.
+    withdrawn when later rows bring its window back under the limit. A batch reads the alerts of the months that
+    it touches, and writes only those that it raises, changes or withdraws.
     """
-    table = StoredTable(payments.sparkSession, child(folder, ALERTS))
+    keys = [VENDOR, "window_start"]
+    table = StoredTable(payments.sparkSession, child(folder, ALERTS), keys, by_month_of="window_start")
     alarming = F.col("refund_ratio") > policy.cap
     # A window's count never falls, so one that is too thin has never raised an alert.
     eligible = sliding_refund_totals(payments).where(F.col("txn_count") >= policy.min_transactions)
@@ -87,7 +89,8 @@ def start_refund_alerts(
         changed = materialize(batch)
         alerts = changed.where(alarming)
         if table.exists():
-            alerts = alerts.unionByName(table.read().join(changed, [VENDOR, "window_start"], "left_anti"))
-        table.replace(alerts.hint("rebalance"), delivery)
+            standing = table.read(months_of(changed, F.col("window_start")))
+            alerts = alerts.unionByName(changed.where(~alarming).join(standing, keys, "left_semi"))
+        table.upsert(alerts, delivery, delete_where=~alarming)
 
     return start_batches(eligible, folder, update, every, output_mode="update")

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdback.columns import HISTORICAL_RATE, LABEL, PAYMENT_COLUMNS, RISK, SCORE, SCORED_AT, TIME, VENDOR
+from holdback.columns import HISTORICAL_RATE, LABEL, PAYMENT_COLUMNS, RISK, SCORE, SCORED_AT, TIME, TOTAL_TYPE, VENDOR
 from holdback.config import STANDARD_POLICY, CollateralPolicy
 from holdback.functions.numbers import is_probability, money_sum, or_zero
+from holdback.functions.times import days
 from holdback.operators.labels import refund_flag
-from holdback.operators.payments import drop_undated, drop_vendorless, union_batches
+from holdback.operators.payments import drop_undated, drop_vendorless, months_of, union_batches
 from holdback.operators.policy import apply_policy
-from holdback.operators.scores import OUTCOME_DAYS, horizon_totals, latest_scores, usable_scores
+from holdback.operators.scores import OUTCOME_DAYS, highest_scores, horizon_totals, latest_scores, usable_scores
 from holdback.operators.skew import narrow_to
 from holdback.sources.files import child
-from holdback.sources.scratch import materialize
+from holdback.sources.scratch import cached, materialize
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
 
@@ -23,6 +24,7 @@ COLLATERAL_TABLE = "collateral"
 UNUSABLE_SCORES = "unusable_scores"
 OUTCOMES = "outcomes"
 PAYMENT_LOG = "payment_log"
+SCORE_LOG = "score_log"
 
 
 def start_collateral_updates(
@@ -61,41 +63,47 @@ def start_collateral_updates(
 def start_score_outcomes(
     scores: DataFrame, payments: DataFrame, folder: str, every: str | None = None, horizon_days: int = OUTCOME_DAYS
 ) -> StreamingQuery:
-    """Keep in ``<folder>/outcomes`` each score with the payments and refunds of the days after it, so far.
+    """Keep in ``<folder>/outcomes`` each score that payments have followed, with their totals and refunds so far.
 
-    A stream-stream join would pair each of a large vendor's scores with each of its payments. Instead a
-    batch's payments are added to the outcomes of all scores so far, and a new score catches up on the days of
-    its horizon from a log of the earlier payments. However late a payment is, no other is read again for it.
+    A stream-stream join would pair each of a large vendor's scores with each of its payments. Instead a batch's
+    payments are added to the scores whose horizon they fall in, and a new score catches up on its horizon from the
+    earlier payments. Scores and payments are logged by month for this, and a batch reads only the months that its
+    own rows can reach, however late they are.
     """
     spark = scores.sparkSession
-    log = StoredTable(spark, child(folder, PAYMENT_LOG))
-    table = StoredTable(spark, child(folder, OUTCOMES), keys=[VENDOR, SCORED_AT])
-    is_score = F.col(SCORE).isNotNull()
-    blanks = {"payment_rows": 0, "total_paid": 0, "total_refunded": 0, "stored": False, "changed": True}
-    no_outcome_yet = [F.lit(value).alias(name) for name, value in blanks.items()]
+    payment_log = StoredTable(spark, child(folder, PAYMENT_LOG), by_month_of=TIME)
+    score_log = StoredTable(spark, child(folder, SCORE_LOG), by_month_of=SCORED_AT)
+    table = StoredTable(spark, child(folder, OUTCOMES), keys=[VENDOR, SCORED_AT], by_month_of=SCORED_AT)
+    horizon, no_money = days(horizon_days), F.lit(0).cast(TOTAL_TYPE)
+    blanks = {"payment_rows": F.lit(0), "total_paid": no_money, "total_refunded": no_money, "stored": F.lit(False)}
     events = union_batches(drop_undated(payments.select(*PAYMENT_COLUMNS)), usable_scores(scores))
 
-    def catch_up(new_scores: DataFrame, earlier_payments: DataFrame) -> DataFrame:
-        day = F.col(SCORED_AT).cast("date")
-        first_day, last_day = new_scores.agg(F.min(day), F.date_add(F.max(day), horizon_days)).first()
-        in_reach = earlier_payments.where(F.col("day").between(first_day, last_day))
-        return horizon_totals(new_scores, narrow_to(in_reach, new_scores, [VENDOR]), horizon_days)
+    def changed_outcomes(batch: DataFrame, new_scores: DataFrame, new_payments: DataFrame) -> DataFrame:
+        known = new_scores.withColumns({**blanks, "changed": F.lit(True)})
+        if not table.exists():
+            return horizon_totals(known, new_payments, horizon_days)
+
+        months = months_of(batch, F.coalesce(SCORED_AT, F.col(TIME) - horizon), F.coalesce(SCORED_AT, TIME))
+        logged, stored = (narrow_to(source.read(months), batch, [VENDOR]) for source in (score_log, table))
+        known = materialize(_merge_outcomes(known, logged.withColumn("stored", F.lit(True))))
+        first_seen = known.where(~F.col("stored"))
+        earlier = payment_log.read(months_of(first_seen, F.col(SCORED_AT), F.col(SCORED_AT) + horizon))
+        gains = union_batches(
+            horizon_totals(known, new_payments, horizon_days),
+            horizon_totals(first_seen, narrow_to(earlier, first_seen, [VENDOR]), horizon_days),
+        )
+        merged = _merge_outcomes(known, stored, gains.withColumn("changed", F.lit(True)))
+        return merged.where("changed AND payment_rows > 0").drop("stored", "changed")
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        # Parquet can skip old parts of the log by a date column, which it cannot by a zone-less time.
-        marks = {"day": F.col(TIME).cast("date"), "batch": F.lit(delivery.sequence).cast("long")}
-        log.append(batch.where(~is_score).select(*PAYMENT_COLUMNS).withColumns(marks), delivery)
-        logged, in_batch = log.read(), F.col("batch") == delivery.sequence
-
-        arrived = batch.where(is_score).select(VENDOR, SCORED_AT, SCORE, *no_outcome_yet)
-        stored = [narrow_to(table.read(), batch, [VENDOR]).withColumn("stored", F.lit(True))] if table.exists() else []
-        known = materialize(_merge_outcomes(*stored, arrived))
-        gains = horizon_totals(known, logged.where(in_batch), horizon_days)
-        if stored:
-            gains = gains.unionByName(catch_up(known.where(~F.col("stored")), logged.where(~in_batch)))
-        merged = _merge_outcomes(known, gains.withColumn("changed", F.lit(True)))
-        changed = merged.where("changed").drop("stored", "changed")
-        table.upsert(changed.withColumn(LABEL, refund_flag(F.col("total_refunded"))), delivery)
+        with cached(batch):
+            new_scores, new_payments = highest_scores(batch), drop_undated(batch).select(*PAYMENT_COLUMNS)
+            # The outcomes come first, so that the logs hold only earlier batches whenever they are computed.
+            if not table.has_applied(delivery):
+                changed = changed_outcomes(batch, new_scores, new_payments)
+                table.upsert(changed.withColumn(LABEL, refund_flag(F.col("total_refunded"))), delivery)
+            score_log.append(new_scores, delivery)
+            payment_log.append(new_payments, delivery)
 
     return start_batches(drop_vendorless(events), folder, update, every)
 

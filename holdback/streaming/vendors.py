@@ -13,13 +13,15 @@ from holdback.columns import RISK, TIME, VENDOR
 from holdback.config import TrailingWindow
 from holdback.functions.numbers import refund_ratio
 from holdback.functions.times import Moment, days, instant
-from holdback.operators.accounts import join_accounts
+from holdback.operators.accounts import account_attributes, join_accounts
 from holdback.operators.activity import combine, payment_activity
-from holdback.operators.feature_tables import current_features, encode_for_scoring
+from holdback.operators.feature_tables import current_features, encode_levels
 from holdback.operators.features import window_feature_names
-from holdback.operators.payments import drop_undated, drop_vendorless, latest_time, union_batches
+from holdback.operators.payments import drop_undated, drop_vendorless, two_latest_times, union_batches
+from holdback.operators.skew import hot_keys
 from holdback.sources.files import child
 from holdback.sources.model_store import ModelStore
+from holdback.sources.scratch import cached, materialize
 from holdback.sources.stored_table import Delivery, StoredTable
 from holdback.streaming.runner import start_batches
 
@@ -81,19 +83,22 @@ def start_rescoring(
     """Keep the features and risk that batch scoring would give in ``<folder>/scores``.
 
     Recency moves for everyone, so each batch rescores all vendors. It does so from a compact table of their
-    activity, not from the ledger. The serving model is loaded once, when the query starts.
+    activity, not from the ledger. The serving model and the accounts are read once, when the query starts.
     """
     spark = payments.sparkSession
     model, contract = ModelStore(spark, model_folder).load()
     state, result = StoredTable(spark, child(folder, ACTIVITY)), StoredTable(spark, child(folder, SCORES))
     reach_days = max([contract.windows.recent_days, *(window.days for window in contract.windows.trailing)])
+    accounts = materialize(account_attributes(accounts))
+    levels, hot_vendors = contract.vocabulary.found_in(accounts), hot_keys(accounts, VENDOR)
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
         # Rows without a vendor stay, because they set the anchors too.
-        arrived = payment_activity(drop_undated(batch), VENDOR)
-        state.append(_compact(arrived, reach_days), delivery, shrink=lambda stored: _compact(stored, reach_days))
-        rows = join_accounts(current_features(state.read(), contract.windows), accounts)
-        scored = model.predict(encode_for_scoring(rows, accounts, contract))
+        with cached(drop_undated(batch)) as dated:
+            arrived = _compact(payment_activity(dated, VENDOR), reach_days)
+            state.append(arrived, delivery, shrink=lambda stored: _compact(stored, reach_days))
+        rows = join_accounts(current_features(state.read(), contract.windows), accounts, hot_vendors)
+        scored = model.predict(encode_levels(rows, levels, contract))
         result.replace(scored.select(VENDOR, *contract.numeric_features, RISK), delivery)
 
     return start_batches(payments, folder, update, every)
@@ -106,6 +111,6 @@ def _compact(activity: DataFrame, reach_days: int) -> DataFrame:
     time, so its windows can start from the time before that.
     """
     time = F.col("last_time")
-    anchor = latest_time(activity.where(time < instant(latest_time(activity, "last_time"))), "last_time")
+    _, anchor = two_latest_times(activity, "last_time")
     exact_time = F.when(time < instant(anchor) - days(reach_days), None).otherwise(time)
     return combine(activity, VENDOR, exact_time.alias("exact_time")).drop("exact_time")

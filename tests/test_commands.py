@@ -144,6 +144,16 @@ def test_files_join_the_ledger_once_and_the_result_feeds_other_jobs(spark, paths
     assert (vendor.num_transactions, vendor.avg_payment, vendor.refund_rate) == (1, 7, 0)
 
 
+def test_files_are_told_apart_by_their_whole_path(spark, tmp_path):
+    names = ["inbox/part-1.csv", "inbox/part-2.csv", "jan/payments.csv", "feb/payments.csv"]
+    for vendor, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"COMPANY_ID,TRANSACTION_ON\n{vendor},2024-05-05\n")
+    for offered in (names[::2], names[1::2], names):
+        assert run("append-payments", *(tmp_path / name for name in offered), "--table-folder", tmp_path / "all") == 0
+    assert sorted(by_key(stored(spark, tmp_path / "all"))) == [0, 1, 2, 3]
+
+
 def test_account_snapshots_are_merged(spark, paths, tmp_path, capsys):
     for name in ("vendor_accounts", "fresh_accounts"):
         assert run("merge-accounts", "--accounts", paths[name], "--table-folder", tmp_path, "--name", name) == 0
@@ -184,5 +194,4 @@ def test_scores_are_watched(spark, folder, inputs, landed, tmp_path):
     assert_holds_sql(stored(spark, tmp_path / "a/collateral"), latest, folder)
 
     assert run("watch-outcomes", *landed["score_feed"], *landed["payments"], "--table-folder", tmp_path / "b") == 0
-    followed = stored(spark, tmp_path / "b/outcomes").where("payment_rows > 0")
-    assert_holds_sql(followed, streams_sql.STREAM_SCORE_OUTCOMES, folder)
+    assert_holds_sql(stored(spark, tmp_path / "b/outcomes"), streams_sql.STREAM_SCORE_OUTCOMES, folder)

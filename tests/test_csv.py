@@ -113,13 +113,14 @@ def test_strict_reading_names_the_file_with_a_bad_time(spark, inbox, tmp_path):
 def test_validation_counts_each_record_once(spark, inbox):
     parsed = exports.parse_records(read_records(spark, str(inbox)), STANDARD_FORMAT.payments)
     files = by_key(exports.validate_payment_files(parsed), "file_name")
-    assert tuple(files["b.csv"]) == ("b.csv", 3, 1, 1, 1, 0, None, None, False)
+    assert tuple(files["b.csv"]) == ("b.csv", 3, 1, 1, 1, 0, None, None, 1, False)
     assert files["a b+c.csv"].passes_strict and files["c.csv.gz"].passes_strict
     with pytest.raises(UnreadableInput, match="b.csv"):
         exports.validate_payment_files(parsed, strict=True)
 
 
 def test_single_line_files_are_not_shuffled(spark, inbox):
+    (inbox / "bare quote.csv").write_text('COMPANY_ID,MEMO\n1,5" nail\n2,"a,b"\n')
     assert "Exchange hashpartitioning" not in physical_plan(read_records(spark, str(inbox)))
 
 
@@ -144,12 +145,69 @@ def test_records_that_span_lines_survive_file_splits(spark, tmp_path, addresses)
         assert_same_rows(parsed.select("company_id", "address", "company_type"), rows)
 
 
-def test_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('COMPANY_ID,ADDRESS\n1,"cut off\n2,fine\n3,"two\nlines"\n4,"cut off too\n5,fine\n')
-    parsed = exports.parse_records(read_records(spark, str(tmp_path)), STANDARD_FORMAT.accounts)
-    accepted = exports.accepted_rows(parsed).select("company_id", "address")
-    assert_same_rows(accepted, [(2, "fine"), (3, "two\nlines"), (5, "fine")])
-    assert [row.reject_reason for row in exports.rejected_records(parsed).collect()] == ["unclosed quote"] * 2
+def read_at_split_size(spark, folder, size, multiline=True):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": size}):
+        parsed = exports.parse_records(read_records(spark, str(folder), multiline), STANDARD_FORMAT.accounts)
+        return parsed.select("file_name", "record_text", "reject_reason").collect()
+
+
+@pytest.mark.parametrize("split_size", [311, 4096, "128m"])
+def test_records_do_not_depend_on_the_split_size(spark, tmp_path, split_size):
+    lines, unclosed = [f"{number},Main St" for number in range(10, 410)], "unclosed quote"
+    files = {
+        "long address": {"\n".join(['1,"Unit', *lines, 'end"']): None, "2,plain": None},
+        "quotes that pair up": {"\n".join(['1,"cut off', *lines, '3,frame 8"']): None},
+        "never closed": {"5,before": None, '1,"Unit': unclosed, **dict.fromkeys(lines, unclosed)},
+        "closed by the next opening": {"\n".join(['1,"cut off', *lines, '3,"fine"']): unclosed, "4,after": None},
+        "header again": {**dict.fromkeys(lines), "COMPANY_ID,ADDRESS": "unreadable company_id"},
+        "bare quote": {'1,5" nail,"two\nlines"': "surplus fields", '2,5" nail': None, '3,"a\n\n""b"""': None},
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_text("\n".join(["\n" * 400, "COMPANY_ID,ADDRESS", *records]))
+    expected = [(name, *record) for name, records in files.items() for record in records.items()]
+    assert_same_rows(read_at_split_size(spark, tmp_path, split_size), expected)
+
+
+def test_random_quotes_are_followed_as_a_sequential_reader_would(spark, tmp_path):
+    chance, expected = random.Random(5), []
+    for number in range(12):
+        lines = ["".join(chance.choices(['"', '"', ",", "x", "words"], k=chance.randint(1, 5))) for _ in range(60)]
+        (tmp_path / str(number)).write_text("\n".join(["ADDRESS", *lines]))
+        # The reader takes the last line into the record before it only if a quote is still open.
+        reader = csv.reader([*lines, "last"])
+        ends = [reader.line_num for _ in reader]
+        records = ["\n".join(lines[start:end]) for start, end in zip([0, *ends], ends[:-1])]
+        expected += [(str(number), record) for record in [*records, *lines[[0, *ends][-2] :]]]
+    assert_same_rows([row[:2] for row in read_at_split_size(spark, tmp_path, 97)], expected)
+
+
+def test_read_line_by_line_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path):
+    (tmp_path / "a").write_text('COMPANY_ID,ADDRESS\n1,"cut off\n2,fine\n')
+    expected = [("a", '1,"cut off', "unclosed quote"), ("a", "2,fine", None)]
+    assert_same_rows(read_at_split_size(spark, tmp_path, "128m", multiline=False), expected)
+
+
+def test_an_oversized_record_is_set_aside_line_by_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdback.sources.csv_assembly.MAX_RECORD_BYTES", 12)
+    (tmp_path / "a").write_text('COMPANY_ID,ADDRESS\n1,"far too\n2,long"\n3,"a\nb"\n')
+    expected = [("a", '1,"far too', "oversized record"), ("a", '2,long"', "oversized record"), ("a", '3,"a\nb"', None)]
+    assert_same_rows(read_at_split_size(spark, tmp_path, "128m"), expected)
+
+
+def test_relaxed_formats(spark):
+    layout = ExportFormat(relaxed=True).payments
+    amounts = {"1e-05": 0, "2E3": 2000, "1.005e0": 1.01, '"-$1,250.00"': -1250, "$.5": 0.5, "7": 7, "1e-999999999": 0}
+    unreadable = dict.fromkeys(["$1e3", "$-5", '"1,25"', "1e16", "1e999999999", "(5)", "$"], REJECTED)
+    readable = {text: money(value) for text, value in amounts.items()}
+    assert_read_as(spark, "payment_amount", readable | unreadable, layout)
+    times = {
+        "2023-03-12T02:30Z": "2023-03-12 02:30",
+        "2024-01-02 10:00:01.5Z": "2024-01-02 10:00:01.5",
+        "12/01/2024": "2024-12-01",
+        "13/01/2024 23:59": "2024-01-13 23:59",
+        **dict.fromkeys(["1/2/2024", "2024-01-02Z", "13/13/2024", "02/30/2024", "2024-01-02 10"]),
+    }
+    assert_read_as(spark, "transaction_on", {text: at(time) for text, time in times.items()}, layout)
 
 
 def test_tables_and_files_can_be_mixed(spark, inbox, tmp_path):

@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 from holdback.config import DEFAULT_REFERENCE_DATE, STANDARD_WINDOWS, TRUE_WINDOWS, TrainingPeriod
 from holdback.functions.numbers import money_sum
 from holdback.functions.times import elapsed_days, instant
+from holdback.jobs.upkeep import CombinedLedger
 from holdback.operators import feature_tables, features, labels, payments, timelines
 from holdback.operators.activity import payment_activity
 from holdback.operators.contract import FeatureContract, drop_non_features
 from holdback.sources.small import small_table
 from holdback.sources.tables import read_tables
-from tests.support import account, assert_same_rows, at, by_key, data_dir, money, payment, physical_plan, table
+from tests.support import (
+    account,
+    assert_same_rows,
+    at,
+    by_key,
+    data_dir,
+    money,
+    payment,
+    physical_plan,
+    scanned_rows,
+    table,
+)
 
 LEDGER = [
     payment(1, "2023-01-01 23:00", 100, 0),
@@ -185,3 +197,20 @@ def test_features_and_labels_come_from_one_scan(spark):
     (ledger,) = read_tables(spark, data_dir("sf0.001"), "payments")
     plan = physical_plan(feature_tables.labelled_features(ledger))
     assert plan.count("payments.parquet") == 1 and plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_window_over_a_stored_ledger_reads_only_its_months(spark, tmp_path):
+    combined = CombinedLedger(spark, str(tmp_path))
+    combined.add_ledger(table(spark, "payments", [payment(1, f"2024-{month:02}-20") for month in range(1, 13)] * 10))
+    ledger = combined.table.read()
+    window = payments.lookback_filter(payments.dated_before(ledger, "2024-09-25"), "2024-09-25", 90)
+    assert (window.count(), scanned_rows(window)) == (30, 40)
+    mixed = payments.union_batches(ledger, table(spark, "payments", [payment(2, "2024-12-24")]))
+    assert payments.lookback_filter(mixed, "2024-12-31", 30).count() == 11
+
+
+@pytest.mark.parametrize("distinct_times", [0, 1, 2, 5_000])
+def test_both_anchors_come_from_one_pass(spark, distinct_times):
+    times = [at(f"2023-03-12 02:30:00.{number:06}") for number in range(distinct_times)]
+    rows = small_table(spark, [(time,) for time in [None, *times, *times]], "transaction_on timestamp_ntz")
+    assert payments.two_latest_times(rows) == (*reversed(times), None, None)[:2]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from holdback.config import BASIC_WINDOWS, CollateralPolicy, ModelSettings, TrainingPeriod
 from holdback.jobs import experiments, retraining, scoring, study, training
 from holdback.operators.feature_tables import labelled_features
+from holdback.operators.payments import dated_before
 from holdback.operators.ranking import pr_auc, roc_auc
 from holdback.plans import collateral, collateral_sql, features_sql
 from holdback.sources.model_store import ModelStore
@@ -62,6 +63,7 @@ def test_training_saves_a_model_with_its_feature_list_and_report(spark, model_fo
     assert sum(cell["case_count"] for cell in report["confusion_matrix"]) == report["areas"][0]["case_count"] > 0
     assert len(report["classification_report"]) == 5 and 0 <= report["areas"][0]["roc_auc"] <= 1
     assert store.load().model.trees.getNumTrees == 3
+    assert {"used", "unlabelled", "undated"} <= {row["outcome"] for row in report["inputs"]}
 
 
 def test_scoring_gives_the_same_from_files_and_tables_and_replaces_its_output(
@@ -78,7 +80,11 @@ def test_scoring_gives_the_same_from_files_and_tables_and_replaces_its_output(
     assert sorted(tuple(row.items()) for row in from_tables) == sorted(tuple(row.items()) for row in from_files)
 
     contract = ModelStore(spark, str(model_folder)).load().contract
-    assert list(from_tables[0]) == [*contract.columns, RISK, "recommended_collateral_pct"]
+    names = [*(row.column_name for row in contract.describe(spark).collect()), RISK, "recommended_collateral_pct"]
+    dictionary = json.loads((results / "recommendations/_dictionary.json").read_text())
+    assert list(from_tables[0]) == names == [entry["column_name"] for entry in dictionary]
+    assert [entry["null_rows"] for entry in dictionary] == [sum(not row[name] for row in from_tables) for name in names]
+    assert max(len(row["recommended_collateral_pct"]) for row in from_tables) <= len("0.15")
     shown = [row["company_id"] for row in json.loads((results / "report.json").read_text())["preview"]]
     assert shown == sorted(int(row["company_id"]) for row in from_tables)[:5]
 
@@ -88,6 +94,26 @@ def test_scoring_gives_the_same_from_files_and_tables_and_replaces_its_output(
     assert_follows_policy(recommendations.collect())
 
 
+def test_a_run_reports_and_warns_of_the_records_that_it_left_out(spark, model_folder, tmp_path, caplog):
+    # The first amount is unreadable on purpose.
+    records = ["1,2024-01-01,$80.00", "1,,1", ",2024-01-01,2", "1,2024-01-01,4", "1,2024-01-01,4", "2,2024-02-02,16"]
+    (tmp_path / "payments.csv").write_text("\n".join(["COMPANY_ID,TRANSACTION_ON,PAYMENT_AMOUNT", *records]))
+    (tmp_path / "accounts.csv").write_text("COMPANY_ID\n1\n2\n3\nNA\n")
+    inputs = ["--payments", tmp_path / "payments.csv", "--accounts", tmp_path / "accounts.csv"]
+    assert run("recommend", *inputs, "--model-folder", model_folder, "--results-folder", tmp_path) == 0
+    assert [tuple(row.values())[1:6] for row in json.loads((tmp_path / "report.json").read_text())["inputs"]] == [
+        ("account_csv", "no_vendor", 1, 0, None),
+        ("account_csv", "unmatched", 2, 2, None),
+        ("account_csv", "used", 1, 1, None),
+        ("payment_csv", "at_latest", 1, 1, "16.00"),
+        ("payment_csv", "no_vendor", 1, 0, "2.00"),
+        ("payment_csv", "rejected", 1, None, None),
+        ("payment_csv", "undated", 1, 1, "1.00"),
+        ("payment_csv", "used", 2, 1, "8.00"),
+    ]
+    assert "1 rejected records" in caplog.text and "1 undated records" in caplog.text
+
+
 def test_scoring_stops_at_an_unreadable_time(spark, exports, model_folder, tmp_path, caplog):
     # The time is unreadable on purpose.
     (tmp_path / "late.csv").write_text("COMPANY_ID,TRANSACTION_ON\n1,yesterday\n")
@@ -240,3 +266,13 @@ def test_retraining_resumes_and_promotes_only_better_models(spark, tables, tmp_p
     assert earlier == first and (last.decision, last.incumbent_version) == ("rejected", serving)
     store = ModelStore(spark, str(tmp_path))
     assert store.serving() == serving and store.load(last.version).contract != store.load().contract
+
+
+def test_a_cutoff_is_decided_only_once_its_labels_are_complete(spark, tables, tmp_path):
+    def decision(ledger):
+        return retraining.retrain_and_promote(ledger, tables[1], str(tmp_path), [at("2024-01-01")], settings=SMALL)
+
+    for end in ("2023-12-01", "2024-01-11"):
+        assert [row.decision for row in decision(dated_before(tables[0], end)).collect()] == ["pending"]
+    assert ModelStore(spark, str(tmp_path)).history() == []
+    assert [row.decision for row in decision(tables[0]).collect()] == ["promoted"]

@@ -3,12 +3,13 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from holdback.config import CollateralPolicy
 from holdback.operators import peers, policy
 from holdback.operators.encoding import Vocabulary
 from holdback.sources.small import small_table
-from tests.support import assert_same_rows, by_key, table
+from tests.support import assert_same_rows, by_key, configured, table
 
 VOCABULARY = Vocabulary({"company_type": ["A", "B"], "member_segment_atv": ["S1", "S2"]})
 MEMBERS = (
@@ -99,3 +100,13 @@ def test_unusable_candidate_policies_are_skipped_with_a_reason(spark):
 def test_comparing_no_policies_gives_no_rows(spark):
     rated = small_table(spark, [(0.5, 0.1)], "predicted_refund_risk double, historical_rate double")
     assert policy.compare_policies(rated, {}).isEmpty()
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [64 << 20, 1])
+def test_peer_groups_may_be_many(spark, max_broadcast_bytes):
+    rows = [(number, True, f"type {number // 2}", "S1", 1, 0.2 * (number % 2)) for number in range(40_000)]
+    members = small_table(spark, rows, MEMBERS).withColumn("predicted_refund_risk", F.lit(0.55))
+    with configured(spark, {"spark.holdback.maxBroadcastBytes": max_broadcast_bytes}):
+        result = policy.recommend_collateral(members, members.where("company_id >= 2"))
+        spread = result.groupBy("rate_source", "peer_count", "recommended_collateral_pct").count()
+        assert_same_rows(spread, [("segment", 40_000, 0.3, 2), ("type", 2, 0.3, 39_998)])

@@ -10,7 +10,7 @@ from holdback.jobs import upkeep
 from holdback.operators import features
 from holdback.sources.small import small_table
 from holdback.sources.stored_table import COMMITS_KEPT, MAX_CHANGE_SETS, CommitLog, Delivery, StoredTable
-from tests.support import account, assert_same_rows, payment, table
+from tests.support import account, assert_same_rows, payment, run, table
 
 
 def pairs(spark, *rows):
@@ -72,6 +72,34 @@ def test_a_writer_clears_away_only_its_own_old_files(spark, tmp_path):
     assert earlier.exists() and len(list((tmp_path / "data").iterdir())) == COMMITS_KEPT + 1
 
 
+def test_what_earlier_runs_left_behind_is_listed_exactly(spark, tmp_path, capsys):
+    for step in range(COMMITS_KEPT + 3):
+        StoredTable(spark, str(tmp_path)).replace(pairs(spark, (step, "x")))
+    parts = sorted(map(str, (tmp_path / "data").iterdir()))
+    for name in ("not the table's", "stored_commit=000000000009-running"):
+        (tmp_path / "data" / name).mkdir()
+    assert run("expired", tmp_path) == 0
+    assert capsys.readouterr().out.splitlines() == parts[:3]
+
+
+def test_small_writes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    large = spark.range(50_000, numPartitions=1).selectExpr("id AS key", "md5(string(id)) AS value")
+    appended, keyed = (StoredTable(spark, str(tmp_path / name), ["key"]) for name in ("appended", "keyed"))
+    appended.append(large)
+    keyed.upsert(large)
+    first_files = [set(stored.read().inputFiles()) for stored in (appended, keyed)]
+    steps = MAX_CHANGE_SETS + 3
+    for step in range(steps):
+        appended.append(pairs(spark, (-1, "new")))
+        changes = pairs(spark, (step, None), (step + 1, "new")).coalesce(1)
+        keyed.upsert(changes, delete_where=F.isnull("value"))
+
+    for stored, files in zip((appended, keyed), first_files):
+        assert files < set(stored.read().inputFiles()) and len(stored.read().inputFiles()) < MAX_CHANGE_SETS
+    assert appended.read().count() == 50_000 + steps
+    assert_same_rows(keyed.read().where(f"key <= {steps} OR value = 'new'"), [(steps, "new")])
+
+
 def test_other_columns_and_a_second_writer_are_refused(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     stored.append(pairs(spark))
@@ -142,3 +170,5 @@ def test_rerunning_one_month_replaces_only_that_snapshot(spark, tmp_path):
     backfill(10, 1, 3)
     stored = backfill(99, 2, 2).select(F.month("snapshot_date"), "total_payment_usd")
     assert sorted(map(tuple, stored.collect())) == [(1, 10), (2, 99), (3, 10)]
+    emptied = upkeep.backfill_monthly_features(table(spark, "payments", []), str(tmp_path), *[date(2023, 3, 1)] * 2)
+    assert sorted(row.snapshot_date.month for row in emptied.collect()) == [1, 2]

@@ -18,7 +18,7 @@ from holdback.sources.tables import SCHEMAS, read_tables
 from holdback.streaming import ingest, refunds, scores, vendors
 from holdback.streaming.runner import replay, start_batches, watch_table
 from tests.odd_tables import write_odd_tables
-from tests.support import account, assert_same_rows, at, by_key, data_dir, money, payment, run_sql, table
+from tests.support import account, assert_same_rows, at, by_key, data_dir, money, payment, run, run_sql, table
 
 
 class Harness:
@@ -86,6 +86,49 @@ def test_ingestion_takes_each_record_once(spark, job):
     assert reasons == ["missing transaction_on", "unreadable company_id", "unreadable transaction_on"]
 
 
+def test_a_replay_that_stopped_loses_and_doubles_nothing(spark, job, monkeypatch):
+    def land(name, *records):
+        (job.root / "inbox" / name).write_text("\n".join(["COMPANY_ID,TRANSACTION_ON,PAYMENT_AMOUNT", *records]))
+        job.run(ingest.start_payment_ingest, ingest.watch_csv_files(spark, str(job.root / "inbox")))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # All but the first record are damaged on purpose.
+    (job.root / "inbox").mkdir()
+    land("a", "1,2024-05-05,1", "2,05/06/2024,$2", "3,soon,3e0", "x,2024-05-05,4", '5,"open', "6,2024-05-05,6")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(StoredTable, "append", stop)
+        ingest.replay_quarantine(spark, job.folder)
+    land("b", "7,2024-05-05 10:00Z,7")
+
+    outcomes = ingest.replay_quarantine(spark, job.folder).select("outcome", "company_id")
+    assert_same_rows(outcomes, [("recovered", 7), ("undated", 3), *[("rejected", None)] * 3])
+    assert run("replay", "--table-folder", job.folder) == 0
+    assert_same_rows(job.read(ingest.PAYMENTS).select("company_id", "payment_amount"), [(1, 1), (2, 2), (7, 7)])
+    assert job.read(ingest.QUARANTINE).count() == 4
+
+
+def test_a_batch_reads_no_more_as_the_history_grows(spark, job, monkeypatch):
+    for number in range(6):
+        day = f"{2018 + number}-06-15"
+        job.deliver("payments", [payment(1, day, 10, 6)] * 5)
+        job.deliver("score_feed", [(1, at(day), 0.5)])
+    read, sizes = StoredTable.read, []
+
+    def counted_read(stored, months=None):
+        sizes.append(read(stored, months).count())
+        return read(stored, months)
+
+    feed, payments = (watch_table(spark, str(job.root / name), SCHEMAS[name], 1) for name in ("score_feed", "payments"))
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "read", counted_read)
+        scores.start_score_outcomes(feed, payments, f"{job.folder}/a").awaitTermination()
+        refunds.start_refund_alerts(payments, f"{job.folder}/b").awaitTermination()
+    assert len(sizes) >= 20 and not any(sizes)
+    assert (job.read(f"a/{scores.OUTCOMES}").count(), job.read(f"b/{refunds.ALERTS}").count()) == (6, 18)
+
+
 def test_the_window_moves_for_vendors_that_are_not_in_the_batch(job):
     def after(*rows):
         job.deliver("payments", list(rows))
