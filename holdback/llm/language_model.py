@@ -1,77 +1,40 @@
 """Training an n-gram language model on a corpus, and scoring documents with it.
 
 Tokens are a text's words with A-Z in lower case, then an end token. The model grows with the corpus, so it is never
-broadcast. It lies in shards of bounded size, and each segment of the corpus exchanges two rounds of messages with
-them:
+broadcast. It lies in shards, and each segment of the corpus exchanges messages with them twice:
 
 1. Its distinct words go to the vocabulary shards, which answer with an id and a count.
-2. Its distinct n-grams go to the trie shard of their first two words, which answers with probability codes.
+2. Its distinct n-grams go to the trie shard of their first two words, which answers with probability codes. The
+   n-grams of a heavy pair, which would swamp that shard, are spread by their third word.
 
-Requests carry their counts in the training text. While training, a shard first builds its file from them, so one
-exchange both learns and scores. A message packs all that one segment has for one shard, in a few bytes per entry,
+Requests carry their counts in the training text. While training, a shard first builds its file from them, so the
+same messages both teach and score. A message packs all that one segment has for one shard, in a few bytes per entry,
 and a frequent word or n-gram costs one entry per segment.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable
+from dataclasses import asdict, replace
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdback.llm.array_codec import pack_arrays, unpack_arrays
-from holdback.llm.lm_segments import Segment, cut_segments, distinct_rows
-from holdback.llm.ngram_trie import NO_WORD, PROBABILITIES, NgramTrie, build_trie, word_backoff
-from holdback.llm.shared_files import attempt_file_name, open_file, publish_file, read_file, write_file
-from holdback.llm.tasks import Batches, documents_of, map_batches, map_groups, store
-from holdback.llm.text import GOLDEN_RATIO, bounds_of, factorize, mix, run_starts, sums_between
-from holdback.sources.files import Folder, child
+from holdback.llm import lm_tasks
+from holdback.llm.lm_messages import MESSAGES
+from holdback.llm.lm_tasks import LanguageModel
+from holdback.llm.tasks import documents_of, map_batches, map_groups, store
+from holdback.sources.files import Folder
 from holdback.sources.scratch import scratch_folder
 
 SHARD_TEXT_BYTES = 6 << 20
+HEAVY_PAIR_COUNT = 250_000
+MAX_HEAVY_PAIRS = 1_000_000
 
-_SEGMENT_TOKENS = 1_300_000
 _TRIES_PER_VOCABULARY_SHARD = 4
 _DESCRIPTION = "model.json"
-_MESSAGES = "segment string, shard int, payload binary"
-_SCORES = "doc_id bigint, learnt boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """A model in a folder that every executor can reach. It was learnt from ``tokens``, of ``words`` kinds."""
-
-    folder: str
-    order: int
-    min_count: int
-    trie_shards: int
-    vocabulary_shards: int
-    tokens: int = 0
-    words: int = 0
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
-        """The model that was trained into this folder."""
-        return cls(**Folder(spark, folder).read_json(_DESCRIPTION) | {"folder": folder})
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_tokens``, ``n_known`` and the text's log10 probability as ``score``.
-
-        ``base_score`` is that probability under the lowest order alone: word counts plus one half, with one more
-        entry for all unknown words. An empty or null text is just the end token. Each input row gives one output
-        row, also if its id is null or repeated.
-        """
-        _, scores = _exchange(self, documents_of(docs, F.lit(False).alias("learnt")), training=False)
-        return scores.drop("learnt")
-
-    def shard_path(self, kind: str, shard: int) -> str:
-        """Where a ``vocabulary`` or ``trie`` shard lies."""
-        return child(self.folder, kind, f"{shard:08d}.bin")
 
 
 def train_and_score(
@@ -81,12 +44,14 @@ def train_and_score(
     order: int = 3,
     min_count: int = 2,
     shard_text_bytes: int = SHARD_TEXT_BYTES,
+    heavy_pair_count: int = HEAVY_PAIR_COUNT,
 ) -> tuple[LanguageModel, DataFrame]:
     """Train a model into an empty folder on the rows where ``learn_from`` holds, and score all rows with it.
 
-    The scores are those of ``LanguageModel.score``, with ``learnt`` added. Repeated rows count again, and with
-    nothing to learn from every score is 0. N-grams of three or more words are stored from ``min_count`` on. The
-    model gets a trie shard for every ``shard_text_bytes`` of text, which changes no score.
+    The scores are those of ``score_documents``, with ``learnt`` added. Repeated rows count again, and with nothing
+    to learn from every score is 0. N-grams of three or more words are stored from ``min_count`` on. The model gets
+    a trie shard for every ``shard_text_bytes`` of text, which changes no score. A pair of words is heavy if it
+    occurs ``heavy_pair_count`` times and also at one in ``MAX_HEAVY_PAIRS`` tokens.
     """
     target = Folder(docs.sparkSession, folder)
     if order < 2:
@@ -94,173 +59,76 @@ def train_and_score(
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
     texts = documents_of(docs, (F.lit(True) if learn_from is None else learn_from).eqNullSafe(True).alias("learnt"))
-    shards = math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / shard_text_bytes)
+    shards = _shard_loads(texts, shard_text_bytes)
     layout = LanguageModel(folder, order, min_count, shards, math.ceil(shards / _TRIES_PER_VOCABULARY_SHARD))
-    model, scores = _exchange(layout, texts, training=True)
-    scores = store(scores, "scores")
-    target.publish_json(_DESCRIPTION, asdict(model))
-    return model, scores
-
-
-def _exchange(model: LanguageModel, texts: DataFrame, training: bool) -> tuple[LanguageModel, DataFrame]:
-    spark = texts.sparkSession
-    segments = scratch_folder(spark, "segments")
-
-    def to_shards(requests: DataFrame, shards: int, answer, schema: str) -> DataFrame:
-        if training:
-            # A shard that nobody asks still has to be written.
-            every_shard = spark.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
-            requests = requests.unionByName(every_shard, allowMissingColumns=True)
-        return map_groups(requests, ["shard"], partial(answer, model, training), schema)
-
-    word_requests = store(map_batches(texts, partial(_ask_for_words, model, segments), _MESSAGES), "requests")
-    words = to_shards(word_requests, model.vocabulary_shards, _answer_words, f"{_MESSAGES}, totals array<bigint>")
-    words = store(words, "answers")
-    if training:
-        tokens, kinds = words.agg(F.sum(F.col("totals")[0]), F.sum(F.col("totals")[1])).first()
-        model = replace(model, tokens=tokens, words=kinds)
-    words = words.drop("totals").dropna()
-
-    ngram_requests = map_groups(words, ["segment"], partial(_ask_for_ngrams, model, segments), _MESSAGES)
-    ngrams = to_shards(ngram_requests, model.trie_shards, _answer_ngrams, _MESSAGES)
-    answers = words.withColumn("on_words", F.lit(True)).unionByName(ngrams.withColumn("on_words", F.lit(False)))
-    return model, map_groups(answers, ["segment"], partial(_score_segment, model, segments), _SCORES)
-
-
-def _ask_for_words(model: LanguageModel, segments: str, batches: Batches) -> Batches:
-    for number, (segment, hashes) in enumerate(cut_segments(batches, _SEGMENT_TOKENS, model.vocabulary_shards)):
-        name = attempt_file_name("segment", number, ".bin")
-        write_file(child(segments, name), segment.to_bytes())
-        counts = np.bincount(segment.stream[1:][segment.learnt_tokens()], minlength=len(hashes))
-        shards, parts = _deal(segment.homes)
-        payloads = [pack_arrays(hashes[part], counts[part]) for part in parts]
-        yield from _messages([name] * len(shards), shards, payloads).to_batches()
+    exchange = _Exchange(docs.sparkSession, training=True, copies=1)
 
+    words = exchange.words(layout, texts)
+    tokens, kinds = words.agg(F.sum(F.col("totals")[0]), F.sum(F.col("totals")[1])).first()
+    model = replace(layout, tokens=tokens, words=kinds)
+    heavy_count = max(heavy_pair_count, math.ceil(tokens / MAX_HEAVY_PAIRS))
+    resolved = exchange.resolve(words, heavy_count)
+    pairs = resolved.dropna().groupBy("pair").agg(F.sum("count").alias("count"))
+    model.save_heavy_pairs(pairs.where(F.col("count") >= heavy_count).toArrow())
 
-def _answer_words(model: LanguageModel, training: bool, requests: pa.Table) -> pa.Table:
-    """The answers, and a row without a segment that has the shard's ``totals``: its tokens and its words."""
-    shard, requests = requests["shard"][0].as_py(), requests.drop_null()
-    (hashes, counts), sizes = _opened(requests, 2)
-    firsts, numbers = factorize(hashes)
-    asked = hashes[firsts].astype(np.uint64)
-    if training:
-        counts = np.bincount(numbers, counts).astype(np.int64)
-        publish_file(model.shard_path("vocabulary", shard), pack_arrays(asked[counts > 0], counts[counts > 0]))
-    known, counts = unpack_arrays(read_file(model.shard_path("vocabulary", shard)))
-
-    # Frequent words get small ids, and the shards take turns so that they need not agree on anything.
-    ranks = np.argsort(np.argsort(-counts.astype(np.int64), kind="stable"))
-    ids = np.append(ranks * model.vocabulary_shards + shard + 1, NO_WORD)
-    places = np.where(np.isin(asked, known), np.searchsorted(known, asked), len(known))[numbers]
-    answers = _answers(requests, sizes, [ids[places], np.append(counts.astype(np.int64), 0)[places]])
-    totals = pa.table({"totals": [[int(counts.sum()), len(known)]]})
-    return pa.concat_tables([answers, totals], promote_options="default")
-
-
-def _ask_for_ngrams(model: LanguageModel, segments: str, word_answers: pa.Table) -> pa.Table:
-    segment, ids, word_counts = _resolved(segments, word_answers)
-    ngrams, firsts, numbers, homes = _distinct_ngrams(model, segment, ids)
-    counts = np.bincount(numbers[segment.learnt_tokens()], minlength=len(firsts))
-    first_counts = word_counts[segment.stream[firsts]]
-
-    def request(part: np.ndarray) -> bytes:
-        starts = np.flatnonzero(run_starts(ngrams[0][part]))
-        runs = np.diff(ngrams[0][part[starts]].astype(np.int64), prepend=0), np.diff(starts, append=len(part))
-        return pack_arrays(*runs, first_counts[part[starts]], counts[part], *(column[part] for column in ngrams[1:]))
-
-    shards, parts = _deal(homes)
-    return _messages([word_answers["segment"][0].as_py()] * len(shards), shards, [request(part) for part in parts])
-
-
-def _read_ngram_request(payload: bytes) -> list[np.ndarray]:
-    """The counts, the first words' counts and the words of n-grams that were sent in runs of one first word."""
-    gaps, lengths, first_counts, counts, *rest = unpack_arrays(payload)
-    first_words = np.cumsum(gaps).astype(np.min_scalar_type(int(gaps.sum())))
-    return [counts, np.repeat(first_counts, lengths), np.repeat(first_words, lengths), *rest]
-
-
-def _answer_ngrams(model: LanguageModel, training: bool, requests: pa.Table) -> pa.Table:
-    path, requests = model.shard_path("trie", requests["shard"][0].as_py()), requests.drop_null()
-    (counts, first_counts, *ngrams), sizes = _opened(requests, 2 + model.order, _read_ngram_request)
-    firsts, numbers = distinct_rows(ngrams)
-    ngrams = [column[firsts] for column in ngrams]
-    if training:
-        counts = np.bincount(numbers, counts)
-        seen = [column[counts > 0] for column in (*ngrams, counts, first_counts[firsts])]
-        publish_file(path, build_trie(seen[:-2], *seen[-2:], model.min_count))
-    with open_file(path) as source:
-        codes = NgramTrie(memoryview(source.read_buffer())).look_up(ngrams)
-    return _answers(requests, sizes, [column[numbers] for column in codes])
-
-
-def _score_segment(model: LanguageModel, segments: str, answers: pa.Table) -> pa.Table:
-    on_words = answers["on_words"].to_numpy()
-    segment, ids, word_counts = _resolved(segments, answers.filter(on_words))
-    _, _, numbers, homes = _distinct_ngrams(model, segment, ids)
-    codes = _gathered(answers.filter(~on_words), homes, 2 * (model.order - 1))
-
-    bounds, tokens = bounds_of(segment.lengths), segment.stream[1:]
-    probabilities = ((word_counts + 0.5) / (model.tokens + 0.5 * (model.words + 1)))[tokens]
-    base_scores = np.add.reduceat(np.log10(probabilities), bounds[:-1])
-    for lag, (weights, backoffs) in enumerate(zip(codes[::2], codes[1::2], strict=True)):
-        # The n-gram that reaches a token at this order starts ``lag`` tokens earlier than its bigram.
-        reaching = numbers[: max(0, len(numbers) - lag)]
-        backoff = PROBABILITIES[backoffs[reaching]] if lag else word_backoff(word_counts)[segment.stream[:-1]]
-        probabilities[lag:] = PROBABILITIES[weights[reaching]] + backoff * probabilities[lag:]
-    return pa.table(
-        {
-            "doc_id": segment.doc_ids,
-            "learnt": segment.learnt,
-            "n_tokens": segment.lengths,
-            "n_known": sums_between((word_counts > 0)[tokens], bounds),
-            "base_score": base_scores,
-            "score": np.add.reduceat(np.log10(probabilities), bounds[:-1]),
-        }
-    )
+    scores = store(exchange.scores(model, resolved), "scores")
+    target.publish_json(_DESCRIPTION, asdict(model))
+    return model, scores
 
 
-def _resolved(segments: str, word_answers: pa.Table) -> tuple[Segment, np.ndarray, np.ndarray]:
-    """The segment that the answers are for, and the id and the count of each of its words."""
-    segment = Segment.from_bytes(read_file(child(segments, word_answers["segment"][0].as_py())))
-    return segment, *_gathered(word_answers, segment.homes, 2)
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that was trained into this folder."""
+    return LanguageModel(**Folder(spark, folder).read_json(_DESCRIPTION) | {"folder": folder})
 
 
-def _distinct_ngrams(model: LanguageModel, segment: Segment, ids: np.ndarray) -> tuple:
-    """The sorted distinct n-grams, a place of each in the stream, the n-gram of each place, and their shards."""
-    ngrams = segment.ngrams(ids, model.order)
-    firsts, numbers = distinct_rows(ngrams)
-    ngrams = [column[firsts] for column in ngrams]
-    homes = mix(ngrams[0] * GOLDEN_RATIO + ngrams[1]) % model.trie_shards
-    return ngrams, firsts, numbers, homes.astype(np.min_scalar_type(model.trie_shards))
+def score_documents(docs: DataFrame, model: LanguageModel, shard_text_bytes: int = SHARD_TEXT_BYTES) -> DataFrame:
+    """For each row: ``doc_id``, ``n_tokens``, ``n_known`` and the text's log10 probability as ``score``.
 
+    ``base_score`` is that probability under the lowest order alone: word counts plus one half, with one more entry
+    for all unknown words. An empty or null text is just the end token. Each input row gives one output row, also if
+    its id is null or repeated. If the corpus is larger than the model's, several tasks answer for each shard.
+    """
+    texts = documents_of(docs, F.lit(False).alias("learnt"))
+    copies = math.ceil(_shard_loads(texts, shard_text_bytes) / model.trie_shards)
+    exchange = _Exchange(docs.sparkSession, training=False, copies=copies)
+    return exchange.scores(model, exchange.resolve(exchange.words(model, texts), math.inf)).drop("learnt")
 
-def _deal(homes: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
-    """The shards that have entries, and the entries of each in their own order."""
-    order = np.argsort(homes, kind="stable")
-    starts = np.flatnonzero(run_starts(homes[order]))
-    return homes[order[starts]].tolist(), np.split(order, starts[1:])
 
+def _shard_loads(texts: DataFrame, shard_text_bytes: int) -> int:
+    return math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / shard_text_bytes)
 
-def _gathered(answers: pa.Table, homes: np.ndarray, width: int) -> list[np.ndarray]:
-    """The shards' answers, back in the order that the entries had before they were dealt."""
-    places = np.empty(len(homes), np.int32)
-    places[np.argsort(homes, kind="stable")] = np.arange(len(homes))
-    return [column[places] for column in _opened(answers.sort_by("shard"), width)[0]]
 
+class _Exchange:
+    """The Spark side of one corpus's conversation with a model. Its segments wait in the shared folder."""
 
-def _opened(messages: pa.Table, width: int, read=unpack_arrays) -> tuple[list[np.ndarray], list[int]]:
-    """The ``width`` arrays of all messages end to end, and how many entries each message has."""
-    contents = [read(payload.as_py()) for payload in messages["payload"]]
-    columns = [np.concatenate([np.empty(0, np.uint8), *(arrays[at] for arrays in contents)]) for at in range(width)]
-    return columns, [len(arrays[0]) for arrays in contents]
+    def __init__(self, spark: SparkSession, training: bool, copies: int):
+        self._spark, self._training, self._copies = spark, training, copies
+        self._segments = scratch_folder(spark, "segments")
 
+    def words(self, model: LanguageModel, texts: DataFrame) -> DataFrame:
+        """Cut the texts into segments, and return what the vocabulary shards answer to their words."""
+        requests = map_batches(texts, partial(lm_tasks.ask_for_words, model, self._segments), MESSAGES)
+        answer, schema = partial(lm_tasks.answer_words, model), f"{MESSAGES}, totals array<bigint>"
+        return store(self._to_shards(store(requests, "requests"), model.vocabulary_shards, answer, schema), "answers")
 
-def _answers(requests: pa.Table, sizes: list[int], columns: list[np.ndarray]) -> pa.Table:
-    spans = zip(bounds_of(sizes), sizes, strict=False)
-    payloads = [pack_arrays(*(column[start : start + size] for column in columns)) for start, size in spans]
-    return _messages(requests["segment"].to_pylist(), requests["shard"].to_pylist(), payloads)
+    def resolve(self, words: DataFrame, heavy_count: float) -> DataFrame:
+        """Hand each segment its answers. Returns a row per segment, and its counts of pairs that may be heavy."""
+        resolve = partial(lm_tasks.resolve_words, self._segments, heavy_count)
+        return store(map_groups(words.drop("totals").dropna(), ["segment"], resolve, lm_tasks.PAIRS), "pairs")
 
+    def scores(self, model: LanguageModel, resolved: DataFrame) -> DataFrame:
+        """Look the segments' n-grams up, and score their documents with the answers."""
+        names = resolved.where(F.isnull("pair")).select("segment")
+        # A row stands for a whole segment, so the number of tasks must not follow from the size of the rows.
+        names = names.repartition(max(1, names.count()))
+        requests = map_batches(names, partial(lm_tasks.ask_for_ngrams, model, self._segments), MESSAGES)
+        answers = self._to_shards(requests, model.trie_shards, partial(lm_tasks.answer_ngrams, model))
+        return map_groups(answers, ["segment"], partial(lm_tasks.score_segment, model, self._segments), lm_tasks.SCORES)
 
-def _messages(segments: Sequence[str], shards: Sequence[int], payloads: Sequence[bytes]) -> pa.Table:
-    schema = pa.schema({"segment": pa.string(), "shard": pa.int32(), "payload": pa.binary()})
-    return pa.table([segments, shards, payloads], schema)
+    def _to_shards(self, requests: DataFrame, shards: int, answer: Callable, schema: str = MESSAGES) -> DataFrame:
+        if self._training:
+            # A shard that nobody asks still has to be written.
+            every_shard = self._spark.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
+            requests = requests.unionByName(every_shard, allowMissingColumns=True)
+        dealt = requests.withColumn("copy", F.pmod(F.xxhash64("segment"), self._copies))
+        return map_groups(dealt, ["shard", "copy"], partial(answer, self._training), schema)

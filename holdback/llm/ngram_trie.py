@@ -7,6 +7,8 @@ successor search relative to its context.
 
 Smoothing is interpolated Witten-Bell: P(w | h) = weight(h w) + backoff(h) * P(w | h without its first word), where
 weight(h w) = count(h w) / (count(h) + DIVERSITY * distinct successors of h) and backoff(h) is the mass left over.
+The successors of a single word or of a very frequent pair are spread over many shards. For such a context their
+number is estimated from its count by Heaps' law, so that no shard needs to know what the others hold.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from holdback.llm.text import bounds_of, run_starts
 
 NO_WORD = 0
 DIVERSITY = 5.0
-# The successors of a single word lie in many shards, so their number is estimated by Heaps' law.
 HEAPS_EXPONENT = 0.8
 
 # What each code stands for: 255 steps from 1 down to 1e-13, finest near 1, and then 0.
@@ -35,16 +36,24 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(254 * np.sqrt(np.clip(-np.log10(probabilities) / 13, 0, 1))).astype(np.uint8)
 
 
-def word_backoff(counts: np.ndarray) -> np.ndarray:
-    """The backoff of single words with these counts. It is 1 for a word that was never seen."""
-    return DIVERSITY / (DIVERSITY + counts ** (1 - HEAPS_EXPONENT))
+def spread_backoff(context_counts: np.ndarray) -> np.ndarray:
+    """The backoff of spread contexts with these counts. It is 1 for one that was never seen."""
+    return DIVERSITY / (DIVERSITY + context_counts ** (1 - HEAPS_EXPONENT))
 
 
-def build_trie(ngrams: Sequence[np.ndarray], counts: np.ndarray, word_counts: np.ndarray, min_count: int) -> bytes:
+def spread_weight(counts: np.ndarray, context_counts: np.ndarray) -> np.ndarray:
+    """The weight of n-grams whose context is spread."""
+    return counts / context_counts * (1 - spread_backoff(context_counts))
+
+
+def build_trie(
+    ngrams: Sequence[np.ndarray], counts: np.ndarray, spread_counts: Sequence[np.ndarray], min_count: int
+) -> bytes:
     """The stored form of distinct, sorted n-grams, given as one array of ids per place.
 
-    An n-gram that is cut short ends in ``NO_WORD``. ``word_counts`` is the count in the whole corpus of each first
-    word. N-grams of three or more words are kept from ``min_count`` on; the mass of the others goes to the backoff.
+    An n-gram that is cut short ends in ``NO_WORD``. ``spread_counts`` has the count in the whole corpus of each one's
+    first word, first two words and so on, or 0 where that context is not spread. Successors of the other contexts
+    are kept from ``min_count`` on, and the mass of the rest goes to the backoff.
     """
     levels, parents, contexts = [], np.zeros(len(counts), np.int32), 1
     rows = np.arange(len(counts))
@@ -53,12 +62,12 @@ def build_trie(ngrams: Sequence[np.ndarray], counts: np.ndarray, word_counts: np
         is_first = run_starts(parents, column[rows])
         firsts, parent, nodes = rows[is_first], parents[is_first], np.cumsum(is_first, dtype=np.int32) - 1
         count = np.bincount(nodes, counts[rows])
-        if depth == 1:
-            weight = count / word_counts[firsts] * (1 - word_backoff(word_counts[firsts]))
-        else:
-            weight = count / np.bincount(parent, count + DIVERSITY)[parent]
+        weight, kept = count / np.bincount(parent, count + DIVERSITY)[parent], (count >= min_count) | (depth == 0)
+        if 0 < depth <= len(spread_counts):
+            totals = spread_counts[depth - 1][firsts]
+            spread = totals > 0
+            weight[spread], kept[spread] = spread_weight(count[spread], totals[spread]), True
 
-        kept = count >= (min_count if depth > 1 else 1)
         backoff = 1 - np.bincount(parent[kept], weight[kept], contexts)
         levels += _level(parent[kept], column[firsts[kept]], contexts)
         levels += [quantise(weight[kept]).tobytes() * (depth > 0), quantise(backoff).tobytes() * (depth > 1)]

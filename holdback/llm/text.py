@@ -156,3 +156,11 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     numbers = np.empty(len(values), np.int32)
     numbers[order] = np.cumsum(starts, dtype=np.int32) - 1
     return order[starts], numbers
+
+
+def look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted key in a table with ascending keys; 0 for one that it lacks."""
+    if not len(keys):
+        return np.zeros(len(wanted), values.dtype)
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[places] == wanted, values[places], 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdback.llm import elias_fano, queries
 from holdback.llm.array_codec import pack_arrays, unpack_arrays
-from holdback.llm.language_model import LanguageModel, train_and_score
+from holdback.llm.language_model import load_language_model, score_documents, train_and_score
 from holdback.llm.lm_segments import distinct_rows
 from holdback.llm.ngram_trie import DIVERSITY, HEAPS_EXPONENT, PROBABILITIES, quantise
 from tests.llm.support import corpus, data_dir, given_rows, odd_rows, prose, words_of
@@ -18,10 +18,14 @@ from tests.llm.support import corpus, data_dir, given_rows, odd_rows, prose, wor
 END = None
 
 
+def quantised(probability):
+    return PROBABILITIES[quantise(np.float64(probability))]
+
+
 class PlainModel:
     """The same model in dictionaries."""
 
-    def __init__(self, texts, order=3, min_count=2, stored=lambda value: PROBABILITIES[quantise(np.float64(value))]):
+    def __init__(self, texts, order=3, min_count=2, heavy_pair_count=math.inf, stored=quantised):
         self.order, self.unigrams, successors = order, Counter(), defaultdict(Counter)
         for text in texts:
             for history, token in self.steps(text):
@@ -30,11 +34,13 @@ class PlainModel:
                     successors[history[start:]][token] += 1
         self.total, self.weights, self.backoffs = self.unigrams.total(), {}, {}
         for context, counts in successors.items():
-            single = len(context) == 1
-            mass = counts.total() + DIVERSITY * (counts.total() ** HEAPS_EXPONENT if single else len(counts))
-            kept = {token: count / mass for token, count in counts.items() if single or count >= min_count}
-            self.weights |= {(context, token): stored(weight) for token, weight in kept.items()}
-            self.backoffs[context] = 1 - sum(kept.values()) if single else stored(1 - sum(kept.values()))
+            spread = len(context) == 1 or len(context) == 2 and counts.total() >= heavy_pair_count
+            mass = counts.total() + DIVERSITY * (counts.total() ** HEAPS_EXPONENT if spread else len(counts))
+            kept = {token: count / mass for token, count in counts.items() if spread or count >= min_count}
+            for token, weight in kept.items():
+                is_heavy_pair = len(context) == 1 and counts[token] >= heavy_pair_count
+                self.weights[context, token] = weight if is_heavy_pair else stored(weight)
+            self.backoffs[context] = 1 - sum(kept.values()) if spread else stored(1 - sum(kept.values()))
 
     def steps(self, text):
         tokens = [END, *words_of(text, lower=True), END]
@@ -43,7 +49,8 @@ class PlainModel:
     def probability(self, history, token):
         if not history:
             return (self.unigrams[token] + 0.5) / (self.total + 0.5 * (len(self.unigrams) + 1))
-        return self.weights.get((history, token), 0) + self.backoffs.get(history, 1) * self.probability(history[1:], token)
+        lower_order = self.probability(history[1:], token)
+        return self.weights.get((history, token), 0) + self.backoffs.get(history, 1) * lower_order
 
     def scores(self, text):
         steps = self.steps(text)
@@ -87,27 +94,40 @@ def test_rows_of_large_ids_are_told_apart(rows):
 
 def test_the_smoothing_is_a_distribution_that_quantising_hardly_moves():
     texts = [prose(seed % 30, 40) for seed in range(40)]
-    for model, tolerance in [(PlainModel(texts, stored=float), 1e-9), (PlainModel(texts), 0.03)]:
+    for model, tolerance in [(PlainModel(texts, heavy_pair_count=3, stored=float), 1e-9), (PlainModel(texts), 0.03)]:
         for history, _ in model.steps(texts[0]):
             total = sum(model.probability(history, token) for token in [*model.unigrams, "unknown"])
             assert total == pytest.approx(1, abs=tolerance)
 
 
-@pytest.mark.parametrize(("order", "min_count", "shard_text_bytes"), [(2, 2, 10**9), (3, 2, 50_000), (4, 1, 200_000)])
-def test_scores_equal_the_plain_model_in_training_and_afterwards(spark, tmp_path, order, min_count, shard_text_bytes):
+@pytest.mark.parametrize(
+    ("order", "min_count", "shard_bytes", "heavy_pair_count"), [(2, 2, 10**9, 4), (3, 2, 50_000, 4), (4, 1, 200_000, 7)]
+)
+def test_scores_equal_the_plain_model_in_training_and_afterwards(
+    spark, tmp_path, order, min_count, shard_bytes, heavy_pair_count
+):
     rows = [*odd_rows(), (40, f"{prose(1, 30).upper()} new {prose(4, 30)}")]
-    _, scores = train_and_score(corpus(spark, rows), str(tmp_path), F.col("doc_id") != 40, order, min_count, shard_text_bytes)
-    plain = PlainModel([text for doc_id, text in rows if doc_id not in (None, 40)], order, min_count)
+    settings = order, min_count, shard_bytes, heavy_pair_count
+    _, scores = train_and_score(corpus(spark, rows), str(tmp_path), F.col("doc_id") != 40, *settings)
+    plain = PlainModel([text for i, text in rows if i not in (None, 40)], order, min_count, heavy_pair_count)
     assert_scores(scores.collect(), plain, rows)
 
-    fresh = [(1, prose(99)), (2, f"w5 w6 w7 unseen w8 w9 {prose(4)}"), (3, None)]
-    assert_scores(LanguageModel.load(spark, str(tmp_path)).score(corpus(spark, fresh)).collect(), plain, fresh)
+    fresh = [(1, prose(99)), (2, f"w5 w6 w7 unseen w8 w9 w3 {prose(4)}"), (3, None)]
+    model = load_language_model(spark, str(tmp_path))
+    assert_scores(score_documents(corpus(spark, fresh), model, shard_text_bytes=20).collect(), plain, fresh)
+
+
+def test_the_successors_of_a_heavy_pair_are_spread_over_the_shards(spark, tmp_path):
+    docs = corpus(spark, [(number, f"so very w{number}") for number in range(8000)])
+    train_and_score(docs, str(tmp_path), min_count=1, shard_text_bytes=14_000, heavy_pair_count=1000)
+    sizes = [shard.stat().st_size for shard in (tmp_path / "trie").iterdir()]
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
 
 
 def test_a_model_of_nothing(spark, tmp_path):
     model, scores = train_and_score(corpus(spark, []), str(tmp_path))
     assert scores.collect() == []
-    assert [tuple(row) for row in model.score(corpus(spark, [(1, "two words")])).collect()] == [(1, 3, 0, 0.0, 0.0)]
+    assert score_documents(corpus(spark, [(1, "two words")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
     with pytest.raises(FileExistsError):
         train_and_score(corpus(spark, []), str(tmp_path))
 
