@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     The links are dealt out by their larger id, and each task replaces its own by stars. The centre of a star is
     its smallest id, so the links of even a huge one stay spread over all tasks. Once every id has one parent,
-    pointer jumping halves the remaining paths in each round.
+    pointer jumping halves the remaining paths in each pass.
     """
     ends = F.greatest("doc_id", "root").alias("doc_id"), F.least("doc_id", "root").alias("root")
     forest = store(links.select(*ends).distinct(), "links")
@@ -50,7 +50,7 @@ def _sizes(forest: DataFrame) -> tuple[int, int]:
 
 
 def _contract(forest: DataFrame, size: int, links_per_task: int) -> DataFrame:
-    """One round of local stars. An id with more parents than a task may hold is spread over several."""
+    """One pass of local stars. An id with more parents than a task may hold is spread over several."""
     parts = math.ceil(size / links_per_task)
     salt = F.lit(0)
     if parts > 1:

@@ -43,7 +43,7 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     archive = write_archive(pages, scratch_folder(spark, "archive"))
     records = archive.fetch(archive.index.of_urls(pages))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +117,17 @@ def piece_listing(sequences: DataFrame) -> DataFrame:
     return packed_pieces(sequences).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+QUERIES = (
+    token_counts,
+    quality_rules,
+    web_archive,
+    balanced_shards,
+    language_model_scores,
+    benchmark_leaks,
+    sequence_packing,
+    token_files,
+    near_duplicates,
+    secret_scan,
+)

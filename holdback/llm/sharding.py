@@ -1,6 +1,6 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Linked documents start spread evenly. In each round, every one learns by a join where its neighbours are and asks
+Linked documents start spread evenly. In each step, every one learns by a join where its neighbours are and asks
 to move to the shard that holds most of them. Requests are granted by gain, within quotas that let two shards swap
 equal amounts and take in more only while they have room. Documents without links cut no edge wherever they go,
 so they are placed last and level the shards. Everything runs as DataFrame operations.
@@ -23,11 +23,11 @@ from holdback.sources.small import literal_array, small_table
 
 @dataclass(frozen=True)
 class ShardSettings:
-    """Linked documents may fill a shard to ``1 + imbalance`` times the mean size, in at most ``rounds`` of moves."""
+    """Linked documents may fill a shard to ``1 + imbalance`` times the mean size, in at most ``steps`` of moves."""
 
     shards: int = 8
     imbalance: float = 0.01
-    rounds: int = 10
+    steps: int = 10
 
     def __post_init__(self):
         if self.shards < 1 or self.imbalance < 0:
@@ -115,9 +115,9 @@ def _voters(edges: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def _propagate(placement: DataFrame, voters: DataFrame, capacity: int, settings: ShardSettings) -> DataFrame:
-    for rounds_left in reversed(range(settings.rounds)):
+    for steps_left in reversed(range(settings.steps)):
         # Neighbours that all moved at once would pass each other, so half of them wait. Followers have the last word.
-        on_turn = (F.col("degree") == 1) | (F.lit(rounds_left > 0) & (F.xxhash64("doc_id", F.lit(rounds_left)) < 0))
+        on_turn = (F.col("degree") == 1) | (F.lit(steps_left > 0) & (F.xxhash64("doc_id", F.lit(steps_left)) < 0))
         requests = store(_requests(placement, voters).withColumn("on_turn", on_turn), "requests")
         flows = requests.groupBy("shard", "target").agg(F.sum("size"), F.sum(F.when(F.col("on_turn"), F.col("size"))))
         flows = flows.collect()

@@ -21,6 +21,7 @@ _COUNTED_BYTES = {
     "n_capitals": string.ascii_uppercase.encode(),
     "n_exclamations": b"!",
 }
+_IS_COUNTED = np.array([[value in counted for value in range(256)] for counted in _COUNTED_BYTES.values()], np.int64)
 SIGNALS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -41,8 +42,7 @@ def _signals(texts: pa.Array) -> pa.Array:
 def _block_signals(block: TextBlock) -> np.ndarray:
     words, texts = block.words(), block.texts()
     histograms = (np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts)
-    members = np.array([[value in counted for value in range(256)] for counted in _COUNTED_BYTES.values()], np.int64)
-    characters = np.transpose([members @ histogram for histogram in histograms])
+    characters = np.transpose([_IS_COUNTED @ histogram for histogram in histograms])
     lines = np.transpose([_line_counts(text) for text in texts])
     return np.vstack([np.diff(words.bounds), characters, lines, _repeated_words(words)])
 

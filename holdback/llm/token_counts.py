@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdback.llm.tasks import Batches, documents_of, map_batches, store
-from holdback.llm.text import GOLDEN_RATIO, Spans, factorize, text_blocks
+from holdback.llm.text import GOLDEN_RATIO, Spans, factorize, look_up, text_blocks
 from holdback.llm.tokenizer import encoder_for, share_tokenizer
 
 COMMON_PRETOKENS = 1 << 18
@@ -74,8 +74,7 @@ def _most_common(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
     table = map_batches(common, _hashed, "hash bigint, pieces int").toArrow()
     hashes = table["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    # The entry at the end lets every search land on an element.
-    return np.append(hashes[order], ~np.uint64(0)), np.append(table["pieces"].to_numpy()[order], 0)
+    return hashes[order], table["pieces"].to_numpy()[order]
 
 
 def _occurrences(tokenizer: Broadcast, batches: Batches) -> Batches:
@@ -121,19 +120,13 @@ def _document_frequencies(tokenizer: Broadcast, common: Broadcast, batches: Batc
             keys = batch.select(["doc_id", "version"])[block.rows]
             pretokens = splitter.split(block)
             hashes, owners = pretokens.hashes(), pretokens.owners()
-            pieces = _common_pieces(hashes, *common.value)
+            firsts, numbers = factorize(hashes)
+            pieces = look_up(hashes[firsts], *common.value)[numbers]
             no_pretoken, sizes = pa.nulls(len(block), pa.string()), pa.array(np.diff(block.bounds), pa.int32())
             yield _frequency_rows(keys, no_pretoken, np.bincount(owners, pieces, len(block)), sizes)
             yield _rare_rows(keys, pretokens, hashes, owners, np.flatnonzero(pieces == 0))
 
 
-def _common_pieces(hashes: np.ndarray, common_hashes: np.ndarray, common_pieces: np.ndarray) -> np.ndarray:
-    """The piece count of each common pre-token, and 0 for a rare one."""
-    firsts, numbers = factorize(hashes)
-    found = np.searchsorted(common_hashes, hashes[firsts])
-    return np.where(common_hashes[found] == hashes[firsts], common_pieces[found], 0)[numbers]
-
-
 def _rare_rows(
     keys: pa.RecordBatch, pretokens: Spans, hashes: np.ndarray, owners: np.ndarray, rare: np.ndarray
 ) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from holdback.llm.shared_files import read_file
 from holdback.llm.text import Spans, TextBlock, bounds_of, factorize, ranges, text_blocks
@@ -66,11 +67,11 @@ class PreTokenizer:
         classes = np.frombuffer(block.data.translate(self._classes), np.uint8)
         before, after = classes[:-1], classes[1:]
         kind = classes & (_LETTER | _DIGIT | _MARK)
-        edges = np.zeros(len(classes) + 1, bool)
-        edges[block.bounds] = True
-        visible_next = (after & _VISIBLE != 0) & ~edges[1:-1]
+        cuts = np.zeros(len(classes) + 1, bool)
+        cuts[block.bounds] = True
+        visible_next = (after & _VISIBLE != 0) & ~cuts[1:-1]
 
-        cuts = edges
+        # Before the last blank of a run, after it unless it is a space, and between letters, digits and marks.
         cuts[:-2] |= (before & _BLANK != 0) & visible_next
         cuts[1:-1] |= (before & _BREAK != 0) & visible_next
         cuts[1:-1] |= (kind[:-1] != kind[1:]) & (kind[:-1] != 0) & (kind[1:] != 0)
@@ -118,7 +119,7 @@ class Encoder:
         bounds = bounds_of(places[:, 1])[pretokens.bounds]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encodings(self, pretokens: pa.Array):
+    def _encodings(self, pretokens: pa.Array) -> Iterator[Encoding]:
         for first in range(0, len(pretokens), _PRETOKENS_PER_CALL):
             texts = pretokens.slice(first, _PRETOKENS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             yield from self._library.encode_batch_fast(texts, add_special_tokens=False)

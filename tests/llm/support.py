@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from holdback.llm.tokenizer import DEFAULT_TOKENIZER
 from holdback.sources.small import small_table
+from tests import support
 
 ODD_TEXTS = [
     None,
@@ -28,7 +29,7 @@ CLASHING = ["version", "size", "kept", "n_tokens", "ids", "group", "shard", "cou
 
 
 def data_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return support.data_dir(scale)
 
 
 def given_rows(table: str, scale: str = "sf0.001") -> list[dict]:

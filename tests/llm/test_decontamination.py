@@ -4,6 +4,7 @@ from holdback.llm import queries
 from holdback.llm.decontamination import drop_leaks, find_leaks, with_template
 from holdback.sources.small import small_table
 from tests.llm.support import corpus, data_dir, given_rows, in_order, odd_rows, prose
+from tests.support import configured, physical_plan
 
 # The questions are made up for these tests.
 QUESTION = (
@@ -20,7 +21,8 @@ def benchmark_of(spark, items=ITEMS):
 
 
 def test_templates_type_numbers_names_and_units(spark):
-    [row] = with_template(corpus(spark, [(1, ' "Émile" paid $1,200.50,\nfor TWO  kg of A-grade tea (3. lot).')])).collect()
+    text = ' "Émile" paid $1,200.50,\nfor TWO  kg of A-grade tea (3. lot).'
+    [row] = with_template(corpus(spark, [(1, text)])).collect()
     assert " ".join(row.words) == "émile paid 1,200.50 for two kg of a grade tea 3 lot"
     assert " ".join(row.template) == "<name> paid <number> for <number> <unit> of a grade tea <number> lot"
 
@@ -40,12 +42,9 @@ def test_copies_and_consistent_rewrites_are_caught(spark, max_broadcast_bytes):
         10: "Scores: 4, 4, 9, 1, 7, 8, 10, 22, 31, 50",
         11: "they went to the market and meets nobody",
     }
-    docs = corpus(spark, [(doc_id, f"{prose(doc_id)} {text} {prose(50 + doc_id)}") for doc_id, text in passages.items()])
-    spark.conf.set("spark.holdback.maxBroadcastBytes", max_broadcast_bytes)
-    try:
+    docs = corpus(spark, [(i, f"{prose(i)} {text} {prose(50 + i)}") for i, text in passages.items()])
+    with configured(spark, {"spark.holdback.maxBroadcastBytes": max_broadcast_bytes}):
         leaks = {row.doc_id: row for row in find_leaks(docs, benchmark_of(spark)).collect()}
-    finally:
-        spark.conf.unset("spark.holdback.maxBroadcastBytes")
     assert {doc_id: (row.item_id, row.coverage == 1, row.changed_slots) for doc_id, row in leaks.items()} == {
         1: (1, True, 0),
         2: (1, True, 0),
@@ -62,7 +61,7 @@ def test_only_rows_that_leak_themselves_are_dropped(spark):
     assert in_order(drop_leaks(docs, benchmark_of(spark)).collect()) == in_order(corpus(spark, odd_rows()).collect())
     leaks = find_leaks(docs, benchmark_of(spark))
     assert in_order(row[:2] for row in leaks.collect()) == in_order([(21, 1), (None, None), (60, 1), (61, 2)])
-    assert not any(name in leaks._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Arrow"))
+    assert not any(name in physical_plan(leaks) for name in ("Python", "Arrow"))
 
 
 def test_empty_tables(spark):
@@ -72,5 +71,5 @@ def test_empty_tables(spark):
 
 def test_query_finds_exactly_the_contained_items(spark):
     docs, items = given_rows("documents", "sf0.01"), given_rows("benchmark", "sf0.01")
-    contained = [(d["doc_id"], item["item_id"]) for d in docs for item in items if item["text"].lower() in d["text"].lower()]
+    contained = [(d["doc_id"], i["item_id"]) for d in docs for i in items if i["text"].lower() in d["text"].lower()]
     assert sorted(row[:2] for row in queries.benchmark_leaks(spark, data_dir("sf0.01")).collect()) == sorted(contained)

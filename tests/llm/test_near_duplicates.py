@@ -54,7 +54,8 @@ def test_components_of_a_path_and_of_stars_over_many_tasks(spark):
     links = [*pairwise(path), *((0, leaf) for leaf in range(1, 60)), *((999, leaf) for leaf in range(200, 300))]
     found = connected_components(small_table(spark, links, "doc_id bigint, root bigint"), links_per_task=70)
     expected = [(i, 0) for i in range(1, 60)] + [(i, 100) for i in range(101, 124)]
-    assert sorted((row.doc_id, row.root) for row in found.collect()) == expected + [(i, 200) for i in [*range(201, 300), 999]]
+    expected += [(i, 200) for i in [*range(201, 300), 999]]
+    assert sorted((row.doc_id, row.root) for row in found.collect()) == expected
 
 
 @pytest.mark.parametrize("block_documents", [8, 512])
@@ -74,7 +75,8 @@ def test_odd_rows(spark):
     rows = [*odd_rows(), (30, edited(prose(3), 1, 0)), (31, edited(prose(1), 1, 0)), (None, prose(6))]
     joins = {23: 22, 30: 21, 31: 20}
     expected = [(i, len(shingles(text)), joins.get(i, i), i not in joins) for i, text in rows[:-1]]
-    assert in_order(find_near_duplicates(corpus(spark, rows)).collect()) == in_order([*expected, (None, 116, -7, False)])
+    expected.append((None, 116, -7, False))
+    assert in_order(find_near_duplicates(corpus(spark, rows)).collect()) == in_order(expected)
 
     staying = {row for row in rows if row[0] not in joins} - {(21, min(prose(2), prose(3)))}
     assert in_order(drop_near_duplicates(corpus(spark, rows)).collect()) == in_order(corpus(spark, staying).collect())

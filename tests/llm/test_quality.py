@@ -40,11 +40,12 @@ def test_bounds_at_the_extremes():
 
 
 def test_odd_rows_without_labels_get_the_base_rules(spark):
-    rows = [*odd_rows(), (30, "a b\n\n\na b\r\na b\n \n \n<a> b"), (31, "go " * 50), (32, prose(9, 49)), (33, prose(9, 50))]
+    rows = [*odd_rows(), (30, "a b\n\n\na b\r\na b\n \n \n<a> b"), (31, "go " * 50)]
+    rows += [(32, prose(9, 49)), (33, prose(9, 50))]
     docs = corpus(spark, rows)
     rules = calibrate(docs, labels_of(spark, [(None, 1), (20, None), (21, 0), (21, 1), (999, 1)]))
-    expected = [base_signals(*row) for row in rows]
-    assert in_order(rules.judge(docs).select(*BASE, "kept").collect()) == in_order((*row, not row[-1]) for row in expected)
+    expected = [(*signals, not signals[-1]) for signals in (base_signals(*row) for row in rows)]
+    assert in_order(rules.judge(docs).select(*BASE, "kept").collect()) == in_order(expected)
     passing = [row for row in docs.collect() if not base_signals(row.doc_id, row.text)[-1]]
     assert in_order(rules.keep(docs).collect()) == in_order(passing)
 
@@ -52,7 +53,8 @@ def test_odd_rows_without_labels_get_the_base_rules(spark):
 def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(spark):
     """A bar after every word marks junk, except in the stratum of tables, where a fifth of the good texts have it."""
     rows, labels = [], []
-    for lang, good, barred_good, junk in [("en", 300, 0, 150), (None, 300, 0, 150), ("tables", 240, 60, 5), ("few", 9, 0, 5)]:
+    strata = [("en", 300, 0, 150), (None, 300, 0, 150), ("tables", 240, 60, 5), ("few", 9, 0, 5)]
+    for lang, good, barred_good, junk in strata:
         for quality, separator in [(1, " ")] * good + [(1, "| ")] * barred_good + [(0, "| ")] * junk:
             labels.append((len(rows), quality))
             rows.append((len(rows), prose(len(rows)).replace(" ", separator), lang))

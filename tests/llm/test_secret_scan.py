@@ -2,7 +2,6 @@ import hashlib
 import re
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -76,7 +75,8 @@ def test_postings_of_rare_and_common_trigrams_over_several_segments(spark, tmp_p
 def test_the_indexed_scan_equals_a_full_scan(spark):
     planted = [(100 + number, f"🙂 é {secret} end") for number, secret in enumerate(MADE_UP.values())]
     assert [[kind for kind, _, _ in full_scan(text)] for _, text in planted] == [[kind] for kind in MADE_UP]
-    rows = [*odd_rows(), *planted, (None, MADE_UP["access"]), (21, MADE_UP["slack"]), (99, "z " * 80_000 + MADE_UP["jwt"])]
+    rows = [*odd_rows(), *planted, (None, MADE_UP["access"]), (21, MADE_UP["slack"])]
+    rows.append((99, "z " * 80_000 + MADE_UP["jwt"]))
     found = [(row.doc_id, [tuple(span) for span in row.spans]) for row in find_secrets(corpus(spark, rows)).collect()]
     assert in_order(found) == in_order((doc_id, full_scan(text)) for doc_id, text in rows)
 
@@ -99,11 +99,8 @@ def test_no_documents(spark):
 
 
 def test_query_digests_the_base_spans(spark):
-    base = [
-        ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-        ("access", "AKIA[A-Z0-9]+", 0, 16),
-        ("hex", "[0-9a-f]+", 0, 32),
-    ]
+    assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    base = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     expected = []
     for row in given_rows("documents", "sf0.01"):
         spans = [

@@ -36,7 +36,8 @@ def test_communities_are_brought_together_while_sizes_stay_even(spark):
     draw = random.Random(0)
     pairs = [(node, draw.randrange(node % 2, 200, 2)) for node in range(200) for _ in range(6)]
     docs = corpus(spark, [(node, "ten bytes") for node in range(200)])
-    shard = dict(assign_shards(docs, links_of(spark, pairs), ShardSettings(2, 0.03)).select("doc_id", "shard").collect())
+    placed = assign_shards(docs, links_of(spark, pairs), ShardSettings(2, 0.03))
+    shard = dict(placed.select("doc_id", "shard").collect())
     assert sum(shard[a] != shard[b] for a, b in pairs) < 0.15 * len(pairs)
     assert max(Counter(shard.values()).values()) <= 104
 

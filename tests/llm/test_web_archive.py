@@ -7,12 +7,11 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from holdback.llm import queries
 from holdback.llm.capture_index import IndexShard, url_key
 from holdback.llm.warc_records import Page, format_record, parse_record
 from holdback.llm.web_archive import write_archive
 from holdback.sources.small import small_table
-from tests.llm.support import ODD_TEXTS, data_dir, given_rows, in_order
+from tests.llm.support import ODD_TEXTS, in_order
 
 
 def pages_of(spark, rows):
@@ -48,7 +47,8 @@ def test_a_revisit_names_its_response_and_a_changed_payload_is_noticed():
     response = gzip.decompress(format_record(first, b"<p>hello</p>", date))
     revisit = gzip.decompress(format_record(Page(2, "http://example.org/b"), b"<p>hello</p>", date, first))
     assert response.startswith(b"WARC/1.1\r\n") and response.endswith(b"\r\n\r\n<p>hello</p>\r\n\r\n")
-    assert b"WARC-Refers-To: " + response.split(b"WARC-Record-ID: ")[1].split()[0] in revisit and b"hello" not in revisit
+    assert b"WARC-Refers-To: " + response.split(b"WARC-Record-ID: ")[1].split()[0] in revisit
+    assert b"hello" not in revisit
     with pytest.raises(ValueError, match="digest"):
         parse_record(gzip.compress(response.replace(b"hello", b"jello")))  # Corrupted on purpose.
 
@@ -61,8 +61,9 @@ def test_odd_pages_survive_the_round_trip(spark, many_slices, tmp_path, min_revi
     pages = pages_of(spark, [*rows, (10, "h", "\r\n\r\nWARC/1.1\r\n\r\n")])
     archive = write_archive(pages, str(tmp_path), min_revisit_bytes=min_revisit_bytes, file_bytes=900, block_lines=2)
     records = archive.fetch(archive.index.of_urls(pages))
-    found = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload").collect()
-    assert in_order(found) == in_order(expected_records([row[:3] for row in pages.collect()], min_revisit_bytes))
+    found = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
+    expected = expected_records([row[:3] for row in pages.collect()], min_revisit_bytes)
+    assert in_order(found.collect()) == in_order(expected)
 
 
 def test_lookups_find_a_busy_url_and_a_domain_and_read_few_blocks(spark, many_slices, tmp_path):
@@ -87,10 +88,3 @@ def test_lookups_find_a_busy_url_and_a_domain_and_read_few_blocks(spark, many_sl
 def test_an_empty_archive(spark, tmp_path):
     archive = write_archive(pages_of(spark, []), str(tmp_path))
     assert archive.fetch(archive.index.of_domain("example.org")).collect() == []
-
-
-def test_query_reads_back_every_page(spark):
-    expected = expected_records([tuple(row.values()) for row in given_rows("pages")])
-    assert in_order(row[:5] for row in queries.web_archive(spark, data_dir()).collect()) == in_order(
-        row[:5] for row in expected
-    )
