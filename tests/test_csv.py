@@ -23,6 +23,11 @@ def parse(spark, header, texts, layout):
     return by_key(exports.parse_records(records_from_table(records), layout), "record_text")
 
 
+def splits_of(size):
+    """Settings under which files are cut this finely, and a task takes several of the splits."""
+    return {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.maxPartitionNum": 12}
+
+
 def assert_read_as(spark, column, expected, layout=STANDARD_FORMAT.payments):
     rows = parse(spark, column.upper(), expected, layout)
     assert {text: REJECTED if row.reject_reason else row[column] for text, row in rows.items()} == expected
@@ -139,14 +144,14 @@ def test_records_that_span_lines_survive_file_splits(spark, tmp_path, addresses)
     csv.writer(text).writerows([("COMPANY_ID", "ADDRESS", "COMPANY_TYPE"), *rows])
     (tmp_path / "accounts.csv").write_bytes(text.getvalue().encode())
 
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 311}):
+    with configured(spark, splits_of(311)):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
         parsed = exports.parse_records(read_records(spark, str(tmp_path)), STANDARD_FORMAT.accounts)
         assert_same_rows(parsed.select("company_id", "address", "company_type"), rows)
 
 
 def read_at_split_size(spark, folder, size, multiline=True):
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": size}):
+    with configured(spark, splits_of(size)):
         parsed = exports.parse_records(read_records(spark, str(folder), multiline), STANDARD_FORMAT.accounts)
         return parsed.select("file_name", "record_text", "reject_reason").collect()
 
