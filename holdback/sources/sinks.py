@@ -6,8 +6,6 @@ complete. A rerun replaces an output that has its marker, and refuses to write o
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -64,14 +62,18 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_labelled_csv(rows: DataFrame, labels: Sequence[str], path: str) -> None:
     """Write CSV files to the path of a ``job_output`` under any header, even one whose names differ only in case."""
-    header = io.StringIO()
-    csv.writer(header).writerow(labels)
-    header = F.lit(header.getvalue().removesuffix("\r\n"))
+    spark, header = rows.sparkSession, F.lit(list(labels))
+
+    def write(records: DataFrame) -> None:
+        fields = records.selectExpr(*[f"record[{place}]" for place in range(len(labels))])
+        fields.write.options(**_CSV_OPTIONS, maxRecordsPerFile=0).csv(path, "overwrite", header=False)
+
+    texts = rows.select(F.array(*[F.col(name).cast("string") for name in rows.columns]).alias("record"))
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    lines = rows.select(F.concat_ws("\n", F.when(opens_file, header), F.to_csv(F.struct("*"), _CSV_OPTIONS)))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
-    if rows.sparkSession.read.text(path).isEmpty():
-        rows.sparkSession.range(1, numPartitions=1).select(header).write.mode("overwrite").text(path)
+    records = F.when(opens_file, F.array(header, "record")).otherwise(F.array("record"))
+    write(texts.select(records.alias("records")).select(F.explode("records").alias("record")))
+    if spark.read.text(path).isEmpty():
+        write(spark.range(1, numPartitions=1).select(header.alias("record")))
 
 
 def read_labelled_csv(spark: SparkSession, path: str, width: int) -> tuple[list[str], DataFrame]:
