@@ -56,7 +56,9 @@ class WebArchive:
         page whose response holds it.
         """
         places = captures.select("filename", "offset", "length")
-        places = places.repartition("filename", F.floor(F.col("offset") / _STRETCH_BYTES))
+        # A row stands for a whole record, so the number of tasks must not follow from the size of the rows.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        places = places.repartition(tasks, "filename", F.floor(F.col("offset") / _STRETCH_BYTES))
         return _map_rows(places.sortWithinPartitions("filename", "offset"), partial(_read, self.folder), _RECORDS)
 
 
