@@ -32,7 +32,7 @@ _SEQUENCES = (
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _ID = np.dtype("<u4")
 _PARTITION_SHIFT = 32
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
