@@ -59,12 +59,14 @@ def assign_shards(
     size = F.greatest((text_size() if size is None else size).cast("bigint"), F.lit(1))
     edges = store(_both_ways(links), "edges")
     degrees = store(edges.groupBy("doc_id").agg(F.count("*").alias("degree")), "degrees")
-    rows = docs.select(F.col("doc_id").cast("bigint"), size.alias("size"), F.struct("*").alias("row"))
-    rows = store(rows.join(degrees, "doc_id", "left").withColumn("tie", F.monotonically_increasing_id()), "rows")
+    # Only ids and sizes take part in the steps. The rest of each row waits under its number.
+    whole = docs.select(F.col("doc_id").cast("bigint"), size.alias("size"), F.struct("*").alias("row"))
+    whole = store(whole.withColumn("number", F.monotonically_increasing_id()), "rows")
+    rows = store(whole.drop("row").join(degrees, "doc_id", "left"), "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
 
     linked, loose = rows.where(F.isnotnull("degree")), rows.where(F.isnull("degree"))
-    nodes = linked.groupBy("doc_id", "degree").agg(F.sum("size").alias("size"), F.min("tie").alias("tie"))
+    nodes = linked.groupBy("doc_id", "degree").agg(F.sum("size").alias("size"), F.min("number").alias("number"))
     linked_size = linked.agg(F.sum("size")).first()[0] or 0
     placement = store(_fill(nodes, level_up([0] * settings.shards, linked_size)), "placement")
     capacity = math.ceil(total / settings.shards * (1 + settings.imbalance))
@@ -72,9 +74,10 @@ def assign_shards(
 
     rooms = level_up(_loads(placement, settings.shards), total - linked_size)
     placed = linked.join(placement.select("doc_id", "shard"), "doc_id").unionByName(_fill(loose, rooms))
-    counted = _running_sum(placed.withColumn("one", F.lit(1)), ["shard"], ["doc_id", "tie"], "one")
+    counted = _running_sum(placed.withColumn("one", F.lit(1)), ["shard"], ["doc_id", "number"], "one")
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
-    return counted.select(*own, "shard", (F.col("running_one") - 1).alias("slot"))
+    places = counted.select("number", "shard", (F.col("running_one") - 1).alias("slot"))
+    return whole.join(places, "number").select(*own, "shard", "slot")
 
 
 def level_up(loads: Sequence[int], amount: int) -> list[float]:
@@ -154,7 +157,7 @@ def _granted(requests: DataFrame, demand: dict, quotas: dict) -> DataFrame:
 
 def _fill(rows: DataFrame, rooms: Sequence[float]) -> DataFrame:
     """Lay the rows end to end in a scattered order, and give each the ``shard`` in whose room its middle lies."""
-    laid = _running_sum(rows, [], [F.xxhash64("doc_id"), "tie"], "size")
+    laid = _running_sum(rows, [], [F.xxhash64("doc_id"), "number"], "size")
     middle = F.col("running_size") - F.col("size") / 2
     shard = F.size(F.filter(literal_array(accumulate(rooms[:-1]), "double"), lambda end: end <= middle))
     return laid.select(*rows.columns, shard.alias("shard"))
