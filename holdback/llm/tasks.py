@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdback.llm.shared_files import write_file
@@ -19,6 +19,9 @@ from holdback.sources.scratch import scratch_folder, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def documents_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id`` as a bigint and ``text`` without nulls, followed by the ``more`` columns."""
@@ -32,19 +35,19 @@ def text_or_empty(name: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through ``function``."""
-    _ship_library(rows)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema: str) -> DataFrame:
     """Turn each group, which the caller keeps bounded, from one Arrow table into another."""
-    _ship_library(rows)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
 def batch_column(rows: DataFrame, function: Callable[..., pa.Array], result_type: str, *inputs: Column) -> Column:
     """A column of ``rows`` that ``function`` computes from Arrow arrays of the inputs."""
-    _ship_library(rows)
+    _prepare(rows.sparkSession)
     return F.arrow_udf(lambda *arrays: function(*arrays), result_type)(*inputs)
 
 
@@ -62,8 +65,11 @@ def store_at(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _ship_library(rows: DataFrame) -> None:
-    _add_sources(rows.sparkSession.sparkContext, shared_folder(rows.sparkSession))
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has chosen a size, keep batches small: texts make wide rows."""
+    _add_sources(spark.sparkContext, shared_folder(spark))
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 @cache
