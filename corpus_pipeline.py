@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so a lost
-executor costs at most part of one stage.
+executor costs at most part of one stage. A stage's table is removed once the next one is complete.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from holdback.llm.quality import calibrate
 from holdback.llm.queries import piece_listing
 from holdback.llm.secret_scan import REDACTED, redact_secrets
 from holdback.llm.tables import read_table
-from holdback.llm.tasks import store
+from holdback.llm.tasks import store_at
+from holdback.sources.files import Folder, child
+from holdback.sources.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``, and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), Folder(spark, scratch_folder(spark, "pipeline"))
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        table = results.reserve(name)
+        docs = store_at(stage(spark, docs, sf_dir), child(results.path, table))
+        results.discard_own(keep={table})
     return docs
