@@ -130,5 +130,7 @@ class _Exchange:
             # A shard that nobody asks still has to be written.
             every_shard = self._spark.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
             requests = requests.unionByName(every_shard, allowMissingColumns=True)
-        dealt = requests.withColumn("copy", F.pmod(F.xxhash64("segment"), self._copies))
-        return map_groups(dealt, ["shard", "copy"], partial(answer, self._training), schema)
+        # Hashing would give some tasks several shards and others none.
+        task = (F.col("shard") * self._copies + F.pmod(F.xxhash64("segment"), self._copies)).cast("int")
+        dealt = requests.withColumn("task", task).repartitionById(shards * self._copies, "task")
+        return map_groups(dealt, ["task"], partial(answer, self._training), schema)
