@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdback.llm.sieve import sifted
 from holdback.llm.tasks import documents_of, text_or_empty
 from holdback.operators.skew import lookup_join, lookup_joiner
 from holdback.sources.scratch import materialize
@@ -32,7 +33,6 @@ UNIT_FORMS = "mm cm km inch inches foot feet ft mph mg kg oz lb lbs ml usd eur".
 _GAP = r"[^\p{L}\p{N}\p{M}](?:[^\p{L}\p{N}\p{M}]+|(?<! )(?!(?<=\d[.,])\d))"
 _CAPITALISED_WORD = r" \p{Lu}\p{Ll}[^ ]*"
 _NUMERAL = r" \d[^ ]*"
-_SIEVE_WORDS = 1 << 20
 _PAIR = ["doc_id", "text_digest", "item_id", "item_hash", "item_words"]
 
 
@@ -96,7 +96,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     texts = with_template(documents_of(docs, _digest(text_or_empty())))
     theirs = _windows(texts, rule.window).select("doc_id", "text_digest", "key", "position", "words")
     items = materialize(_item_windows(benchmark, rule.window))
-    occurrences = _occurrences(lookup_joiner(items, "key")(_sifted(theirs, items)))
+    occurrences = _occurrences(lookup_joiner(items, "key")(sifted(theirs, items, F.col("key"))))
 
     consistent = F.col("conflicts") <= rule.max_conflicts
     trusted = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
@@ -134,18 +134,6 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return renamed.drop("word").distinct()
 
 
-def _sifted(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows whose key passes a Bloom filter of the items' keys, which has at most ``_SIEVE_WORDS`` rows.
-
-    If the items are too many to broadcast, it is these few windows that have to be shuffled, not the corpus's.
-    """
-    word = F.col("key").bitwiseAND(_SIEVE_WORDS - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {place}) & 63))" for place in (40, 48, 56)))
-    sieve = items.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
-    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
-    return windows.join(F.broadcast(sieve), passes, "left_semi")
-
-
 def _occurrences(hits: DataFrame) -> DataFrame:
     """Gather the windows that lay an item at the same place of a document. No group outgrows its item."""
     aligned = hits.select(
