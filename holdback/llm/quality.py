@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdback.llm.binomial import upper_bound
+from holdback.llm.sieve import sifted
 from holdback.llm.tasks import Batches, map_batches, store, text_or_empty
 from holdback.llm.text_signals import SIGNALS, text_signals
 from holdback.operators.skew import lookup_join
@@ -92,7 +93,9 @@ def calibrate(docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit()
     """
     verdicts = labels.select(F.col("doc_id").cast("bigint"), (F.col("quality").cast("int") == 1).alias("good"))
     verdicts = verdicts.dropna().groupBy("doc_id").agg(F.max("good").alias("good"))
-    examples = _measured(docs, limit.strata).drop("row").join(verdicts, "doc_id").distinct()
+    # Texts without a label need not be measured, and those with one are measured before they would be shuffled.
+    labelled = sifted(docs, verdicts, F.xxhash64(F.col("doc_id").cast("bigint")))
+    examples = _measured(labelled, limit.strata).drop("row").join(verdicts, "doc_id").distinct()
     examples = store(examples, "labelled").where(~F.col("base_failed"))
 
     tuning = F.pmod(F.xxhash64("doc_id"), _TUNING_ONE_IN) == 0
