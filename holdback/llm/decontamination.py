@@ -4,18 +4,22 @@ Both sides become templates: lower-case words without punctuation, in which thos
 placeholders. Windows of the templates are hash-joined. The windows that one occurrence of an item matches must
 then fill its slots consistently: one name or unit of the item stands for one of the document throughout, and the
 other way round. Everything runs as DataFrame operations.
+
+Items often share a stock phrase, which would pair every document that has it with all of them. So the most widely
+shared windows of an item, as far as they are too few to make a leak, are only looked for in the documents that match
+one of its others. This is prefix filtering, and it loses no leak.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdback.llm.sieve import sifted
-from holdback.llm.tasks import documents_of, text_or_empty
-from holdback.operators.skew import lookup_join, lookup_joiner
+from holdback.llm.tasks import documents_of, store, text_or_empty
+from holdback.operators.skew import lookup_join, lookup_joiner, null_safe_join
 from holdback.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -33,7 +37,9 @@ UNIT_FORMS = "mm cm km inch inches foot feet ft mph mg kg oz lb lbs ml usd eur".
 _GAP = r"[^\p{L}\p{N}\p{M}](?:[^\p{L}\p{N}\p{M}]+|(?<! )(?!(?<=\d[.,])\d))"
 _CAPITALISED_WORD = r" \p{Lu}\p{Ll}[^ ]*"
 _NUMERAL = r" \d[^ ]*"
-_PAIR = ["doc_id", "text_digest", "item_id", "item_hash", "item_words"]
+_DOCUMENT = ["doc_id", "text_digest"]
+_ITEM_TEXT = ["item_hash", "item_words"]
+_PAIR = [*_DOCUMENT, "item_id", *_ITEM_TEXT]
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,10 @@ class LeakRule:
         if self.window < 1:
             raise ValueError("window must be positive")
 
+    def is_met(self, matched_words: Column, item_words: Column) -> Column:
+        """Whether so many matched words of an item make a leak."""
+        return (matched_words >= self.min_words) | (matched_words / item_words >= self.min_share)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and each ``benchmark`` item (``item_id``, ``text``) that it holds.
@@ -94,9 +104,10 @@ def _digest(text: Column) -> Column:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     texts = with_template(documents_of(docs, _digest(text_or_empty())))
-    theirs = _windows(texts, rule.window).select("doc_id", "text_digest", "key", "position", "words")
+    theirs = _windows(texts, rule.window).select(*_DOCUMENT, "key", "position", "words")
     items = materialize(_item_windows(benchmark, rule.window))
-    occurrences = _occurrences(lookup_joiner(items, "key")(sifted(theirs, items, F.col("key"))))
+    theirs = store(sifted(theirs, items, F.col("key")), "windows")
+    occurrences = _occurrences(_hits(theirs, materialize(_with_leads(items, rule))))
 
     consistent = F.col("conflicts") <= rule.max_conflicts
     trusted = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
@@ -106,7 +117,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         F.size(F.collect_set(F.when(F.col("changed"), F.col("place")))).cast("bigint").alias("changed_slots"),
     )
     pairs = pairs.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
-    leaks = pairs.where((F.col("matched_words") >= rule.min_words) | (F.col("coverage") >= rule.min_share))
+    leaks = pairs.where(rule.is_met(F.col("matched_words"), F.col("item_words")))
     return leaks.select("doc_id", "text_digest", "item_id", "matched_words", "coverage", "changed_slots")
 
 
@@ -134,6 +145,25 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return renamed.drop("word").distinct()
 
 
+def _with_leads(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Say of each window whether it ``leads``. The others are more widely shared, and together cover too few words."""
+    items = items.join(items.groupBy("key").agg(F.count_distinct("item_hash").alias("sharers")), "key")
+    place = F.explode(F.sequence("item_position", F.col("item_position") + rule.window - 1))
+    places = items.withColumn("place", place).groupBy(*_ITEM_TEXT, "place").agg(F.max("sharers").alias("sharers"))
+    covered = F.row_number().over(Window.partitionBy(*_ITEM_TEXT).orderBy(F.desc("sharers")))
+    enough = places.withColumn("covered", covered).where(rule.is_met(F.col("covered"), F.col("item_words")))
+    limits = enough.groupBy(*_ITEM_TEXT).agg(F.max("sharers").alias("limit"))
+    return items.join(limits, _ITEM_TEXT).withColumn("leads", F.col("sharers") <= F.col("limit"))
+
+
+def _hits(theirs: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of equal windows, for each document and item that have a leading one in common."""
+    leading = lookup_joiner(items.where("leads"), "key")(theirs)
+    suspects = leading.select(*_DOCUMENT, "item_hash").distinct()
+    sought = lookup_joiner(items.where("NOT leads"), "item_hash")(suspects)
+    return leading.unionByName(null_safe_join(theirs, sought, [*_DOCUMENT, "key"], "inner"))
+
+
 def _occurrences(hits: DataFrame) -> DataFrame:
     """Gather the windows that lay an item at the same place of a document. No group outgrows its item."""
     aligned = hits.select(

@@ -1,7 +1,9 @@
+import random
+
 import pytest
 
-from holdback.llm import queries
-from holdback.llm.decontamination import drop_leaks, find_leaks, with_template
+from holdback.llm import decontamination, queries
+from holdback.llm.decontamination import LeakRule, drop_leaks, find_leaks, with_template
 from holdback.sources.small import small_table
 from tests.llm.support import corpus, data_dir, given_rows, in_order, odd_rows, prose
 from tests.support import configured, physical_plan
@@ -64,6 +66,45 @@ def test_only_rows_that_leak_themselves_are_dropped(spark):
     assert not any(name in physical_plan(leaks) for name in ("Python", "Arrow"))
 
 
+def matched_words(text, item, width):
+    words, item_words = text.split(), item.split()
+    windows = {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+    starts = [at for at in range(len(item_words) - width + 1) if tuple(item_words[at : at + width]) in windows]
+    return len({at + step for at in starts for step in range(width)})
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(window=3, min_words=20, min_share=0.6)])
+def test_items_made_of_shared_phrases_match_brute_force(spark, rule):
+    draw = random.Random(0)
+    phrases = [prose(seed, draw.randint(3, 15)) for seed in range(30)]
+
+    def made_up(most_phrases):
+        return " ".join(draw.choices(phrases, [1 / rank for rank in range(1, 31)], k=draw.randint(1, most_phrases)))
+
+    items = [(item_id, made_up(4)) for item_id in [None, *range(60)]]
+    docs = [(doc_id, made_up(6)) for doc_id in [None, *range(80)]]
+    expected = [
+        (doc_id, item_id, matched)
+        for doc_id, text in docs
+        for item_id, item in items
+        if (matched := matched_words(text, item, rule.window)) >= rule.min_words
+        or matched / len(item.split()) >= rule.min_share
+    ]
+    leaks = find_leaks(corpus(spark, docs), benchmark_of(spark, items), rule)
+    assert expected and in_order(row[:3] for row in leaks.collect()) == in_order(expected)
+
+
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    stock = "which of the following statements is most likely to be true"
+    items = [(item_id, f"{stock} q{item_id} {prose(item_id, 4)}") for item_id in range(200)]
+    docs = [(doc_id, f"{prose(doc_id, 20)} {stock}") for doc_id in range(200)]
+    hits, gather = [], decontamination._occurrences
+    monkeypatch.setattr(decontamination, "_occurrences", lambda rows: hits.append(rows.count()) or gather(rows))
+    leaks = find_leaks(corpus(spark, [*docs, (200, items[7][1])]), benchmark_of(spark, items))
+    assert [tuple(row) for row in leaks.collect()] == [(200, 7, 16, 1.0, 0)]
+    assert hits == [11]
+
+
 def test_empty_tables(spark):
     assert drop_leaks(corpus(spark, [(1, WALK)]), benchmark_of(spark, [])).count() == 1
     assert find_leaks(corpus(spark, []), benchmark_of(spark)).collect() == []
