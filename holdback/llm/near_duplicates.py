@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from holdback.llm.components import connected_components
 from holdback.llm.minhash import MinHash
+from holdback.llm.sieve import sifted
 from holdback.llm.tasks import Batches, documents_of, map_batches, store
 from holdback.llm.text import text_blocks
 from holdback.llm.tiles import size_groups, spanning_links
@@ -91,8 +92,11 @@ def _confirmed_links(
     ids = neighbourhoods.select(F.col("root").alias("group"), F.explode(F.array("doc_id", "root")).alias("doc_id"))
     weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0)) / block_documents
     sketched = representatives.select("doc_id", "fingerprint", "signature", F.least(weight, F.lit(1.0)).alias("weight"))
-    members = size_groups(store(ids.dropDuplicates(["doc_id"]).join(sketched, "doc_id"), "neighbours"))
+    neighbours = store(ids.dropDuplicates(["doc_id"]).join(sketched, "doc_id"), "neighbours")
+    members = size_groups(neighbours)
     schema = f"{members.schema.toDDL()}, shingles binary"
+    # If the members are too many to broadcast, the texts of all other documents still stay out of the shuffle.
+    texts = sifted(texts, neighbours, F.xxhash64("doc_id"))
     with_texts = lookup_join(texts, members, "doc_id").select(*members.columns, "text")
     with_sets = map_batches(with_texts, partial(_with_shingles, minhash), schema)
     return spanning_links(with_sets.dropDuplicates(["doc_id", "fingerprint"]), partial(_exact_test, minhash))

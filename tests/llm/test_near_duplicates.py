@@ -10,6 +10,7 @@ from holdback.llm.minhash import MinHash
 from holdback.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from holdback.sources.small import small_table
 from tests.llm.support import corpus, data_dir, given_rows, in_order, odd_rows, prose, words_of
+from tests.support import configured
 
 
 def shingles(text):
@@ -71,6 +72,12 @@ def test_groups_equal_those_of_all_pairs(spark, block_documents):
     assert in_order(found.collect()) == in_order(by_all_pairs(rows))
 
 
+def test_candidates_that_are_too_many_to_broadcast_give_the_same_groups(spark):
+    rows = list(enumerate([*(edited(prose(seed % 5, 200), 2, seed) for seed in range(20)), *map(prose, range(10, 60))]))
+    with configured(spark, {"spark.holdback.maxBroadcastBytes": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert in_order(find_near_duplicates(corpus(spark, rows)).collect()) == in_order(by_all_pairs(rows))
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (30, edited(prose(3), 1, 0)), (31, edited(prose(1), 1, 0)), (None, prose(6))]
     joins = {23: 22, 30: 21, 31: 20}
