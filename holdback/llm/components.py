@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdback.llm.tasks import map_groups, store
 from holdback.llm.text import factorize
+from holdback.operators.skew import balanced_join
 
 LINKS_PER_TASK = 1_000_000
 
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         size, children = _sizes(forest)
     while True:
         parents = forest.select(F.col("doc_id").alias("root"), F.col("root").alias("above"))
-        jumped = store(forest.join(parents, "root", "left"), "links")
+        jumped = store(balanced_join(forest, parents, "root", "left"), "links")
         forest = jumped.select("doc_id", F.coalesce("above", "root").alias("root"))
         if jumped.dropna().isEmpty():
             return forest

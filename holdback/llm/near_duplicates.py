@@ -5,6 +5,8 @@
    pairs that may reach the similarity form neighbourhoods.
 3. A second scan fetches the full sets of those documents only. Within each neighbourhood, links are confirmed on
    them, and the confirmed links give the components.
+4. Boilerplate can crowd a band bucket or a neighbourhood with documents that are not alike. These are not compared
+   each with each, but regrouped by their rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -20,16 +22,19 @@ from pyspark.sql import functions as F
 
 from holdback.llm.components import connected_components
 from holdback.llm.minhash import MinHash
+from holdback.llm.rare_shingles import rare_shingle_groups
 from holdback.llm.sieve import sifted
 from holdback.llm.tasks import Batches, documents_of, map_batches, store
 from holdback.llm.text import text_blocks
-from holdback.llm.tiles import size_groups, spanning_links
-from holdback.operators.skew import lookup_join
+from holdback.llm.tiles import Linking, size_groups, spanning_links
+from holdback.operators.skew import balanced_join, lookup_join, lookup_joiner
 
 BLOCK_DOCUMENTS = 512
 
 # A document with more shingles than this takes the room of several in a block of full sets.
 _SHINGLES_PER_PLACE = 2048
+# Every block of unlike members costs one more copy of their group. Beyond this many, regrouping is cheaper.
+_MAX_LOOSE_BLOCKS = 8
 _SKETCHES = "doc_id bigint, n_shingles bigint, fingerprint binary, signature binary, bands array<bigint>"
 
 
@@ -50,13 +55,11 @@ def find_near_duplicates(
     representatives = linkable.join(classes, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id", "fingerprint"])
     representatives = store(representatives, "representatives")
 
-    neighbourhoods = connected_components(_plausible_links(representatives, minhash, block_documents))
-    confirmed = _confirmed_links(texts, representatives, neighbourhoods, minhash, block_documents)
-    components = classes.join(connected_components(confirmed), "doc_id", "left")
+    components = classes.join(_components(texts, representatives, minhash, block_documents), "doc_id", "left")
     components = components.select("fingerprint", F.coalesce("root", "doc_id").alias("component_id"))
 
     component = F.coalesce("component_id", "doc_id")
-    return sketches.join(components, "fingerprint", "left").select(
+    return balanced_join(sketches, components, "fingerprint", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -79,27 +82,45 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return staying.select("row.*")
 
 
-def _plausible_links(representatives: DataFrame, minhash: MinHash, block_documents: int) -> DataFrame:
+def _components(texts: DataFrame, representatives: DataFrame, minhash: MinHash, block_documents: int) -> DataFrame:
+    """Each representative that reaches a smaller one by confirmed links, with the smallest as its ``root``."""
+    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0)) / block_documents
+    sketched = representatives.drop("bands").withColumn("weight", F.least(weight, F.lit(1.0)))
+    plausible = _plausible_links(representatives, minhash, block_documents)
+    confirmed = _confirmed_links(texts, sketched, connected_components(plausible.links), minhash)
+    forest = connected_components(confirmed.links)
+
+    crowded = store(plausible.crowded.union(confirmed.crowded).distinct(), "crowded")
+    if crowded.isEmpty():
+        return forest
+    crowded = crowded.join(forest, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("component"))
+    crowded = store(crowded.join(sketched, "doc_id"), "crowded")
+    groups = rare_shingle_groups(_with_sets(texts, crowded, minhash), minhash.percent)
+    rest = spanning_links(size_groups(groups), partial(_exact_test, minhash))
+    return connected_components(forest.unionByName(rest.links))
+
+
+def _plausible_links(representatives: DataFrame, minhash: MinHash, block_documents: int) -> Linking:
     buckets = representatives.select(F.explode("bands").alias("group"), "doc_id")
     members = size_groups(buckets.withColumn("weight", F.lit(1 / block_documents)))
     signed = members.join(representatives.select("doc_id", "signature"), "doc_id")
-    return spanning_links(signed, partial(_estimate_test, minhash))
+    return spanning_links(signed, partial(_estimate_test, minhash), _MAX_LOOSE_BLOCKS)
 
 
-def _confirmed_links(
-    texts: DataFrame, representatives: DataFrame, neighbourhoods: DataFrame, minhash: MinHash, block_documents: int
-) -> DataFrame:
+def _confirmed_links(texts: DataFrame, sketched: DataFrame, neighbourhoods: DataFrame, minhash: MinHash) -> Linking:
     ids = neighbourhoods.select(F.col("root").alias("group"), F.explode(F.array("doc_id", "root")).alias("doc_id"))
-    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0)) / block_documents
-    sketched = representatives.select("doc_id", "fingerprint", "signature", F.least(weight, F.lit(1.0)).alias("weight"))
     neighbours = store(ids.dropDuplicates(["doc_id"]).join(sketched, "doc_id"), "neighbours")
-    members = size_groups(neighbours)
-    schema = f"{members.schema.toDDL()}, shingles binary"
+    members = store(size_groups(neighbours), "neighbours")
+    return spanning_links(_with_sets(texts, members, minhash), partial(_exact_test, minhash), _MAX_LOOSE_BLOCKS)
+
+
+def _with_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """A stored table of representatives, each with its ``shingles``."""
     # If the members are too many to broadcast, the texts of all other documents still stay out of the shuffle.
-    texts = sifted(texts, neighbours, F.xxhash64("doc_id"))
-    with_texts = lookup_join(texts, members, "doc_id").select(*members.columns, "text")
-    with_sets = map_batches(with_texts, partial(_with_shingles, minhash), schema)
-    return spanning_links(with_sets.dropDuplicates(["doc_id", "fingerprint"]), partial(_exact_test, minhash))
+    texts = sifted(texts, members, F.xxhash64("doc_id"))
+    with_texts = lookup_joiner(members, "doc_id")(texts).select(*members.columns, "text")
+    with_sets = map_batches(with_texts, partial(_with_shingles, minhash), f"{members.schema.toDDL()}, shingles binary")
+    return with_sets.dropDuplicates(["doc_id", "fingerprint"])
 
 
 def _fingerprints(sets: list[np.ndarray]) -> list[bytes]:

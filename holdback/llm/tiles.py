@@ -3,14 +3,17 @@
 A group is cut into blocks, and each block meets the group's smallest id in a tile. That settles a small group, and
 connects most of a large group of near copies at linear cost. Only the members that did not reach the smallest id
 then meet every other block. A tile returns a spanning forest and skips the pairs that are connected already, so
-the links are few, yet they have the components that testing every pair would give.
+the links are few, yet they have the components that testing every pair would give. That second meeting grows with
+the square of a group of unlike members, so a caller with a better way for those can have them handed back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from holdback.llm.components import unite
 from holdback.llm.tasks import Batches, map_batches, store
 from holdback.llm.text import run_starts
+from holdback.operators.skew import balanced_join
 
 # Given some rows, a test of pairs of positions among them.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -27,6 +31,13 @@ PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndar
 _BOOKKEEPING = ("weight", "blocks", "pivot")
 
 
+class Linking(NamedTuple):
+    """``links`` (``doc_id``, ``root``), and the ``doc_id`` of each member of a group too ``crowded`` to finish."""
+
+    links: DataFrame
+    crowded: DataFrame
+
+
 def size_groups(members: DataFrame) -> DataFrame:
     """The members (``group``, ``doc_id``, ``weight``) of groups with several, ready for ``spanning_links``.
 
@@ -35,13 +46,14 @@ def size_groups(members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(
         F.ceil(F.sum("weight")).alias("blocks"), F.min("doc_id").alias("pivot"), F.count("*").alias("members")
     )
-    return members.join(store(groups.where("members > 1").drop("members"), "groups"), "group")
+    return balanced_join(members, store(groups.where("members > 1").drop("members"), "groups"), "group")
 
 
-def spanning_links(members: DataFrame, alike: PairTest) -> DataFrame:
-    """Links (``doc_id``, ``root``) that connect whatever pairs within a group ``alike`` would connect.
+def spanning_links(members: DataFrame, alike: PairTest, max_loose_blocks: float = math.inf) -> Linking:
+    """Links that connect whatever pairs within a group ``alike`` would connect.
 
-    ``members`` comes from ``size_groups``, with any further columns that the test needs.
+    ``members`` comes from ``size_groups``, with any further columns that the test needs. A group is left
+    unfinished if the members that did not reach its smallest id fill more than ``max_loose_blocks``.
     """
     members = store(members, "members")
     is_pivot = F.col("doc_id") == F.col("pivot")
@@ -50,7 +62,7 @@ def spanning_links(members: DataFrame, alike: PairTest) -> DataFrame:
     first = store(_link_tiles(dealt, F.xxhash64("group", "block"), members.columns, alike), "links")
     large = members.where("blocks > 1")
     if large.isEmpty():
-        return first.drop("group")
+        return Linking(first.drop("group"), large.select("doc_id"))
 
     reached = first.groupBy("group", "doc_id").agg(F.min("root").alias("root"))
     large = large.join(reached, ["group", "doc_id"], "left").withColumn("root", F.coalesce("root", "doc_id"))
@@ -59,9 +71,12 @@ def spanning_links(members: DataFrame, alike: PairTest) -> DataFrame:
     loose_blocks = large.where(loose).groupBy("group").agg(F.ceil(F.sum("weight")).alias("loose_blocks"))
     block = F.when(loose, _one_of("loose_blocks")).otherwise(F.col("loose_blocks") + _one_of("blocks"))
     partners = _below(F.col("loose_blocks") + F.when(loose, F.col("blocks")).otherwise(0))
-    dealt = large.join(store(loose_blocks, "groups"), "group").withColumn("partner", F.explode(partners))
+    unsettled = balanced_join(large, store(loose_blocks, "groups"), "group")
+    crowded = F.col("loose_blocks") > max_loose_blocks
+    dealt = unsettled.where(~crowded).withColumn("partner", F.explode(partners))
     tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
-    return first.unionByName(_link_tiles(dealt, tile, members.columns, alike)).drop("group")
+    links = first.unionByName(_link_tiles(dealt, tile, members.columns, alike))
+    return Linking(links.drop("group"), unsettled.where(crowded).select("doc_id"))
 
 
 def _one_of(blocks: str) -> Column:

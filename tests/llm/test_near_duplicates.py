@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -8,9 +9,10 @@ from holdback.llm import queries
 from holdback.llm.components import connected_components
 from holdback.llm.minhash import MinHash
 from holdback.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from holdback.llm.rare_shingles import rare_shingle_groups
 from holdback.sources.small import small_table
 from tests.llm.support import corpus, data_dir, given_rows, in_order, odd_rows, prose, words_of
-from tests.support import configured
+from tests.support import configured, physical_plan
 
 
 def shingles(text):
@@ -36,6 +38,15 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
+def pairs_that_meet(spark, sets, components):
+    rows = [(i, components[i], len(own), np.array(sorted(own), np.int64).tobytes()) for i, own in enumerate(sets)]
+    table = small_table(spark, rows, "doc_id bigint, component bigint, n_shingles bigint, shingles binary")
+    groups = defaultdict(list)
+    for row in rare_shingle_groups(table, 75).collect():
+        groups[row.group].append(row.doc_id)
+    return [pair for members in groups.values() for pair in combinations(sorted(members), 2)]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 @pytest.mark.parametrize("shared", [0, 100, 150, 200])
 def test_estimates_are_corrected_for_chance(bits, shared):
@@ -78,6 +89,36 @@ def test_candidates_that_are_too_many_to_broadcast_give_the_same_groups(spark):
         assert in_order(find_near_duplicates(corpus(spark, rows)).collect()) == in_order(by_all_pairs(rows))
 
 
+def test_all_similar_sets_share_a_rare_shingle(spark):
+    draw = random.Random(0)
+    sets = [set(draw.sample(range(-7, 7), draw.randint(1, 12))) for _ in range(150)]
+    pairs = combinations(range(150), 2)
+    similar = {(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert similar and similar <= set(pairs_that_meet(spark, sets, range(150)))
+
+
+def test_boilerplate_and_known_links_bring_no_sets_together(spark):
+    sets = [{*range(80), *range(100 * page, 100 * page + 20)} for page in range(1, 201)]
+    assert pairs_that_meet(spark, [*sets, sets[3] | {-1}, sets[4] | {-2}], [*range(201), 4]) == [(3, 200)]
+
+
+def test_pages_crowded_by_boilerplate_have_the_groups_of_all_pairs(spark):
+    pages = [f"{prose(1, 100)} {prose(seed, 12 + seed % 40)}" for seed in range(100, 260)]
+    texts = [*pages, *(edited(page, 1 + seed % 4, seed) for seed, page in enumerate(pages[:60]))]
+    rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts, strict=True))
+    found = find_near_duplicates(corpus(spark, rows), block_documents=2)
+    assert in_order(found.collect()) == in_order(by_all_pairs(rows))
+
+
+def test_hot_groups_of_copies_are_salted_without_changing_the_result(spark):
+    texts = [prose(1)] * 40 + [edited(prose(2), 1, seed) for seed in range(40)] + [prose(seed) for seed in range(3, 43)]
+    rows = list(enumerate([*texts, *[None] * 20]))
+    with configured(spark, {"spark.holdback.hotKeyRows": "10"}):
+        found = find_near_duplicates(corpus(spark, rows), block_documents=16)
+    assert "_salt" in physical_plan(found)
+    assert in_order(found.collect()) == in_order(by_all_pairs(rows))
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (30, edited(prose(3), 1, 0)), (31, edited(prose(1), 1, 0)), (None, prose(6))]
     joins = {23: 22, 30: 21, 31: 20}
