@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from holdback.llm.tasks import store, text_or_empty
 from holdback.operators.ordered import range_sliced, running
+from holdback.operators.skew import balanced_join, hot_keys
 from holdback.sources.small import literal_array, small_table
 
 
@@ -43,7 +44,7 @@ def group_links(docs: DataFrame, key: Column) -> DataFrame:
     """Links (``doc_id``, ``neighbour``) from each document to the smallest id with the same non-null ``key``."""
     members = docs.select(F.col("doc_id").cast("bigint"), key.alias("key")).dropna()
     groups = members.groupBy("key").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("members"))
-    return members.join(store(groups.where("members > 1"), "groups"), "key").select("doc_id", "neighbour")
+    return balanced_join(members, store(groups.where("members > 1"), "groups"), "key").select("doc_id", "neighbour")
 
 
 def assign_shards(
@@ -70,7 +71,9 @@ def assign_shards(
     linked_size = linked.agg(F.sum("size")).first()[0] or 0
     placement = store(_fill(nodes, level_up([0] * settings.shards, linked_size)), "placement")
     capacity = math.ceil(total / settings.shards * (1 + settings.imbalance))
-    placement = _propagate(placement, store(_voters(edges, degrees), "voters"), capacity, settings)
+    # Every link runs both ways, so the same documents are hubs at either end.
+    hubs = hot_keys(edges, "doc_id")
+    placement = _propagate(placement, store(_voters(edges, degrees, hubs), "voters"), hubs, capacity, settings)
 
     rooms = level_up(_loads(placement, settings.shards), total - linked_size)
     placed = linked.join(placement.select("doc_id", "shard"), "doc_id").unionByName(_fill(loose, rooms))
@@ -109,19 +112,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("doc_id", "neighbour"), reverse))).distinct()
 
 
-def _voters(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+def _voters(edges: DataFrame, degrees: DataFrame, hubs: dict) -> DataFrame:
     """The neighbours that pull on each document. One with a single link follows and does not pull."""
     theirs = degrees.select(F.col("doc_id").alias("neighbour"), F.col("degree").alias("their_degree"))
     leads_a_pair = (F.col("degree") == 1) & (F.col("neighbour") < F.col("doc_id"))
-    pulling = edges.join(degrees, "doc_id").join(theirs, "neighbour").where((F.col("their_degree") > 1) | leads_a_pair)
-    return pulling.select("doc_id", "neighbour")
+    ends = balanced_join(balanced_join(edges, degrees, "doc_id", hot=hubs), theirs, "neighbour", hot=hubs)
+    return ends.where((F.col("their_degree") > 1) | leads_a_pair).select("doc_id", "neighbour")
 
 
-def _propagate(placement: DataFrame, voters: DataFrame, capacity: int, settings: ShardSettings) -> DataFrame:
+def _propagate(
+    placement: DataFrame, voters: DataFrame, hubs: dict, capacity: int, settings: ShardSettings
+) -> DataFrame:
     for steps_left in reversed(range(settings.steps)):
         # Neighbours that all moved at once would pass each other, so half of them wait. Followers have the last word.
         on_turn = (F.col("degree") == 1) | (F.lit(steps_left > 0) & (F.xxhash64("doc_id", F.lit(steps_left)) < 0))
-        requests = store(_requests(placement, voters).withColumn("on_turn", on_turn), "requests")
+        requests = store(_requests(placement, voters, hubs).withColumn("on_turn", on_turn), "requests")
         flows = requests.groupBy("shard", "target").agg(F.sum("size"), F.sum(F.when(F.col("on_turn"), F.col("size"))))
         flows = flows.collect()
         rooms = [capacity - load for load in _loads(placement, settings.shards)]
@@ -135,10 +140,11 @@ def _propagate(placement: DataFrame, voters: DataFrame, capacity: int, settings:
     return placement
 
 
-def _requests(placement: DataFrame, voters: DataFrame) -> DataFrame:
+def _requests(placement: DataFrame, voters: DataFrame, hubs: dict) -> DataFrame:
     """The documents with a ``target`` that holds ``gain`` more of their neighbours than their own shard."""
     theirs = placement.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
-    votes = voters.join(theirs, "neighbour").groupBy("doc_id", "target").agg(F.count("*").alias("votes"))
+    ballots = balanced_join(voters, theirs, "neighbour", hot=hubs)
+    votes = ballots.groupBy("doc_id", "target").agg(F.count("*").alias("votes"))
     at_home = F.max(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
     favourite = F.max_by("target", F.col("votes") + F.pmod(F.xxhash64("doc_id", "target"), 1 << 20) / (1 << 20))
     choices = votes.join(placement, "doc_id").groupBy("doc_id", "degree", "size", "shard")

@@ -2,12 +2,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from holdback.llm import queries
 from holdback.llm.sharding import ShardSettings, assign_shards, group_links, level_up, move_quotas
 from holdback.sources.small import small_table
 from tests.llm.support import corpus, data_dir, given_rows, in_order, odd_rows
+from tests.support import configured
 
 
 def links_of(spark, pairs):
@@ -42,9 +44,11 @@ def test_communities_are_brought_together_while_sizes_stay_even(spark):
     assert max(Counter(shard.values()).values()) <= 104
 
 
-def test_a_group_larger_than_a_shard_fills_one_and_spills_over(spark, many_slices):
+@pytest.mark.parametrize("hot_rows", [50, 100_000])
+def test_a_group_larger_than_a_shard_fills_one_and_spills_over(spark, many_slices, hot_rows):
     docs = corpus(spark, [(node, "same" if node < 200 else f"{node:04}") for node in range(400)])
-    rows = assign_shards(docs, group_links(docs, F.col("text")), ShardSettings(4, 0.0)).collect()
+    with configured(spark, {"spark.holdback.hotKeyRows": str(hot_rows)}):
+        rows = assign_shards(docs, group_links(docs, F.col("text")), ShardSettings(4, 0.0)).collect()
     assert Counter(row.shard for row in rows) == dict.fromkeys(range(4), 100)
     assert max(Counter(row.shard for row in rows if row.text == "same").values()) >= 97
     assert_gapless_slots(rows)
