@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so a lost
 executor costs at most part of one stage. A stage's table is removed once the next one is complete.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but the last pass
+further columns through, whatever their names.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from holdback.llm.near_duplicates import drop_near_duplicates
 from holdback.llm.packing import pack_sequences
 from holdback.llm.quality import calibrate
 from holdback.llm.queries import piece_listing
-from holdback.llm.secret_scan import REDACTED, redact_secrets
+from holdback.llm.secret_scan import redact_secrets
 from holdback.llm.tables import read_table
 from holdback.llm.tasks import store_at
 from holdback.sources.files import Folder, child
@@ -22,28 +25,42 @@ from holdback.sources.scratch import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, with cutoffs calibrated on the labelled ones among these documents."""
+    """Drop what the quality rules reject, with cutoffs calibrated on the labelled ones among these documents.
+
+    Null and empty texts go. Repeated rows are judged alike, and a null language is a stratum of its own.
+    """
     return calibrate(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies."""
+    """Keep the smallest id of each group of exact and near copies.
+
+    One row stays of those that share an id. Rows without an id stay, and texts without words are no copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or with other numbers, names or units."""
+    """Drop the documents that hold a benchmark item, verbatim or with other numbers, names or units.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out every secret, and bring ``n_chars`` of the redacted texts up to date. No document goes."""
-    length = F.when(F.col("text").contains(REDACTED), F.char_length("text")).otherwise(F.col("n_chars"))
-    return redact_secrets(docs).withColumn("n_chars", length)
+    """Blank out every secret, and bring ``n_chars`` of the redacted texts up to date. No document goes.
+
+    Rows without a secret are unchanged, also if their text is null or empty, and repeated rows stay repeated.
+    """
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1,024 tokens: one row per piece, with its ids and its place."""
+    """Pack the documents into sequences of 1,024 tokens: one row per piece, with its ids and its place.
+
+    Every row is packed, also if its id is null or repeated. A null or empty text is the end id alone.
+    """
     return piece_listing(pack_sequences(docs))
 
 

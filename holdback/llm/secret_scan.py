@@ -94,11 +94,19 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Tr
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: TrigramIndex | None = None
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = RULES,
+    index: TrigramIndex | None = None,
+    length_column: str | None = None,
 ) -> DataFrame:
-    """All rows, with ``REDACTED`` in ``text`` for each secret or run of touching secrets. Nothing else changes."""
-    rows = _scan(docs, rules, index, _redacted_texts, "string")
-    return rows.select(F.col("row").withField("text", F.coalesce("found", "row.text")).alias("row")).select("row.*")
+    """All rows, with ``REDACTED`` in ``text`` for each secret or run of touching secrets.
+
+    A redacted row's ``length_column``, if one is named, gets the new number of code points. Nothing else changes.
+    """
+    row = F.col("row").withField("text", F.coalesce("found", "row.text"))
+    if length_column:
+        row = row.withField(length_column, F.coalesce(F.char_length("found"), F.col("row")[length_column]))
+    return _scan(docs, rules, index, _redacted_texts, "string").select(row.alias("row")).select("row.*")
 
 
 def _scan(

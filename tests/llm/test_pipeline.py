@@ -1,11 +1,13 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdback.llm.tables import SCHEMAS
 from holdback.sources.small import small_table
-from tests.llm.support import library_tokenizer, prose
+from tests.llm.support import corpus, in_order, library_ids, library_tokenizer, odd_rows, prose
 
 
 def write_tables(spark, folder, **tables):
@@ -31,6 +33,39 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert texts == clean | {405: f"{prose(405)} password: [REDACTED]"}
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_rules", [(doc_id, text) for doc_id, text in odd_rows() if text in map(prose, range(1, 7))]),
+        ("near_duplicates", set(odd_rows()) - {(23, prose(4)), (21, min(prose(2), prose(3)))}),
+        ("decontamination", [row for row in odd_rows() if row[1] != prose(2)]),
+        ("secret_scan", odd_rows()),
+    ],
+)
+def test_filtering_stages_on_odd_rows_with_clashing_columns(spark, tmp_path, name, staying):
+    write_tables(spark, tmp_path, labels=[(None, 1, 0), (20, None, None)], benchmark=[(None, None), (1, prose(2, 30))])
+    clashing = {column: F.lit(1) for column in ("row", "found", "queries", "text_digest", "sieve_word", "good", "key")}
+    result = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, odd_rows()).withColumns(clashing), str(tmp_path))
+    expected = corpus(spark, staying).withColumns(clashing)
+    assert (result.dtypes, in_order(result.collect())) == (expected.dtypes, in_order(expected.collect()))
+
+
+def test_the_last_stage_packs_every_odd_row(spark, tmp_path):
+    packed, expected = Counter(), Counter()
+    for piece in corpus_pipeline.pack_into_sequences(spark, corpus(spark, odd_rows()), str(tmp_path)).collect():
+        packed[piece.doc_id] += piece.length
+    for doc_id, text in odd_rows():
+        expected[doc_id] += len(library_ids(text)) + 1
+    assert packed == expected
+
+
+def test_only_redacted_texts_get_a_new_length(spark, tmp_path):
+    # The password is made up for this test.
+    rows = [(1, "password=made-up-1234-5678", None, None, 99), (2, "was [REDACTED] before", None, None, 99)]
+    redacted = corpus_pipeline.redact_credentials(spark, corpus(spark, rows), str(tmp_path))
+    assert in_order(redacted.select("text", "n_chars").collect()) == [("password=[REDACTED]", 19), (rows[1][1], 99)]
+
+
 def test_stages_keep_the_columns_of_an_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, labels=[], benchmark=[])
     docs = small_table(spark, [], SCHEMAS["documents"])
