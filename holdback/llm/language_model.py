@@ -1,15 +1,17 @@
 """Training an n-gram language model on a corpus, and scoring documents with it.
 
 Tokens are a text's words with A-Z in lower case, then an end token. The model grows with the corpus, so it is never
-broadcast. It lies in shards, and each segment of the corpus exchanges messages with them twice:
+broadcast. It lies in shards, and each segment of the corpus exchanges messages with them three times:
 
 1. Its distinct words go to the vocabulary shards, which answer with an id and a count.
 2. Its distinct n-grams go to the trie shard of their first two words, which answers with probability codes. The
    n-grams of a heavy pair, which would swamp that shard, are spread by their third word.
+3. Its word ids go to the successor shards, which answer with the number of distinct words that follow each.
 
 Requests carry their counts in the training text. While training, a shard first builds its file from them, so the
 same messages both teach and score. A message packs all that one segment has for one shard, in a few bytes per entry,
-and a frequent word or n-gram costs one entry per segment.
+and a frequent word or n-gram costs one entry per segment. The trie shards read their requests twice: first to count
+their share of the successors of each word and heavy pair, and then to build the trie with the sums of all shares.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from holdback.llm import lm_tasks
 from holdback.llm.lm_messages import MESSAGES
 from holdback.llm.lm_tasks import LanguageModel
-from holdback.llm.tasks import documents_of, map_batches, map_groups, store
+from holdback.llm.tasks import documents_of, map_batches, map_groups, map_partitions, shuffled_once, store
 from holdback.sources.files import Folder
 from holdback.sources.scratch import scratch_folder
 
@@ -50,8 +52,8 @@ def train_and_score(
 
     The scores are those of ``score_documents``, with ``learnt`` added. Repeated rows count again, and with nothing
     to learn from every score is 0. N-grams of three or more words are stored from ``min_count`` on. The model gets
-    a trie shard for every ``shard_text_bytes`` of text, which changes no score. A pair of words is heavy if it
-    occurs ``heavy_pair_count`` times and also at one in ``MAX_HEAVY_PAIRS`` tokens.
+    a trie shard for every ``shard_text_bytes`` of text. A pair of words is heavy if it occurs ``heavy_pair_count``
+    times and also at one in ``MAX_HEAVY_PAIRS`` tokens. Neither setting changes any score.
     """
     target = Folder(docs.sparkSession, folder)
     if order < 2:
@@ -68,7 +70,7 @@ def train_and_score(
     model = replace(layout, tokens=tokens, words=kinds)
     heavy_count = max(heavy_pair_count, math.ceil(tokens / MAX_HEAVY_PAIRS))
     resolved = exchange.resolve(words, heavy_count)
-    pairs = resolved.dropna().groupBy("pair").agg(F.sum("count").alias("count"))
+    pairs = resolved.dropna().groupBy("pair", "word").agg(F.sum("count").alias("count"))
     model.save_heavy_pairs(pairs.where(F.col("count") >= heavy_count).toArrow())
 
     scores = store(exchange.scores(model, resolved), "scores")
@@ -122,15 +124,39 @@ class _Exchange:
         # A row stands for a whole segment, so the number of tasks must not follow from the size of the rows.
         names = names.repartition(max(1, names.count()))
         requests = map_batches(names, partial(lm_tasks.ask_for_ngrams, model, self._segments), MESSAGES)
-        answers = self._to_shards(requests, model.trie_shards, partial(lm_tasks.answer_ngrams, model))
+        requests = self._dealt(requests, model.trie_shards)
+        words = map_batches(names, partial(lm_tasks.ask_for_successors, model, self._segments), MESSAGES)
+        if self._training:
+            requests = shuffled_once(requests)
+            words = words.unionByName(self._count_successors(model, requests))
+        self._resolve_successors(model, words)
+
+        answer = partial(lm_tasks.answer_ngrams, model, self._segments, self._training)
+        answers = map_partitions(requests, answer, MESSAGES)
         return map_groups(answers, ["segment"], partial(lm_tasks.score_segment, model, self._segments), lm_tasks.SCORES)
 
+    def _count_successors(self, model: LanguageModel, requests: DataFrame) -> DataFrame:
+        """Save the heavy pairs' successors, summed over the trie shards, and return those shards' messages on words."""
+        shares = map_partitions(requests, partial(lm_tasks.count_successors, model), lm_tasks.SUCCESSORS)
+        shares = store(shares, "successors")
+        sums = [F.sum(name).alias(name) for name in ("successors", "kept_count")]
+        model.save_heavy_pairs(shares.dropna(subset="pair").groupBy("pair").agg(*sums).toArrow())
+        return shares.select("segment", "shard", "payload").dropna()
+
+    def _resolve_successors(self, model: LanguageModel, words: DataFrame) -> None:
+        """Leave each segment and trie shard a file with the totals of the words that it asked for."""
+        answers = self._to_shards(words, model.vocabulary_shards, partial(lm_tasks.answer_successors, model))
+        map_groups(answers, ["segment"], partial(lm_tasks.resolve_successors, self._segments), "segment string").count()
+
     def _to_shards(self, requests: DataFrame, shards: int, answer: Callable, schema: str = MESSAGES) -> DataFrame:
+        return map_groups(self._dealt(requests, shards), ["task"], partial(answer, self._training), schema)
+
+    def _dealt(self, requests: DataFrame, shards: int) -> DataFrame:
+        """The requests in one partition for each ``task``, which answers for one shard."""
         if self._training:
             # A shard that nobody asks still has to be written.
             every_shard = self._spark.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
             requests = requests.unionByName(every_shard, allowMissingColumns=True)
         # Hashing would give some tasks several shards and others none.
         task = (F.col("shard") * self._copies + F.pmod(F.xxhash64("segment"), self._copies)).cast("int")
-        dealt = requests.withColumn("task", task).repartitionById(shards * self._copies, "task")
-        return map_groups(dealt, ["task"], partial(answer, self._training), schema)
+        return requests.withColumn("task", task).repartitionById(shards * self._copies, "task")

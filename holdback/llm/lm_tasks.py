@@ -9,19 +9,21 @@ import numpy as np
 import pyarrow as pa
 
 from holdback.llm.array_codec import pack_arrays, unpack_arrays
-from holdback.llm.lm_messages import deal, gathered, opened, replies
+from holdback.llm.lm_messages import MESSAGES, deal, gathered, opened, replies
 from holdback.llm.lm_segments import Segment, cut_segments, distinct_rows
-from holdback.llm.ngram_trie import NO_WORD, PROBABILITIES, NgramTrie, build_trie, spread_backoff, spread_weight
+from holdback.llm.ngram_trie import NO_WORD, PROBABILITIES, NgramTrie, backoff_codes, build_trie, mass_of, quantise
 from holdback.llm.shared_files import attempt_file_name, open_file, publish_file, read_file, write_file
 from holdback.llm.tasks import Batches
 from holdback.llm.text import GOLDEN_RATIO, bounds_of, factorize, look_up, mix, run_starts, sums_between
 from holdback.sources.files import child
 
-PAIRS = "segment string, pair bigint, count bigint"
+PAIRS = "segment string, pair bigint, word bigint, count bigint"
+SUCCESSORS = f"{MESSAGES}, pair bigint, successors bigint, kept_count bigint"
 SCORES = "doc_id bigint, learnt boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 _SEGMENT_TOKENS = 1_300_000
 _WORDS_SUFFIX = ".words"
+_SUCCESSORS_SUFFIX = ".successors"
 
 
 @dataclass(frozen=True)
@@ -37,26 +39,42 @@ class LanguageModel:
     words: int = 0
 
     def shard_path(self, kind: str, shard: int) -> str:
-        """Where a ``vocabulary`` or ``trie`` shard lies."""
+        """Where a ``vocabulary``, ``successors`` or ``trie`` shard lies."""
         return child(self.folder, kind, f"{shard:08d}.bin")
 
     def save_heavy_pairs(self, pairs: pa.Table) -> None:
-        """Store the key of each heavy ``pair`` with its ``count``."""
+        """Store each further column of a table of heavy pairs beside their keys, which are in ``pair``."""
         keys = pairs["pair"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        write_file(child(self.folder, "heavy_pairs.bin"), pack_arrays(keys[order], pairs["count"].to_numpy()[order]))
+        for name in pairs.drop_columns("pair").column_names:
+            write_file(self._heavy_path(name), pack_arrays(keys[order], pairs[name].to_numpy()[order]))
+
+    def heavy_pairs(self, column: str) -> list[np.ndarray]:
+        """The ascending keys of the heavy pairs, and one of their stored columns."""
+        return unpack_arrays(read_file(self._heavy_path(column)))
 
     def heavy_counts(self, pair_keys: np.ndarray) -> np.ndarray:
         """The count of each of these pairs if it is heavy, and else 0."""
-        return look_up(pair_keys, *unpack_arrays(read_file(child(self.folder, "heavy_pairs.bin"))))
+        return look_up(pair_keys, *self.heavy_pairs("count"))
+
+    def heavy_masses(self, pair_keys: np.ndarray) -> np.ndarray:
+        """The mass of each of these pairs as a context if it is heavy, and else 0."""
+        keys, counts = self.heavy_pairs("count")
+        return look_up(pair_keys, keys, mass_of(counts, look_up(keys, *self.heavy_pairs("successors"))))
+
+    def _heavy_path(self, column: str) -> str:
+        return child(self.folder, "heavy_pairs", f"{column}.bin")
 
 
 class _Ngrams(NamedTuple):
-    """A segment's distinct n-grams, sorted. ``numbers`` says which of them starts at each place of its stream."""
+    """A segment's distinct n-grams, sorted. ``numbers`` says which of them starts at each place of its stream.
+
+    ``first_words`` has the segment's own number for the word that each one starts with.
+    """
 
     words: list[np.ndarray]
     numbers: np.ndarray
-    word_counts: np.ndarray
+    first_words: np.ndarray
     heavy_counts: np.ndarray
     homes: np.ndarray
 
@@ -97,8 +115,10 @@ def resolve_words(segments: str, heavy_count: float, answers: pa.Table) -> pa.Ta
 
     frequent = (counts >= heavy_count)[segment.stream]
     places = np.flatnonzero(frequent[:-1] & frequent[1:] & segment.learnt_tokens())
-    keys = _pair_keys(ids[segment.stream[places]], ids[segment.stream[places + 1]]).view(np.int64)
-    pairs = pa.table(list(np.unique(keys, return_counts=True)), ["pair", "count"])
+    words = ids[segment.stream[places]]
+    keys = _pair_keys(words, ids[segment.stream[places + 1]]).view(np.int64)
+    firsts, numbers = factorize(keys)
+    pairs = pa.table({"pair": keys[firsts], "word": words[firsts].astype(np.int64), "count": np.bincount(numbers)})
     rows = pa.concat_tables([pa.Table.from_pylist([{}], pairs.schema), pairs])
     return rows.add_column(0, "segment", pa.repeat(name, len(rows)))
 
@@ -110,17 +130,71 @@ def ask_for_ngrams(model: LanguageModel, segments: str, names: Batches) -> Batch
             yield from _ngram_requests(model, segments, name).to_batches()
 
 
-def answer_ngrams(model: LanguageModel, training: bool, requests: pa.Table) -> pa.Table:
+def count_successors(model: LanguageModel, requests: pa.Table) -> pa.Table:
+    """A trie shard's share of the successors of spread contexts: messages for words, and a row for each heavy pair.
+
+    Such a row has the pair's distinct ``successors`` here, and as ``kept_count`` how often those to be stored occur.
+    """
+    shard = requests["shard"][0].as_py()
+    (counts, *ngrams), _ = opened(requests.drop_null(), 1 + model.order, _read_ngram_request)
+    counts, *ngrams = [column[counts > 0] for column in (counts, *ngrams[:3])]
+    firsts, numbers = distinct_rows(ngrams)
+    counts, ngrams = np.bincount(numbers, counts).astype(np.int64), [column[firsts] for column in ngrams]
+    keys = _pair_keys(*ngrams[:2])
+    heavy = model.heavy_counts(keys) > 0
+
+    # Many shards see a heavy pair, but only the one that its key names counts it for its first word.
+    heavy_keys, heavy_words = model.heavy_pairs("word")
+    own = heavy_words[heavy_keys % model.trie_shards == shard]
+    successors = np.pad(run_starts(*ngrams[:2]) & ~heavy, (0, len(own)), constant_values=True)
+    words, word_counts = np.append(ngrams[0], own), np.pad(counts, (0, len(own)))
+    messages = _successor_requests(model, _trie_name(shard), words, word_counts, successors)
+
+    continued = heavy & (ngrams[-1] != NO_WORD) & (model.order > 2)
+    keys, counts = keys[continued].view(np.int64), counts[continued]
+    firsts, numbers = factorize(keys)
+    kept_counts = np.bincount(numbers, counts * (counts >= model.min_count)).astype(np.int64)
+    pairs = pa.table({"pair": keys[firsts], "successors": np.bincount(numbers), "kept_count": kept_counts})
+    return pa.concat_tables([messages, pairs], promote_options="default")
+
+
+def ask_for_successors(model: LanguageModel, segments: str, names: Batches) -> Batches:
+    """Ask how many distinct successors the words of the named segments have."""
+    for batch in names:
+        for name in batch["segment"].to_pylist():
+            ids, _ = unpack_arrays(read_file(child(segments, name + _WORDS_SUFFIX)))
+            yield from _successor_requests(model, name, ids, np.zeros(len(ids)), np.zeros(len(ids))).to_batches()
+
+
+def answer_successors(model: LanguageModel, training: bool, requests: pa.Table) -> pa.Table:
+    """Each word beside its count and its number of distinct successors: the sums of the trie shards' shares."""
+    path, requests = model.shard_path("successors", requests["shard"][0].as_py()), requests.drop_null()
+    (ids, gaps, *shares), sizes = opened(requests, 4, _read_word_totals)
+    slots = ids.astype(np.int64) // model.vocabulary_shards
+    if training:
+        publish_file(path, pack_arrays(*(np.bincount(slots, column).astype(np.int64) for column in shares)))
+    return replies(requests, sizes, [gaps, *(totals[slots] for totals in unpack_arrays(read_file(path)))])
+
+
+def resolve_successors(segments: str, answers: pa.Table) -> pa.Table:
+    """Store the numbers of successors that a segment or trie shard asked for, and return its name."""
+    (ids, _, counts, successors), _ = opened(answers, 4, _read_word_totals)
+    order, path = np.argsort(ids), child(segments, answers["segment"][0].as_py() + _SUCCESSORS_SUFFIX)
+    publish_file(path, pack_arrays(np.diff(ids[order], prepend=0), counts[order], successors[order]))
+    return answers.select(["segment"]).slice(0, 1)
+
+
+def answer_ngrams(model: LanguageModel, segments: str, training: bool, requests: pa.Table) -> pa.Table:
     """Each n-gram's codes in the shard's trie."""
-    path, requests = model.shard_path("trie", requests["shard"][0].as_py()), requests.drop_null()
-    (counts, word_counts, *ngrams), sizes = opened(requests, 2 + model.order, _read_ngram_request)
+    shard, requests = requests["shard"][0].as_py(), requests.drop_null()
+    (counts, *ngrams), sizes = opened(requests, 1 + model.order, _read_ngram_request)
     firsts, numbers = distinct_rows(ngrams)
-    ngrams = [column[firsts] for column in ngrams]
+    ngrams, path = [column[firsts] for column in ngrams], model.shard_path("trie", shard)
     if training:
         counts = np.bincount(numbers, counts)
-        *seen, counts, word_counts = [column[counts > 0] for column in (*ngrams, counts, word_counts[firsts])]
-        spread_counts = [word_counts, model.heavy_counts(_pair_keys(*seen[:2]))]
-        publish_file(path, build_trie(seen, counts, spread_counts, model.min_count))
+        *seen, counts = [column[counts > 0] for column in (*ngrams, counts)]
+        masses = [_word_masses(segments, _trie_name(shard), seen[0]), model.heavy_masses(_pair_keys(*seen[:2]))]
+        publish_file(path, build_trie(seen, counts, masses, model.min_count))
     with open_file(path) as source:
         codes = NgramTrie(memoryview(source.read_buffer())).look_up(ngrams)
     return replies(requests, sizes, [column[numbers] for column in codes])
@@ -128,9 +202,10 @@ def answer_ngrams(model: LanguageModel, training: bool, requests: pa.Table) -> p
 
 def score_segment(model: LanguageModel, segments: str, answers: pa.Table) -> pa.Table:
     """Interpolate each token's probability from the lowest order up, and add the logarithms by document."""
-    segment, counts, ngrams = _load(model, segments, answers["segment"][0].as_py())
+    name = answers["segment"][0].as_py()
+    segment, ids, counts, ngrams = _load(model, segments, name)
     codes = gathered(answers, ngrams.homes, 2 * (model.order - 1))
-    heavy = ngrams.heavy_counts > 0
+    heavy, masses = ngrams.heavy_counts > 0, _word_masses(segments, name, ids)
 
     bounds, tokens = bounds_of(segment.lengths), segment.stream[1:]
     probabilities = ((counts + 0.5) / (model.tokens + 0.5 * (model.words + 1)))[tokens]
@@ -139,10 +214,12 @@ def score_segment(model: LanguageModel, segments: str, answers: pa.Table) -> pa.
         weights, backoffs = PROBABILITIES[codes[2 * lag]], PROBABILITIES[codes[2 * lag + 1]]
         # No shard sees all of a spread context, so what depends on its count is worked out here.
         if lag == 0:
-            weights[heavy] = spread_weight(ngrams.heavy_counts[heavy], ngrams.word_counts[heavy])
-            backoffs = spread_backoff(ngrams.word_counts)
+            weights[heavy] = PROBABILITIES[quantise(ngrams.heavy_counts[heavy] / masses[ngrams.first_words[heavy]])]
+            backoffs = PROBABILITIES[backoff_codes(counts, masses)][ngrams.first_words]
         elif lag == 1:
-            backoffs[heavy] = spread_backoff(ngrams.heavy_counts[heavy])
+            keys = _pair_keys(*(column[heavy] for column in ngrams.words[:2]))
+            kept_counts, pair_masses = look_up(keys, *model.heavy_pairs("kept_count")), model.heavy_masses(keys)
+            backoffs[heavy] = PROBABILITIES[backoff_codes(kept_counts, pair_masses)]
         # The n-gram that reaches a token at this order starts ``lag`` tokens earlier than its bigram.
         reaching = ngrams.numbers[: max(0, len(tokens) - lag)]
         probabilities[lag:] = weights[reaching] + backoffs[reaching] * probabilities[lag:]
@@ -162,8 +239,8 @@ def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     return mix(firsts * GOLDEN_RATIO + seconds)
 
 
-def _load(model: LanguageModel, segments: str, name: str) -> tuple[Segment, np.ndarray, _Ngrams]:
-    """A resolved segment, the count of each of its words, and its n-grams."""
+def _load(model: LanguageModel, segments: str, name: str) -> tuple[Segment, np.ndarray, np.ndarray, _Ngrams]:
+    """A resolved segment, the id and count of each of its words, and its n-grams."""
     segment = Segment.from_bytes(read_file(child(segments, name)))
     ids, counts = unpack_arrays(read_file(child(segments, name + _WORDS_SUFFIX)))
     words = segment.ngrams(ids, model.order)
@@ -175,7 +252,7 @@ def _load(model: LanguageModel, segments: str, name: str) -> tuple[Segment, np.n
     if model.order > 2:
         keys[heavy_counts > 0] = _pair_keys(keys[heavy_counts > 0], words[2][heavy_counts > 0])
     homes = (keys % model.trie_shards).astype(np.min_scalar_type(model.trie_shards))
-    return segment, counts, _Ngrams(words, numbers, counts[segment.stream[firsts]], heavy_counts, homes)
+    return segment, ids, counts, _Ngrams(words, numbers, segment.stream[firsts], heavy_counts, homes)
 
 
 def _word_requests(name: str, segment: Segment, hashes: np.ndarray) -> pa.Table:
@@ -184,20 +261,52 @@ def _word_requests(name: str, segment: Segment, hashes: np.ndarray) -> pa.Table:
 
 
 def _ngram_requests(model: LanguageModel, segments: str, name: str) -> pa.Table:
-    segment, _, ngrams = _load(model, segments, name)
+    segment, _, _, ngrams = _load(model, segments, name)
     counts = np.bincount(ngrams.numbers[segment.learnt_tokens()], minlength=len(ngrams.homes))
     first_words, *later_words = ngrams.words
 
     def payload(part: np.ndarray) -> bytes:
         starts = np.flatnonzero(run_starts(first_words[part]))
         runs = np.diff(first_words[part[starts]].astype(np.int64), prepend=0), np.diff(starts, append=len(part))
-        return pack_arrays(*runs, ngrams.word_counts[part[starts]], *(each[part] for each in (counts, *later_words)))
+        return pack_arrays(*runs, *(each[part] for each in (counts, *later_words)))
 
     return deal(name, ngrams.homes, payload)
 
 
 def _read_ngram_request(payload: bytes) -> list[np.ndarray]:
-    """The counts, the first words' counts and the words of n-grams that were sent in runs of one first word."""
-    gaps, lengths, word_counts, counts, *later_words = unpack_arrays(payload)
+    """The counts and the words of n-grams that were sent in runs of one first word."""
+    gaps, lengths, counts, *later_words = unpack_arrays(payload)
     first_words = np.cumsum(gaps).astype(np.min_scalar_type(int(gaps.sum())))
-    return [counts, np.repeat(word_counts, lengths), np.repeat(first_words, lengths), *later_words]
+    return [counts, np.repeat(first_words, lengths), *later_words]
+
+
+def _trie_name(shard: int) -> str:
+    return f"trie-{shard:08d}"
+
+
+def _successor_requests(
+    model: LanguageModel, name: str, words: np.ndarray, counts: np.ndarray, successors: np.ndarray
+) -> pa.Table:
+    """Send these shares of the words' counts and successors, added up by word, and ask for the totals."""
+    # With ``NO_WORD`` among them, a shard that has learnt nothing still gets an answer.
+    words = np.append(words.astype(np.int64), NO_WORD)
+    firsts, numbers = factorize(words)
+    ids = words[firsts]
+    shares = [np.bincount(numbers[:-1], column, len(ids)).astype(np.int64) for column in (counts, successors)]
+
+    def payload(part: np.ndarray) -> bytes:
+        return pack_arrays(np.diff(ids[part], prepend=0), *(column[part] for column in shares))
+
+    return deal(name, ids % model.vocabulary_shards, payload)
+
+
+def _read_word_totals(payload: bytes) -> list[np.ndarray]:
+    """Ascending word ids, the gaps that they were sent as, and their counts and successors."""
+    gaps, counts, successors = unpack_arrays(payload)
+    return [np.cumsum(gaps, dtype=np.int64), gaps, counts, successors]
+
+
+def _word_masses(segments: str, name: str, words: np.ndarray) -> np.ndarray:
+    """The mass as a context of each of these words, which the named segment or trie shard has asked for."""
+    ids, _, counts, successors = _read_word_totals(read_file(child(segments, name + _SUCCESSORS_SUFFIX)))
+    return look_up(words.astype(np.int64), ids, mass_of(counts, successors))

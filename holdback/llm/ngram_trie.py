@@ -7,8 +7,8 @@ successor search relative to its context.
 
 Smoothing is interpolated Witten-Bell: P(w | h) = weight(h w) + backoff(h) * P(w | h without its first word), where
 weight(h w) = count(h w) / (count(h) + DIVERSITY * distinct successors of h) and backoff(h) is the mass left over.
-The successors of a single word or of a very frequent pair are spread over many shards. For such a context their
-number is estimated from its count by Heaps' law, so that no shard needs to know what the others hold.
+That denominator is the context's mass. The successors of a single word or of a very frequent pair are spread over many
+shards, so the mass of such a context is summed over all of them before any trie is built.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from holdback.llm.text import bounds_of, run_starts
 
 NO_WORD = 0
 DIVERSITY = 5.0
-HEAPS_EXPONENT = 0.8
 
 # What each code stands for: 255 steps from 1 down to 1e-13, finest near 1, and then 0.
 PROBABILITIES = np.append(10 ** (-13 * (np.arange(255) / 254) ** 2), 0.0)
@@ -36,24 +35,24 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(254 * np.sqrt(np.clip(-np.log10(probabilities) / 13, 0, 1))).astype(np.uint8)
 
 
-def spread_backoff(context_counts: np.ndarray) -> np.ndarray:
-    """The backoff of spread contexts with these counts. It is 1 for one that was never seen."""
-    return DIVERSITY / (DIVERSITY + context_counts ** (1 - HEAPS_EXPONENT))
+def mass_of(counts: np.ndarray, successors: np.ndarray) -> np.ndarray:
+    """The mass of contexts with these counts and distinct successors. It is 1 for one that was never seen."""
+    return np.maximum(counts + DIVERSITY * successors, 1)
 
 
-def spread_weight(counts: np.ndarray, context_counts: np.ndarray) -> np.ndarray:
-    """The weight of n-grams whose context is spread."""
-    return counts / context_counts * (1 - spread_backoff(context_counts))
+def backoff_codes(kept_counts: np.ndarray, masses: np.ndarray) -> np.ndarray:
+    """The backoff of contexts whose stored successors occur ``kept_counts`` times in all."""
+    return quantise((masses - kept_counts) / masses)
 
 
 def build_trie(
-    ngrams: Sequence[np.ndarray], counts: np.ndarray, spread_counts: Sequence[np.ndarray], min_count: int
+    ngrams: Sequence[np.ndarray], counts: np.ndarray, spread_masses: Sequence[np.ndarray], min_count: int
 ) -> bytes:
     """The stored form of distinct, sorted n-grams, given as one array of ids per place.
 
-    An n-gram that is cut short ends in ``NO_WORD``. ``spread_counts`` has the count in the whole corpus of each one's
-    first word, first two words and so on, or 0 where that context is not spread. Successors of the other contexts
-    are kept from ``min_count`` on, and the mass of the rest goes to the backoff.
+    An n-gram that is cut short ends in ``NO_WORD``. ``spread_masses`` has the mass in the whole corpus of each one's
+    first word, first two words and so on, or 0 where that context is not spread. N-grams of three or more words are
+    kept from ``min_count`` on, and the mass of the rest goes to the backoff.
     """
     levels, parents, contexts = [], np.zeros(len(counts), np.int32), 1
     rows = np.arange(len(counts))
@@ -62,15 +61,16 @@ def build_trie(
         is_first = run_starts(parents, column[rows])
         firsts, parent, nodes = rows[is_first], parents[is_first], np.cumsum(is_first, dtype=np.int32) - 1
         count = np.bincount(nodes, counts[rows])
-        weight, kept = count / np.bincount(parent, count + DIVERSITY)[parent], (count >= min_count) | (depth == 0)
-        if 0 < depth <= len(spread_counts):
-            totals = spread_counts[depth - 1][firsts]
-            spread = totals > 0
-            weight[spread], kept[spread] = spread_weight(count[spread], totals[spread]), True
-
-        backoff = 1 - np.bincount(parent[kept], weight[kept], contexts)
+        kept = (count >= min_count) | (depth < 2)
+        masses = mass_of(np.bincount(parent, count, contexts), np.bincount(parent, minlength=contexts))
+        if 0 < depth <= len(spread_masses):
+            spread = spread_masses[depth - 1][firsts]
+            masses[parent[spread > 0]] = spread[spread > 0]
+
+        weights = quantise(count[kept] / masses[parent[kept]])
+        backoffs = backoff_codes(np.bincount(parent[kept], count[kept], contexts), masses)
         levels += _level(parent[kept], column[firsts[kept]], contexts)
-        levels += [quantise(weight[kept]).tobytes() * (depth > 0), quantise(backoff).tobytes() * (depth > 1)]
+        levels += [weights.tobytes() * (depth > 0), backoffs.tobytes() * (depth > 1)]
         rows, parents = rows[kept[nodes]], (np.cumsum(kept, dtype=np.int32) - 1)[nodes[kept[nodes]]]
         contexts = int(kept.sum())
 

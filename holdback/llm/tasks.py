@@ -45,6 +45,22 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable, schema:
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_partitions(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Turn each partition that has rows, which the caller keeps bounded, from one Arrow table into another."""
+
+    def whole(batches: Batches) -> Batches:
+        if held := list(batches):
+            yield from function(pa.Table.from_batches(held)).to_batches()
+
+    return map_batches(rows, whole, schema)
+
+
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """Shuffled rows in the same partitions, which all later jobs read from that shuffle's files without a copy."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def batch_column(rows: DataFrame, function: Callable[..., pa.Array], result_type: str, *inputs: Column) -> Column:
     """A column of ``rows`` that ``function`` computes from Arrow arrays of the inputs."""
     _prepare(rows.sparkSession)

@@ -12,7 +12,7 @@ from holdback.llm import elias_fano, queries
 from holdback.llm.array_codec import pack_arrays, unpack_arrays
 from holdback.llm.language_model import load_language_model, score_documents, train_and_score
 from holdback.llm.lm_segments import distinct_rows
-from holdback.llm.ngram_trie import DIVERSITY, HEAPS_EXPONENT, PROBABILITIES, quantise
+from holdback.llm.ngram_trie import DIVERSITY, PROBABILITIES, quantise
 from tests.llm.support import corpus, data_dir, given_rows, odd_rows, prose, words_of
 
 END = None
@@ -25,7 +25,7 @@ def quantised(probability):
 class PlainModel:
     """The same model in dictionaries."""
 
-    def __init__(self, texts, order=3, min_count=2, heavy_pair_count=math.inf, stored=quantised):
+    def __init__(self, texts, order=3, min_count=2, stored=quantised):
         self.order, self.unigrams, successors = order, Counter(), defaultdict(Counter)
         for text in texts:
             for history, token in self.steps(text):
@@ -34,13 +34,11 @@ class PlainModel:
                     successors[history[start:]][token] += 1
         self.total, self.weights, self.backoffs = self.unigrams.total(), {}, {}
         for context, counts in successors.items():
-            spread = len(context) == 1 or len(context) == 2 and counts.total() >= heavy_pair_count
-            mass = counts.total() + DIVERSITY * (counts.total() ** HEAPS_EXPONENT if spread else len(counts))
-            kept = {token: count / mass for token, count in counts.items() if spread or count >= min_count}
+            mass = counts.total() + DIVERSITY * len(counts)
+            kept = {token: count / mass for token, count in counts.items() if len(context) == 1 or count >= min_count}
             for token, weight in kept.items():
-                is_heavy_pair = len(context) == 1 and counts[token] >= heavy_pair_count
-                self.weights[context, token] = weight if is_heavy_pair else stored(weight)
-            self.backoffs[context] = 1 - sum(kept.values()) if spread else stored(1 - sum(kept.values()))
+                self.weights[context, token] = stored(weight)
+            self.backoffs[context] = stored(1 - sum(kept.values()))
 
     def steps(self, text):
         tokens = [END, *words_of(text, lower=True), END]
@@ -94,7 +92,7 @@ def test_rows_of_large_ids_are_told_apart(rows):
 
 def test_the_smoothing_is_a_distribution_that_quantising_hardly_moves():
     texts = [prose(seed % 30, 40) for seed in range(40)]
-    for model, tolerance in [(PlainModel(texts, heavy_pair_count=3, stored=float), 1e-9), (PlainModel(texts), 0.03)]:
+    for model, tolerance in [(PlainModel(texts, stored=float), 1e-9), (PlainModel(texts), 0.03)]:
         for history, _ in model.steps(texts[0]):
             total = sum(model.probability(history, token) for token in [*model.unigrams, "unknown"])
             assert total == pytest.approx(1, abs=tolerance)
@@ -109,7 +107,7 @@ def test_scores_equal_the_plain_model_in_training_and_afterwards(
     rows = [*odd_rows(), (40, f"{prose(1, 30).upper()} new {prose(4, 30)}")]
     settings = order, min_count, shard_bytes, heavy_pair_count
     _, scores = train_and_score(corpus(spark, rows), str(tmp_path), F.col("doc_id") != 40, *settings)
-    plain = PlainModel([text for i, text in rows if i not in (None, 40)], order, min_count, heavy_pair_count)
+    plain = PlainModel([text for i, text in rows if i not in (None, 40)], order, min_count)
     assert_scores(scores.collect(), plain, rows)
 
     fresh = [(1, prose(99)), (2, f"w5 w6 w7 unseen w8 w9 w3 {prose(4)}"), (3, None)]
@@ -117,6 +115,18 @@ def test_scores_equal_the_plain_model_in_training_and_afterwards(
     assert_scores(score_documents(corpus(spark, fresh), model, shard_text_bytes=20).collect(), plain, fresh)
 
 
+def test_which_pairs_are_heavy_changes_no_score(spark, tmp_path):
+    texts = ["all rights reserved"] * 30 + [f"so very w{number % 17}" for number in range(25)] + [""] * 25
+    rows = [*enumerate(texts), (-1, "all rights w3"), (-2, "so very new"), (-3, "so very w16 all rights reserved")]
+    docs, learn_from, found = corpus(spark, rows), F.col("doc_id") >= 0, []
+    for heavy_pair_count in (1, 25, 10**9):
+        folder = str(tmp_path / str(heavy_pair_count))
+        _, scores = train_and_score(docs, folder, learn_from, shard_text_bytes=200, heavy_pair_count=heavy_pair_count)
+        found.append(sorted(scores.collect()))
+    assert found[0] == found[1] == found[2]
+    assert_scores(found[0], PlainModel(texts), rows)
+
+
 def test_the_successors_of_a_heavy_pair_are_spread_over_the_shards(spark, tmp_path):
     docs = corpus(spark, [(number, f"so very w{number}") for number in range(8000)])
     train_and_score(docs, str(tmp_path), min_count=1, shard_text_bytes=14_000, heavy_pair_count=1000)
