@@ -8,10 +8,15 @@ other way round. Everything runs as DataFrame operations.
 Items often share a stock phrase, which would pair every document that has it with all of them. So the most widely
 shared windows of an item, as far as they are too few to make a leak, are only looked for in the documents that match
 one of its others. This is prefix filtering, and it loses no leak.
+
+The template of a window that is mostly slots says little, so such a match is loose: it counts only in a document
+that also has a firm match with the item. One of nothing but slots, which any table of numbers would give, must
+moreover line up with a match that has a word in common.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +42,7 @@ UNIT_FORMS = "mm cm km inch inches foot feet ft mph mg kg oz lb lbs ml usd eur".
 _GAP = r"[^\p{L}\p{N}\p{M}](?:[^\p{L}\p{N}\p{M}]+|(?<! )(?!(?<=\d[.,])\d))"
 _CAPITALISED_WORD = r" \p{Lu}\p{Ll}[^ ]*"
 _NUMERAL = r" \d[^ ]*"
+_ANY_NUMBER = rf"{_NUMERAL}| (?:{'|'.join(NUMBER_WORDS)})(?![^ ])"
 _DOCUMENT = ["doc_id", "text_digest"]
 _ITEM_TEXT = ["item_hash", "item_words"]
 _PAIR = [*_DOCUMENT, "item_id", *_ITEM_TEXT]
@@ -47,7 +53,8 @@ class LeakRule:
     """When a document holds an item.
 
     Matching windows of ``window`` words have to cover ``min_words`` of the item, or ``min_share`` of it if that is
-    fewer. An occurrence with more than ``max_conflicts`` inconsistent slots counts only its verbatim windows.
+    fewer. An occurrence with more than ``max_conflicts`` inconsistent slots counts only its verbatim windows, and
+    those that are not mostly slots if they are consistent by themselves.
     """
 
     window: int = 6
@@ -109,12 +116,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     theirs = store(sifted(theirs, items, F.col("key")), "windows")
     occurrences = _occurrences(_hits(theirs, materialize(_with_leads(items, rule))))
 
-    consistent = F.col("conflicts") <= rule.max_conflicts
-    trusted = F.when(consistent, F.col("matched")).otherwise(F.col("verbatim"))
-    words = occurrences.select(*_PAIR, F.inline(trusted))
-    pairs = words.groupBy(*_PAIR).agg(
-        F.size(F.collect_set("place")).cast("bigint").alias("matched_words"),
-        F.size(F.collect_set(F.when(F.col("changed"), F.col("place")))).cast("bigint").alias("changed_slots"),
+    pairs = _matched_places(occurrences, rule).groupBy(*_PAIR).agg(
+        F.count("*").alias("matched_words"), F.count_if("changed").alias("changed_slots")
     )
     pairs = pairs.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
     leaks = pairs.where(rule.is_met(F.col("matched_words"), F.col("item_words")))
@@ -122,17 +125,24 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """One row per window, with its ``position``, its part of ``words`` and ``template``, and its join ``key``.
+    """One row per window and join ``key``, with its ``position`` and its part of ``words`` and ``template``.
 
-    A window that is mostly slots would match any table of numbers, so its key is made from its words instead.
+    Every window is keyed by its template. If that is mostly slots, the window is ``dense`` and the key ``loose``. It
+    then also gets a firm key from its words, in which numbers alone may differ, as long as they are fewer than half.
     """
     # The outer form keeps the optimizer from building each template once more to see whether it is empty.
     rows = texts.select("*", F.posexplode_outer("template").alias("position", "word"))
     rows = rows.where(F.col("position") + width <= F.size("template"))
     parts = {name: F.slice(name, F.col("position") + 1, width) for name in ("words", "template")}
     slots = sum(F.get("template", F.col("position") + step).startswith("<").cast("int") for step in range(width))
-    key = F.xxhash64(F.when(2 * slots > width, parts["words"]).otherwise(parts["template"]))
-    return rows.withColumns({"key": key, **parts})
+    text = F.concat(F.lit(" "), F.array_join(parts["words"], " "))
+    unnumbered = F.split(F.trim(F.regexp_replace(text, _ANY_NUMBER, f" {NUMBER}")), " ")
+    wording = F.when(2 * F.regexp_count(text, F.lit(_ANY_NUMBER)) < width, unnumbered).otherwise(parts["words"])
+    keys = F.array(F.xxhash64(parts["template"]), F.when(2 * slots > width, F.xxhash64(wording)))
+    rows = rows.withColumn("keys", keys).select("*", F.posexplode_outer("keys").alias("form", "key"))
+    dense = F.col("keys")[1].isNotNull()
+    flags = {"dense": dense, "loose": dense & (F.col("form") == 0)}
+    return rows.where(F.col("key").isNotNull()).withColumns(flags | parts).drop("keys", "form")
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -146,14 +156,18 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _with_leads(items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Say of each window whether it ``leads``. The others are more widely shared, and together cover too few words."""
+    """Say of each window whether it ``leads``. Loose ones never do.
+
+    Nor do the most widely shared firm ones, as far as they cover too few words together with all loose ones.
+    """
     items = items.join(items.groupBy("key").agg(F.count_distinct("item_hash").alias("sharers")), "key")
+    items = items.withColumn("sharers", F.when(F.col("loose"), math.inf).otherwise(F.col("sharers")))
     place = F.explode(F.sequence("item_position", F.col("item_position") + rule.window - 1))
     places = items.withColumn("place", place).groupBy(*_ITEM_TEXT, "place").agg(F.max("sharers").alias("sharers"))
     covered = F.row_number().over(Window.partitionBy(*_ITEM_TEXT).orderBy(F.desc("sharers")))
     enough = places.withColumn("covered", covered).where(rule.is_met(F.col("covered"), F.col("item_words")))
     limits = enough.groupBy(*_ITEM_TEXT).agg(F.max("sharers").alias("limit"))
-    return items.join(limits, _ITEM_TEXT).withColumn("leads", F.col("sharers") <= F.col("limit"))
+    return items.join(limits, _ITEM_TEXT).withColumn("leads", ~F.col("loose") & (F.col("sharers") <= F.col("limit")))
 
 
 def _hits(theirs: DataFrame, items: DataFrame) -> DataFrame:
@@ -169,20 +183,48 @@ def _occurrences(hits: DataFrame) -> DataFrame:
     aligned = hits.select(
         *_PAIR,
         "item_position",
+        "dense",
+        "loose",
         (F.col("position") - F.col("item_position")).alias("origin"),
+        "position",
         (F.col("words") == F.col("expected")).alias("is_verbatim"),
         F.posexplode(F.arrays_zip("kinds", "expected", "words")).alias("step", "slot"),
     )
     expected, found = F.col("slot.expected"), F.col("slot.words")
     word = F.struct((F.col("item_position") + F.col("step")).alias("place"), (expected != found).alias("changed"))
+    telling = ~F.col("dense") | F.col("is_verbatim")
 
-    def distinct_in_slots(value: Column) -> Column:
+    def conflicts(among: Column) -> Column:
         # Equal numbers in an item are often equal by chance, so numbers are free to differ.
-        return F.size(F.collect_set(F.when(F.col("slot.kinds").isin(NAME, UNIT), value)))
+        bound = among & F.col("slot.kinds").isin(NAME, UNIT)
+        values = F.struct(expected, found), expected, found
+        bindings, *sides = (F.size(F.collect_set(F.when(bound, value))) for value in values)
+        return bindings - F.least(*sides)
 
-    bindings = distinct_in_slots(F.struct(expected, found))
     return aligned.groupBy(*_PAIR, "origin").agg(
         F.collect_set(word).alias("matched"),
+        F.collect_set(F.when(telling, word)).alias("telling"),
         F.collect_set(F.when(F.col("is_verbatim"), word)).alias("verbatim"),
-        (bindings - F.least(distinct_in_slots(expected), distinct_in_slots(found))).alias("conflicts"),
+        conflicts(F.lit(True)).alias("conflicts"),
+        conflicts(telling).alias("telling_conflicts"),
+        F.bool_or(~F.col("loose") | ~F.col("slot.kinds").isin(NUMBER, NAME, UNIT)).alias("shares_a_word"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+    )
+
+
+def _matched_places(occurrences: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``place`` of an item that a document matches, and whether its fullest occurrence has it ``changed``."""
+    # An item that repeats a pattern also fits its own copy when shifted. Dense windows must not count that again.
+    pair = Window.partitionBy(*_PAIR)
+    fullest = F.max(F.struct(F.size("matched"), "origin")).over(pair)["origin"]
+    occurrences = occurrences.where("shares_a_word").withColumn("shift", F.abs(F.col("origin") - fullest))
+    earlier = pair.orderBy("first", F.desc("last"), "shift", "origin").rowsBetween(Window.unboundedPreceding, -1)
+    occurrences = occurrences.withColumn("enclosed", (F.max("last").over(earlier) >= F.col("last")).eqNullSafe(True))
+    trusted = (
+        F.when(~F.col("enclosed") & (F.col("conflicts") <= rule.max_conflicts), F.col("matched"))
+        .when(F.col("telling_conflicts") <= rule.max_conflicts, F.col("telling"))
+        .otherwise(F.col("verbatim"))
     )
+    words = occurrences.select(*_PAIR, F.size(trusted).alias("extent"), F.inline(trusted))
+    return words.groupBy(*_PAIR, "place").agg(F.max(F.struct("extent", "changed"))["changed"].alias("changed"))

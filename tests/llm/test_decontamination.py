@@ -57,6 +57,42 @@ def test_copies_and_consistent_rewrites_are_caught(spark, max_broadcast_bytes):
     }
 
 
+def test_rewrites_of_questions_that_are_mostly_slots_are_caught(spark):
+    # The questions and their copies are made up for this test.
+    race = "{} ran {} {} in {} minutes. {} ran {} {} in {} minutes."
+    original = race.format("Tom", 5, "miles", 40, "Sam", 3, "miles", 30)
+    renamed = race.format("Ida", 8, "km", 55, "Lee", 2, "km", 25)
+    lead_in = "find the mean of the values"
+    items = [(1, f"{original} Who ran faster?"), (2, original), (3, f"{lead_in} 1 2 3 4 5 6 7 8 9 10")]
+    passages = {
+        1: race.format("Tom", 8, "miles", 55, "Sam", "two", "miles", 25) + " Who ran faster?",
+        2: f"{renamed} Who ran faster?",
+        3: race.format("Ida", 8, "km", 55, "Ida", 2, "yards", 25) + " Who ran faster?",
+        4: f"{lead_in} 11 12 13 14 15 16 17 18 19 20",
+        5: f"{lead_in} {prose(9)} 11 12 13 14 15 16 17 18 19 20",
+        6: "Lee ran 2 km in 25 minutes. Who ran faster?",
+        7: items[0][1],
+        8: "Ida ran 8 miles in 55 minutes.",
+        9: "Ida ran 8 km in 55 minutes and Lee ran 2 km in 25 minutes. Who ran faster?",
+    }
+    docs = corpus(spark, [(i, f"{prose(i)} {text} {prose(50 + i)}") for i, text in passages.items()])
+    benchmark = benchmark_of(spark, items)
+    expected = [(1, 1, 17, 1.0, 4), (1, 2, 14, 1.0, 4), (2, 1, 17, 1.0, 8), (4, 3, 16, 1.0, 10)]
+    expected += [(7, 1, 17, 1.0, 0), (7, 2, 14, 1.0, 0), (9, 1, 17, 1.0, 8)]
+    assert in_order(find_leaks(docs, benchmark).collect()) == expected
+    assert sorted(row.doc_id for row in drop_leaks(docs, benchmark).collect()) == [3, 5, 6, 8]
+
+
+def test_a_stock_phrase_is_enough_to_make_loose_windows_count(spark):
+    # The questions and the copy are made up for this test.
+    stock = "say which of them is the faster one"
+    items = [(0, f"Tom ran 5 miles in 40 minutes. Sam ran 3 miles in 30 minutes. {stock}")]
+    items += [(item_id, f"{stock} {prose(item_id, 20)}") for item_id in range(1, 5)]
+    copy = f"Ida ran 8 km in 55 minutes. Lee ran 2 km in 25 minutes. now then please {stock}"
+    leaks = find_leaks(corpus(spark, [(1, copy), (2, stock)]), benchmark_of(spark, items))
+    assert [row[:3] for row in leaks.collect()] == [(1, 0, 22)]
+
+
 def test_only_rows_that_leak_themselves_are_dropped(spark):
     leaking = [(21, WALK), (None, prose(77, 20)), (60, f"{prose(8, 30_000)} {WALK}"), (61, SERIES), (61, SERIES)]
     docs = corpus(spark, [*odd_rows(), *leaking])
