@@ -3,7 +3,7 @@
 Both sides become templates: lower-case words without punctuation, in which those three kinds of word are typed
 placeholders. Windows of the templates are hash-joined. The windows that one occurrence of an item matches must
 then fill its slots consistently: one name or unit of the item stands for one of the document throughout, and the
-other way round. Everything runs as DataFrame operations.
+other way round. All spellings of a unit are the same unit. Everything runs as DataFrame operations.
 
 Items often share a stock phrase, which would pair every document that has it with all of them. So the most widely
 shared windows of an item, as far as they are too few to make a leak, are only looked for in the documents that match
@@ -17,6 +17,7 @@ moreover line up with a match that has a word in common.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,7 +37,13 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
 UNIT_WORDS = """millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile
     gram kilogram ounce pound ton milliliter millilitre liter litre cup pint gallon
     second minute hour day week month year cent dollar euro percent degree""".split()
-UNIT_FORMS = "mm cm km inch inches foot feet ft mph mg kg oz lb lbs ml usd eur".split()
+UNIT_FORMS = dict(
+    entry.split("=")
+    for entry in """mm=millimeter cm=centimeter km=kilometer inch=inch inches=inch foot=foot feet=foot ft=foot mph=mph
+    mg=milligram kg=kilogram oz=ounce lb=pound lbs=pound ml=milliliter usd=dollar eur=euro""".split()
+)
+# Every spelling of a unit, with its singular in American spelling.
+UNITS = {word + end: re.sub("tre$", "ter", word) for word in UNIT_WORDS for end in ("", "s")} | UNIT_FORMS
 
 # What lies between words, unless it is a single space already or the point or comma inside a number.
 _GAP = r"[^\p{L}\p{N}\p{M}](?:[^\p{L}\p{N}\p{M}]+|(?<! )(?!(?<=\d[.,])\d))"
@@ -95,11 +102,10 @@ def with_template(rows: DataFrame) -> DataFrame:
     """
     spaced = rows.withColumn("text", F.regexp_replace(F.concat(F.lit(" "), "text"), _GAP, " "))
     marked = F.regexp_replace(F.regexp_replace("text", _CAPITALISED_WORD, f" {NAME}"), _NUMERAL, f" {NUMBER}")
-    units = [*UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS), *UNIT_FORMS]
 
     def typed(word: Column) -> Column:
         listed = F.when(word.isin(NUMBER_WORDS), NUMBER).otherwise(UNIT)
-        return F.when(word.isin(*NUMBER_WORDS, *units), listed).otherwise(word)
+        return F.when(word.isin(*NUMBER_WORDS, *UNITS), listed).otherwise(word)
 
     words, template = (F.split(F.trim(F.lower(text)), " ") for text in ("text", marked))
     return spaced.withColumns({"words": words, "template": F.transform(template, typed)}).drop("text")
@@ -193,11 +199,14 @@ def _occurrences(hits: DataFrame) -> DataFrame:
     expected, found = F.col("slot.expected"), F.col("slot.words")
     word = F.struct((F.col("item_position") + F.col("step")).alias("place"), (expected != found).alias("changed"))
     telling = ~F.col("dense") | F.col("is_verbatim")
+    units = F.create_map(*(F.lit(form) for entry in UNITS.items() for form in entry))
+    is_unit = F.col("slot.kinds") == UNIT
+    meanings = [F.coalesce(F.when(is_unit, F.try_element_at(units, value)), value) for value in (expected, found)]
 
     def conflicts(among: Column) -> Column:
         # Equal numbers in an item are often equal by chance, so numbers are free to differ.
         bound = among & F.col("slot.kinds").isin(NAME, UNIT)
-        values = F.struct(expected, found), expected, found
+        values = F.struct(*meanings), *meanings
         bindings, *sides = (F.size(F.collect_set(F.when(bound, value))) for value in values)
         return bindings - F.least(*sides)
 

@@ -93,6 +93,23 @@ def test_a_stock_phrase_is_enough_to_make_loose_windows_count(spark):
     assert [row[:3] for row in leaks.collect()] == [(1, 0, 22)]
 
 
+def test_all_spellings_of_a_unit_are_one_value(spark):
+    # The question and its copies are made up for this test.
+    question = "Dan has {}. He bought a candy bar for {}. How much money is left?"
+    amounts = {
+        1: ("7 dollars", "2 dollars"),
+        2: ("7 euros", "2 euros"),
+        3: ("7 feet", "1 foot"),
+        4: ("7 kilometres", "2 km"),
+        5: ("7 euros", "2 cents"),
+    }
+    docs = corpus(spark, [(i, f"{prose(i)} {question.format(*pair)}") for i, pair in amounts.items()])
+    benchmark = benchmark_of(spark, [(1, question.format("3 dollars", "1 dollar"))])
+    expected = [(1, 1, 17, 1.0, 3), (2, 1, 17, 1.0, 4), (3, 1, 17, 1.0, 3), (4, 1, 17, 1.0, 4)]
+    assert in_order(find_leaks(docs, benchmark).collect()) == expected
+    assert [row.doc_id for row in drop_leaks(docs, benchmark).collect()] == [5]
+
+
 def test_only_rows_that_leak_themselves_are_dropped(spark):
     leaking = [(21, WALK), (None, prose(77, 20)), (60, f"{prose(8, 30_000)} {WALK}"), (61, SERIES), (61, SERIES)]
     docs = corpus(spark, [*odd_rows(), *leaking])
