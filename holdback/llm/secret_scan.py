@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -39,20 +39,22 @@ class Span(NamedTuple):
 class SecretRule:
     """The secret is ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
 
-    Case and the shorthand classes of the pattern are those of ASCII.
+    Its span is that of the secret alone or, with ``whole_match``, of all that the pattern matched. Case and the
+    shorthand classes of the pattern are those of ASCII.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         """This rule's secrets in a text."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield Span(self.kind, start, end)
+                yield Span(self.kind, *match.span(0 if self.whole_match else self.group))
 
 
 # Assignments to a telling name, cloud access key ids and long hex strings.
@@ -78,6 +80,8 @@ RULES = (
     SecretRule("bearer", r"(?i)\bbearer +([\w.~+/-]{20,}=*)", 1),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)@", 1),
 )
+# A listing points at a whole assignment, name included, whereas redaction takes out only its value.
+LISTING_RULES = tuple(replace(rule, whole_match=rule in BASE_RULES) for rule in RULES)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: TrigramIndex | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ def test_query_digests_the_base_spans(spark):
     expected = []
     for row in given_rows("documents", "sf0.01"):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in base
             for match in re.finditer(pattern, row["text"])
             if len(match[group]) >= least
@@ -114,3 +114,11 @@ def test_query_digests_the_base_spans(spark):
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
     assert in_order(queries.secret_scan(spark, data_dir("sf0.01")).collect()) == in_order(expected)
+
+
+def test_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, f"é token='{MADE_UP['hex']}'"), (2, f"Secret: {MADE_UP['access']}"), (3, "password=short"), (4, None)]
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: (row.spans, row.base_sha256) for row in queries.secret_scan(spark, str(tmp_path)).collect()}
+    listed = {1: "assign:2:41,hex:9:41", 2: "assign:0:28,access:8:28", 3: "", 4: ""}
+    assert found == {doc_id: (spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in listed.items()}
