@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdback.columns import COMPANY_TYPE, DISPUTE, LOADED_ON, PAID, PAYMENT_ID, REFUNDED, TIME, VENDOR
 from holdback.config import STANDARD_POLICY, CollateralPolicy
 from holdback.functions.numbers import money_sum, or_zero, refund_ratio
-from holdback.operators.payments import drop_undated, drop_vendorless, months_of
+from holdback.functions.times import instant, month_start, next_month_start
+from holdback.operators.payments import drop_undated, drop_vendorless, months_of, union_batches
 from holdback.operators.skew import narrow_to
 from holdback.sources.files import child
 from holdback.sources.scratch import materialize
@@ -18,6 +21,11 @@ from holdback.streaming.runner import start_batches
 
 DAILY_TOTALS = "daily_totals"
 ALERTS = "alerts"
+STEPS = "steps"
+# A window lasts three steps of ten days, and one starts with every step, counted from 1970-01-01.
+WINDOW_STEPS, SLIDE_DAYS = 3, 10
+
+_STEP, _WINDOW = "step_start", "window_start"
 
 
 def start_daily_refunds(
@@ -52,16 +60,39 @@ def start_daily_refunds(
     return start_batches(payments, folder, update, every)
 
 
-def sliding_refund_totals(payments: DataFrame, window_days: int = 30, slide_days: int = 10) -> DataFrame:
-    """Each vendor's totals and refund ratio in sliding windows, for a stream or a table."""
-    window = F.window(TIME, f"{window_days} days", f"{slide_days} days")
-    paid, refunded = money_sum(or_zero(PAID)), money_sum(or_zero(REFUNDED))
+def step_totals(payments: DataFrame, slide_days: int = SLIDE_DAYS) -> DataFrame:
+    """Each vendor's totals per step: the days from the start of one sliding window to the start of the next."""
+    day = F.col(TIME).cast("date")
     return (
-        drop_vendorless(payments)
-        .withColumn("window", window)
-        .groupBy(VENDOR, F.col("window.start").cast("date").alias("window_start"))
+        drop_undated(drop_vendorless(payments))
+        .groupBy(VENDOR, F.date_sub(day, F.pmod(F.unix_date(day), slide_days)).alias(_STEP))
         .agg(
             F.count(PAYMENT_ID).alias("txn_count"),
+            money_sum(or_zero(PAID)).alias("total_paid"),
+            money_sum(or_zero(REFUNDED)).alias("total_refunded"),
+        )
+    )
+
+
+def windows_over(steps: DataFrame, window_steps: int = WINDOW_STEPS, slide_days: int = SLIDE_DAYS) -> DataFrame:
+    """Each vendor's windows that hold any of these steps."""
+    starts = F.array(*[F.date_sub(_STEP, slide_days * back) for back in range(window_steps)])
+    return steps.select(VENDOR, F.explode(starts).alias(_WINDOW)).distinct()
+
+
+def sliding_refund_totals(
+    steps: DataFrame, windows: DataFrame, window_steps: int = WINDOW_STEPS, slide_days: int = SLIDE_DAYS
+) -> DataFrame:
+    """The totals and refund ratio of the given windows, from ``step_totals`` of any number of batches."""
+    covered = F.array(*[F.date_add(_WINDOW, slide_days * ahead) for ahead in range(window_steps)])
+    paid, refunded = money_sum("total_paid"), money_sum("total_refunded")
+    return (
+        windows.withColumn(_STEP, F.explode(covered))
+        .hint("shuffle_hash")
+        .join(steps, [VENDOR, _STEP])
+        .groupBy(VENDOR, _WINDOW)
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
             paid.alias("total_paid"),
             refunded.alias("total_refunded"),
             refund_ratio(refunded, paid).alias("refund_ratio"),
@@ -74,23 +105,48 @@ def start_refund_alerts(
 ) -> StreamingQuery:
     """Keep in ``<folder>/alerts`` the windows whose refund ratio exceeds the highest collateral.
 
-    Window totals live in Spark's state store, which hands on the ones that a batch changed. An alert is
-    withdrawn when later rows bring its window back under the limit. A batch reads the alerts of the months that
-    it touches, and writes only those that it raises, changes or withdraws.
+    Rows count however late they come, so no total ever expires. Totals are therefore logged by month in
+    ``<folder>/steps`` instead of being held in memory. An alert is withdrawn when later rows bring its window back
+    under the limit. A batch reads the months that it touches, and writes only the alerts that it raises, changes or
+    withdraws.
     """
-    keys = [VENDOR, "window_start"]
-    table = StoredTable(payments.sparkSession, child(folder, ALERTS), keys, by_month_of="window_start")
-    alarming = F.col("refund_ratio") > policy.cap
-    # A window's count never falls, so one that is too thin has never raised an alert.
-    eligible = sliding_refund_totals(payments).where(F.col("txn_count") >= policy.min_transactions)
+    spark, keys = payments.sparkSession, [VENDOR, _WINDOW]
+    table = StoredTable(spark, child(folder, ALERTS), keys, by_month_of=_WINDOW)
+    log = StoredTable(spark, child(folder, STEPS), by_month_of=_STEP)
+    alarming = (F.col("txn_count") >= policy.min_transactions) & (F.col("refund_ratio") > policy.cap)
+    day = F.col("day")
+    earliest_start = F.greatest(F.date_sub(day, WINDOW_STEPS * SLIDE_DAYS - 1), instant(date.min))
+
+    def could_alarm(refunded: str) -> Column:
+        # A window without any refund has a ratio of 0.
+        return (F.col(refunded) != 0) | F.lit(policy.cap < 0)
 
     def update(batch: DataFrame, delivery: Delivery) -> None:
-        # The state store only commits a batch that is read in full, even one that the table already has.
-        changed = materialize(batch)
-        alerts = changed.where(alarming)
+        if log.has_applied(delivery):
+            return
+        if log.last_applied(delivery.source) < delivery.sequence - 1:
+            raise FileNotFoundError(f"the totals of earlier batches are not in {folder}; start over in a new folder")
+        paid_on = materialize(drop_undated(batch).select(F.col(TIME).cast("date").alias("day")).distinct())
+        months = months_of(paid_on, earliest_start, day)
+        vendors = materialize(batch.select(VENDOR).distinct())
+
+        steps = arrived = materialize(step_totals(batch))
+        refunding = step_totals(batch.where(could_alarm(REFUNDED)))
+        if log.exists():
+            # A window's last step begins in the month in which the window starts, or in the next.
+            earlier = log.read(months_of(paid_on, earliest_start, F.least(next_month_start(day), instant(date.max))))
+            steps = steps.unionByName(earlier)
+            refunding = refunding.unionByName(earlier.where(could_alarm("total_refunded")))
+        windows = windows_over(refunding.join(vendors, VENDOR, "left_semi"))
+        windows = windows.where(month_start(F.col(_WINDOW)).isin(months))
+        alerts = materialize(sliding_refund_totals(steps, windows).where(alarming))
+
         if table.exists():
-            standing = table.read(months_of(changed, F.col("window_start")))
-            alerts = alerts.unionByName(changed.where(~alarming).join(standing, keys, "left_semi"))
-        table.upsert(alerts, delivery, delete_where=~alarming)
+            standing = table.read(months)
+            undone = standing.join(alerts, keys, "left_anti").join(vendors, VENDOR, "left_semi").select(*keys)
+            alerts = union_batches(alerts.subtract(standing), undone)
+        # The log comes last, so a batch that is repeated after a stop never meets its own totals there.
+        table.upsert(alerts, delivery, delete_where=F.isnull("txn_count"))
+        log.append(arrived, delivery)
 
-    return start_batches(eligible, folder, update, every, output_mode="update")
+    return start_batches(payments, folder, update, every)

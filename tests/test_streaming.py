@@ -165,6 +165,33 @@ def test_an_alert_is_withdrawn_when_late_rows_undo_it(job):
     assert alerts_after([payment(1, "2022-03-03", 10, 0)]) == [(2, 5)] * 3
 
 
+def test_alerts_hold_no_window_in_memory(job):
+    job.deliver("payments", [payment(vendor, "2022-03-03", 10, 6) for vendor in range(20) for _ in range(5)])
+    query = refunds.start_refund_alerts(job.stream("payments"), job.folder)
+    query.awaitTermination()
+    assert job.read(refunds.ALERTS).count() == 60
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+
+
+def test_alerts_span_batches_and_months_and_survive_a_stop(job, monkeypatch):
+    def alerts_after(*rows):
+        job.deliver("payments", list(rows))
+        refunds.start_refund_alerts(job.stream("payments"), job.folder).awaitTermination()
+        return sorted(row[:5] for row in job.read(refunds.ALERTS).collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    start = date(1969, 12, 22)
+    assert alerts_after(payment(1, "1970-01-20 23:59", 10, 40), *[payment(2, "1969-12-22", -10, 0)] * 4) == []
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(StoredTable, "append", stop)
+        alerts_after(*[payment(1, "1969-12-22", 10, None)] * 4)
+    assert alerts_after(payment(2, "1970-01-20", -10, -40)) == [(1, start, 5, 50, 40), (2, start, 5, -50, -40)]
+    assert alerts_after(payment(1, "1969-12-23", 1), payment(2, "1970-01-20", 0, 40)) == [(1, start, 6, 51, 40)]
+    assert alerts_after(payment(1, None)) == [(1, start, 6, 51, 40)]
+
+
 def test_an_older_score_never_replaces_a_newer_one(spark, job):
     rated = small_table(spark, [(1, 0.0), (1, 0.1), (2, 0.0)], "company_id long, historical_rate double")
     deliveries = [
