@@ -6,6 +6,7 @@ per calendar period, however many payments that vendor has.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -23,6 +24,7 @@ from holdback.operators.payments import dated_before, drop_undated, drop_vendorl
 ROLLING_SPANS = (7, 30, 90, 120)
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
+SNAPSHOT_TASK_ROWS = 500_000
 
 
 def rolling_daily_windows(
@@ -53,12 +55,19 @@ def rolling_daily_windows(
 
 
 def monthly_snapshots(
-    payments: DataFrame, first: date, last: date, recent_days: int = STANDARD_WINDOWS.recent_days
+    payments: DataFrame,
+    first: date,
+    last: date,
+    recent_days: int = STANDARD_WINDOWS.recent_days,
+    task_rows: int = SNAPSHOT_TASK_ROWS,
 ) -> DataFrame:
     """Vendor features at each month start from ``first`` to ``last``, from what had been delivered by then.
 
     A payment changes its vendor's features twice: in the snapshot that first knows it, and in the one where
-    it stops being recent. Snapshots are running sums of those changes, so the ledger is read once.
+    it stops being recent. Snapshots are running sums of those changes, so the ledger is totalled once.
+
+    A few changes unfold into a row for every month, which Spark cannot foresee from the size of a shuffle. So the
+    vendors are counted first, and spread over enough tasks for each to give at most about ``task_rows`` rows.
     """
     if first.day != 1 or last.day != 1 or first > last:
         raise ValueError(f"snapshots run from one first of a month to a later one, got {first} and {last}")
@@ -68,7 +77,10 @@ def monthly_snapshots(
     known = drop_vendorless(dated_before(payments, last)).where(F.col(LOADED_ON) <= last)
     # Payments that are never recent have no month of going stale, so a vendor's old history is a single row.
     months = known_from.alias("known_from"), F.when(stale_from > known_from, stale_from).alias("stale_from")
-    activity = summarise(known, VENDOR, *months).repartition(VENDOR)
+    snapshots = 12 * (last.year - first.year) + last.month - first.month + 1
+    vendors = known.agg(F.approx_count_distinct(VENDOR)).first()[0]
+    tasks = max(math.ceil(vendors * snapshots / task_rows), payments.sparkSession.sparkContext.defaultParallelism)
+    activity = summarise(known, VENDOR, *months).repartition(tasks, VENDOR)
 
     ever_recent = F.col("stale_from").isNotNull()
     arrival = F.struct(F.col("known_from").alias("month"), ever_recent.cast("int").alias("recency"))
