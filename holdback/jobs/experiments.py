@@ -86,7 +86,8 @@ def cross_validated_tuning(
         scored = staged_risks(rows.where(F.col("fold_no") == fold), model, tree_counts)
         return scored.select(F.lit(depth).alias("max_depth"), "tree_count", VENDOR, LABEL, "fold_no", RISK)
 
-    scores = materialize(union_batches(*fit_each(spark, out_of_fold, product(depths, range(1, folds + 1)))))
+    trials, train_rows = product(depths, range(1, folds + 1)), rows.count() * (folds - 1) // folds
+    scores = materialize(union_batches(*fit_each(spark, out_of_fold, trials, train_rows)))
     setting = ["max_depth", "tree_count"]
     report = collect_report(
         {
@@ -159,7 +160,7 @@ def feature_set_comparison(
         model = fit_risk_model(side_of(rows, TRAIN), feature_sets[name], settings)
         return model.predict(rows).select(F.lit(name).alias("feature_set"), VENDOR, LABEL, SPLIT, RISK)
 
-    scores = materialize(union_batches(*fit_each(spark, scores_of, feature_sets)))
+    scores = materialize(union_batches(*fit_each(spark, scores_of, feature_sets, side_of(rows, TRAIN).count())))
     by = ["feature_set"]
     areas = ranking.curve_areas(ranking.score_curve(side_of(scores, TEST), by), by)
     write_report(spark, collect_report({"test_areas": areas.orderBy(*by)}), folder)

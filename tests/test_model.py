@@ -1,5 +1,8 @@
 """Fitting, saving and explaining the model. Few trees are enough to check how it behaves."""
 
+import threading
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from holdback.config import ModelSettings
 from holdback.jobs.training import fit_with_holdout
 from holdback.operators import explain
-from holdback.operators.model import MISSING_VALUE, assemble_features, fit_risk_model
+from holdback.operators.model import MISSING_VALUE, assemble_features, fit_each, fit_risk_model
 from holdback.operators.ranking import roc_auc
 from holdback.sources.model_store import ModelStore
 from holdback.sources.tables import read_tables
@@ -100,3 +103,12 @@ def test_importance_is_a_ranking_of_shares(spark, fit):
     assert rows["recent_txns"].importance == 0
     ranked = sorted(rows.values(), key=lambda row: (-row.importance, row.feature_name))
     assert [row.place for row in ranked] == list(range(1, 40))
+
+
+def test_fits_that_would_not_fit_in_memory_together_take_turns(spark):
+    def thread_of_fit(_):
+        time.sleep(0.2)
+        return threading.get_ident()
+
+    assert len(set(fit_each(spark, thread_of_fit, range(3), train_rows=10**10))) == 1
+    assert len(set(fit_each(spark, thread_of_fit, range(3), train_rows=1000))) > 1
