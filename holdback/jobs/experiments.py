@@ -170,7 +170,8 @@ def feature_set_comparison(
 def boosting_curve(fit: HoldoutFit) -> DataFrame:
     """The precision-recall area of train and test rows after each tree; ``is_best`` marks the test peak."""
     tree_counts = range(1, fit.model.trees.getNumTrees + 1)
-    areas = ranking.pr_auc(staged_risks(fit.rows, fit.model, tree_counts), ["tree_count", SPLIT])
+    staged = staged_risks(fit.rows, fit.model, tree_counts)
+    areas = ranking.pr_auc(staged, ["tree_count", SPLIT], case_count=fit.rows.count() * len(tree_counts))
     sides = areas.groupBy("tree_count").pivot(SPLIT, [TRAIN, TEST])
     curve = sides.agg(F.first("case_count").alias("rows"), F.first("pr_auc").alias("pr_auc"))
     curve = materialize(curve.select("tree_count", "train_rows", "test_rows", "train_pr_auc", "test_pr_auc"))

@@ -6,6 +6,7 @@ other functions are aggregations over that curve, with the same ``by``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from holdback.columns import LABEL, RISK
 from holdback.functions.numbers import clip, money_sum
 from holdback.operators.metrics import SCORE_NAMES, retrieval_scores
-from holdback.operators.ordered import range_sliced, running
+from holdback.operators.ordered import SLICE, range_sliced, running
+from holdback.operators.skew import null_safe_join
 
 # Standard errors on either side of a 95% confidence interval.
 CONFIDENCE_Z = 1.96
+PROBABILITY_BANDS = 256
+CASES_PER_TASK = 1_000_000
 
 
 def score_counts(cases: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
@@ -39,6 +43,38 @@ def score_curve(cases: DataFrame, by: Sequence[str] = (), **extra: Column) -> Da
     return running(sliced, by, [F.desc(RISK)], ["positives", "negatives"])
 
 
+def probability_curve(cases: DataFrame, by: Sequence[str], case_count: int) -> DataFrame:
+    """The ``score_curve`` of about ``case_count`` probabilities in many groups, from one shuffle of the cases.
+
+    Equal bands of [0, 1] serve as slices, so nothing is sampled or stored. The bands only spread the work: the
+    curve is exact for any scores. ``cases`` is read twice and has to give the same rows both times.
+    """
+    band = F.floor(F.least(F.greatest(RISK, F.lit(0.0)), F.lit(1.0)) * PROBABILITY_BANDS)
+    banded, keys = cases.where(F.col(RISK).isNotNull()).select(*by, RISK, LABEL, band.alias(SLICE)), [*by, SLICE]
+    classes = {"positives": 1, "negatives": 0}
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+
+    across = Window.partitionBy(*by).orderBy(F.desc(SLICE))
+    sizes = banded.groupBy(*keys).agg(*[F.count_if(F.col(LABEL) == flag).alias(name) for name, flag in classes.items()])
+    openings = sizes.select(
+        *keys,
+        *[(F.sum(name).over(across) - F.col(name)).alias(f"opening_{name}") for name in classes],
+        *[F.sum(name).over(across.rowsBetween(start, end)).alias(f"overall_{name}") for name in classes],
+    )
+
+    tasks = max(math.ceil(case_count / CASES_PER_TASK), cases.sparkSession.sparkContext.defaultParallelism)
+    so_far = Window.partitionBy(SLICE, *by).orderBy(F.desc(RISK)).rowsBetween(start, 0)
+    counts = score_counts(banded.repartition(tasks, *keys), keys)
+    within = counts.withColumns({f"within_{name}": F.sum(name).over(so_far) for name in classes})
+    return null_safe_join(within, F.broadcast(openings), keys, "inner").select(
+        *by,
+        RISK,
+        *classes,
+        *[(F.col(f"opening_{name}") + F.col(f"within_{name}")).alias(f"running_{name}") for name in classes],
+        *[f"overall_{name}" for name in classes],
+    )
+
+
 def curve_areas(curve: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
     """Case counts, ``roc_auc``, ``pr_auc`` and ``average_precision``, with any ``extra`` aggregates.
 
@@ -68,9 +104,13 @@ def roc_auc(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return curve_areas(score_curve(cases, by), by).select(*by, "positives", "negatives", "roc_auc")
 
 
-def pr_auc(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area under the precision-recall curve, and the average precision."""
-    areas = curve_areas(score_curve(cases, by), by)
+def pr_auc(cases: DataFrame, by: Sequence[str] = (), case_count: int | None = None) -> DataFrame:
+    """The exact area under the precision-recall curve, and the average precision.
+
+    For probabilities in many groups, giving their ``case_count`` selects the cheaper ``probability_curve``.
+    """
+    curve = score_curve(cases, by) if case_count is None else probability_curve(cases, by, case_count)
+    areas = curve_areas(curve, by)
     return areas.select(*by, "case_count", "positives", "pr_auc", "average_precision")
 
 

@@ -147,3 +147,12 @@ def test_logistic_fit_recovers_from_a_step_that_overshoots(spark):
     fit = fit_logistic(small_table(spark, rows, "x double, positives long, negatives long"), ["x"]).first()
     residuals = (positives + negatives) / (1 + np.exp(-(fit.intercept + fit.x * inputs))) - positives
     assert (residuals.sum(), residuals @ inputs + fit.x) == pytest.approx((0, 0), abs=1e-6)
+
+
+def test_the_banded_curve_equals_the_sampled_one(spark):
+    draw = random.Random(3)
+    scores = [None, float("nan"), float("inf"), -2.0, 0.0, 0.5, 1.0, 7.0, *(draw.random() ** 6 for _ in range(200))]
+    cases = cases_of(spark, [(draw.choice(["a", None]), draw.choice(scores), draw.randrange(2)) for _ in range(2000)])
+    banded, sampled = ranking.probability_curve(cases, BY, 2000), ranking.score_curve(cases, BY)
+    assert sorted(map(str, banded.collect())) == sorted(map(str, sampled.select(banded.columns).collect()))
+    assert_same_rows(ranking.pr_auc(cases, BY, case_count=2000), ranking.pr_auc(cases, BY))
