@@ -112,3 +112,10 @@ def test_fits_that_would_not_fit_in_memory_together_take_turns(spark):
 
     assert len(set(fit_each(spark, thread_of_fit, range(3), train_rows=10**10))) == 1
     assert len(set(fit_each(spark, thread_of_fit, range(3), train_rows=1000))) > 1
+
+
+def test_constant_and_copied_inputs_are_left_out_without_changing_a_risk(fit, monkeypatch):
+    assert {"recent_txns", "total_txns", "last_7_days_total_paid"} <= set(fit.contract.inputs) - set(fit.model.inputs)
+    monkeypatch.setattr("holdback.operators.model._informative_places", lambda _, width: list(range(width)))
+    whole = fit_risk_model(fit.rows.where("split_name = 'train'"), fit.contract.inputs, SETTINGS)
+    assert_same_rows(risks(fit.model, fit.rows), risks(whole, fit.rows))
