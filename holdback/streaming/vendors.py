@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdback.columns import RISK, TIME, VENDOR
+from holdback.columns import RISK, TIME, TOTAL_TYPE, VENDOR
 from holdback.config import TrailingWindow
 from holdback.functions.numbers import refund_ratio
 from holdback.functions.times import Moment, days, instant
 from holdback.operators.accounts import account_attributes, join_accounts
-from holdback.operators.activity import combine, payment_activity
+from holdback.operators.activity import MONEY, combine, payment_activity
 from holdback.operators.feature_tables import current_features, encode_levels
 from holdback.operators.features import window_feature_names
 from holdback.operators.payments import drop_undated, drop_vendorless, two_latest_times, union_batches
@@ -108,9 +108,10 @@ def _compact(activity: DataFrame, reach_days: int) -> DataFrame:
     """Merge what lies before every window into one row per vendor.
 
     Anchors only move forward, so those rows can never be in a window again. Scoring leaves out the latest
-    time, so its windows can start from the time before that.
+    time, so its windows can start from the time before that. Later rows must keep their exact times, which leaves
+    next to nothing to merge, so they pass without a shuffle.
     """
-    time = F.col("last_time")
     _, anchor = two_latest_times(activity, "last_time")
-    exact_time = F.when(time < instant(anchor) - days(reach_days), None).otherwise(time)
-    return combine(activity, VENDOR, exact_time.alias("exact_time")).drop("exact_time")
+    settled = F.lit(False) if anchor is None else F.col("last_time") < instant(anchor) - days(reach_days)
+    in_reach = activity.where(~settled).withColumns({name: F.col(name).cast(TOTAL_TYPE) for name in MONEY})
+    return combine(activity.where(settled), VENDOR).unionByName(in_reach)
