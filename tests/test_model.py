@@ -89,6 +89,19 @@ def test_contributions_add_up_to_the_log_odds(spark, fit):
     )
 
 
+@pytest.mark.parametrize("count", [0, 3, 50])
+def test_only_the_leading_contributions_are_handed_on(fit, count):
+    names = explain.feature_names(fit.contract)
+    rows = explain.with_contributions(fit.rows, fit.model, fit.contract).withColumnRenamed("contributions", "every")
+    rows = explain.reason_codes(rows, fit.model, fit.contract, count)
+    rows = explain.with_contributions(rows, fit.model, fit.contract, leading=count)
+    texts = F.array(*[F.col(name).cast("string") for name in names])
+    for every, values, reasons, leading in rows.select("every", texts, "reasons", "contributions").collect():
+        expected = sorted((each for each in zip(every, names, values) if each[0] > 0), reverse=True)[:count]
+        assert list(map(tuple, reasons)) == expected
+        assert [(share, names[position]) for share, position in leading] == [each[:2] for each in expected]
+
+
 def test_explanations_find_a_planted_cause(spark, fit):
     planted = fit.rows.withColumn("refund_flag", F.col("company_type").eqNullSafe("Florist").cast("int"))
     model = fit_risk_model(planted, fit.contract.inputs, ModelSettings(trees=2, depth=2))
