@@ -5,14 +5,17 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from holdback.config import ModelSettings
+from holdback.jobs import scoring
 from holdback.jobs.training import fit_with_holdout
-from holdback.operators import explain
+from holdback.operators import explain, policy
 from holdback.operators.model import MISSING_VALUE, assemble_features, fit_each, fit_risk_model
 from holdback.operators.ranking import roc_auc
-from holdback.sources.model_store import ModelStore
+from holdback.plans import modelling
+from holdback.sources.model_store import ModelStore, SavedModel
 from holdback.sources.tables import read_tables
 from tests.support import assert_same_rows, by_key, data_dir
 
@@ -102,6 +105,51 @@ def test_only_the_leading_contributions_are_handed_on(fit, count):
         assert [(share, names[position]) for share, position in leading] == [each[:2] for each in expected]
 
 
+@pytest.mark.parametrize("small_tree_nodes", [0, 127])
+def test_leaves_and_risks_are_those_of_mllib_on_thresholds_and_odd_values(spark, monkeypatch, small_tree_nodes):
+    monkeypatch.setattr("holdback.operators.trees._SMALL_TREE_NODES", small_tree_nodes)
+    train = spark.range(600).selectExpr(
+        "double(nullif(id % 7, 0)) AS x", "double(id % 31) AS y", "int(id % 7 = 0 OR id % 31 > id % 7 * 5) refund_flag"
+    )
+    model = fit_risk_model(train, ["y", "x"], ModelSettings(trees=2, depth=4))
+    thresholds = explain.tree_nodes(spark, model).select("threshold").dropna().distinct().collect()
+    values = [None, np.nan, np.inf, -np.inf, -0.0, MISSING_VALUE, *(row.threshold for row in thresholds)]
+    rows = spark.createDataFrame([(x, y) for x in values for y in values], "x double, y double")
+    for leaves, inputs in model.with_leaves(rows).select("leaves", assemble_features(model.inputs)).collect():
+        assert leaves == list(model.trees.predictLeaf(Vectors.dense(inputs)))
+    assert model.with_leaves(rows.where("x < y AND y < x")).collect() == []
+    plain, batched = ([row[RISK] for row in model.predict(rows, batched).collect()] for batched in (False, True))
+    assert batched == pytest.approx(plain, abs=1e-14)
+
+
+def test_a_tree_without_a_split_has_one_leaf(spark):
+    rows = spark.range(10).selectExpr("1 AS x", "int(id < 3) AS refund_flag")
+    model = fit_risk_model(rows, ["x"], ModelSettings(trees=2))
+    assert [row.leaves for row in model.with_leaves(rows).collect()] == [[0, 0]] * 10
+
+
+def test_risk_and_reasons_share_one_batched_step(spark, fit, capsys):
+    rows = spark.createDataFrame([], fit.rows.schema)
+    explain.reason_codes(fit.model.predict(rows, batched=True), fit.model, fit.contract).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+
+
+def test_reason_codes_need_no_stored_copy_of_the_features(spark, fit, monkeypatch):
+    saved, folder = SavedModel(fit.model, fit.contract), data_dir("sf0.01")
+    with_features = scoring.score_and_recommend(*read_tables(spark, folder, "payments", "fresh_accounts"), saved)
+    stored, materialize = set(), policy.materialize
+
+    def record(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(policy, "materialize", record)
+    monkeypatch.setattr(modelling, "_fit", lambda *_: fit)
+    assert_same_rows(modelling.risk_reason_codes(spark, folder), scoring.explain_recommendations(with_features, saved))
+    assert stored & set(fit.contract.inputs) == {"num_transactions", "refund_rate"}
+
+
 def test_explanations_find_a_planted_cause(spark, fit):
     planted = fit.rows.withColumn("refund_flag", F.col("company_type").eqNullSafe("Florist").cast("int"))
     model = fit_risk_model(planted, fit.contract.inputs, ModelSettings(trees=2, depth=2))
